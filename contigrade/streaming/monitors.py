@@ -45,11 +45,10 @@ def _upsert_all_available(
     filesystem.create_dir(table_path)
 
     def append_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
+        batch_dir = f"{table_dir}/batch_id={batch_id}"
+        changed.write.mode("append").parquet(batch_dir)
         if on_change:
-            on_change(changed)
-        changed.unpersist()
+            on_change(spark.read.schema(changed.schema).parquet(batch_dir))
 
     (
         aggregate.writeStream.outputMode("update")
@@ -155,7 +154,7 @@ def stream_sample_readiness(
 
     # Checking against the notices themselves covers later reruns of a sample and replayed batches alike.
     def send_notices(changed: DataFrame) -> None:
-        sent = changed.sparkSession.read.schema("species string, acc string").parquet(notices_dir)
+        sent = spark.read.schema("species string, acc string").parquet(notices_dir)
         newly_ready = changed.where(F.col("ready_at").isNotNull()).join(sent, ["species", "acc"], "left_anti")
         newly_ready.select("species", "acc", "ready_at").write.mode("append").parquet(notices_dir)
 
