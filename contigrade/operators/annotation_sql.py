@@ -207,7 +207,8 @@ FROM judged GROUP BY acc, transposon_state, coding_state"""
 
 BEST_PROTEIN_HITS_SQL = """
 WITH hits AS (
-    SELECT * REPLACE (nullif(bitscore, 'NaN'::DOUBLE) AS bitscore, nullif(identity_pct, 'NaN'::DOUBLE) AS identity_pct)
+    SELECT * REPLACE (CASE WHEN NOT isnan(bitscore) THEN bitscore END AS bitscore,
+        CASE WHEN NOT isnan(identity_pct) THEN identity_pct END AS identity_pct)
     FROM protein_hits WHERE evalue <= 1e-5)
 SELECT acc, transcript_id, db_tag, subject_id, bitscore, evalue, identity_pct, count(DISTINCT subject_id) OVER g AS subjects
 FROM hits WINDOW g AS (PARTITION BY acc, transcript_id, db_tag)
