@@ -1,6 +1,5 @@
 """Column expressions for the text that all file formats have in common, and for DNA."""
 
-import string
 from functools import reduce
 from operator import or_
 
@@ -32,14 +31,6 @@ def percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(strict, F.lit("+"), F.lit("%2B")))
 
 
-def ascii_upper(text: Column) -> Column:
-    """Upper-case a to z only, so that a stray non-ASCII letter can't change a sequence's length."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.upper(text)).otherwise(
-        F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-    )
-
-
 def count_letters(text: Column, letters: str) -> Column:
     """Count the characters that are among the given ASCII letters.
 

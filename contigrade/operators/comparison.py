@@ -4,6 +4,11 @@ Whole contigs are compared by fingerprints and whole genomes by sketches of thei
 built from sequence tiles and pre-aggregated, so no sequence is ever assembled or used as a join key.
 """
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +20,9 @@ from contigrade.settings import MIN_CONTIG_BP
 from contigrade.sources.fasta import TILE_BP, sequence_tiles
 
 WORD_BP = 21
-# A sketch keeps the least word hash in each of its bins, which estimates similarity to within 0.016
-# (one standard error). Two sketches are compared if they agree in all bins of some band: that happens to
-# 99.8% of the pairs with similarity 0.5, and to 0.2% of those with 0.1.
+COUNTING_BINS = 16_384
+# So many bins estimate similarity to within 0.016 (one standard error). Two sketches are compared if they agree
+# in all bins of some band: that happens to 99.8% of the pairs with similarity 0.5, and to 0.2% of those with 0.1.
 SKETCH_BINS = 1000
 BINS_PER_BAND = 5
 
@@ -58,25 +63,66 @@ def contig_fingerprints(fasta_lines: DataFrame) -> DataFrame:
     )
 
 
-def word_hashes(fasta_lines: DataFrame) -> DataFrame:
-    """One row (``acc``, ``word``) per position where 21 known bases start, hashed alike on both strands."""
-    start = F.col("start")
-    forward_word = F.substring("forward", start, WORD_BP)
-    reverse_word = F.substring("reverse", -(start + WORD_BP - 1), WORD_BP)
-    # Words are cut from bytes, which Spark indexes directly. Naming both strands in the generator makes
-    # it compute each of them once per stretch, ahead of the loop over the words.
-    word_count = F.least(F.length("forward"), F.length("reverse")) - WORD_BP + 1
-    return (
+def word_sketches(fasta_lines: DataFrame, bins: int) -> DataFrame:
+    """Sketch each accession's words of 21 known bases, taking a word and its reverse complement as one.
+
+    A word's hash picks one of the ``bins`` and a value below 1. ``minima`` keeps the least value of each bin,
+    1 if it has none, and ``total_words`` counts all word positions. Sketches merge bin by bin, so the words
+    never become rows: each task sketches its tiles in NumPy, and Spark merges the tasks' sketches.
+    """
+    base_codes = np.full(256, 4, "uint8")
+    base_codes[list(b"ACGT")] = range(4)
+
+    def packed_words(codes: np.ndarray) -> np.ndarray:
+        """Pack every 21 consecutive two-bit codes into one integer, as seven triplets."""
+        triplets = (codes[:-2] << 4 | codes[1:-1] << 2 | codes[2:]).astype("uint64")
+        words = np.zeros(len(codes) - WORD_BP + 1, "uint64")
+        for start in range(0, WORD_BP, 3):
+            words <<= 6
+            words |= triplets[start : start + len(words)]
+        return words
+
+    def word_hashes(bases: str) -> np.ndarray:
+        codes = base_codes[np.frombuffer(bases.encode("ascii", "replace"), "uint8")]
+        unknown_so_far = np.append(0, np.cumsum(codes == 4))
+        forward, reverse = packed_words(codes & 3), packed_words(~codes[::-1] & 3)[::-1]
+        hashes = np.minimum(forward, reverse)[unknown_so_far[WORD_BP:] == unknown_so_far[:-WORD_BP]]
+        # The constants and steps of the SplitMix64 generator, which scatters similar words evenly.
+        hashes += 0x9E3779B97F4A7C15
+        hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
+        hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
+        return hashes ^ hashes >> 31
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (tile for batch in batches for tile in zip(batch["acc"].to_pylist(), batch["bases"].to_pylist()))
+        for acc, its_tiles in itertools.groupby(tiles, key=lambda tile: tile[0]):
+            total_words, minima = 0, np.ones(bins, "float32")
+            for _, bases in its_tiles:
+                hashes = word_hashes(bases)
+                total_words += len(hashes)
+                np.minimum.at(minima, (hashes % bins).astype("int64"), (hashes / 2.0**64).astype("float32"))
+            yield pa.record_batch({"acc": [acc], "total_words": [total_words], "minima": [minima]})
+
+    sketches = (
         sequence_tiles(fasta_lines, overlap_bp=WORD_BP - 1)
-        .select("acc", F.explode(F.regexp_extract_all("bases", F.lit(f"[ACGT]{{{WORD_BP},}}"), 0)).alias("stretch"))
-        .select(
-            "acc",
-            F.col("stretch").cast("binary").alias("forward"),
-            reverse_complement(F.col("stretch")).cast("binary").alias("reverse"),
-        )
-        .withColumn("start", F.explode(F.sequence(F.lit(1), word_count)))
-        .select("acc", F.xxhash64(forward_word).bitwiseXOR(F.xxhash64(reverse_word)).alias("word"))
+        .where(F.col("contig_bp") - F.col("tile_no") * TILE_BP >= WORD_BP)
+        .select("acc", "bases")
+        .sortWithinPartitions("acc")
+        .mapInArrow(sketch, "acc string, total_words long, minima array<float>")
+        .where(F.col("total_words") > 0)
+    )
+    # A huge genome has sketches from very many tasks, so they are merged in two steps.
+    partial = F.col("partial")
+    merged = F.reduce(
+        F.slice(partial, 2, F.size(partial)), partial[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y))
     )
+    for keys in (["acc", F.pmod(F.xxhash64(F.slice("minima", 1, 8)), F.lit(SALTS))], ["acc"]):
+        sketches = (
+            sketches.groupBy(*keys)
+            .agg(F.sum("total_words").alias("total_words"), F.collect_list("minima").alias("partial"))
+            .select("acc", "total_words", merged.alias("minima"))
+        )
+    return sketches
 
 
 def duplicate_contigs(spark: SparkSession, data_dir: str, min_contig_bp: int = MIN_CONTIG_BP) -> DataFrame:
@@ -181,15 +227,16 @@ def redundant_assembly_groups(spark: SparkSession, data_dir: str, min_known_bp:
 def sequence_redundancy_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of each assembly that is repeated, from its number of distinct 21-base words.
 
-    The words never leave their task: only HyperLogLog sketches (standard error 0.8%) are shuffled.
+    The more distinct words fall into a bin, the lower its minimum. The number of filled bins over the mean
+    minimum is the maximum-likelihood count, with a standard error of 0.8% at most.
     """
-    words = word_hashes(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("word", lgConfigK=14))
-    return (
-        words.groupBy("acc")
-        .agg(F.count("*").alias("total_words"), F.least(estimate, F.count("*")).alias("distinct_words"))
-        .withColumn("redundancy", 1 - F.col("distinct_words") / F.col("total_words"))
-    )
+    sketches = word_sketches(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"), COUNTING_BINS)
+    filled_bins = F.size(F.array_remove("minima", F.lit(1).cast("float")))
+    mean_minimum = F.reduce("minima", F.lit(0.0), lambda total, minimum: total + minimum) / COUNTING_BINS
+    estimate = F.round(filled_bins / mean_minimum).cast("long")
+    return sketches.select(
+        "acc", "total_words", F.greatest(F.least(estimate, "total_words"), F.lit(1)).alias("distinct_words")
+    ).withColumn("redundancy", 1 - F.col("distinct_words") / F.col("total_words"))
 
 
 def similar_assemblies(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
@@ -199,21 +246,18 @@ def similar_assemblies(spark: SparkSession, data_dir: str, min_similarity: float
     MinHash (Li, Owen and Zhang, 2012). Only sketches that agree in a band are compared, and assemblies
     with the same sketch go through the search as one, so the work follows the number of similar pairs.
     """
-    words = word_hashes(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
     sketches = checkpointed(
-        words.groupBy("acc", F.pmod("word", F.lit(SKETCH_BINS)).alias("bin"))
-        .agg(F.min("word").alias("word"))
-        .groupBy("acc")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"), F.collect_list("bin").alias("bins"))
-        .withColumn("sketch", F.xxhash64("words"))
+        word_sketches(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"), SKETCH_BINS).select(
+            "acc", F.xxhash64("minima").alias("sketch"), "minima"
+        )
     )
     distinct_sketches = sketches.drop("acc").dropDuplicates(["sketch"])
 
+    band = F.slice("minima", F.col("first_bin"), BINS_PER_BAND)
     buckets = checkpointed(
-        distinct_sketches.select("sketch", F.explode("words").alias("word"))
-        .groupBy("sketch", F.floor(F.pmod("word", F.lit(SKETCH_BINS)) / BINS_PER_BAND))
-        .agg(F.bit_xor("word").alias("bucket"))
-        .select("sketch", "bucket")
+        distinct_sketches.withColumn("first_bin", F.explode(F.sequence(F.lit(1), F.size("minima"), F.lit(BINS_PER_BAND))))
+        .where(F.array_min(band) < 1)
+        .select("sketch", F.xxhash64("first_bin", band).alias("bucket"))
     )
     candidates = (
         match_in_buckets(buckets, buckets.withColumnRenamed("sketch", "other_sketch"), ["bucket"], left_id="sketch")
@@ -222,17 +266,18 @@ def similar_assemblies(spark: SparkSession, data_dir: str, min_similarity: float
         .distinct()
     )
     # A bin that is empty in both sketches says nothing, which keeps the estimate right for tiny genomes.
-    similarity = F.size(F.array_intersect("words", "other_words")) / F.size(F.array_union("bins", "other_bins"))
-    other_sketches = distinct_sketches.toDF(*[f"other_{name}" for name in distinct_sketches.columns])
-    similar_sketches = (
+    agreements = F.array_compact(F.zip_with("minima", "other_minima", lambda x, y: F.when(F.least(x, y) < 1, x == y)))
+    similarity = F.size(F.array_remove("agreements", False)) / F.size("agreements")
+    other_sketches = distinct_sketches.toDF("other_sketch", "other_minima")
+    compared = checkpointed(
         candidates.join(distinct_sketches.hint("merge"), "sketch")
         .join(other_sketches.hint("merge"), "other_sketch")
+        .withColumn("agreements", agreements)
         .select("sketch", "other_sketch", similarity.alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
     )
 
     owners = sketches.select("sketch", "acc")
-    half_named = checkpointed(owners.join(similar_sketches, "sketch"))
+    half_named = owners.join(compared.where(F.col("similarity") >= min_similarity), "sketch")
     return (
         match_in_buckets(half_named, owners.toDF("other_sketch", "other_acc"), ["other_sketch"], left_id="acc")
         .where((F.col("sketch") != F.col("other_sketch")) | (F.col("acc") < F.col("other_acc")))

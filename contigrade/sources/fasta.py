@@ -6,109 +6,158 @@ contig is a record with at least one base. Nothing here ever puts a whole genome
 into one task or one row: files are handled in blocks of lines and sequences in tiles of fixed length.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES, salted_lookup
-from contigrade.functions.text import ascii_upper, count_letters, trimmed
+from contigrade.functions.text import BLANKS
 from contigrade.scratch import new_work_folder
 from contigrade.sources.files import scan_genome_files
 
 TILE_BP = 10_000
+# Neighbouring tiles, and neighbouring contigs, that stay in one task when a job asks for that.
+NEIGHBOURS = 128
 # A header's sequence id and the description that follows it.
 HEADER = r"(?s)\A>([^ \t]*)[ \t\r\n]*(.*)"
 # The accession in the path of a FASTA file.
 FASTA_FILE = r"([^/]+)\.(?:fna|fasta|fa)(?:\.gz)?\z"
 
-_COUNTS = ("length_bp", "gc_bases", "at_bases", "n_bases", "masked_bases", "gaps")
-
+BASE_COUNTS = ("gc_bases", "at_bases", "n_bases", "masked_bases")
 
-def _headers_and_bases(fasta_lines: DataFrame) -> DataFrame:
-    """Give each line its ``block``, unless it has one, and split it into ``header`` or ``bases``."""
-    if "block" not in fasta_lines.columns:
-        fasta_lines = fasta_lines.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
-    is_header = F.col("text").startswith(">")
-    return fasta_lines.withColumn("text", trimmed(F.col("line_text"))).select(
-        "acc",
-        "block",
-        "line_no",
-        F.when(is_header, F.col("text")).alias("header"),
-        F.when(is_header, "").otherwise(F.col("text")).alias("bases"),
-    )
 
+def _line_runs(fasta_lines: DataFrame, describe: Callable[[pa.Array], list], described: str) -> DataFrame:
+    """Fold each run of consecutively numbered lines into one row, in the scanning task, before any shuffle.
 
-def _record_parts(fasta_lines: DataFrame) -> DataFrame:
-    """Measure the part that each record has in each block of lines, and number the records.
+    A run may start with a ``header`` but holds no other, and stays within one ``block`` of lines. ``describe``
+    turns the runs' joined bases into the columns declared in ``described``. Lines stored in file order leave
+    about one row per contig; any other order gives the same results from more rows.
 
-    The input is scanned once and no sequence text is shuffled. ``place`` counts the headers of the block
-    up to the part, so it is 0 for a record carried over from an earlier block.
+    Lines read straight from files are numbered per ``split``, an optional column that comes first in their order.
     """
-    bases = F.col("bases")
-    not_blank = F.col("header").isNotNull() | (bases != "")
-    measured = _headers_and_bases(fasta_lines).select(
-        "acc",
-        "block",
-        "line_no",
-        "header",
-        F.length(bases).alias("length_bp"),
-        count_letters(bases, "GCgc").alias("gc_bases"),
-        count_letters(bases, "ATat").alias("at_bases"),
-        count_letters(bases, "Nn").alias("n_bases"),
-        (F.octet_length(bases) - F.octet_length(F.regexp_replace(bases, "[a-z]+", ""))).alias("masked_bases"),
-        F.regexp_count(bases, F.lit("[Nn]+")).alias("gaps"),
-        (bases.startswith("N") | bases.startswith("n")).alias("starts_in_gap"),
-        F.when(not_blank, bases.endswith("N") | bases.endswith("n")).alias("ends_in_gap"),
-    )
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    last_ending = F.max_by("ends_in_gap", F.when(F.col("ends_in_gap").isNotNull(), F.col("line_no")))
-
-    # Before the first shuffle, each task folds its runs of consecutively numbered lines into one row:
-    # within such a run, the line number and the row's position in the task rise in step. Headers stay
-    # alone, and so do lines that may continue a gap. How the lines are dealt to tasks only changes how
-    # many rows are left, and a repeated task sorts its lines into the same runs again.
-    runs = (
-        measured.withColumn("alone", F.when(F.col("header").isNotNull() | F.col("starts_in_gap"), F.col("line_no")))
-        .sortWithinPartitions("acc", "block", "alone", "line_no")
-        .withColumn("run", F.col("line_no") - F.monotonically_increasing_id())
-        .groupBy("acc", "block", "alone", "run", "header", "starts_in_gap")
-        .agg(F.min("line_no").alias("line_no"), last_ending.alias("ends_in_gap"), *sums)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch.sort_by([(name, "ascending") for name in ("acc", "split", "line_no")])
+            acc, split, line_no = lines["acc"], lines["split"].to_numpy(), lines["line_no"].to_numpy()
+            text = pc.ascii_trim(lines["line_text"], BLANKS)
+            is_header = pc.starts_with(text, ">").to_numpy(zero_copy_only=False)
+            stretch = line_no // BLOCK_LINES
+
+            same_acc = pc.equal(acc[1:], acc[:-1]).to_numpy(zero_copy_only=False)
+            follows = same_acc & (np.diff(split) == 0) & (np.diff(stretch) == 0) & (np.diff(line_no) == 1)
+            firsts = np.flatnonzero(is_header | ~np.append(False, follows))
+            run_lines = pa.ListArray.from_arrays(np.append(firsts, len(lines)), pc.if_else(is_header, "", text))
+            header = pc.if_else(is_header[firsts], text.take(firsts), None)
+
+            columns = [acc.take(firsts), split[firsts], stretch[firsts], line_no[firsts], header]
+            yield pa.record_batch(columns + describe(pc.binary_join(run_lines, "")), names)
+
+    schema = f"acc string not null, split long, stretch long, line_no long, header string, {described}"
+    names = [field.split()[0] for field in schema.split(", ")]
+    split = F.col("split") if "split" in fasta_lines.columns else F.lit(0).cast("long")
+    return (
+        fasta_lines.select("acc", split.alias("split"), F.col("line_no").cast("long"), "line_text")
+        .mapInArrow(fold, schema)
+        .select("acc", F.struct("split", "stretch").alias("block"), *names[3:])
     )
 
+
+def _placed_in_block(runs: DataFrame) -> DataFrame:
+    """Add to each run the headers (``place``) up to it and the bases before it, both within its block."""
     in_block = Window.partitionBy("acc", "block").orderBy("line_no")
     up_to_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_here = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    parts = (
-        runs.withColumns(
-            {
-                "place": F.count("header").over(up_to_here),
-                "block_bp_before": F.sum("length_bp").over(up_to_here) - F.col("length_bp"),
-                "follows_gap": F.last("ends_in_gap", ignorenulls=True).over(before_here),
-                "ends_block": F.lead("line_no").over(in_block).isNull(),
-            }
-        )
-        .withColumn("gaps", F.col("gaps") - F.when(F.col("starts_in_gap") & F.col("follows_gap"), 1).otherwise(0))
-        .groupBy("acc", "block", "place")
+    return runs.withColumns(
+        {
+            "place": F.count("header").over(up_to_here),
+            "block_bp_before": F.sum("length_bp").over(up_to_here) - F.col("length_bp"),
+            "ends_block": F.lead("line_no").over(in_block).isNull(),
+        }
+    )
+
+
+def _record_parts(placed_runs: DataFrame, *aggregates: Column) -> DataFrame:
+    """Total the runs into the part that each record has in each block, and place the parts in their file.
+
+    Every part gets its ``record_no``, its record's ``header`` and ``contig_bp``, and the ``shift`` that turns a
+    position in its block into one in its contig.
+    """
+    # The last part of a block knows how many headers the block has. Only these parts meet in a window over
+    # the whole file; each then tells the other parts of its block how many headers came before.
+    block_ends = Window.partitionBy("acc", F.when(~F.col("ends_block"), F.col("block"))).orderBy("block")
+    headers_before = F.when(F.col("ends_block"), F.sum("place").over(block_ends) - F.col("place"))
+    whole_block = Window.partitionBy("acc", "block")
+
+    in_record = Window.partitionBy("acc", "record_no").orderBy("block")
+    whole_record = in_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        placed_runs.groupBy("acc", "block", "place")
         .agg(
             F.min("line_no").alias("line_no"),
             F.max("header").alias("header"),
-            F.min("block_bp_before").alias("block_bp_before"),
+            F.sum("length_bp").alias("length_bp"),
+            F.min("block_bp_before").alias("start_in_block"),
             F.bool_or("ends_block").alias("ends_block"),
-            F.bool_or(F.col("starts_in_gap") & F.col("follows_gap").isNull()).alias("starts_in_gap"),
-            last_ending.alias("ends_in_gap"),
-            *sums,
+            *aggregates,
+        )
+        .withColumn("headers_before", headers_before)
+        .withColumn("record_no", F.max("headers_before").over(whole_block) + F.col("place"))
+        .withColumns(
+            {
+                "header": F.max("header").over(whole_record),
+                "contig_bp": F.sum("length_bp").over(whole_record),
+                "shift": F.sum("length_bp").over(in_record) - F.col("length_bp") - F.col("start_in_block"),
+            }
         )
     )
 
-    # The last part of a block knows how many headers the block has. Only these parts meet in a window
-    # over the whole file; each then tells the other parts of its block how many headers came before.
-    block_ends = (
-        Window.partitionBy("acc", F.when(~F.col("ends_block"), F.col("block")))
-        .orderBy("block")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    headers_before = F.when(F.col("ends_block"), F.sum("place").over(block_ends) - F.col("place"))
-    return parts.withColumn("headers_before", headers_before).withColumn(
-        "record_no", F.max("headers_before").over(Window.partitionBy("acc", "block")) + F.col("place")
+
+def _measured_parts(fasta_lines: DataFrame) -> DataFrame:
+    """The parts of all records with their base counts and gaps, from one scan that shuffles no sequence.
+
+    ``gap_opens`` holds the number of the contig's bases before each run of N in the part, and ``gap_closes``
+    the number up to its end. Where one run closes and the next opens, the two are one gap. Within a part
+    they are already joined; ``continues_gap`` tells that its first gap began in an earlier part.
+    """
+
+    # Spark's string functions take four times as long over these counts as comparing the bytes does.
+    def measure(bases: pa.Array) -> list:
+        lengths = pc.utf8_length(bases).to_numpy().astype("int64")
+        # A separator after each run keeps their gaps apart, and each character is left with one byte.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(bases)], bases), "\n")[0].as_py()
+        codes = np.frombuffer(f"{joined}\n".encode("ascii", "replace"), "uint8")
+        bounds = np.append(0, np.cumsum(lengths + 1))
+
+        a, c, g, t, n = ((codes | 0x20) == letter for letter in b"acgtn")
+        masked = (codes >= ord("a")) & (codes <= ord("z"))
+        counts = [np.add.reduceat(found, bounds[:-1], dtype="int64") for found in (g | c, a | t, n, masked)]
+
+        edges = np.flatnonzero(np.diff(n, prepend=False))
+        within_run = edges - bounds[np.searchsorted(bounds, edges, side="right") - 1]
+        first_gaps = np.searchsorted(edges[::2], bounds)
+        return [lengths, *counts, *[pa.ListArray.from_arrays(first_gaps, within_run[side::2]) for side in (0, 1)]]
+
+    def shifted(name: str, by: str) -> Column:
+        return F.transform(name, lambda position: position + F.col(by))
+
+    numbers = ", ".join(f"{name} long" for name in ("length_bp", *BASE_COUNTS))
+    runs = _line_runs(fasta_lines, measure, f"{numbers}, gap_opens array<long>, gap_closes array<long>")
+    opens, closes = (F.flatten(F.collect_list(shifted(name, "block_bp_before"))) for name in ("gap_opens", "gap_closes"))
+    earlier_parts = Window.partitionBy("acc", "record_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last_close = F.max(F.array_max("gap_closes")).over(earlier_parts)
+    return (
+        _record_parts(
+            _placed_in_block(runs),
+            *[F.sum(name).alias(name) for name in BASE_COUNTS],
+            F.array_except(opens, closes).alias("gap_opens"),
+            F.array_except(closes, opens).alias("gap_closes"),
+        )
+        .withColumns({name: shifted(name, "shift") for name in ("gap_opens", "gap_closes")})
+        .withColumn("continues_gap", F.array_min("gap_opens") == last_close)
     )
 
 
@@ -117,21 +166,52 @@ def fasta_records(fasta_lines: DataFrame) -> DataFrame:
 
     Columns: ``acc``, ``record_no``, ``line_no`` (where it starts), ``header``, ``seq_id``, ``description``,
     ``length_bp``, ``gc_bases``, ``at_bases``, ``n_bases``, ``masked_bases`` and ``gaps`` (runs of N).
-    Counts that a job doesn't select are never computed.
     """
-    earlier_parts = Window.partitionBy("acc", "record_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    continues_gap = F.col("starts_in_gap") & F.last("ends_in_gap", ignorenulls=True).over(earlier_parts)
     return (
-        _record_parts(fasta_lines)
-        .withColumn("gaps", F.col("gaps") - F.when(continues_gap, 1).otherwise(0))
-        .groupBy("acc", "record_no")
+        _measured_parts(fasta_lines)
+        .groupBy("acc", "record_no", "header")
         .agg(
             F.min("line_no").alias("line_no"),
-            F.max("header").alias("header"),
-            *[F.sum(name).alias(name) for name in _COUNTS],
+            F.regexp_extract("header", HEADER, 1).alias("seq_id"),
+            F.regexp_extract("header", HEADER, 2).alias("description"),
+            *[F.sum(name).alias(name) for name in ("length_bp", *BASE_COUNTS)],
+            (F.sum(F.size("gap_opens")) - F.count_if("continues_gap")).alias("gaps"),
         )
+    )
+
+
+def unknown_base_runs(fasta_lines: DataFrame) -> DataFrame:
+    """Locate the maximal runs of N: ``acc``, ``record_no``, ``seq_id``, ``contig_bp``, ``gap_end``, ``gap_bp``.
+
+    A gap that spans several parts is reported by the last of them, which looks up where it opened.
+    """
+    in_record = Window.partitionBy("acc", "record_no").orderBy("block")
+    own_opens = F.array_except("gap_opens", F.array(F.when(F.col("continues_gap"), F.array_min("gap_opens"))))
+    earlier_open = F.max(F.array_max(own_opens)).over(in_record.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = F.arrays_zip(F.sort_array("gap_opens").alias("open"), F.sort_array("gap_closes").alias("close"))
+
+    is_first, is_last = F.col("gap_no") == 0, F.col("gap_no") == F.col("gaps") - 1
+    opened = F.when(is_first & F.col("continues_gap"), F.col("earlier_open")).otherwise(F.col("gap.open"))
+    return (
+        _measured_parts(fasta_lines)
+        .where(F.size("gap_opens") > 0)
         .withColumns(
-            {"seq_id": F.regexp_extract("header", HEADER, 1), "description": F.regexp_extract("header", HEADER, 2)}
+            {
+                "seq_id": F.regexp_extract("header", HEADER, 1),
+                "gaps": F.size("gap_opens"),
+                "earlier_open": earlier_open,
+                "is_continued": F.lead("continues_gap").over(in_record).eqNullSafe(True),
+            }
+        )
+        .select("*", F.posexplode(gaps).alias("gap_no", "gap"))
+        .where(~(is_last & F.col("is_continued")))
+        .select(
+            "acc",
+            "record_no",
+            "seq_id",
+            "contig_bp",
+            F.col("gap.close").alias("gap_end"),
+            (F.col("gap.close") - opened).alias("gap_bp"),
         )
     )
 
@@ -145,113 +225,66 @@ def named_contigs(records: DataFrame) -> DataFrame:
     )
 
 
-def _placed_bases(fasta_lines: DataFrame, only_with: str | None = None) -> DataFrame:
-    """Upper-cased sequence lines with their contig and the ``offset`` (bases before them) in it.
+def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0, keep_neighbours: bool = True) -> DataFrame:
+    """Cut every upper-cased contig into tiles that don't depend on how its file was wrapped.
 
-    Lines longer than a tile come in slices. With ``only_with``, just the lines holding that letter are
-    returned, and the others go through the shuffle as mere lengths.
+    Columns: ``acc``, ``record_no``, ``tile_no``, ``contig_bp`` and ``bases``. A tile starts after
+    ``tile_no * TILE_BP`` bases and runs ``overlap_bp`` bases into the next. With ``keep_neighbours``, each task
+    gets long stretches of few genomes, so per-genome aggregates shrink well before their shuffle. Without,
+    the tiles are partitioned by their own key, ready for a join.
     """
-    whole_record = Window.partitionBy("acc", "record_no")
-    record_bp_before = F.sum("length_bp").over(whole_record.orderBy("block")) - F.col("length_bp")
-    # Each block's directory lists at most one part per line of the block.
-    directories = (
-        _record_parts(fasta_lines)
-        .withColumn(
-            "part",
-            F.struct(
-                "place",
-                "record_no",
-                F.regexp_extract(F.max("header").over(whole_record), HEADER, 1).alias("seq_id"),
-                F.sum("length_bp").over(whole_record).alias("contig_bp"),
-                (record_bp_before - F.col("block_bp_before")).alias("shift"),
-            ),
-        )
-        .groupBy("acc", "block")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"), F.min("place").alias("first_place"))
-    )
 
-    lines = _headers_and_bases(fasta_lines).withColumns(
-        {"bases": ascii_upper(F.col("bases")), "line_bp": F.length("bases"), "opens": F.col("header").isNotNull()}
-    )
-    if only_with:
-        lines = lines.withColumn("bases", F.when(F.col("bases").contains(only_with), F.col("bases")))
-    up_to_here = (
-        Window.partitionBy("acc", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    slices = F.when(F.col("line_bp") <= TILE_BP, F.array("bases")).otherwise(
-        F.regexp_extract_all("bases", F.lit(f"(?s).{{1,{TILE_BP}}}"), 0)
+    def cut_into_slices(bases: pa.Array) -> list:
+        texts = pc.ascii_upper(bases).to_numpy(zero_copy_only=False)
+        slices = [[text[start : start + TILE_BP] for start in range(0, len(text), TILE_BP)] for text in texts]
+        return [pa.array(slices, pa.list_(pa.string()))]
+
+    # Taking the lengths after the shuffle lets the directory and the sequence share one scan of the input.
+    runs = _placed_in_block(
+        _line_runs(fasta_lines, cut_into_slices, "slices array<string>")
+        .repartition("acc", "block")
+        .withColumn("length_bp", F.zeroifnull((F.size("slices") - 1) * TILE_BP + F.length(F.try_element_at("slices", F.lit(-1)))))
     )
-    return (
-        lines.withColumns(
-            {
-                "place": F.count_if("opens").over(up_to_here),
-                "block_bp_before": F.sum("line_bp").over(up_to_here) - F.col("line_bp"),
-            }
+    # A block's directory has one entry per part, so at most one per line of the block.
+    directories = (
+        _record_parts(runs)
+        .groupBy("acc", "block")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "record_no", "contig_bp", "shift"))).alias("parts"),
+            F.min("place").alias("first_place"),
         )
-        .where(F.col("bases") != "")
-        .join(directories.hint("merge"), ["acc", "block"])
-        .withColumn("part", F.get("parts", (F.col("place") - F.col("first_place")).cast("int")))
-        .select("acc", "block", "block_bp_before", "part.*", F.posexplode(slices).alias("slice_no", "bases"))
-        .withColumn("offset", F.col("shift") + F.col("block_bp_before") + F.col("slice_no") * TILE_BP)
-        .select("acc", "block", "record_no", "seq_id", "contig_bp", "offset", "bases")
     )
 
-
-def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0) -> DataFrame:
-    """Cut every upper-cased contig into tiles that don't depend on how its file was wrapped.
-
-    Tile ``tile_no`` starts after ``tile_no * TILE_BP`` bases and runs ``overlap_bp`` bases into the next.
-    Columns: ``acc``, ``record_no``, ``tile_no``, ``contig_bp`` and ``bases``.
-    """
     offset = F.col("offset")
-    touched = F.sequence(
+    touched_tiles = F.sequence(
         F.floor(F.greatest(offset - overlap_bp, F.lit(0)) / TILE_BP),
         F.floor((offset + F.length("bases") - 1) / TILE_BP),
     )
     tile_start = F.col("tile_no") * TILE_BP - offset
     skipped = F.greatest(tile_start, F.lit(0))
     piece = F.substr("bases", (skipped + 1).cast("int"), (tile_start + TILE_BP + overlap_bp - skipped).cast("int"))
+    pieces = (
+        runs.join(directories.hint("merge"), ["acc", "block"])
+        .withColumn("part", F.get("parts", (F.col("place") - F.col("first_place")).cast("int")))
+        .select("acc", "block_bp_before", "part.*", F.posexplode_outer("slices").alias("slice_no", "bases"))
+        .where(F.col("bases").isNotNull())
+        .withColumn("offset", F.col("shift") + F.col("block_bp_before") + F.col("slice_no") * TILE_BP)
+        .withColumn("tile_no", F.explode(touched_tiles))
+        .select("acc", "record_no", "tile_no", "contig_bp", F.struct("offset", piece.alias("bases")).alias("piece"))
+    )
+
+    tile = ["acc", "record_no", "tile_no"]
+    if keep_neighbours:
+        vicinity = F.xxhash64(F.floor(F.col("record_no") / NEIGHBOURS), F.floor(F.col("tile_no") / NEIGHBOURS))
+        pieces = pieces.withColumn("vicinity", vicinity).repartition("acc", "vicinity")
+        tile.append("vicinity")
     return (
-        _placed_bases(fasta_lines)
-        .withColumn("tile_no", F.explode(touched))
-        .withColumn("piece", F.struct("offset", piece.alias("bases")))
-        .groupBy("acc", "record_no", "tile_no")
+        pieces.groupBy(*tile)
         .agg(
             F.max("contig_bp").alias("contig_bp"),
             F.array_join(F.sort_array(F.collect_list("piece"))["bases"], "").alias("bases"),
         )
-    )
-
-
-def unknown_base_runs(fasta_lines: DataFrame) -> DataFrame:
-    """Locate the maximal runs of N: ``acc``, ``record_no``, ``seq_id``, ``contig_bp``, ``gap_end``, ``gap_bp``.
-
-    Runs that touch have equally many other bases before them, which makes that count a key to merge
-    them by. They are merged within each block of lines first; only the outermost two of a block can
-    continue in another, so only these meet in a window over the contig.
-    """
-    contig = ["acc", "record_no", "seq_id", "contig_bp"]
-    merged = [F.max("gap_end").alias("gap_end"), F.sum("gap_bp").alias("gap_bp")]
-
-    in_line = Window.partitionBy("acc", "block", "record_no", "offset").orderBy("stretch_no")
-    in_block = Window.partitionBy("acc", "block", "record_no").orderBy("gap_end")
-    is_inner = F.lag("gap_end").over(in_block).isNotNull() & F.lead("gap_end").over(in_block).isNotNull()
-    across_blocks = Window.partitionBy("acc", "record_no", "inner_block").orderBy("gap_end")
-    stretches = F.posexplode(F.regexp_extract_all("bases", F.lit("N+|[^N]+"), 0))
-    return (
-        _placed_bases(fasta_lines, only_with="N")
-        .select(*contig, "block", "offset", stretches.alias("stretch_no", "stretch"))
-        .withColumn("gap_bp", F.length("stretch"))
-        .withColumn("gap_end", F.col("offset") + F.sum("gap_bp").over(in_line))
-        .where(F.col("stretch").startswith("N"))
-        .withColumn("others_before", F.col("gap_end") - F.sum("gap_bp").over(in_block))
-        .groupBy(*contig, "block", "others_before")
-        .agg(*merged)
-        .withColumn("inner_block", F.when(is_inner, F.col("block")))
-        .withColumn("others_before", F.col("gap_end") - F.sum("gap_bp").over(across_blocks))
-        .groupBy(*contig, "inner_block", "others_before")
-        .agg(*merged)
-        .drop("inner_block", "others_before")
+        .drop("vicinity")
     )
 
 
@@ -266,6 +299,7 @@ def spliced_bases(fasta_lines: DataFrame, spans: DataFrame) -> DataFrame:
     contigs = named_contigs(fasta_records(fasta_lines)).withColumn(
         "region", F.explode(F.sequence(F.lit(0), F.floor((F.col("contig_bp") - 1) / BLOCK_BP)))
     )
+    tiles = sequence_tiles(fasta_lines, keep_neighbours=False).drop("contig_bp")
     first_tile = F.floor((F.col("start") - 1) / TILE_BP)
     last_tile = F.when(F.col("fits"), F.floor((F.col("end") - 1) / TILE_BP)).otherwise(first_tile)
     tile_offset = F.col("tile_no") * TILE_BP
@@ -278,7 +312,7 @@ def spliced_bases(fasta_lines: DataFrame, spans: DataFrame) -> DataFrame:
         .join(contigs, ["acc", "seqid", "region"], "left")
         .withColumn("fits", F.coalesce(F.col("end") <= F.col("contig_bp"), F.lit(False)))
         .withColumn("tile_no", F.explode(F.sequence(first_tile, last_tile)))
-        .join(sequence_tiles(fasta_lines).drop("contig_bp").hint("merge"), ["acc", "record_no", "tile_no"], "left")
+        .join(tiles.hint("merge"), ["acc", "record_no", "tile_no"], "left")
         .withColumn("piece", F.struct("start", "end", "tile_no", piece.alias("bases")))
         .groupBy(*owner)
         .agg(F.when(F.bool_and("fits"), joined_pieces).alias("bases"))

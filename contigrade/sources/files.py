@@ -215,8 +215,8 @@ def scan_genome_files(spark: SparkSession, folder: str, acc_pattern: str) -> tup
     ``problem`` that rules it out, if any. Every gzip file is test-read first, since a cut-off one would
     otherwise pass for a shorter genome. Of several sound files for one accession the first path is used.
 
-    The second result has the lines of the sound files: ``file_uri``, ``block``, ``line_no`` and
-    ``line_text``. Blocks sort in file order, and ``line_no`` rises in steps of one within a block.
+    The second result has the lines of the sound files: ``file_uri``, ``split``, ``line_no``, ``block`` and
+    ``line_text``. Splits and blocks sort in file order, and ``line_no`` rises in steps of one within a split.
     """
     filesystem, root = task_filesystem(spark, folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -239,9 +239,9 @@ def scan_genome_files(spark: SparkSession, folder: str, acc_pattern: str) -> tup
         return paths.map(test_read)
 
     part_uri = F.col("_metadata.file_path")
-    file_uri = F.when(
-        F.col("_metadata.file_name").startswith("part-"), F.regexp_replace(part_uri, PART_SUFFIX, "")
-    ).otherwise(part_uri)
+    is_part = F.col("_metadata.file_name").startswith("part-")
+    part_no = F.when(is_part, F.regexp_extract("_metadata.file_name", r"\d+", 0).try_cast("long"))
+    file_uri = F.when(is_part, F.regexp_replace(part_uri, PART_SUFFIX, "")).otherwise(part_uri)
     parts = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
@@ -263,16 +263,12 @@ def scan_genome_files(spark: SparkSession, folder: str, acc_pattern: str) -> tup
     lines = (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .where(part_uri.rlike(acc_pattern) & ~part_uri.isin(broken))
-        .withColumn("line_no", F.monotonically_increasing_id())
         .select(
             file_uri.alias("file_uri"),
-            F.struct(
-                "_metadata.file_name",
-                "_metadata.file_block_start",
-                F.floor(F.col("line_no") / BLOCK_LINES).alias("stretch"),
-            ).alias("block"),
-            "line_no",
+            (F.shiftleft(F.coalesce(part_no, F.lit(0)), 42) + F.col("_metadata.file_block_start")).alias("split"),
+            F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line_text"),
         )
+        .withColumn("block", F.struct("split", F.floor(F.col("line_no") / BLOCK_LINES)))
     )
     return files, lines

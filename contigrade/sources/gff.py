@@ -23,8 +23,8 @@ GFF_FILE = r"([^/]+)\.gff3?(?:\.gz)?\z"
 
 def _attribute(key: str) -> Column:
     """The value of the last ``key=value`` pair with this key, or empty text."""
-    pair = rf"(?s)\A(?:.*;)?[ \t\r\n]*{key}=((?:[^;]*[^; \t\r\n])?)"
-    return F.regexp_extract("attributes", pair, 1)
+    pair = F.lit(rf";[ \t\r\n]*+{key}=((?:[^;]*[^; \t\r\n])?)")
+    return F.element_at(F.regexp_extract_all(F.concat(F.lit(f";{key}=;"), "attributes"), pair, 1), -1)
 
 
 def parse_gff_lines(gff_lines: DataFrame) -> DataFrame:

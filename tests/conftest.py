@@ -12,6 +12,7 @@ TINY_SIZES = {
     "BLOCK_LINES": 16,
     "BLOCK_BP": 150,
     "TILE_BP": 200,
+    "NEIGHBOURS": 2,
     "PART_LINES": 128,
     "BUCKET_ROWS": 2,
     "SALTS": 4,

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from contigrade.functions import skew
 from contigrade.functions.graph import connected_components
-from contigrade.operators.assembly import light_statistics, nx_curve
+from contigrade.operators.assembly import light_statistics
 from contigrade.scratch import shared_folder
-from contigrade.sources.fasta import fasta_records
+from contigrade.sources.fasta import fasta_records, sequence_tiles
 
 
 @pytest.fixture
@@ -77,9 +77,12 @@ def test_contig_statistics_scan_once_and_shuffle_no_sequence(spark, given_dir, c
     assert "length_bp" in shuffled_columns and not re.search(r"\b(line_text|text|bases)#", shuffled_columns)
 
 
-def test_length_only_jobs_count_no_bases(spark, given_dir, capsys):
-    nx_curve(spark, given_dir).explain("formatted")
-    assert "gc_bases" not in capsys.readouterr().out
+def test_sequence_tiles_scan_once(spark, given_dir, capsys):
+    tiles = sequence_tiles(spark.read.parquet(f"{given_dir}/fasta_lines.parquet"))
+    tiles.collect()
+    tiles.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
 
 
 def test_a_cluster_must_name_its_shared_folder():
