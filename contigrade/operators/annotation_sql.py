@@ -23,7 +23,8 @@ isoforms AS (SELECT m.*, c.parent AS id FROM models m JOIN children c USING (acc
 CODING = f"""
 spliced AS (
     SELECT acc, transcript_id, strand,
-        CASE WHEN max(hi) <= max(length_bp) THEN string_agg(bases[lo:least(hi, length_bp)], '' ORDER BY lo, hi) END AS joined,
+        CASE WHEN max(hi) <= max(length_bp) THEN string_agg(bases[lo:least(hi, length_bp)], '' ORDER BY lo,
+            hi) END AS joined,
         CASE WHEN strand = '-' THEN last(phase ORDER BY lo, hi) ELSE first(phase ORDER BY lo, hi) END AS first_phase
     FROM pieces LEFT JOIN named_contigs USING (acc, seqid) WHERE type = 'CDS' GROUP BY acc, transcript_id, strand),
 coding AS (
@@ -37,7 +38,9 @@ MARKER_STATES = """
 accepted AS (
     SELECT *, coalesce(aligned_length >= length_cutoff, false) AS complete
     FROM marker_hits JOIN markers USING (marker_id) WHERE score >= score_cutoff AND NOT isnan(score)),
-states AS (SELECT acc, marker_id, count(DISTINCT (seq_id, hit_start, hit_end)) FILTER (complete) AS places FROM accepted GROUP BY ALL)"""
+states AS (
+    SELECT acc, marker_id, count(DISTINCT (seq_id, hit_start, hit_end)) FILTER (complete) AS places FROM accepted
+    GROUP BY ALL)"""
 
 # The codons of each amino acid in the standard genetic code.
 CODON_PATTERNS = {
@@ -46,7 +49,7 @@ CODON_PATTERNS = {
     "R": "CG[ACGT]|AG[AG]", "S": "TC[ACGT]|AG[CT]", "T": "AC[ACGT]", "V": "GT[ACGT]", "W": "TGG", "Y": "TA[CT]",
     "*": "TA[AG]|TGA",
 }
-RESIDUE = " ".join(f"WHEN regexp_full_match(c, '{codons}') THEN '{residue}'" for residue, codons in CODON_PATTERNS.items())
+RESIDUE = " ".join(f"WHEN regexp_full_match(c, '{codons}') THEN '{name}'" for name, codons in CODON_PATTERNS.items())
 
 FEATURE_COUNTS_SQL = f"""
 WITH {GFF}
@@ -74,16 +77,21 @@ FROM of_genes LEFT JOIN models USING (acc) GROUP BY ALL"""
 TRANSCRIPT_STRUCTURE_SQL = f"""
 WITH {GFF}, {INTRONS},
 positions AS (SELECT DISTINCT * FROM (SELECT acc, transcript_id, type, unnest(range(lo, hi + 1)) AS pos FROM pieces)),
-cds AS (SELECT acc, transcript_id, count(*) AS n, min(pos) AS lo, max(pos) AS hi FROM positions WHERE type = 'CDS' GROUP BY ALL),
+cds AS (
+    SELECT acc, transcript_id, count(*) AS n, min(pos) AS lo, max(pos) AS hi FROM positions WHERE type = 'CDS'
+    GROUP BY ALL),
 exonic AS (
     SELECT acc, transcript_id, count(*) AS n, count(*) FILTER (pos < lo) AS ahead, count(*) FILTER (pos > hi) AS behind
     FROM positions LEFT JOIN cds USING (acc, transcript_id) WHERE type = 'exon' GROUP BY ALL),
 intronic AS (SELECT acc, transcript_id, count(*) AS n, sum(hi - lo + 1)::BIGINT AS bp FROM introns GROUP BY ALL)
-SELECT acc, transcript_id, strand, (SELECT count(*) FROM exons x WHERE x.acc = t.acc AND x.transcript_id = t.id) AS exons,
+SELECT acc, transcript_id, strand,
+    (SELECT count(*) FROM exons x WHERE x.acc = t.acc AND x.transcript_id = t.id) AS exons,
     coalesce(exonic.n, 0) AS exon_bp, coalesce(intronic.n, 0) AS introns, coalesce(intronic.bp, 0) AS intron_bp,
     coalesce(cds.n, 0) AS cds_bp,
-    CASE WHEN cds.n > 0 THEN CASE strand WHEN '+' THEN coalesce(ahead, 0) WHEN '-' THEN coalesce(behind, 0) END END AS utr5_bp,
-    CASE WHEN cds.n > 0 THEN CASE strand WHEN '-' THEN coalesce(ahead, 0) WHEN '+' THEN coalesce(behind, 0) END END AS utr3_bp
+    CASE WHEN cds.n > 0 THEN CASE strand WHEN '+' THEN coalesce(ahead, 0)
+        WHEN '-' THEN coalesce(behind, 0) END END AS utr5_bp,
+    CASE WHEN cds.n > 0 THEN CASE strand WHEN '-' THEN coalesce(ahead, 0)
+        WHEN '+' THEN coalesce(behind, 0) END END AS utr3_bp
 FROM transcripts t LEFT JOIN exonic USING (acc, transcript_id) LEFT JOIN intronic USING (acc, transcript_id)
     LEFT JOIN cds USING (acc, transcript_id)"""
 
@@ -125,7 +133,8 @@ covered AS (
         count(*) FILTER (type = 'CDS') AS cds_bp
     FROM (SELECT acc, sum(length_bp)::BIGINT AS total_bp FROM contigs GROUP BY acc) LEFT JOIN positions USING (acc)
     GROUP BY ALL)
-SELECT *, 100 * gene_bp / total_bp AS gene_pct, (SELECT count(*) FROM genes WHERE acc = c.acc) * 1e6 / total_bp AS genes_per_mb
+SELECT *, 100 * gene_bp / total_bp AS gene_pct,
+    (SELECT count(*) FROM genes WHERE acc = c.acc) * 1e6 / total_bp AS genes_per_mb
 FROM covered c"""
 
 FEATURE_ROOTS_SQL = f"""
@@ -143,7 +152,8 @@ FROM nodes LEFT JOIN descents USING (acc, id) GROUP BY ALL"""
 PROTEIN_EXTRACTION_SQL = rf"""
 WITH {FASTA}, {GFF}, {CODING}
 SELECT acc, transcript_id, length(sequence) AS coding_bp,
-    coalesce(regexp_replace(array_to_string([CASE {RESIDUE} ELSE 'X' END FOR c IN codons], ''), '\*$', ''), '') AS protein
+    coalesce(regexp_replace(array_to_string([CASE {RESIDUE} ELSE 'X' END FOR c IN codons], ''), '\*$', ''),
+        '') AS protein
 FROM coding WHERE sequence IS NOT NULL"""
 
 CODING_MODEL_COMPLETENESS_SQL = f"""
@@ -153,7 +163,8 @@ judged AS (
         coalesce(codons[-1] IN ('TAA', 'TAG', 'TGA'), false) AS stops,
         list_has_any(array_pop_back(codons), ['TAA', 'TAG', 'TGA']) AS stops_early
     FROM coding)
-SELECT acc, count(*) AS models, count(*) FILTER (NOT resolved) AS unresolved, count(*) FILTER (starts AND stops) AS complete,
+SELECT acc, count(*) AS models, count(*) FILTER (NOT resolved) AS unresolved,
+    count(*) FILTER (starts AND stops) AS complete,
     count(*) FILTER (stops AND NOT starts) AS no_start, count(*) FILTER (starts AND NOT stops) AS no_stop,
     count(*) FILTER (resolved AND NOT starts AND NOT stops) AS neither, count(*) FILTER (stops_early) AS inner_stop,
     100 * complete / count(*) AS complete_pct
@@ -176,7 +187,8 @@ evidence AS (
     SELECT acc, transcript_id, bool_or(coding_score >= 0.5 AND NOT isnan(coding_score)) AS coding,
         bool_or(transposon) AS mobile, bool_or(db_tag = 'TREMBL' AND evalue <= 1e-5) AS trembl,
         bool_or(db_tag = 'SWISSPROT' AND evalue <= 1e-5) AS swissprot
-    FROM transcripts LEFT JOIN transcript_calls USING (acc, transcript_id) LEFT JOIN protein_hits USING (acc, transcript_id)
+    FROM transcripts LEFT JOIN transcript_calls USING (acc, transcript_id)
+        LEFT JOIN protein_hits USING (acc, transcript_id)
     GROUP BY ALL),
 of_genes AS (SELECT acc, count(*) AS n, avg(bp) AS mean_gene_bp FROM genes GROUP BY acc)
 SELECT species, acc, coalesce(n, 0) AS genes, count(transcript_id) AS transcripts, mean_gene_bp,
@@ -185,20 +197,24 @@ SELECT species, acc, coalesce(n, 0) AS genes, count(transcript_id) AS transcript
     100 * count(*) FILTER (trembl) / nullif(count(transcript_id), 0) AS trembl_pct,
     100 * count(*) FILTER (swissprot) / nullif(count(transcript_id), 0) AS swissprot_pct
 FROM samples LEFT JOIN of_genes USING (acc) LEFT JOIN evidence USING (acc)
-WHERE acc IN (SELECT acc FROM fasta_lines) AND acc IN (SELECT acc FROM gff_lines) GROUP BY species, acc, n, mean_gene_bp"""
+WHERE acc IN (SELECT acc FROM fasta_lines) AND acc IN (SELECT acc FROM gff_lines)
+GROUP BY species, acc, n, mean_gene_bp"""
 
 PROTEIN_HIT_SHARE_SQL = f"""
 WITH {GFF},
 searches AS (
-    FROM (SELECT DISTINCT acc, transcript_id FROM pieces WHERE type = 'CDS'), (SELECT DISTINCT db_tag FROM protein_hits))
+    FROM (SELECT DISTINCT acc, transcript_id FROM pieces WHERE type = 'CDS'),
+        (SELECT DISTINCT db_tag FROM protein_hits))
 SELECT acc, db_tag, count(DISTINCT transcript_id) AS proteins,
-    count(DISTINCT transcript_id) FILTER (evalue <= 1e-5) AS proteins_with_hit, 100 * proteins_with_hit / proteins AS hit_pct
+    count(DISTINCT transcript_id) FILTER (evalue <= 1e-5) AS proteins_with_hit,
+    100 * proteins_with_hit / proteins AS hit_pct
 FROM searches LEFT JOIN protein_hits USING (acc, transcript_id, db_tag) GROUP BY acc, db_tag"""
 
 TRANSPOSON_EVIDENCE_CLASSES_SQL = f"""
 WITH {GFF},
 judged AS (
-    SELECT acc, CASE bool_or(transposon) WHEN true THEN 'flagged' WHEN false THEN 'clear' ELSE 'unscreened' END AS transposon_state,
+    SELECT acc, CASE bool_or(transposon) WHEN true THEN 'flagged' WHEN false THEN 'clear'
+        ELSE 'unscreened' END AS transposon_state,
         CASE max(coding_score) FILTER (NOT isnan(coding_score)) >= 0.5
             WHEN true THEN 'coding' WHEN false THEN 'doubtful' ELSE 'unscored' END AS coding_state
     FROM transcripts LEFT JOIN transcript_calls USING (acc, transcript_id) GROUP BY acc, transcript_id)
@@ -210,7 +226,8 @@ WITH hits AS (
     SELECT * REPLACE (CASE WHEN NOT isnan(bitscore) THEN bitscore END AS bitscore,
         CASE WHEN NOT isnan(identity_pct) THEN identity_pct END AS identity_pct)
     FROM protein_hits WHERE evalue <= 1e-5)
-SELECT acc, transcript_id, db_tag, subject_id, bitscore, evalue, identity_pct, count(DISTINCT subject_id) OVER g AS subjects
+SELECT acc, transcript_id, db_tag, subject_id, bitscore, evalue, identity_pct,
+    count(DISTINCT subject_id) OVER g AS subjects
 FROM hits WINDOW g AS (PARTITION BY acc, transcript_id, db_tag)
 QUALIFY row_number() OVER (g ORDER BY bitscore DESC NULLS LAST, evalue, subject_id, identity_pct DESC NULLS LAST) = 1"""
 
@@ -231,16 +248,32 @@ COMPLETENESS_SCORES_SQL = f"""
 WITH {MANIFEST}, {MARKER_STATES}
 SELECT species, acc, lineage, count(*) AS n, count(*) FILTER (places = 1) AS n_single,
     count(*) FILTER (places > 1) AS n_duplicated, count(*) FILTER (places = 0) AS n_fragmented,
-    count(*) FILTER (places IS NULL) AS n_missing, 100 * (n_single + n_duplicated) / n AS c_pct, 100 * n_single / n AS s_pct,
+    count(*) FILTER (places IS NULL) AS n_missing, 100 * (n_single + n_duplicated) / n AS c_pct,
+    100 * n_single / n AS s_pct,
     100 * n_duplicated / n AS d_pct, 100 * n_fragmented / n AS f_pct, 100 * n_missing / n AS m_pct
 FROM (FROM samples, markers) LEFT JOIN states USING (acc, marker_id)
 WHERE lineage IN ({LINEAGES}) AND acc IN (SELECT acc FROM fasta_lines) GROUP BY species, acc, lineage"""
 
+ANNOTATION_COMPLETENESS_SQL = f"""
+WITH {GFF}, {MARKER_STATES},
+annotated AS (
+    SELECT h.acc, marker_id, count(DISTINCT (seq_id, hit_start, hit_end)) FILTER (complete) AS places
+    FROM accepted h JOIN genes g ON g.acc = h.acc AND g.seqid = h.seq_id
+    WHERE g.lo <= greatest(hit_start, hit_end) AND g.hi >= least(hit_start, hit_end) GROUP BY ALL)
+SELECT acc, lineage, count(*) AS n, count(*) FILTER (places = 1) AS n_single,
+    count(*) FILTER (places > 1) AS n_duplicated, count(*) FILTER (places = 0) AS n_fragmented,
+    count(*) FILTER (places IS NULL) AS n_missing, 100 * (n_single + n_duplicated) / n AS c_pct,
+    100 * n_single / n AS s_pct, 100 * n_duplicated / n AS d_pct, 100 * n_fragmented / n AS f_pct,
+    100 * n_missing / n AS m_pct
+FROM (FROM (SELECT DISTINCT acc FROM gff_lines), markers) LEFT JOIN annotated USING (acc, marker_id)
+WHERE lineage IN ({LINEAGES}) GROUP BY acc, lineage"""
+
 MARKER_RECOVERY_SQL = f"""
 WITH {MARKER_STATES}, searches AS (SELECT DISTINCT acc, lineage FROM marker_hits JOIN markers USING (marker_id))
 SELECT marker_id, lineage, count(acc) AS searched, count(*) FILTER (places = 1) AS n_single,
     count(*) FILTER (places > 1) AS n_duplicated, count(*) FILTER (places = 0) AS n_fragmented,
-    count(acc) FILTER (places IS NULL) AS n_missing, 100 * (n_single + n_duplicated) / nullif(searched, 0) AS complete_pct
+    count(acc) FILTER (places IS NULL) AS n_missing,
+    100 * (n_single + n_duplicated) / nullif(searched, 0) AS complete_pct
 FROM markers LEFT JOIN searches USING (lineage) LEFT JOIN states USING (acc, marker_id) GROUP BY marker_id, lineage"""
 
 MARKERS_MISSED_BY_ANNOTATION_SQL = f"""
@@ -249,5 +282,6 @@ SELECT h.acc, lineage, count(DISTINCT marker_id) AS complete_markers,
     count(DISTINCT marker_id) FILTER (g.id IS NOT NULL) AS annotated_markers,
     complete_markers - annotated_markers AS missed_markers, 100 * missed_markers / complete_markers AS missed_pct
 FROM accepted h LEFT JOIN genes g
-    ON g.acc = h.acc AND g.seqid = h.seq_id AND g.lo <= greatest(hit_start, hit_end) AND g.hi >= least(hit_start, hit_end)
+    ON g.acc = h.acc AND g.seqid = h.seq_id AND g.lo <= greatest(hit_start, hit_end)
+        AND g.hi >= least(hit_start, hit_end)
 WHERE complete AND h.acc IN (SELECT acc FROM gff_lines) GROUP BY h.acc, lineage"""

@@ -126,7 +126,8 @@ def statistics_file_text() -> Column:
 
 def _percent_marks(contigs: DataFrame, first_pct: int) -> DataFrame:
     """Repeat each rung for every whole ``pct`` of the total that the running sum reaches on it."""
-    lowest = F.when(F.col("bp_above") == 0, first_pct).otherwise(F.floor(F.col("bp_above") * 100 / F.col("total_bp")) + 1)
+    reached_above = F.floor(F.col("bp_above") * 100 / F.col("total_bp"))
+    lowest = F.when(F.col("bp_above") == 0, first_pct).otherwise(reached_above + 1)
     highest = F.floor((F.col("bp_above") + F.col("rung_bp")) * 100 / F.col("total_bp"))
     return (
         length_ladder(contigs, ["acc"])
@@ -253,6 +254,30 @@ def contig_length_quantiles(
     )
 
 
+def assembly_length_classes(
+    spark: SparkSession, data_dir: str, thresholds_bp: Sequence[int] = (0, 1000, 5000, 10_000, 25_000, 50_000)
+) -> DataFrame:
+    """Show what is left of each assembly at rising minimum contig lengths, for choosing a length filter.
+
+    ``aun_bp`` is the area under the Nx curve: the contig length that an average base finds itself in. Unlike
+    N50 it doesn't jump when one contig crosses the middle.
+    """
+    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    is_kept = F.col("length_bp") >= F.col("min_contig_bp")
+    kept_bp = F.when(is_kept, F.col("length_bp")).otherwise(0)
+    return (
+        records.where(F.col("length_bp") > 0)
+        .withColumn("min_contig_bp", F.explode(F.lit(list(thresholds_bp))))
+        .groupBy("acc", "min_contig_bp")
+        .agg(
+            F.count_if(is_kept).alias("contigs"),
+            F.sum(kept_bp).alias("total_bp"),
+            F.try_divide(F.sum(kept_bp**2), F.sum(kept_bp)).alias("aun_bp"),
+            F.try_divide(1e5 * F.sum(F.when(is_kept, F.col("n_bases"))), F.sum(kept_bp)).alias("n_per_100_kbp"),
+        )
+    )
+
+
 def assembly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every run of unknown bases, and tell which ones lie at the edge of their contig."""
     gaps = unknown_base_runs(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))

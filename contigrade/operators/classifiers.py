@@ -52,7 +52,9 @@ def held_out_probabilities(examples: DataFrame) -> DataFrame:
         .groupBy("acc", "token")
         .agg(F.count_if(label).alias("own_true"), F.count_if(~label).alias("own_false"))
     )
-    all_counts = own_counts.groupBy("token").agg(F.sum("own_true").alias("all_true"), F.sum("own_false").alias("all_false"))
+    all_counts = own_counts.groupBy("token").agg(
+        F.sum("own_true").alias("all_true"), F.sum("own_false").alias("all_false")
+    )
     base_rate = F.col("base_rate")
     true_ratio = (F.col("all_true") - F.col("own_true")) / base_rate + PRIOR_SIGHTINGS
     false_ratio = (F.col("all_false") - F.col("own_false")) / (1 - base_rate) + PRIOR_SIGHTINGS

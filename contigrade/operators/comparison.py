@@ -253,9 +253,10 @@ def similar_assemblies(spark: SparkSession, data_dir: str, min_similarity: float
     )
     distinct_sketches = sketches.drop("acc").dropDuplicates(["sketch"])
 
+    first_bins = F.sequence(F.lit(1), F.size("minima"), F.lit(BINS_PER_BAND))
     band = F.slice("minima", F.col("first_bin"), BINS_PER_BAND)
     buckets = checkpointed(
-        distinct_sketches.withColumn("first_bin", F.explode(F.sequence(F.lit(1), F.size("minima"), F.lit(BINS_PER_BAND))))
+        distinct_sketches.withColumn("first_bin", F.explode(first_bins))
         .where(F.array_min(band) < 1)
         .select("sketch", F.xxhash64("first_bin", band).alias("bucket"))
     )

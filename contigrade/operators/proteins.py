@@ -15,8 +15,9 @@ from contigrade.functions.graph import connected_components
 from contigrade.functions.layout import to_path_name
 from contigrade.functions.skew import SALTS, salted_lookup
 from contigrade.functions.text import reverse_complement
+from contigrade.operators.completeness import annotated_scores, score_line
 from contigrade.scratch import checkpointed, new_work_folder
-from contigrade.settings import ANALYSES, DB_TAGS, MAX_EVALUE, MIN_CODING_SCORE
+from contigrade.settings import ANALYSES, DB_TAGS, LINEAGES, MAX_EVALUE, MIN_CODING_SCORE
 from contigrade.sources.fasta import spliced_bases
 from contigrade.sources.files import write_small_files, write_text_files
 from contigrade.sources.gff import first_per_id, transcript_pieces
@@ -48,7 +49,8 @@ def coding_sequences(fasta_lines: DataFrame, gff_lines: DataFrame) -> DataFrame:
         first_per_id(gff_lines, "mRNA", "transcript_id")
         .drop("start", "end")
         .join(transcript_pieces(gff_lines, "CDS"), ["acc", "transcript_id"])
-        .select("acc", "transcript_id", "line_no", "seqid", "strand", "start", "end", first_read["phase"].alias("phase"))
+        .withColumn("phase", first_read["phase"])
+        .select("acc", "transcript_id", "line_no", "seqid", "strand", "phase", "start", "end")
     )
 
     in_reading_direction = F.when(on_minus, reverse_complement(F.col("bases"))).otherwise(F.col("bases"))
@@ -167,7 +169,7 @@ def transcript_verdicts(transcript_calls: DataFrame) -> DataFrame:
 
 
 def annotation_statistics(
-    spark: SparkSession, data_dir: str, gff_lines: DataFrame, analyses: Sequence[str], db_tags: Sequence[str]
+    gff_lines: DataFrame, data_dir: str, analyses: Sequence[str], db_tags: Sequence[str], lineages: Sequence[str]
 ) -> DataFrame:
     """Run the chosen analyses on every annotation: a row per accession, with its TSV in ``file_text``.
 
@@ -175,6 +177,7 @@ def annotation_statistics(
     """
     if unknown := set(analyses) - set(ANALYSES):
         raise ValueError(f"Unknown analyses {sorted(unknown)}; choose from {ANALYSES}")
+    spark = gff_lines.sparkSession
     transcripts = first_per_id(gff_lines, "mRNA", "transcript_id").select("acc", "transcript_id")
     # Each share of the transcripts: its column, its heading in the TSV, and what makes a transcript count.
     shares: list[tuple[str, str, Column]] = []
@@ -206,35 +209,48 @@ def annotation_statistics(
         .agg(F.count("*").alias("genes"), F.avg(F.col("end") - F.col("start") + 1).alias("mean_gene_bp"))
     )
 
+    annotations = (
+        gff_lines.select("acc")
+        .distinct()
+        .join(gene_figures, "acc", "left")
+        .join(transcript_figures, "acc", "left")
+        .withColumns({name: F.zeroifnull(name) for name in ("genes", "transcripts")})
+    )
+
     columns, cells = [], {"Accession": F.col("acc")}
     if "gene_models" in analyses:
         columns += ["genes", "transcripts", "mean_gene_bp"]
         cells["Gene_Models (N)"] = F.col("genes")
         cells["Transcript_Models (N)"] = F.col("transcripts")
         cells["Mean Gene Length (bp)"] = F.col("mean_gene_bp").cast("decimal(15,2)")
+    if "markers" in analyses and lineages:
+        markers = spark.read.parquet(f"{data_dir}/markers.parquet")
+        marker_hits = spark.read.parquet(f"{data_dir}/marker_hits.parquet")
+        scores = annotated_scores(gff_lines, markers, marker_hits, lineages)
+        score_lines = scores.groupBy("acc").pivot("lineage", list(dict.fromkeys(lineages))).agg(F.max(score_line()))
+        annotations = annotations.join(score_lines, "acc", "left")
+        for lineage in score_lines.columns[1:]:
+            columns.append(f"`{lineage}`")
+            cells[f"Annotation_BUSCO_{lineage}"] = F.col(f"`{lineage}`")
     for name, heading, _ in shares:
         columns.append(f"`{name}`")
         cells[heading] = F.col(f"`{name}`").cast("decimal(5,2)")
     row = F.array_join(F.array(*[cell.cast("string") for cell in cells.values()]), "\t", "NA")
-    return (
-        gff_lines.select("acc")
-        .distinct()
-        .join(gene_figures, "acc", "left")
-        .join(transcript_figures, "acc", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("genes", "transcripts")})
-        .select("acc", *columns, F.concat(F.lit("\t".join(cells) + "\n"), row, F.lit("\n")).alias("file_text"))
-    )
+    file_text = F.concat(F.lit("\t".join(cells) + "\n"), row, F.lit("\n"))
+    return annotations.select("acc", *columns, file_text.alias("file_text"))
 
 
 def annotation_qc(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    analyses: Sequence[str] = ANALYSES,
+    analyses: Sequence[str] = ("gene_models", "coding", "transposons", "homology"),
     db_tags: Sequence[str] = DB_TAGS,
+    lineages: Sequence[str] = LINEAGES,
 ) -> DataFrame:
     """Evaluate each sample's annotation: gene models, coding scores, transposon share and database support.
 
+    The further analysis ``markers`` adds the annotation's completeness for each of the ``lineages``.
     Writes the table ``annotation_qc``, a ``stats/<species>/<accession>.tsv`` for each sample, and
     ``skipped`` with the samples that lack a genome or an annotation.
     """
@@ -243,7 +259,7 @@ def annotation_qc(
     genomes = spark.read.parquet(f"{data_dir}/fasta_lines.parquet").select("acc").distinct()
     gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
 
-    statistics = annotation_statistics(spark, data_dir, gff_lines, analyses, db_tags)
+    statistics = annotation_statistics(gff_lines, data_dir, analyses, db_tags, lineages)
     lacks = F.when(F.col("has_fasta").isNull(), "FASTA").when(F.col("file_text").isNull(), "annotation")
     samples = checkpointed(
         entries.select("species", "acc")
@@ -253,8 +269,8 @@ def annotation_qc(
         .select("species", *[f"`{name}`" for name in statistics.columns], lacks.alias("lacks"))
     )
 
-    skipped = samples.where(F.col("lacks").isNotNull())
-    skipped.select(F.format_string("%s/%s skipped: no %s", "species", "acc", "lacks")).write.text(f"{output_dir}/skipped")
+    message = F.format_string("%s/%s skipped: no %s", "species", "acc", "lacks")
+    samples.where(F.col("lacks").isNotNull()).select(message).write.text(f"{output_dir}/skipped")
 
     evaluated = samples.where(F.col("lacks").isNull()).drop("lacks")
     file_path = F.format_string("%s/%s.tsv", to_path_name(F.col("species")), to_path_name(F.col("acc")))
@@ -299,8 +315,8 @@ def transposon_evidence_classes(spark: SparkSession, data_dir: str) -> DataFrame
     """Cross transposon verdicts with coding scores, to show how many transcripts are likely false genes."""
     transcripts = first_per_id(spark.read.parquet(f"{data_dir}/gff_lines.parquet"), "mRNA", "transcript_id")
     verdicts = transcript_verdicts(spark.read.parquet(f"{data_dir}/transcript_calls.parquet"))
-    is_coding = F.col("coding_score") >= MIN_CODING_SCORE
-    transposon_state = F.when(F.col("transposon"), "flagged").when(~F.col("transposon"), "clear").otherwise("unscreened")
+    is_coding, is_transposon = F.col("coding_score") >= MIN_CODING_SCORE, F.col("transposon")
+    transposon_state = F.when(is_transposon, "flagged").when(~is_transposon, "clear").otherwise("unscreened")
     coding_state = F.when(is_coding, "coding").when(~is_coding, "doubtful").otherwise("unscored")
     return (
         transcripts.join(verdicts, ["acc", "transcript_id"], "left")

@@ -104,17 +104,21 @@ def assembly_quality_tiers(spark: SparkSession, data_dir: str, lineage: str = LI
     qc_files = spark.read.parquet(f"{data_dir}/qc_files.parquet")
     figures = ["log_n50", "log_contigs", "complete_pct"]
 
+    # Sorting makes the seeded starts, and with them the tiers, independent of the order of the input.
     assemblies = checkpointed(
         _sample_figures(entries, qc_files, lineage)
-        .select("species", "acc", F.log10("n50_bp").alias("log_n50"), F.log10("contigs").alias("log_contigs"), "complete_pct")
+        .withColumns({"log_n50": F.log10("n50_bp"), "log_contigs": F.log10("contigs")})
+        .select("species", "acc", *figures)
         .orderBy("species", "acc")
     ).dropna()
-    spreads = assemblies.agg(*[F.stddev_pop(name).alias(name) for name in figures]).first()
-    varying = [name for name in figures if spreads[name]]
-    if not varying:
+    ranges = assemblies.agg(
+        *[F.struct(F.min(name) < F.max(name), F.avg(name), F.stddev_pop(name)).alias(name) for name in figures]
+    ).first()
+    standardised = [(F.col(name) - mean) / spread for name, (varies, mean, spread) in ranges.asDict().items() if varies]
+    if not standardised:
         return assemblies.withColumn("tier", F.lit(1))
 
-    points = assemblies.withColumn("features", array_to_vector(F.array(*[F.col(name) / spreads[name] for name in varying])))
+    points = assemblies.withColumn("features", array_to_vector(F.array(*standardised)))
     # K-means can settle in a poor optimum, so the tightest of a few starts is kept.
     starts = [KMeans(k=tiers, seed=seed, initSteps=4, maxIter=200, tol=1e-9).fit(points) for seed in (1, 2)]
     model = min(starts, key=lambda fitted: fitted.summary.trainingCost)

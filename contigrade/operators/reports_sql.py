@@ -1,4 +1,4 @@
-"""The jobs on result files, benchmarks and listings restated in plain DuckDB SQL, which the tests compare Spark against."""
+"""The jobs on results, benchmarks and listings restated in plain DuckDB SQL, which the tests compare Spark against."""
 
 from contigrade.sources.sources_sql import (
     LINEAGES,
@@ -60,7 +60,8 @@ headings AS (
     FROM (SELECT line_no, [n FOR n IN [{identity}]::VARCHAR[] IF NOT list_contains(header, n)] || header AS names
         FROM annotation_files WHERE readable)),
 report_columns AS (
-    SELECT column_name, (row_number() OVER (ORDER BY min((line_no, place))))::INT AS column_no FROM headings GROUP BY 1),
+    SELECT column_name, (row_number() OVER (ORDER BY min((line_no, place))))::INT AS column_no FROM headings
+    GROUP BY 1),
 report_cells AS (
     SELECT line_no, row_no, column_no, column_name,
         CASE WHEN list_contains(header, column_name) THEN {cell("column_name")}
@@ -71,7 +72,8 @@ report_cells AS (
 
 JOBS = f"""
 benchmark_versions AS (
-    SELECT *, row_number() OVER (PARTITION BY species, acc, rule_name, lineage ORDER BY written_at DESC, file_id DESC) = 1
+    SELECT *, row_number() OVER (PARTITION BY species, acc, rule_name, lineage ORDER BY written_at DESC,
+        file_id DESC) = 1
         AS is_current
     FROM (SELECT DISTINCT * FROM benchmark_files)),
 {tsv("benchmark_versions", "job")},
@@ -95,7 +97,9 @@ ancestry(taxid, ancestor, path) AS (
 
 METRIC_COLUMNS = ", ".join(f"{metric_of_sample(name)} AS {column}" for column, name in METRIC_NAMES.items())
 SCORE_COLUMNS = ", ".join(
-    f"{score_of_sample(label, name)} AS {label}_{name}" for label in ("embryophyta", "viridiplantae") for name in "csdfmn"
+    f"{score_of_sample(label, name)} AS {label}_{name}"
+    for label in ("embryophyta", "viridiplantae")
+    for name in "csdfmn"
 )
 IDENTITY = "'Species', 'Accession'"
 
@@ -114,7 +118,8 @@ grouped AS (
             WHEN contains(u, 'BUSCO') THEN 'BUSCO' WHEN contains(u, 'PSAURON') THEN 'PSAURON'
             WHEN contains(u, 'DETENGA') THEN 'DETENGA' WHEN contains(u, 'OMARK') THEN 'OMARK'
             WHEN regexp_matches(u, 'PROTEIN|TREMBL|SWISSPROT') THEN 'PROTHOMOLOGY' ELSE 'AGAT' END AS group_name,
-        list_position(['General', 'AGAT', 'BUSCO', 'PSAURON', 'DETENGA', 'OMARK', 'PROTHOMOLOGY'], group_name) AS group_no
+        list_position(['General', 'AGAT', 'BUSCO', 'PSAURON', 'DETENGA', 'OMARK', 'PROTHOMOLOGY'],
+            group_name) AS group_no
     FROM report_columns)
 SELECT column_name, group_name, (row_number() OVER (ORDER BY group_no, column_no))::INT AS display_no,
     (count(*) OVER (PARTITION BY group_name))::INT AS group_columns
@@ -123,20 +128,32 @@ FROM grouped"""
 REPORT_SORT_RANKS_SQL = f"""
 WITH {MANIFEST}, {RESULTS},
 cells AS (
-    SELECT line_no, metric_name, acc, CASE WHEN file_id IS NOT NULL THEN coalesce({trim("value_text")}, 'NA') END AS cell,
+    SELECT line_no, metric_name, acc,
+        CASE WHEN file_id IS NOT NULL THEN coalesce({trim("value_text")}, 'NA') END AS cell,
         regexp_extract(cell, '^{NUMBER}') AS lead_in, {number("lead_in")} AS sort_value
     FROM (SELECT *, unnest({list(METRIC_NAMES.values())}) AS metric_name FROM entries)
         LEFT JOIN metrics_files USING (species, acc) LEFT JOIN metrics USING (species, acc, file_id, metric_name))
 SELECT * EXCLUDE (lead_in), row_number() OVER (
-    PARTITION BY metric_name ORDER BY sort_value NULLS LAST, CASE WHEN sort_value IS NULL THEN cell END NULLS LAST, line_no
+    PARTITION BY metric_name ORDER BY sort_value NULLS LAST, CASE WHEN sort_value IS NULL THEN cell END NULLS LAST,
+    line_no
     ) AS sort_rank
 FROM cells"""
 
 ASSEMBLY_SIZE_SERIES_SQL = f"""
 WITH {MANIFEST}, {RESULTS}
-SELECT row_number() OVER (ORDER BY line_no) AS bar_no, acc, replace(species, '_', ' ') AS label, {number("stated")} / 1e6 AS size_mb
+SELECT row_number() OVER (ORDER BY line_no) AS bar_no, acc, replace(species, '_', ' ') AS label,
+    {number("stated")} / 1e6 AS size_mb
 FROM (SELECT *, {metric_of_sample("Total length")} AS stated FROM entries s)"""
 
+ANNOTATION_PLOT_SERIES_SQL = f"""
+WITH {annotation_table("")},
+figures AS (
+    SELECT DISTINCT species, acc, column_name, coalesce({number("cell")}, {score("cell", "c")}) AS figure
+    FROM report_cells JOIN entries USING (line_no)
+    WHERE row_no = 1 AND column_name NOT IN ({IDENTITY}, 'NCBI_TaxID', 'Assembly_Version', 'Annotation_Version'))
+SELECT *, (figure - min(figure) OVER c) / nullif(max(figure) OVER c - min(figure) OVER c, 0) AS scaled
+FROM figures WHERE figure IS NOT NULL WINDOW c AS (PARTITION BY column_name)"""
+
 COMPLETENESS_SUMMARIES_SQL = f"""
 WITH {RESULTS}
 SELECT file_id, species, acc, lineage, regexp_replace(lineage, '_odb[0-9]+$', '') AS label,
@@ -157,26 +174,33 @@ FROM pairs WHERE shortfall IS NOT NULL"""
 
 BEST_ASSEMBLY_PER_SPECIES_SQL = f"""
 WITH {MANIFEST}, {RESULTS},
-stated AS (SELECT *, {score_of_sample("embryophyta", "c")} AS complete_pct, {metric_of_sample("N50")} AS n50 FROM samples s)
-SELECT species, acc, complete_pct, {number("n50")} AS n50_bp, count(*) OVER (PARTITION BY species) AS candidates FROM stated
-QUALIFY row_number() OVER (PARTITION BY species ORDER BY complete_pct DESC NULLS LAST, n50_bp DESC NULLS LAST, acc) = 1"""
+stated AS (
+    SELECT *, {score_of_sample("embryophyta", "c")} AS complete_pct, {metric_of_sample("N50")} AS n50 FROM samples s)
+SELECT species, acc, complete_pct, {number("n50")} AS n50_bp, count(*) OVER (PARTITION BY species) AS candidates
+FROM stated
+QUALIFY row_number() OVER (PARTITION BY species ORDER BY complete_pct DESC NULLS LAST, n50_bp DESC NULLS LAST,
+    acc) = 1"""
 
 METRIC_OUTLIERS_SQL = f"""
 WITH {MANIFEST}, {RESULTS},
 stated AS (
-    SELECT species, acc, metric_name, {number("value_text")} AS metric_value FROM samples JOIN metrics USING (species, acc)
+    SELECT species, acc, metric_name, {number("value_text")} AS metric_value
+    FROM samples JOIN metrics USING (species, acc)
     WHERE metric_name IN ('Total length', 'GC (%)') AND metric_value IS NOT NULL),
 centred AS (
     SELECT *, median(metric_value) OVER g AS species_median FROM stated
     WINDOW g AS (PARTITION BY species, metric_name) QUALIFY count(*) OVER g >= 3),
-spread AS (SELECT *, median(abs(metric_value - species_median)) OVER (PARTITION BY species, metric_name) AS mad FROM centred)
-SELECT *, 0.6745 * (metric_value - species_median) / nullif(mad, 0) AS robust_z, coalesce(abs(robust_z) > 3.5, false) AS outlier
+spread AS (
+    SELECT *, median(abs(metric_value - species_median)) OVER (PARTITION BY species, metric_name) AS mad FROM centred)
+SELECT *, 0.6745 * (metric_value - species_median) / nullif(mad, 0) AS robust_z,
+    coalesce(abs(robust_z) > 3.5, false) AS outlier
 FROM spread"""
 
 TAXON_ROLLUP_SQL = f"""
 WITH RECURSIVE {MANIFEST}, {TAXIDS}, {RESULTS}, {ANCESTRY},
 scored_samples AS (SELECT *, {score_of_sample("embryophyta", "c")} AS c FROM samples s)
-SELECT t.taxid, taxon_rank, taxon_name, count(*) AS samples, count(DISTINCT species) AS species_count, count(c) AS scored,
+SELECT t.taxid, taxon_rank, taxon_name, count(*) AS samples, count(DISTINCT species) AS species_count,
+    count(c) AS scored,
     avg(c) AS mean_complete_pct
 FROM scored_samples JOIN accessions USING (acc) JOIN ancestry a ON a.taxid::VARCHAR = accessions.taxid
     JOIN taxa t ON t.taxid = a.ancestor
@@ -197,15 +221,28 @@ SELECT acc, kingdom_taxid, count(*) AS proteins, count(*) FILTER (agrees) AS con
     100 * contaminant / proteins AS contaminant_pct
 FROM judged GROUP BY acc, kingdom_taxid"""
 
+PROTEIN_TAXON_COMPOSITION_SQL = f"""
+WITH RECURSIVE {ANCESTRY},
+families AS (
+    SELECT a.taxid AS subject_taxid, t.taxid, taxon_name FROM ancestry a JOIN taxa t ON t.taxid = a.ancestor
+    WHERE taxon_rank = 'family' QUALIFY row_number() OVER (PARTITION BY a.taxid ORDER BY len(path)) = 1),
+best AS (
+    FROM protein_hits WHERE evalue <= 1e-5
+    QUALIFY row_number() OVER (PARTITION BY acc, transcript_id ORDER BY evalue, subject_taxid NULLS LAST) = 1)
+SELECT acc, taxid, taxon_name, count(*) AS proteins, 100 * count(*) / sum(count(*)) OVER (PARTITION BY acc) AS share_pct
+FROM best LEFT JOIN families USING (subject_taxid) GROUP BY acc, taxid, taxon_name"""
+
 BENCHMARK_INGEST_SQL = f"""
 WITH {JOBS}
-SELECT file_id, row_no, species, acc, rule_name, lineage, cpu AS cpu_s, wall AS wall_s, {number("rss_cell")} AS max_rss_mb,
+SELECT file_id, row_no, species, acc, rule_name, lineage, cpu AS cpu_s, wall AS wall_s,
+    {number("rss_cell")} AS max_rss_mb,
     {duration("wall")} AS wall_text
 FROM jobs WHERE is_current"""
 
 BENCHMARK_QUARANTINE_SQL = f"""
 WITH {JOBS}
-SELECT file_id, 0::BIGINT AS row_no, 'unreadable' AS problem, species, acc, rule_name, NULL::VARCHAR AS cell FROM job_files
+SELECT file_id, 0::BIGINT AS row_no, 'unreadable' AS problem, species, acc, rule_name, NULL::VARCHAR AS cell
+FROM job_files
     WHERE is_current AND file_text <> '' AND NOT readable
 UNION ALL SELECT file_id, row_no, 'bad_cpu', species, acc, rule_name, cpu_cell FROM jobs
     WHERE is_current AND cpu_cell IS NOT NULL AND cpu IS NULL
@@ -220,14 +257,19 @@ planned AS (
         AND rule_name IN ('download', 'rename', 'rename_gff3', 'quast', 'assembly_stats', 'gaqet', 'compress'))),
 failures AS (FROM ({BENCHMARK_QUARANTINE_SQL}) JOIN planned USING (file_id)),
 counted AS (
-    SELECT cpu::DECIMAL(30, 9) AS cpu, wall::DECIMAL(30, 9) AS wall, file_id NOT IN (SELECT file_id FROM failures) AS sound
-    FROM jobs JOIN planned USING (file_id) WHERE file_id NOT IN (SELECT file_id FROM failures WHERE problem = 'bad_cpu')),
+    SELECT cpu::DECIMAL(30, 9) AS cpu, wall::DECIMAL(30, 9) AS wall,
+        file_id NOT IN (SELECT file_id FROM failures) AS sound
+    FROM jobs JOIN planned USING (file_id)
+    WHERE file_id NOT IN (SELECT file_id FROM failures WHERE problem = 'bad_cpu')),
 totals AS (
-    SELECT count(*) FILTER (sound) AS n, coalesce(sum(cpu), 0) AS cpu, coalesce(sum(wall) FILTER (sound), 0) AS wall FROM counted)
-SELECT n AS jobs, (SELECT count(DISTINCT file_id) FROM failures) AS failed_files, cpu::DOUBLE AS cpu_s, wall::DOUBLE AS wall_s,
+    SELECT count(*) FILTER (sound) AS n, coalesce(sum(cpu), 0) AS cpu, coalesce(sum(wall) FILTER (sound), 0) AS wall
+    FROM counted)
+SELECT n AS jobs, (SELECT count(DISTINCT file_id) FROM failures) AS failed_files, cpu::DOUBLE AS cpu_s,
+    wall::DOUBLE AS wall_s,
     {duration("cpu")} AS cpu_text, {duration("wall")} AS wall_text, cpu_s / 3600 * 10 / 1000 AS energy_kwh,
     475 * energy_kwh AS co2_g,
-    (SELECT coalesce(sum(size_bytes), 0)::BIGINT FROM artifacts WHERE starts_with(file_path, 'run/results/')) AS disk_bytes
+    (SELECT coalesce(sum(size_bytes), 0)::BIGINT FROM artifacts
+        WHERE starts_with(file_path, 'run/results/')) AS disk_bytes
 FROM totals"""
 
 USAGE_ROLLUP_SQL = f"""
@@ -263,12 +305,14 @@ in_hours AS (SELECT *, unnest(range(date_trunc('hour', began), ended, INTERVAL 1
 readings AS (
     SELECT clock_hour, a.file_id, count(*) AS running FROM in_hours a JOIN in_hours b USING (clock_hour)
     WHERE b.began <= greatest(a.began, clock_hour) AND greatest(a.began, clock_hour) < b.ended GROUP BY ALL)
-SELECT clock_hour::DATE AS run_date, hour(clock_hour)::INT AS run_hour, count(*) AS executions, max(running) AS peak_running
+SELECT clock_hour::DATE AS run_date, hour(clock_hour)::INT AS run_hour, count(*) AS executions,
+    max(running) AS peak_running
 FROM readings GROUP BY clock_hour"""
 
 EXPECTED_ARTIFACTS_SQL = f"""
 WITH {MANIFEST}, {LISTING}
-SELECT species, acc, file_kind, lineage, max(format(template, species, acc, lineage)) FILTER (layout = 'flat') AS flat_path,
+SELECT species, acc, file_kind, lineage,
+    max(format(template, species, acc, lineage)) FILTER (layout = 'flat') AS flat_path,
     max(format(template, species, acc, lineage)) FILTER (layout = 'tree') AS tree_path
 FROM samples, outputs JOIN templates USING (file_kind) GROUP BY ALL"""
 
@@ -308,7 +352,8 @@ HAVING s.file_kind = 'source_fasta' AND list_has_all(list(p.file_kind), ['fasta'
 LAYOUT_MIGRATION_SQL = f"""
 WITH {LISTING},
 moves AS (
-    SELECT file_path AS source_path, format(template, species, acc, coalesce(lineage, '')) AS target_path, file_kind, size_bytes
+    SELECT file_path AS source_path, format(template, species, acc, coalesce(lineage, '')) AS target_path, file_kind,
+        size_bytes
     FROM catalog c JOIN templates t USING (file_kind) WHERE c.layout = 'flat' AND t.layout = 'tree' AND NOT incomplete)
 SELECT m.*, CASE WHEN file_path IS NULL THEN 'copy' WHEN NOT incomplete AND a.size_bytes = m.size_bytes THEN 'skip'
     ELSE 'replace' END AS action

@@ -1,6 +1,6 @@
 """The jobs on assemblies and genome files restated in plain DuckDB SQL, which the tests compare Spark against."""
 
-from contigrade.sources.sources_sql import FASTA, GFF, LINEAGES, MANIFEST, letters, other_strand, upper
+from contigrade.sources.sources_sql import FASTA, GFF, MANIFEST, letters, other_strand, upper
 
 
 def longest_first(contigs: str) -> str:
@@ -21,7 +21,8 @@ def lx(pct: int | str) -> str:
 
 ASSEMBLY_METRICS_SQL = f"""
 WITH {FASTA}, ranked AS ({longest_first("contigs WHERE length_bp >= 500")})
-SELECT acc, coalesce(max(all_bp), 0) AS total_length_bp, count(place) AS num_contigs, max(length_bp) AS largest_contig_bp,
+SELECT acc, coalesce(max(all_bp), 0) AS total_length_bp, count(place) AS num_contigs,
+    max(length_bp) AS largest_contig_bp,
     {nx(50)} AS n50_bp, {nx(75)} AS n75_bp, {nx(90)} AS n90_bp, {lx(50)} AS l50, {lx(75)} AS l75, {lx(90)} AS l90,
     100 * sum({letters("bases", "GC")}) / nullif(sum({letters("bases", "ACGT")}), 0) AS gc_pct
 FROM (SELECT DISTINCT acc FROM fasta_lines) LEFT JOIN ranked USING (acc) GROUP BY acc"""
@@ -39,16 +40,26 @@ SELECT acc, x::INT AS pct, {nx("x")} AS nx_bp, {lx("x")} AS lx FROM ranked, rang
 
 CUMULATIVE_LENGTH_CURVE_SQL = f"""
 WITH {MANIFEST}, {FASTA}, ranked AS ({longest_first("contigs")})
-SELECT species, acc, place AS contig_index, replace(species, '_', ' ') AS label, length_bp, running_bp / 1e6 AS cumulative_mb
+SELECT species, acc, place AS contig_index, replace(species, '_', ' ') AS label, length_bp,
+    running_bp / 1e6 AS cumulative_mb
 FROM samples JOIN ranked USING (acc)"""
 
+ASSEMBLY_LENGTH_CLASSES_SQL = f"""
+WITH {FASTA},
+classes AS (SELECT DISTINCT acc, unnest([0, 1000, 5000, 10000, 25000, 50000]) AS min_contig_bp FROM contigs)
+SELECT k.acc, min_contig_bp, count(length_bp) AS contigs, coalesce(sum(length_bp), 0)::BIGINT AS total_bp,
+    sum(length_bp * length_bp) / sum(length_bp) AS aun_bp,
+    100000 * sum({letters("bases", "N")}) / sum(length_bp) AS n_per_100_kbp
+FROM classes k LEFT JOIN contigs c ON c.acc = k.acc AND length_bp >= min_contig_bp GROUP BY ALL"""
+
 ASSEMBLY_GAPS_SQL = f"""
 WITH {FASTA},
 stretches AS (
     SELECT acc, record_no, seq_id, length_bp, unnest(found) AS stretch, unnest(range(len(found))) AS place
     FROM (SELECT *, regexp_extract_all(bases, 'N+|[^N]+') AS found FROM contigs)),
 placed AS (
-    SELECT *, (sum(length(stretch)) OVER (PARTITION BY acc, record_no ORDER BY place))::BIGINT AS gap_end FROM stretches)
+    SELECT *, (sum(length(stretch)) OVER (PARTITION BY acc, record_no ORDER BY place))::BIGINT AS gap_end
+    FROM stretches)
 SELECT acc, record_no, gap_end - length(stretch) + 1 AS gap_start, seq_id, gap_end, length(stretch) AS gap_bp,
     place = 0 OR gap_end = length_bp AS at_edge
 FROM placed WHERE starts_with(stretch, 'N')"""
@@ -62,7 +73,8 @@ whole AS (
 broken AS (
     SELECT acc, count(*) AS n, max(all_bp) AS bp, {nx(50)} AS piece_n50_bp
     FROM ({longest_first("cut WHERE length_bp >= 500")}) GROUP BY acc)
-SELECT whole.*, coalesce(n, 0) AS pieces, coalesce(bp, 0) AS piece_bp, piece_n50_bp FROM whole LEFT JOIN broken USING (acc)"""
+SELECT whole.*, coalesce(n, 0) AS pieces, coalesce(bp, 0) AS piece_bp, piece_n50_bp
+FROM whole LEFT JOIN broken USING (acc)"""
 
 GC_WINDOW_HISTOGRAM_SQL = f"""
 WITH {FASTA},
@@ -72,7 +84,8 @@ SELECT acc, (100 * {letters("w", "GC")} // {letters("w", "ACGT")})::INT AS gc_pc
 FROM cut WHERE {letters("w", "ACGT")} >= 50 GROUP BY acc, gc_pct"""
 
 DUPLICATE_CONTIGS_SQL = f"""
-WITH {FASTA}, stranded AS (SELECT *, least(bases, {other_strand("bases")}) AS either FROM contigs WHERE length_bp >= 500)
+WITH {FASTA}, stranded AS (SELECT *, least(bases, {other_strand("bases")}) AS either FROM contigs
+    WHERE length_bp >= 500)
 SELECT acc, record_no, length_bp, count(*) OVER g AS copies, count(DISTINCT acc) OVER g AS assemblies,
     min(acc) OVER g AS first_acc, first_value(record_no) OVER (g ORDER BY acc, record_no) AS first_record_no
 FROM stranded WINDOW g AS (PARTITION BY either) QUALIFY copies > 1"""
@@ -92,7 +105,9 @@ FROM steps WHERE previous_acc IS NOT NULL"""
 
 REDUNDANT_ASSEMBLY_GROUPS_SQL = f"""
 WITH RECURSIVE {FASTA},
-held AS (SELECT acc, least(bases, {other_strand("bases")}) AS either FROM contigs WHERE length(replace(bases, 'N', '')) >= 500),
+held AS (
+    SELECT acc, least(bases, {other_strand("bases")}) AS either FROM contigs
+    WHERE length(replace(bases, 'N', '')) >= 500),
 links AS MATERIALIZED (SELECT DISTINCT a.acc AS one, b.acc AS another FROM held a JOIN held b USING (either)),
 reached(acc, member) AS (
     SELECT DISTINCT acc, acc FROM fasta_lines UNION SELECT acc, another FROM reached JOIN links ON one = member)
@@ -115,7 +130,8 @@ named AS (
     SELECT acc, line_no, t, regexp_extract(t, '^##sequence-region[ \t]+') AS lead_in,
         coalesce(seqid, CASE WHEN lead_in <> '' THEN regexp_split_to_array(t, '[ \t]+')[2] END) AS old_id
     FROM gff LEFT JOIN features USING (acc, line_no) WHERE acc IN (SELECT acc FROM samples))
-SELECT acc, line_no, CASE WHEN old_id IS NULL THEN 'other' WHEN new_id IS NULL THEN 'unmapped' ELSE 'renamed' END AS outcome,
+SELECT acc, line_no, CASE WHEN old_id IS NULL THEN 'other' WHEN new_id IS NULL THEN 'unmapped'
+    ELSE 'renamed' END AS outcome,
     coalesce(lead_in || new_id || substr(t, length(lead_in || old_id) + 1), t) AS line_text
 FROM named LEFT JOIN id_map USING (acc, old_id)"""
 

@@ -12,23 +12,27 @@ rules(rule_name, reads, writes) AS (VALUES
     ('busco', ['fasta'], ['completeness']), ('gaqet', ['fasta', 'gff'], ['annotation']),
     ('compress', ['fasta', 'gff', 'metrics', 'stats', 'annotation', 'completeness'], ['fasta_gz', 'gff_gz'])),
 newest_inputs AS (
-    SELECT species, acc, rule_name, max(modified_at) AS input_at FROM listed JOIN rules ON list_contains(reads, file_kind)
+    SELECT species, acc, rule_name, max(modified_at) AS input_at
+    FROM listed JOIN rules ON list_contains(reads, file_kind)
     WHERE lineage IN (SELECT lineage FROM outputs) GROUP BY ALL),
 tasks AS MATERIALIZED (
     SELECT species, acc, rule_name, lineage, reads, writes,
         CASE WHEN bool_or(file_path IS NULL) THEN 'missing' WHEN bool_or(incomplete) THEN 'incomplete'
             WHEN bool_or(input_at > modified_at) THEN 'stale' END AS own_reason
     FROM (FROM samples, rules JOIN outputs ON list_contains(writes, file_kind))
-        LEFT JOIN listed USING (species, acc, file_kind, lineage) LEFT JOIN newest_inputs USING (species, acc, rule_name)
+        LEFT JOIN listed USING (species, acc, file_kind, lineage)
+            LEFT JOIN newest_inputs USING (species, acc, rule_name)
     GROUP BY ALL),
 due AS (
     FROM tasks WHERE own_reason IS NOT NULL
-    UNION SELECT t.* FROM due d JOIN tasks t ON t.species = d.species AND t.acc = d.acc AND list_has_any(t.reads, d.writes))
+    UNION SELECT t.* FROM due d JOIN tasks t ON t.species = d.species AND t.acc = d.acc
+        AND list_has_any(t.reads, d.writes))
 SELECT species, acc, rule_name, lineage, coalesce(own_reason, 'upstream') AS reason FROM due"""
 
 GENOME_QC_RUN_SQL = f"""
 WITH {MANIFEST}, {GFF},
-gene_counts AS (SELECT acc, count(id) AS genes FROM (SELECT DISTINCT acc FROM gff_lines) LEFT JOIN genes USING (acc) GROUP BY acc)
+gene_counts AS (
+    SELECT acc, count(id) AS genes FROM (SELECT DISTINCT acc FROM gff_lines) LEFT JOIN genes USING (acc) GROUP BY acc)
 SELECT species, acc,
     CASE WHEN num_contigs IS NULL THEN 'skipped' WHEN g.genes IS NULL THEN 'no_annotation' ELSE 'done' END AS status,
     num_contigs, total_length_bp, n50_bp, CASE WHEN num_contigs IS NOT NULL THEN g.genes END AS genes,

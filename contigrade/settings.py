@@ -13,7 +13,7 @@ MAX_EVALUE = 1e-5
 # A transcript scoring at least this is taken to code for a real protein.
 MIN_CODING_SCORE = 0.5
 # Parts of the annotation QC, and the protein databases that it looks for support in.
-ANALYSES = ("gene_models", "coding", "transposons", "homology")
+ANALYSES = ("gene_models", "markers", "coding", "transposons", "homology")
 DB_TAGS = ("TREMBL", "SWISSPROT")
 # Footprint model: power drawn by a busy core, and the world-average carbon intensity of electricity.
 WATTS_PER_CORE = 10.0
@@ -29,5 +29,5 @@ class RunSettings:
     default_prefix: str = DEFAULT_PREFIX
     min_contig_bp: int = MIN_CONTIG_BP
     annotation_qc: bool = True
-    analyses: tuple[str, ...] = ("gene_models",)
+    analyses: tuple[str, ...] = ("gene_models", "markers")
     db_tags: tuple[str, ...] = DB_TAGS

@@ -146,7 +146,8 @@ def _measured_parts(fasta_lines: DataFrame) -> DataFrame:
 
     numbers = ", ".join(f"{name} long" for name in ("length_bp", *BASE_COUNTS))
     runs = _line_runs(fasta_lines, measure, f"{numbers}, gap_opens array<long>, gap_closes array<long>")
-    opens, closes = (F.flatten(F.collect_list(shifted(name, "block_bp_before"))) for name in ("gap_opens", "gap_closes"))
+    opens = F.flatten(F.collect_list(shifted("gap_opens", "block_bp_before")))
+    closes = F.flatten(F.collect_list(shifted("gap_closes", "block_bp_before")))
     earlier_parts = Window.partitionBy("acc", "record_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     last_close = F.max(F.array_max("gap_closes")).over(earlier_parts)
     return (
@@ -240,10 +241,11 @@ def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0, keep_neighbours:
         return [pa.array(slices, pa.list_(pa.string()))]
 
     # Taking the lengths after the shuffle lets the directory and the sequence share one scan of the input.
+    length_bp = (F.size("slices") - 1) * TILE_BP + F.length(F.try_element_at("slices", F.lit(-1)))
     runs = _placed_in_block(
         _line_runs(fasta_lines, cut_into_slices, "slices array<string>")
         .repartition("acc", "block")
-        .withColumn("length_bp", F.zeroifnull((F.size("slices") - 1) * TILE_BP + F.length(F.try_element_at("slices", F.lit(-1)))))
+        .withColumn("length_bp", F.zeroifnull(length_bp))
     )
     # A block's directory has one entry per part, so at most one per line of the block.
     directories = (
@@ -339,6 +341,6 @@ def ingest_fasta(
         files.where(F.col("problem").isNull()).select("file_uri", "acc"),
         ["file_uri"],
         salt=F.floor(F.col("record_no") / BLOCK_LINES),
-    ).select("acc", "record_no", "seq_id", "description", "length_bp", "gc_bases", "at_bases", "n_bases", "masked_bases")
+    ).select("acc", "record_no", "seq_id", "description", "length_bp", *BASE_COUNTS)
     contigs.write.parquet(f"{output_dir}/contigs")
     return spark.read.parquet(f"{output_dir}/contigs")

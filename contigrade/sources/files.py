@@ -24,6 +24,7 @@ from contigrade.scratch import checkpointed
 # Line numbers that one part of a file covers: about 80 MB of FASTA.
 PART_LINES = 1_000_000
 PART_SUFFIX = r"/part-\d+-of-(\d+)-[^/]*\z"
+MAX_NAMED_FILES = 5000
 
 
 def task_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
@@ -158,7 +159,7 @@ def list_files(spark: SparkSession, folder: str, subfolders: list[str], spread_l
 
     Empty and hidden files are included, though Spark's own listing leaves them out. The first
     ``spread_levels`` levels are opened one at a time and dealt out again, so that tasks walk small
-    subtrees. A file in parts is one row, ``incomplete`` unless all its parts are there.
+    subtrees. A file in parts is one row, as old as its oldest part and ``incomplete`` unless all are there.
     """
     filesystem, root = task_filesystem(spark, folder)
     schema = "file_path string, is_folder boolean, size_bytes long, modified_at timestamp_ntz"
@@ -202,7 +203,7 @@ def list_files(spark: SparkSession, folder: str, subfolders: list[str], spread_l
         .groupBy(F.regexp_replace("file_path", PART_SUFFIX, "").alias("file_path"))
         .agg(
             F.sum("size_bytes").alias("size_bytes"),
-            F.max("modified_at").alias("modified_at"),
+            F.min("modified_at").alias("modified_at"),
             (F.count("*") != F.max("parts_wanted")).alias("incomplete"),
         )
     )
@@ -215,8 +216,9 @@ def scan_genome_files(spark: SparkSession, folder: str, acc_pattern: str) -> tup
     ``problem`` that rules it out, if any. Every gzip file is test-read first, since a cut-off one would
     otherwise pass for a shorter genome. Of several sound files for one accession the first path is used.
 
-    The second result has the lines of the sound files: ``file_uri``, ``split``, ``line_no``, ``block`` and
-    ``line_text``. Splits and blocks sort in file order, and ``line_no`` rises in steps of one within a split.
+    The second result has the lines, to be joined with the files that have no problem: ``file_uri``, ``split``,
+    ``line_no``, ``block`` and ``line_text``. Splits and blocks sort in file order, and ``line_no`` rises in steps
+    of one within a split.
     """
     filesystem, root = task_filesystem(spark, folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -258,10 +260,12 @@ def scan_genome_files(spark: SparkSession, folder: str, acc_pattern: str) -> tup
         .withColumn("problem", F.coalesce("problem", F.when(F.col("file_uri") != first_sound, "second copy")))
     )
 
-    # Naming the broken files in the filter removes them from Spark's listing before any is opened.
-    broken = [row.part_uri for row in parts.where(F.col("problem").isNotNull()).select("part_uri").collect()]
+    # Naming the broken files in the filter removes them from Spark's listing, and any other read error still
+    # fails its task. If there are too many to name, Spark has to skip over the rest itself.
+    broken = [row.part_uri for row in parts.where(F.col("problem").isNotNull()).take(MAX_NAMED_FILES)]
     lines = (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        spark.read.option("ignoreCorruptFiles", len(broken) == MAX_NAMED_FILES)
+        .text(folder, lineSep="\n", recursiveFileLookup=True)
         .where(part_uri.rlike(acc_pattern) & ~part_uri.isin(broken))
         .select(
             file_uri.alias("file_uri"),

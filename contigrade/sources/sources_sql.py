@@ -44,7 +44,8 @@ def tsv(files: str, name: str) -> str:
     """Define ``<name>_files``, with ``header`` and ``readable``, and ``<name>_rows``, with ``cells``."""
     return rf"""
 {name}_lines AS (
-    SELECT *, [string_split(l, chr(9)) FOR l IN regexp_split_to_array(file_text, '\r\n|\r|\n') IF trim(l, ' ') <> ''] AS lines
+    SELECT *, [string_split(l, chr(9)) FOR l IN regexp_split_to_array(file_text, '\r\n|\r|\n')
+        IF trim(l, ' ') <> ''] AS lines
     FROM {files}),
 {name}_files AS (
     SELECT *, lines[1] AS header,
@@ -90,7 +91,8 @@ record_texts AS (
         coalesce(string_agg(t, '' ORDER BY line_no) FILTER (NOT is_header), '') AS written
     FROM fasta GROUP BY acc, record_no),
 records AS (
-    SELECT *, regexp_extract(header, '^>([^ \t]*)', 1) AS seq_id, {upper("written")} AS bases, length(written) AS length_bp
+    SELECT *, regexp_extract(header, '^>([^ \t]*)', 1) AS seq_id, {upper("written")} AS bases,
+        length(written) AS length_bp
     FROM record_texts),
 contigs AS (FROM records WHERE length_bp > 0),
 named_contigs AS (
@@ -111,7 +113,8 @@ features AS (
         nullif([p[4:] FOR p IN pairs IF starts_with(p, 'ID=')][-1], '') AS id,
         nullif([p[8:] FOR p IN pairs IF starts_with(p, 'Parent=')][-1], '') AS parent_ids
     FROM feature_fields WHERE lo BETWEEN 1 AND hi),
-children AS (FROM (SELECT *, unnest(list_distinct(string_split(parent_ids, ','))) AS parent FROM features) WHERE parent <> ''),
+children AS (
+    FROM (SELECT *, unnest(list_distinct(string_split(parent_ids, ','))) AS parent FROM features) WHERE parent <> ''),
 firsts AS (FROM features WHERE id IS NOT NULL QUALIFY line_no = min(line_no) OVER (PARTITION BY acc, type, id)),
 genes AS (FROM firsts WHERE type = 'gene'),
 transcripts AS (SELECT *, id AS transcript_id FROM firsts WHERE type = 'mRNA'),
@@ -128,7 +131,8 @@ current_results AS (
     QUALIFY row_number() OVER (
         PARTITION BY species, acc, kind, CASE WHEN kind = 'completeness' THEN qc_files.lineage END
         ORDER BY written_at DESC, file_id DESC) = 1),
-metrics_files AS (SELECT species, acc, file_id, file_text FROM current_results WHERE kind = 'metrics' AND file_text <> ''),
+metrics_files AS (
+    SELECT species, acc, file_id, file_text FROM current_results WHERE kind = 'metrics' AND file_text <> ''),
 summaries AS (FROM current_results WHERE kind = 'completeness'),
 metric_lines AS (
     SELECT species, acc, file_id, string_split(unnest(lines), chr(9)) AS f, unnest(range(len(lines))) AS place
@@ -140,7 +144,8 @@ metrics AS (
 LISTING = rf"""
 folders(layout, sample_folder, g, f, q, r) AS (VALUES
     ('flat', 'run/results/{{0}}/{{1}}/', 'genome', 'genome', 'AssemblyQC', 'AnnotationQC/gaqet'),
-    ('tree', 'BySpecies/{{0}}/01_Genomes/{{1}}/', '00_SourceFiles', '03_Annotations/01_Gene_model_annotations/00_NCBI_RefSeq',
+    ('tree', 'BySpecies/{{0}}/01_Genomes/{{1}}/', '00_SourceFiles',
+        '03_Annotations/01_Gene_model_annotations/00_NCBI_RefSeq',
         '01_Assembly_QC', '03_Annotations/01_Gene_model_annotations/00_NCBI_RefSeq')),
 templates AS (
     SELECT layout, file_kind, sample_folder || rest AS template
@@ -165,7 +170,8 @@ catalog AS (
         ON t.layout = s.layout AND p[-3] <> '' AND file_path = format(template, species, acc, p[-3])),
 listed AS (
     SELECT * REPLACE (coalesce(lineage, '') AS lineage) FROM catalog WHERE file_kind <> 'other'
-    QUALIFY row_number() OVER (PARTITION BY species, acc, file_kind, lineage ORDER BY modified_at DESC, layout DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY species, acc, file_kind, lineage ORDER BY modified_at DESC,
+        layout DESC) = 1),
 outputs AS (
     SELECT unnest(['fasta', 'id_map', 'gff', 'metrics', 'stats', 'annotation', 'fasta_gz', 'gff_gz']) AS file_kind,
         '' AS lineage
@@ -200,6 +206,7 @@ chosen AS (
     SELECT species, acc, min(file_path) FILTER (ends_with(file_path, '.fna')) AS fasta_path,
         CASE WHEN fasta_path IS NOT NULL THEN min(file_path) FILTER (ends_with(file_path, '.gff')) END AS gff_path
     FROM samples LEFT JOIN artifacts ON starts_with(file_path, 'downloads/' || acc || '/') GROUP BY species, acc)
-SELECT species, acc, CASE WHEN fasta_path IS NULL THEN 'no_fasta' WHEN gff_path IS NULL THEN 'no_gff' ELSE 'ok' END AS status,
+SELECT species, acc, CASE WHEN fasta_path IS NULL THEN 'no_fasta' WHEN gff_path IS NULL THEN 'no_gff'
+    ELSE 'ok' END AS status,
     fasta_path, gff_path, coalesce(f.size_bytes, 0) AS fasta_bytes, coalesce(g.size_bytes, 0) AS gff_bytes
 FROM chosen LEFT JOIN artifacts f ON f.file_path = fasta_path LEFT JOIN artifacts g ON g.file_path = gff_path"""

@@ -203,7 +203,8 @@ def stream_unconfirmed_results(
     )
 
     result = ["file_id", "species", "acc", "kind"]
-    findings = matches.select(*result, "benchmark_file_id").unionByName(results.select(*result), allowMissingColumns=True)
+    confirmations = matches.select(*result, "benchmark_file_id")
+    findings = confirmations.unionByName(results.select(*result), allowMissingColumns=True)
     (
         findings.writeStream.format("parquet")
         .option("checkpointLocation", f"{store_dir}/checkpoint")

@@ -131,8 +131,9 @@ def _fasta_lines(rng: random.Random) -> list[tuple]:
         "GCA_4.1": [("c1", ""), ("c2 chromosome", "")],
         "GCA_5.1": [("c1", "ACGTN" * 20)],
         "GCA_6.1": [("c1", "N" * 900)],
-        **{acc: [("c1", scaffold(4)), ("c2", scaffold(2))] for acc in ("007", "GCA_%41:1", "a/b", "", "GCA_unlisted.1")},
     }
+    for acc in ("007", "GCA_%41:1", "a/b", "", "GCA_unlisted.1"):
+        genomes[acc] = [("c1", scaffold(4)), ("c2", scaffold(2))]
     files = {acc: [line for pair in records for line in record(*pair)] for acc, records in genomes.items()}
     return _as_rows(rng, {**files, "GCA_3.1": ["", " "]})
 
@@ -142,11 +143,12 @@ def _gff_lines(rng: random.Random) -> list[tuple]:
         start = rng.choice([1, 100, 101, 200, 201, rng.randint(1, 600), rng.randint(1, 600)])
         end = start + (length or rng.choice([1, 2, 50, 100, rng.randint(3, 450)])) - 1
         seqid, score = rng.choice(["c1"] * 6 + ["c2", "zz"]), rng.choice([".", "0.5", "1e3", "nan"])
-        fields = [seqid, rng.choice([".", "maker"]), kind, start, end, score, rng.choice("++--.?"), rng.choice("0012.3")]
-        return "\t".join(map(str, [*fields, attributes]))
+        source, strand, phase = rng.choice([".", "maker"]), rng.choice("++--.?"), rng.choice("0012.3")
+        return "\t".join(map(str, [seqid, source, kind, start, end, score, strand, phase, attributes]))
 
     def parents(letter: str, count: int) -> str:
-        return ",".join(rng.choice([f"{letter}{rng.randrange(count)}"] * 9 + [""]) for _ in range(rng.choice([1, 1, 1, 2])))
+        listed = rng.choice([1, 1, 1, 2])
+        return ",".join(rng.choice([f"{letter}{rng.randrange(count)}"] * 9 + [""]) for _ in range(listed))
 
     files = {"GCA_6.1": ["##gff-version 3", "not a feature"], "GCA_5.1": [feature("region", "Name=x")]}
     for acc in ("GCA_1.9", "GCA_1.10", "GCA_2.1", "GCA_4.1", "007", "a/b", "", "GCA_never.1", "GCA_unlisted.1"):
@@ -159,7 +161,7 @@ def _gff_lines(rng: random.Random) -> list[tuple]:
         kinds = ["exon"] * 5 + ["CDS"] * 3 + ["cds", "five_prime_UTR", "three_prime_UTR"]
         lines += [feature(rng.choice(kinds), f"ID=p{n % 9};Parent={parents('t', count)}") for n in range(6 * count)]
         lines += [feature("link", f"ID=k{n};Parent=k{n + 1}") for n in range(count)] + [feature("link", f"ID=k{count}")]
-        lines += [feature("loop", "ID=a;Parent=b"), feature("loop", "ID=b;Parent=a,k2"), feature("loop", "ID=c;Parent=c")]
+        lines += [feature("loop", links) for links in ("ID=a;Parent=b", "ID=b;Parent=a,k2", "ID=c;Parent=c")]
         lines += [f"c1\t.\tgene\t{span}\t.\t+\t.\tID=bad" for span in ("0\t5", "9\t5", "+1\t5", "1\t" + "1" * 13, "1")]
         lines += ["#" + feature("gene", "ID=comment"), feature("gene", ""), *rng.sample(lines, 4)]
         files[acc] = rng.sample(lines, len(lines))
@@ -188,7 +190,8 @@ def _tsv(rng: random.Random, headings: list[str], cells: list[str]) -> str:
 
 def _qc_files(rng: random.Random) -> list[tuple]:
     def scores() -> str:
-        complete, markers = rng.choice(["98.5", "98.5", "71", "55.", "80.2", "1.2.3"]), rng.choice(["425"] * 5 + ["9" * 25])
+        complete = rng.choice(["98.5", "98.5", "71", "55.", "80.2", "1.2.3"])
+        markers = rng.choice(["425"] * 5 + ["9" * 25])
         return f"C:{complete}%[S:50.0%,D:.5%],F:1.5%,M:0%,n:{markers}"
 
     def text_of(kind: str) -> str:
@@ -210,7 +213,8 @@ def _qc_files(rng: random.Random) -> list[tuple]:
 
 
 def _benchmark_files(rng: random.Random) -> list[tuple]:
-    cells = ["59.7", "2.5", "3.5", "3600", "21600", "90061.2", " 60 ", "0.1", "1e4"] * 3 + ["-4", "0", "3e6", "NA", "-", "12,5"]
+    cells = ["59.7", "2.5", "3.5", "3600", "21600", "90061.2", " 60 ", "0.1", "1e4"] * 3
+    cells += ["-4", "0", "3e6", "NA", "-", "12,5"]
     rules = [("quast", None), ("quast", LINEAGES[0]), ("gaqet", None), ("busco", None), ("unheard_of", None)]
     rules += [("busco", lineage) for lineage in [*LINEAGES, "fungi_odb10"]]
     keys = [(*sample, *rule) for sample in [*SAMPLES, ("Stray", "GCA_1.9")] for rule in rules]
@@ -229,7 +233,8 @@ def _artifacts(rng: random.Random) -> list[tuple]:
             names += [f"{g}/{s}_{a}_asb.{ending}" for ending in ("fasta", "fasta.gz", "equiv_seqID.txt", "FASTA")]
             names += [f"{f}/{s}_{a}_asb.gff3", f"{f}/{s}_{a}_asb.gff3.gz", f"{r}/{s}_{a}_GAQET.stats.tsv"]
             names += [f"{q}/quast/report.tsv", f"{q}/assembly_stats/stats.txt"]
-            names += [f"{q}/busco/{one}/{a}/short_summary.specific.{two}.{a}.txt" for one in [*LINEAGES, "f"] for two in (one, "g")]
+            for lineage in [*LINEAGES, "f"]:
+                names += [f"{q}/busco/{lineage}/{a}/short_summary.specific.{name}.{a}.txt" for name in (lineage, "g")]
             paths.update(folder + name for name in names if rng.random() < 0.85)
         names = ["b.fna", "data/B.fna", "a.FNA", "a.fna.gz", "deep/er/x.gff", "a.gff3"]
         paths.update(f"downloads/{a}/{name}" for name in names if rng.random() < 0.5)
@@ -244,13 +249,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     accs = sorted({acc for _, acc in SAMPLES} | {"GCA_unlisted.1"})
 
-    tails = ["", "", "\tNA", "\t na \tna", "\t 25 \t Ab", "\t\t\textra", "\t025\tC%d$1", "\t41\tAt", "\ttxid3", "\t51\r"]
+    tails = ["", "", "\tNA", "\t na \tna", "\t 25 \t Ab", "\t\t\textra"]
+    tails += ["\t025\tC%d$1", "\t41\tAt", "\ttxid3", "\t51\r"]
     manifest = [f"{species}\t{acc}{rng.choice(tails if acc else tails[2:])}" for species, acc in SAMPLES + SAMPLES[3:6]]
     manifest += ["# a\tcomment", " #Alba_una\tGCA_9.1", "", "\t\t", "Alba_una GCA_8.1", "\tlonely\t"]
     rng.shuffle(manifest)
 
     # A long chain below two nested kingdoms, a second kingdom, a cycle, and a retired parent.
-    taxa = [(n, max(n - 1, 1), "kingdom" if n in (2, 4) else rng.choice(["clade", None]), f"t{n}") for n in range(1, 26)]
+    ranks = {n: "kingdom" if n in (2, 4) else rng.choice(["family", None]) for n in range(1, 26)}
+    taxa = [(n, max(n - 1, 1), rank, f"t{n}") for n, rank in ranks.items()]
     taxa += [(30, 1, "kingdom", None), (31, 30, "species", "s"), (40, 41, "genus", "a"), (41, 42, None, "b")]
     taxa += [(42, 40, "order", "c"), (51, 50, "species", "orphan")]
 

@@ -22,15 +22,19 @@ TINY_SIZES = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session tuned for many tiny queries, in a time zone with daylight saving that no result may depend on."""
+    """A session tuned for many tiny queries, in a time zone with daylight saving that no result may depend on.
+
+    Tasks get a second attempt, as they do on a cluster.
+    """
+    jvm_options = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "8g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.driver.extraJavaOptions", jvm_options)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.sql.codegen.cache.maxEntries", 5000)

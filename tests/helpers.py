@@ -30,8 +30,9 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     actual = _sorted_rows(zip(*[column.to_pylist() for column in result.columns]))
     assert len(actual) == len(expected)
     for actual_row, expected_row in zip(actual, expected):
-        close = [pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in expected_row]
-        assert list(actual_row) == close
+        assert list(actual_row) == [
+            pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in expected_row
+        ]
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -65,7 +66,8 @@ def contigs_by_accession(data_dir: str) -> dict[str, list[str]]:
 
 def written_lines(path: Path) -> list[str]:
     """The lines of a written file, whether it is plain or gzipped, whole or a folder of parts."""
-    content = b"".join(part.read_bytes() for part in sorted(path.glob("part-*"))) if path.is_dir() else path.read_bytes()
+    parts = sorted(path.glob("part-*")) if path.is_dir() else [path]
+    content = b"".join(part.read_bytes() for part in parts)
     text = (gzip.decompress(content) if path.suffix == ".gz" else content).decode()
     assert text == "" or text.endswith("\n")
     return text.split("\n")[:-1]

@@ -39,6 +39,7 @@ SQL_OF_JOB = {
     assembly.light_assembly_stats: sequence_sql.LIGHT_ASSEMBLY_STATS_SQL,
     assembly.nx_curve: sequence_sql.NX_CURVE_SQL,
     assembly.cumulative_length_curve: sequence_sql.CUMULATIVE_LENGTH_CURVE_SQL,
+    assembly.assembly_length_classes: sequence_sql.ASSEMBLY_LENGTH_CLASSES_SQL,
     assembly.assembly_gaps: sequence_sql.ASSEMBLY_GAPS_SQL,
     assembly.broken_scaffold_stats: sequence_sql.BROKEN_SCAFFOLD_STATS_SQL,
     assembly.gc_window_histogram: sequence_sql.GC_WINDOW_HISTOGRAM_SQL,
@@ -46,6 +47,7 @@ SQL_OF_JOB = {
     comparison.assembly_version_changes: sequence_sql.ASSEMBLY_VERSION_CHANGES_SQL,
     comparison.redundant_assembly_groups: sequence_sql.REDUNDANT_ASSEMBLY_GROUPS_SQL,
     completeness.completeness_scores: annotation_sql.COMPLETENESS_SCORES_SQL,
+    completeness.annotation_completeness: annotation_sql.ANNOTATION_COMPLETENESS_SQL,
     completeness.marker_recovery: annotation_sql.MARKER_RECOVERY_SQL,
     completeness.markers_missed_by_annotation: annotation_sql.MARKERS_MISSED_BY_ANNOTATION_SQL,
     completeness.completeness_summaries: reports_sql.COMPLETENESS_SUMMARIES_SQL,
@@ -68,6 +70,7 @@ SQL_OF_JOB = {
     proteins.protein_families: annotation_sql.PROTEIN_FAMILIES_SQL,
     taxonomy.taxon_rollup: reports_sql.TAXON_ROLLUP_SQL,
     taxonomy.taxonomic_consistency: reports_sql.TAXONOMIC_CONSISTENCY_SQL,
+    taxonomy.protein_taxon_composition: reports_sql.PROTEIN_TAXON_COMPOSITION_SQL,
     ranking.best_assembly_per_species: reports_sql.BEST_ASSEMBLY_PER_SPECIES_SQL,
     ranking.metric_outliers: reports_sql.METRIC_OUTLIERS_SQL,
     reports.assembly_report: reports_sql.ASSEMBLY_REPORT_SQL,
@@ -76,6 +79,7 @@ SQL_OF_JOB = {
     reports.annotation_column_groups: reports_sql.ANNOTATION_COLUMN_GROUPS_SQL,
     reports.report_sort_ranks: reports_sql.REPORT_SORT_RANKS_SQL,
     reports.assembly_size_series: reports_sql.ASSEMBLY_SIZE_SERIES_SQL,
+    reports.annotation_plot_series: reports_sql.ANNOTATION_PLOT_SERIES_SQL,
     usage.benchmark_ingest: reports_sql.BENCHMARK_INGEST_SQL,
     usage.benchmark_quarantine: reports_sql.BENCHMARK_QUARANTINE_SQL,
     usage.usage_report: reports_sql.USAGE_REPORT_SQL,

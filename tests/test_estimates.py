@@ -105,8 +105,9 @@ def test_hit_estimates_merge_the_accessions_of_a_species(spark, tmp_path):
     rows = distinct_hit_estimates(spark, write_tables(tmp_path, manifest_lines=manifest, protein_hits=hits)).collect()
 
     assert sorted((row.species, row.db_tag) for row in rows) == list(itertools.product("AB", "PQ"))
+    significant = [hit for hit in hits if hit[7] in (1e-5, 1e-9)]
     for row in rows:
-        counted = [hit for hit in hits if hit[0] in accs_of[row.species] and hit[2] == row.db_tag and hit[7] in (1e-5, 1e-9)]
+        counted = [hit for hit in significant if hit[0] in accs_of[row.species] and hit[2] == row.db_tag]
         assert row.hit_rows == len(counted)
         assert row.proteins == pytest.approx(len({hit[:2] for hit in counted}), rel=0.05)
         assert row.subjects == pytest.approx(len({hit[3] for hit in counted}), rel=0.05)
@@ -131,14 +132,15 @@ class TestNoAccessionLearnsFromItself:
     def test_flipping_its_labels_only_changes_the_others(self, spark, tmp_path, awkward_rows):
         calls = awkward_rows["transcript_calls"]
         flipped = [(*call[:4], not call[4]) if call[0] == "GCA_2.1" else call for call in calls]
-        before, after = self.probabilities(spark, tmp_path / "a", calls), self.probabilities(spark, tmp_path / "b", flipped)
+        before = self.probabilities(spark, tmp_path / "before", calls)
+        after = self.probabilities(spark, tmp_path / "after", flipped)
         assert before.keys() == {call[:2] for call in calls}
         changed = {acc for (acc, name), probability in before.items() if after[acc, name] != probability}
         assert changed and "GCA_2.1" not in changed
 
     def test_even_odds_where_the_others_lack_a_label(self, spark, tmp_path):
-        calls = [("a", "t1", None, ["gag"], True), ("a", "t2", None, ["kinase"], False), ("b", "t1", None, ["gag"], False)]
-        calls += [("c", "t1", None, ["kinase"], None)]
+        calls = [("a", "t1", None, ["gag"], True), ("a", "t2", None, ["kinase"], False)]
+        calls += [("b", "t1", None, ["gag"], False), ("c", "t1", None, ["kinase"], None)]
         probabilities = self.probabilities(spark, tmp_path, calls)
         assert probabilities["a", "t1"] == probabilities["a", "t2"] == 0.5
         assert probabilities["c", "t1"] < 0.5 < probabilities["b", "t1"]
@@ -158,15 +160,20 @@ def test_quality_tiers_are_tight_and_numbered_by_contiguity(spark, given_dir):
 
 @pytest.mark.parametrize(
     ("n50s", "expected"),
-    [([], []), (["7", "7", "0", "-"], [1, 1]), (["7", "900", "7"], [2, 1, 2]), (["5"] * 20 + ["6", "9000"], [3] * 20 + [2, 1])],
+    [
+        ([], []),
+        (["7", "7", "0", "-"], [1, 1]),
+        (["7", "900", "7"], [2, 1, 2]),
+        (["5"] * 20 + ["6", "9000"], [3] * 20 + [2, 1]),
+    ],
 )
 def test_quality_tiers_of_few_distinct_points(spark, tmp_path, n50s, expected):
-    manifest, files = [], []
+    manifest, files, scores = [], [], "C:9.1%[S:9%,D:0%],F:0%,M:0%,n:5"
     for number, n50 in enumerate(n50s):
         sample = ("S", f"a{number:02d}")
         manifest.append((number, "\t".join(sample)))
         files.append((2 * number, *sample, "metrics", None, START, START, f"N50\t{n50}\n# contigs\t3"))
-        files.append((2 * number + 1, *sample, "completeness", "embryophyta_odb10", START, START, "C:9.1%[S:9%,D:0%],F:0%,M:0%,n:5"))
+        files.append((2 * number + 1, *sample, "completeness", "embryophyta_odb10", START, START, scores))
     tiers = assembly_quality_tiers(spark, write_tables(tmp_path, manifest_lines=manifest, qc_files=files))
     assert [row.tier for row in tiers.orderBy("acc").collect()] == expected
 

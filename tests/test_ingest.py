@@ -58,8 +58,8 @@ class TestGenomeFiles:
         ]
         found = sorted(map(tuple, contigs.select("acc", "record_no", "length_bp", "n_bases").collect()))
         assert found == [(acc, *record) for acc in ("parts", "plain é", "zipped") for record in records]
-        warnings = sorted(line.rsplit("/", 1)[1].split(": ")[:2] for line in written_lines(tmp_path / "out/warnings"))
-        assert warnings == [["cut_off.fa.gz", "unreadable"], ["fake.fa.gz", "unreadable"], ["zipped.fna", "second copy"]]
+        warnings = dict(line.rsplit("/", 1)[1].split(": ")[:2] for line in written_lines(tmp_path / "out/warnings"))
+        assert warnings == {"cut_off.fa.gz": "unreadable", "fake.fa.gz": "unreadable", "zipped.fna": "second copy"}
 
     def test_gff3_features_are_typed_and_malformed_lines_set_aside(self, spark, tmp_path):
         lines = [
@@ -102,8 +102,9 @@ class TestGenomeFiles:
 def mirror_url(tmp_path):
     """A folder of packages that stands in for the download service. Two of them are bad on purpose."""
     genome = f">s1 chromosome 1\n{random_bases(random.Random(1), 600)}\n"
+    annotation = "s1\t.\tgene\t1\t9\t.\t+\t.\tID=g\n"
     packages = {
-        "GCA_1.1": {"data/a.fna": genome, "data/rna.fna": ">r\nA\n", "data/x.gff": "s1\t.\tgene\t1\t9\t.\t+\t.\tID=g\n"},
+        "GCA_1.1": {"data/a.fna": genome, "data/rna.fna": ">r\nA\n", "data/x.gff": annotation},
         "GCA_2.1": {"README": "no sequence"},
         "GCA_escaping.1": {"../../outside.fna": ">x"},
     }

@@ -1,17 +1,21 @@
-"""The properties that matter on a cluster: hot keys are spread, text isn't shuffled, and deep graphs end."""
+"""The properties that matter on a cluster: hot keys are spread, scans aren't repeated, and tasks may die."""
 
 import random
 import re
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from contigrade.functions import skew
 from contigrade.functions.graph import connected_components
 from contigrade.operators.assembly import light_statistics
 from contigrade.scratch import shared_folder
+from contigrade.sources import files
 from contigrade.sources.fasta import fasta_records, sequence_tiles
+from tests.helpers import written_lines
 
 
 @pytest.fixture
@@ -85,6 +89,37 @@ def test_sequence_tiles_scan_once(spark, given_dir, capsys):
     assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
 
 
+def test_a_task_that_dies_while_writing_leaves_whole_files(spark, tmp_path, monkeypatch):
+    class FailsOnce:
+        """Lets each task's first attempt write a file and then dies before the file is moved into place."""
+
+        def __init__(self):
+            self.local = fs.LocalFileSystem()
+
+        def create_dir(self, path):
+            self.local.create_dir(path)
+
+        def open_output_stream(self, path):
+            return self.local.open_output_stream(path)
+
+        def move(self, draft, target):
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            self.local.move(draft, target)
+
+    monkeypatch.setattr(files, "task_filesystem", lambda _, folder: (FailsOnce(), folder))
+    lines = spark.range(30_000).select(
+        F.format_string("%d.txt.gz", F.col("id") % 2).alias("file_path"),
+        F.col("id").alias("line_no"),
+        F.col("id").cast("string").alias("line_text"),
+    )
+    files.write_text_files(lines, str(tmp_path))
+
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["0.txt.gz", "1.txt.gz"]
+    assert list(tmp_path.glob(".*.writing"))
+    assert written_lines(tmp_path / "1.txt.gz") == [str(number) for number in range(1, 30_000, 2)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, folder: str | None):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

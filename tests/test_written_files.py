@@ -61,8 +61,8 @@ def data_dir(tmp_path_factory):
 
 def test_renamed_fasta_and_gff3_agree_through_the_id_map_files(spark, data_dir, tmp_path):
     rename_fasta(spark, data_dir, str(tmp_path))
-    renamed = [">Za_C001 chromosome 1", "ATGGnn", "NCCTAAGG", ">Za_SCF001", ">Za_SCF002\tx", "GG", ">Za_SCF003 again", "AAAA"]
-    assert written_lines(tmp_path / "fasta/GCA_1.1.fasta") == renamed
+    renamed = ">Za_C001 chromosome 1\nATGGnn\nNCCTAAGG\n>Za_SCF001\n>Za_SCF002\tx\nGG\n>Za_SCF003 again\nAAAA\n"
+    assert (tmp_path / "fasta/GCA_1.1.fasta").read_bytes() == renamed.encode()
     id_map = ["s1\tZa_C001", "empty\tZa_SCF001", "s2\tZa_SCF002", "s1\tZa_SCF003"]
     assert written_lines(tmp_path / "id_maps/GCA_1.1.tsv") == id_map
     assert written_lines(tmp_path / "id_maps/GCA_2.1.tsv")[-2:] == ["c\tSp_SCF999", "c\tSp_SCF1000"]
@@ -83,7 +83,7 @@ class TestArchives:
         results = [("metrics", None), ("annotation", None), *[("completeness", lineage) for lineage in LINEAGES]]
         files = [(*sample, *result, None) for sample in SAMPLES for result in results]
         data_dir = write_tables(tmp_path / "data", **{**awkward_rows, "qc_files": versions(*files[1:])})
-        originals = {"fasta_gz": lines_by_accession(data_dir, "fasta_lines"), "gff_gz": lines_by_accession(data_dir, "gff_lines")}
+        originals = {f"{kind}_gz": lines_by_accession(data_dir, f"{kind}_lines") for kind in ("fasta", "gff")}
 
         rows = compress_genomes(spark, data_dir, str(tmp_path)).collect()
 
@@ -124,7 +124,8 @@ def test_completeness_summary_files_for_chosen_lineages(spark, data_dir, tmp_pat
 def test_annotation_qc_runs_only_the_chosen_analyses(spark, data_dir, tmp_path):
     result = annotation_qc(spark, data_dir, str(tmp_path), analyses=["homology"], db_tags=["Uni.Ref"])
     assert result.toArrow().to_pylist() == [{"species": "Ze_a", "acc": "GCA_1.1", "uni.ref_pct": 50.0}]
-    assert written_lines(tmp_path / "stats/Ze_a/GCA_1.1.tsv") == ["Accession\tProteinsWithUni.RefHits (%)", "GCA_1.1\t50.00"]
+    statistics = written_lines(tmp_path / "stats/Ze_a/GCA_1.1.tsv")
+    assert statistics == ["Accession\tProteinsWithUni.RefHits (%)", "GCA_1.1\t50.00"]
     assert sorted(written_lines(tmp_path / "skipped")) == [
         "Ab<b>/GCA_2.1 skipped: no annotation",
         "Ab<b>/GCA_3.1 skipped: no FASTA",
@@ -183,7 +184,8 @@ def test_report_page_is_well_formed_complete_and_self_contained(spark, data_dir,
     assert [(group.text, group.get("colspan")) for group in groups] == [("General", "2"), ("AGAT", "2"), ("BUSCO", "1")]
     assert [heading[0].text for heading in headings] == ["Species", "Accession", "Genes", "genes", "BUSCO"]
     assert [cell.text for cell in annotation_table.find("tbody")[1]] == ["Ze_a", "GCA_1.1", "7", None, "8"]
-    assert [(bar.get("style"), bar.tail) for bar in page.iter("i")][:2] == [("width:100.00%", "2.500 Mb"), ("width:0.00%", "no size")]
+    bars = [(bar.get("style"), bar.tail) for bar in page.iter("i")]
+    assert bars == [("width:100.00%", "2.500 Mb")] + [("width:0.00%", "no size")] * 2
     assert [curve[0].text for curve in page.iter("polyline")] == ["Ze a GCA_1.1", "Ab<b> GCA_2.1"]
     assert page.findall(".//polyline")[1].get("points").endswith(" 720.0,0.0")
 
@@ -204,7 +206,8 @@ def test_one_field_manifest_lines_are_reported_or_refused(spark, data_dir, tmp_p
 
 
 def test_taxonomy_files_are_strict_json_whose_last_key_counts(spark, data_dir):
-    assert sorted(map(tuple, taxonomy_scan(spark, data_dir).collect())) == [("Ab<b>", 2, "unreadable", None), ("Ze_a", 1, "ok", "2")]
+    rows = sorted(map(tuple, taxonomy_scan(spark, data_dir).collect()))
+    assert rows == [("Ab<b>", 2, "unreadable", None), ("Ze_a", 1, "ok", "2")]
 
 
 @pytest.mark.parametrize(("keep_source", "keeps"), [(True, True), ("YES", True), ("1", True), ("no", False)])
