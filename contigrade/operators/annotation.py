@@ -384,7 +384,10 @@ def feature_roots(spark: SparkSession, data_dir: str) -> DataFrame:
         pointers = spark.read.schema(pointers.schema).parquet(f"{folder}/{step}")
         # All roots fewer than 2**step steps away are known. Depths have no holes, so if no ID is at the
         # greatest of these depths, none lies deeper: whatever still climbs is going in circles.
-        if pointers.where(F.col("at_root") & (F.col("depth") == 2**step - 1)).isEmpty():
+        climbing, deepest = pointers.agg(
+            F.count_if(~F.col("at_root")), F.max(F.when(F.col("at_root"), F.col("depth")))
+        ).first()
+        if not climbing or deepest != 2**step - 1:
             break
 
     return (

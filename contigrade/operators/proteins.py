@@ -54,7 +54,7 @@ def coding_sequences(fasta_lines: DataFrame, gff_lines: DataFrame) -> DataFrame:
     )
 
     in_reading_direction = F.when(on_minus, reverse_complement(F.col("bases"))).otherwise(F.col("bases"))
-    residue_of = F.create_map(*[F.lit(text) for pair in GENETIC_CODE.items() for text in pair])
+    residue_of = F.str_to_map(F.lit(",".join(f"{codon}:{residue}" for codon, residue in GENETIC_CODE.items())))
     return (
         spliced_bases(fasta_lines, spans)
         .select("acc", "transcript_id", "line_no", F.substr(in_reading_direction, F.col("phase") + 1).alias("coding"))

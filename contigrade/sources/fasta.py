@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES, salted_lookup
+from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES
 from contigrade.functions.text import BLANKS
 from contigrade.scratch import new_work_folder
 from contigrade.sources.files import scan_genome_files
@@ -126,7 +126,7 @@ def _measured_parts(fasta_lines: DataFrame) -> DataFrame:
 
     # Spark's string functions take four times as long over these counts as comparing the bytes does.
     def measure(bases: pa.Array) -> list:
-        lengths = pc.utf8_length(bases).to_numpy().astype("int64")
+        lengths = pc.utf8_length(bases).to_numpy()
         # A separator after each run keeps their gaps apart, and each character is left with one byte.
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(bases)], bases), "\n")[0].as_py()
         codes = np.frombuffer(f"{joined}\n".encode("ascii", "replace"), "uint8")
@@ -134,7 +134,7 @@ def _measured_parts(fasta_lines: DataFrame) -> DataFrame:
 
         a, c, g, t, n = ((codes | 0x20) == letter for letter in b"acgtn")
         masked = (codes >= ord("a")) & (codes <= ord("z"))
-        counts = [np.add.reduceat(found, bounds[:-1], dtype="int64") for found in (g | c, a | t, n, masked)]
+        counts = [np.add.reduceat(found, bounds[:-1], dtype="int32") for found in (g | c, a | t, n, masked)]
 
         edges = np.flatnonzero(np.diff(n, prepend=False))
         within_run = edges - bounds[np.searchsorted(bounds, edges, side="right") - 1]
@@ -144,7 +144,7 @@ def _measured_parts(fasta_lines: DataFrame) -> DataFrame:
     def shifted(name: str, by: str) -> Column:
         return F.transform(name, lambda position: position + F.col(by))
 
-    numbers = ", ".join(f"{name} long" for name in ("length_bp", *BASE_COUNTS))
+    numbers = ", ".join(f"{name} int" for name in ("length_bp", *BASE_COUNTS))
     runs = _line_runs(fasta_lines, measure, f"{numbers}, gap_opens array<long>, gap_closes array<long>")
     opens = F.flatten(F.collect_list(shifted("gap_opens", "block_bp_before")))
     closes = F.flatten(F.collect_list(shifted("gap_closes", "block_bp_before")))
@@ -329,18 +329,13 @@ def ingest_fasta(
     Writes ``contigs`` (lengths and base counts) and ``warnings``, which names each file left out.
     """
     output_dir = output_dir or new_work_folder(spark, "fasta_ingest")
-    files, lines = scan_genome_files(spark, source_dir, acc_pattern)
-
-    left_out = files.where(F.col("problem").isNotNull())
-    left_out.select(F.concat_ws(": ", "file_uri", "problem")).write.text(f"{output_dir}/warnings")
-
-    # Records are numbered per file; the accession is attached afterwards, to far fewer rows.
-    records = fasta_records(lines.withColumnRenamed("file_uri", "acc")).withColumnRenamed("acc", "file_uri")
-    contigs = salted_lookup(
-        records.where(F.col("length_bp") > 0),
-        files.where(F.col("problem").isNull()).select("file_uri", "acc"),
-        ["file_uri"],
-        salt=F.floor(F.col("record_no") / BLOCK_LINES),
-    ).select("acc", "record_no", "seq_id", "description", "length_bp", *BASE_COUNTS)
+    lines, warnings = scan_genome_files(spark, source_dir, "*.{fna,fasta,fa,fna.gz,fasta.gz,fa.gz}", acc_pattern)
+    warnings.write.text(f"{output_dir}/warnings")
+
+    contigs = (
+        fasta_records(lines)
+        .where(F.col("length_bp") > 0)
+        .select("acc", "record_no", "seq_id", "description", "length_bp", *BASE_COUNTS)
+    )
     contigs.write.parquet(f"{output_dir}/contigs")
     return spark.read.parquet(f"{output_dir}/contigs")

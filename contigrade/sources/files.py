@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.layout import from_path_name
-from contigrade.functions.skew import BLOCK_LINES
+from contigrade.functions.skew import BLOCK_LINES, salted_lookup
 from contigrade.functions.text import percent_decoded
 from contigrade.scratch import checkpointed
 
@@ -209,16 +209,17 @@ def list_files(spark: SparkSession, folder: str, subfolders: list[str], spread_l
     )
 
 
-def scan_genome_files(spark: SparkSession, folder: str, acc_pattern: str) -> tuple[DataFrame, DataFrame]:
-    """Find the non-empty files whose path matches ``acc_pattern`` and read their lines.
+def scan_genome_files(
+    spark: SparkSession, folder: str, name_glob: str, acc_pattern: str
+) -> tuple[DataFrame, DataFrame]:
+    """Read the lines of one file per accession, from the non-empty files below ``folder`` that fit ``name_glob``.
 
-    The first result has a row per file: ``file_uri``, ``acc`` (the pattern's first group) and the
-    ``problem`` that rules it out, if any. Every gzip file is test-read first, since a cut-off one would
-    otherwise pass for a shorter genome. Of several sound files for one accession the first path is used.
+    The accession is the first group of ``acc_pattern`` in the file's path, and of several sound files the first
+    path is used. Every gzip file is test-read beforehand, since a cut-off one would pass for a shorter genome.
 
-    The second result has the lines, to be joined with the files that have no problem: ``file_uri``, ``split``,
-    ``line_no``, ``block`` and ``line_text``. Splits and blocks sort in file order, and ``line_no`` rises in steps
-    of one within a split.
+    Returns the lines (``acc``, ``split``, ``line_no``, ``block``, ``line_text``) and a ``warning`` for each file
+    left out. Splits and blocks sort in file order, and ``line_no`` rises in steps of one within a split. All three
+    depend on how Spark cuts up the files, so the lines must be checkpointed before they are read twice.
     """
     filesystem, root = task_filesystem(spark, folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -240,39 +241,51 @@ def scan_genome_files(spark: SparkSession, folder: str, acc_pattern: str) -> tup
 
         return paths.map(test_read)
 
+    options = {"recursiveFileLookup": True, "pathGlobFilter": name_glob}
     part_uri = F.col("_metadata.file_path")
-    is_part = F.col("_metadata.file_name").startswith("part-")
-    part_no = F.when(is_part, F.regexp_extract("_metadata.file_name", r"\d+", 0).try_cast("long"))
-    file_uri = F.when(is_part, F.regexp_replace(part_uri, PART_SUFFIX, "")).otherwise(part_uri)
-    parts = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(folder)
-        .where(part_uri.rlike(acc_pattern))
-        .select(part_uri.alias("part_uri"), file_uri.alias("file_uri"), gzip_problem("path").alias("problem"))
-        .transform(checkpointed)
+    file_uri = F.regexp_replace(part_uri, PART_SUFFIX, "")
+    part_no = F.regexp_extract(part_uri, r"/part-(\d+)-of-[^/]*\z", 1).try_cast("long")
+    whole_file = Window.partitionBy("file_uri")
+    defect = (
+        F.when(~F.col("file_uri").rlike(acc_pattern), "no accession in the path")
+        .when(F.count("*").over(whole_file) != F.col("parts_wanted"), "parts are missing")
+        .otherwise(F.min("problem").over(whole_file))
     )
     first_sound = F.min(F.when(F.col("problem").isNull(), F.col("file_uri"))).over(Window.partitionBy("acc"))
-    files = (
-        parts.groupBy("file_uri")
-        .agg(F.min("problem").alias("problem"))
-        .withColumn("acc", from_path_name(percent_decoded(F.regexp_extract("file_uri", acc_pattern, 1))))
+    parts = checkpointed(
+        spark.read.load(folder, format="binaryFile", **options)
+        .select(
+            part_uri.alias("part_uri"),
+            file_uri.alias("file_uri"),
+            F.zeroifnull(part_no).alias("part_no"),
+            F.regexp_extract(part_uri, PART_SUFFIX, 1).try_cast("long").alias("parts_wanted"),
+            from_path_name(percent_decoded(F.regexp_extract(file_uri, acc_pattern, 1))).alias("acc"),
+            gzip_problem("path").alias("problem"),
+        )
+        .withColumn("problem", defect)
         .withColumn("problem", F.coalesce("problem", F.when(F.col("file_uri") != first_sound, "second copy")))
     )
-
-    # Naming the broken files in the filter removes them from Spark's listing, and any other read error still
-    # fails its task. If there are too many to name, Spark has to skip over the rest itself.
-    broken = [row.part_uri for row in parts.where(F.col("problem").isNotNull()).take(MAX_NAMED_FILES)]
-    lines = (
-        spark.read.option("ignoreCorruptFiles", len(broken) == MAX_NAMED_FILES)
-        .text(folder, lineSep="\n", recursiveFileLookup=True)
-        .where(part_uri.rlike(acc_pattern) & ~part_uri.isin(broken))
+    left_out = parts.where(F.col("problem").isNotNull())
+
+    # Naming the files to leave out removes them from Spark's listing, and any other read error still fails its
+    # task. If there are too many to name, Spark has to get past the broken ones itself, and the lookup drops them.
+    named = [row.part_uri for row in left_out.select("part_uri").take(MAX_NAMED_FILES)]
+    all_lines = (
+        spark.read.options(**options, ignoreCorruptFiles=len(named) == MAX_NAMED_FILES)
+        .text(folder, lineSep="\n")
+        .where(~part_uri.isin(named))
         .select(
-            file_uri.alias("file_uri"),
-            (F.shiftleft(F.coalesce(part_no, F.lit(0)), 42) + F.col("_metadata.file_block_start")).alias("split"),
+            part_uri.alias("part_uri"),
+            "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line_text"),
         )
+    )
+    sound_parts = parts.where(F.col("problem").isNull()).select("part_uri", "part_no", "acc")
+    lines = (
+        salted_lookup(all_lines, sound_parts, ["part_uri"], salt=F.floor(F.col("file_block_start") / 2**30))
+        .withColumn("split", F.col("part_no") * 2**42 + F.col("file_block_start"))
         .withColumn("block", F.struct("split", F.floor(F.col("line_no") / BLOCK_LINES)))
+        .select("acc", "split", "line_no", "block", "line_text")
     )
-    return files, lines
+    return lines, left_out.select(F.concat_ws(": ", "file_uri", "problem").alias("warning")).distinct()

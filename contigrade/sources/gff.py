@@ -11,20 +11,22 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import running_aggregate, salted_lookup
+from contigrade.functions.skew import running_aggregate
 from contigrade.functions.text import BLANKS, parse_number, percent_decoded, trimmed
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.sources.files import scan_genome_files
 
 FIELDS = ("seqid", "source", "type", "start", "end", "score", "strand", "phase", "attributes")
+# One pair of the attributes, after its semicolon and without the blanks around it: key and value.
+ATTRIBUTE = r";[ \t\r\n]*+({key})=((?:[^;]*[^; \t\r\n])?)"
 # The accession in the path of a GFF3 file.
 GFF_FILE = r"([^/]+)\.gff3?(?:\.gz)?\z"
 
 
 def _attribute(key: str) -> Column:
     """The value of the last ``key=value`` pair with this key, or empty text."""
-    pair = F.lit(rf";[ \t\r\n]*+{key}=((?:[^;]*[^; \t\r\n])?)")
-    return F.element_at(F.regexp_extract_all(F.concat(F.lit(f";{key}=;"), "attributes"), pair, 1), -1)
+    pairs = F.concat(F.lit(f";{key}=;"), "attributes")
+    return F.element_at(F.regexp_extract_all(pairs, F.lit(ATTRIBUTE.format(key=key)), 2), -1)
 
 
 def parse_gff_lines(gff_lines: DataFrame) -> DataFrame:
@@ -33,13 +35,14 @@ def parse_gff_lines(gff_lines: DataFrame) -> DataFrame:
     ``is_feature`` tells whether the fields mean anything. ``flaw`` says what is wrong with a line that is
     neither a feature nor blank nor a comment.
     """
-    # Behind a generator the line is trimmed and split once. In a plain projection, Spark would copy both
-    # steps into every condition that a job filters on.
+    # Behind generators, a line is trimmed and split and its span read once. From a plain projection, Spark would
+    # copy these steps into every condition that a job filters on.
     text_once = F.explode(F.array(trimmed(F.col("line_text"))))
     fields_once = F.explode(F.array(F.split("text", "\t")))
     field = {name: F.get("fields", index) for index, name in enumerate(FIELDS)}
-    for name in ("start", "end"):
-        field[name] = F.when(field[name].rlike(r"\A\d{1,12}\z"), field[name].try_cast("long"))
+    span = [field.pop("start"), field.pop("end")]
+    positions = [F.when(digits.rlike(r"\A\d{1,12}\z"), digits.try_cast("long")) for digits in span]
+    span_once = F.inline(F.array(F.struct(*positions)))
 
     is_data = (F.col("text") != "") & ~F.col("text").startswith("#")
     flaw = (
@@ -50,6 +53,7 @@ def parse_gff_lines(gff_lines: DataFrame) -> DataFrame:
     return (
         gff_lines.withColumn("text", text_once)
         .withColumn("fields", fields_once)
+        .select("*", span_once.alias("start", "end"))
         .withColumns(field)
         .withColumns(
             {
@@ -90,7 +94,8 @@ def transcript_pieces(gff_lines: DataFrame, *types: str) -> DataFrame:
     phase = F.when(F.col("phase") == "1", 1).when(F.col("phase") == "2", 2).otherwise(0)
     return (
         gff_features(gff_lines, *types)
-        .withColumn("transcript_id", F.explode("parents"))
+        .withColumn("transcript_id", F.explode_outer("parents"))
+        .where(F.col("transcript_id").isNotNull())
         .groupBy("acc", "transcript_id", "type", "start", "end")
         .agg(F.min_by(phase, "line_no").alias("phase"))
     )
@@ -105,15 +110,10 @@ def ingest_gff3(
     ``warnings`` (files left out). Returns the features without the map.
     """
     output_dir = output_dir or new_work_folder(spark, "gff3_ingest")
-    files, lines = scan_genome_files(spark, source_dir, acc_pattern)
-
-    left_out = files.where(F.col("problem").isNotNull())
-    left_out.select(F.concat_ws(": ", "file_uri", "problem")).write.text(f"{output_dir}/warnings")
-
-    # Blocks depend on how a scan splits the files, so the lines are pinned before they are read again.
-    accessions = files.where(F.col("problem").isNull()).select("file_uri", "acc")
-    parsed = parse_gff_lines(salted_lookup(checkpointed(lines), accessions, ["file_uri"], salt=F.col("block")))
+    lines, warnings = scan_genome_files(spark, source_dir, "*.{gff,gff3,gff.gz,gff3.gz}", acc_pattern)
+    warnings.write.text(f"{output_dir}/warnings")
 
+    parsed = parse_gff_lines(checkpointed(lines))
     malformed = parsed.where(F.col("flaw").isNotNull())
     malformed.select("acc", "line_text", F.col("flaw").alias("reason")).write.parquet(f"{output_dir}/quarantine")
 
@@ -124,14 +124,16 @@ def ingest_gff3(
         order=["line_no"],
         values={"feature_no": F.lit(1)},
     )
-    # The pairs are reversed, so that looking a key up finds the last of its values.
-    pairs = F.transform(F.split("attributes", ";"), lambda pair: F.split(F.btrim(pair, F.lit(BLANKS)), "=", 2))
-    keys = F.array_distinct(F.reverse("keys"))
-    values = F.transform(keys, lambda key: F.element_at("pairs", F.array_position("keys", key).cast("int"))[1])
+    pairs, pair = F.concat(F.lit(";"), "attributes"), F.lit(ATTRIBUTE.format(key="[^;=]*"))
+
+    def last_value(key: Column) -> Column:
+        return F.element_at("values", -F.array_position(F.reverse("keys"), key).cast("int"))
+
+    distinct_keys = F.array_distinct("keys")
     features = (
-        numbered.withColumn("pairs", F.reverse(F.filter(pairs, lambda pair: F.size(pair) == 2)))
-        .withColumn("keys", F.transform("pairs", lambda pair: pair[0]))
-        .withColumn("attributes", F.map_from_arrays(keys, values))
+        numbered.withColumn("keys", F.regexp_extract_all(pairs, pair, 1))
+        .withColumn("values", F.regexp_extract_all(pairs, pair, 2))
+        .withColumn("attributes", F.map_from_arrays(distinct_keys, F.transform(distinct_keys, last_value)))
         .select(
             "acc",
             "feature_no",

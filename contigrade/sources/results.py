@@ -72,11 +72,13 @@ def parse_tsv(files: DataFrame) -> DataFrame:
     A file with text but no header, or with a row longer than the header, is ``unreadable``. Like a
     placeholder it gets a null header and no rows.
     """
-    filled_lines = F.filter(F.split("file_text", "[\r\n]+"), lambda line: F.trim(line) != "")
+    lines = F.split(F.replace("file_text", F.lit("\r"), F.lit("\n")), "\n")
+    cells = F.transform(F.filter(lines, lambda line: F.trim(line) != ""), lambda line: F.split(line, "\t"))
     widest = F.array_max(F.transform("lines", F.size))
     readable = F.coalesce(widest == F.array_size(F.get("lines", 0)), F.lit(False))
+    # The generator yields one row, and keeps Spark from splitting the file anew in every filter on its cells.
     return (
-        files.withColumn("lines", F.transform(filled_lines, lambda line: F.split(line, "\t")))
+        files.withColumn("lines", F.explode(F.array(cells)))
         .withColumn("readable", readable)
         .withColumns(
             {

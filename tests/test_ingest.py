@@ -32,7 +32,9 @@ def many_splits(spark):
 
 @pytest.mark.usefixtures("tiny_sizes", "many_splits")
 class TestGenomeFiles:
-    def test_fasta_reads_the_same_split_gzipped_or_in_parts(self, spark, awkward_dir, tmp_path):
+    @pytest.mark.parametrize("nameable", [1, 100])
+    def test_fasta_reads_the_same_split_gzipped_or_in_parts(self, spark, awkward_dir, tmp_path, monkeypatch, nameable):
+        monkeypatch.setattr("contigrade.sources.files.MAX_NAMED_FILES", nameable)
         lines = lines_by_accession(awkward_dir, "fasta_lines")["GCA_2.1"]
         text = "\n".join(lines)
         # The cut-off and the fake archive are corrupt on purpose.
@@ -42,6 +44,7 @@ class TestGenomeFiles:
             "zipped.fna": ">second copy\nA",
             "cut_off.fa.gz": gzip.compress(text.encode())[:-500],
             "fake.fa.gz": ">x\nACGT",
+            "holed.fna/part-000001-of-000002-holed.fna": ">x\nACGT",
             "empty.fna": "",
             "notes.txt": ">x\nACGT",
         }
@@ -59,7 +62,12 @@ class TestGenomeFiles:
         found = sorted(map(tuple, contigs.select("acc", "record_no", "length_bp", "n_bases").collect()))
         assert found == [(acc, *record) for acc in ("parts", "plain é", "zipped") for record in records]
         warnings = dict(line.rsplit("/", 1)[1].split(": ")[:2] for line in written_lines(tmp_path / "out/warnings"))
-        assert warnings == {"cut_off.fa.gz": "unreadable", "fake.fa.gz": "unreadable", "zipped.fna": "second copy"}
+        assert warnings == {
+            "cut_off.fa.gz": "unreadable",
+            "fake.fa.gz": "unreadable",
+            "holed.fna": "parts are missing",
+            "zipped.fna": "second copy",
+        }
 
     def test_gff3_features_are_typed_and_malformed_lines_set_aside(self, spark, tmp_path):
         lines = [
