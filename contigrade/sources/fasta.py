@@ -2,8 +2,14 @@
 
 ``fasta_lines`` has one row per line (``acc``, ``line_no``, ``line_text``) in no particular order. A
 line starting with ``>`` is a header and opens a record; text before the first header is record 0. A
-contig is a record with at least one base. Nothing here ever puts a whole genome, or a whole chromosome,
-into one task or one row: files are handled in blocks of lines and sequences in tiles of fixed length.
+contig is a record with at least one base.
+
+A genome or a chromosome is never gathered in one row or one window. The work is done in bounded units:
+
+- a *block* is a fixed range of line numbers of one file;
+- a *run* is a few consecutive lines of one block and record, as a task happens to find them;
+- a *part* is all that one record has in one block;
+- a *tile* is a fixed range of positions of one contig.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES
+from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES, SALTS
 from contigrade.functions.text import BLANKS
 from contigrade.scratch import new_work_folder
 from contigrade.sources.files import scan_genome_files
@@ -119,8 +125,8 @@ def _record_parts(placed_runs: DataFrame, *aggregates: Column) -> DataFrame:
 def _measured_parts(fasta_lines: DataFrame) -> DataFrame:
     """The parts of all records with their base counts and gaps, from one scan that shuffles no sequence.
 
-    ``gap_opens`` holds the number of the contig's bases before each run of N in the part, and ``gap_closes``
-    the number up to its end. Where one run closes and the next opens, the two are one gap. Within a part
+    ``gap_opens`` holds the number of the contig's bases before each stretch of N in the part, and ``gap_closes``
+    the number up to its end. Where one stretch closes and the next opens, the two are one gap. Within a part
     they are already joined; ``continues_gap`` tells that its first gap began in an earlier part.
     """
 
@@ -136,6 +142,7 @@ def _measured_parts(fasta_lines: DataFrame) -> DataFrame:
         masked = (codes >= ord("a")) & (codes <= ord("z"))
         counts = [np.add.reduceat(found, bounds[:-1], dtype="int32") for found in (g | c, a | t, n, masked)]
 
+        # Stretches of N open at the even edges and close at the odd ones.
         edges = np.flatnonzero(np.diff(n, prepend=False))
         within_run = edges - bounds[np.searchsorted(bounds, edges, side="right") - 1]
         first_gaps = np.searchsorted(edges[::2], bounds)
@@ -247,7 +254,8 @@ def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0, keep_neighbours:
         .repartition("acc", "block")
         .withColumn("length_bp", F.zeroifnull(length_bp))
     )
-    # A block's directory has one entry per part, so at most one per line of the block.
+    # A block's directory has one entry per part, so at most one per line of the block. The directories together
+    # grow with the data, and the runs are already partitioned for them, hence the merge join.
     directories = (
         _record_parts(runs)
         .groupBy("acc", "block")
@@ -301,9 +309,11 @@ def spliced_bases(fasta_lines: DataFrame, spans: DataFrame) -> DataFrame:
     contigs = named_contigs(fasta_records(fasta_lines)).withColumn(
         "region", F.explode(F.sequence(F.lit(0), F.floor((F.col("contig_bp") - 1) / BLOCK_BP)))
     )
-    tiles = sequence_tiles(fasta_lines, keep_neighbours=False).drop("contig_bp")
-    first_tile = F.floor((F.col("start") - 1) / TILE_BP)
-    last_tile = F.when(F.col("fits"), F.floor((F.col("end") - 1) / TILE_BP)).otherwise(first_tile)
+    # Spark's size estimate knows nothing of the sequence in a tile, so a broadcast is ruled out.
+    tiles = sequence_tiles(fasta_lines, keep_neighbours=False).drop("contig_bp").hint("merge")
+    touched_tiles = F.sequence(F.floor((F.col("start") - 1) / TILE_BP), F.floor((F.col("end") - 1) / TILE_BP))
+    # Spans that don't fit must stay, to mark their owners. They scatter over tile numbers that don't exist.
+    no_tile = F.array(-1 - F.pmod(F.xxhash64("seqid", "start"), F.lit(SALTS)))
     tile_offset = F.col("tile_no") * TILE_BP
     first_base = F.greatest(F.col("start") - tile_offset, F.lit(1))
     last_base = F.least(F.col("end") - tile_offset, F.lit(TILE_BP))
@@ -313,8 +323,8 @@ def spliced_bases(fasta_lines: DataFrame, spans: DataFrame) -> DataFrame:
         spans.withColumn("region", F.floor((F.col("end") - 1) / BLOCK_BP))
         .join(contigs, ["acc", "seqid", "region"], "left")
         .withColumn("fits", F.coalesce(F.col("end") <= F.col("contig_bp"), F.lit(False)))
-        .withColumn("tile_no", F.explode(F.sequence(first_tile, last_tile)))
-        .join(tiles.hint("merge"), ["acc", "record_no", "tile_no"], "left")
+        .withColumn("tile_no", F.explode(F.when(F.col("fits"), touched_tiles).otherwise(no_tile)))
+        .join(tiles, ["acc", "record_no", "tile_no"], "left")
         .withColumn("piece", F.struct("start", "end", "tile_no", piece.alias("bases")))
         .groupBy(*owner)
         .agg(F.when(F.bool_and("fits"), joined_pieces).alias("bases"))
