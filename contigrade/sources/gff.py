@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contigrade.functions.skew import running_aggregate
-from contigrade.functions.text import BLANKS, parse_number, percent_decoded, trimmed
+from contigrade.functions.text import parse_number, percent_decoded, trimmed
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.sources.files import scan_genome_files
 
