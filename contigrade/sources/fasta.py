@@ -47,8 +47,7 @@ def _line_runs(fasta_lines: DataFrame, describe: Callable[[pa.Array], list], des
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = batch.sort_by([(name, "ascending") for name in ("acc", "split", "line_no")])
+        for lines in batches:
             acc, split, line_no = lines["acc"], lines["split"].to_numpy(), lines["line_no"].to_numpy()
             text = pc.ascii_trim(lines["line_text"], BLANKS)
             is_header = pc.starts_with(text, ">").to_numpy(zero_copy_only=False)

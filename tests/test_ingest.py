@@ -145,14 +145,17 @@ def test_command_line_from_manifest_to_reports(spark, tmp_path, mirror_url, caps
     tables = ["--data-dir", str(tmp_path / "tables")]
 
     main(["download", *manifest, *root, "--package-url", mirror_url])
-    main(["load", "genomes", *manifest, *root, *tables])
+    main(["load", "downloads", *manifest, *root, *tables])
     assert capsys.readouterr().out == "downloaded\t2\n"
     main(["run", *root, *tables, "--dry-run", "--lineages"])
     assert capsys.readouterr().out.count("missing") == 12 and not (tmp_path / "root/run").exists()
     main(["run", *root, *tables, "--lineages"])
     assert sorted(capsys.readouterr().out.splitlines()) == ["done\t1", "skipped\t1"]
 
-    main(["load", "results", *root, *tables])
+    tables = ["--data-dir", str(tmp_path / "earlier")]
+    main(["load", "results", *manifest, *root, *tables])
+    main(["load", "archives", *root, *tables])
+    assert lines_by_accession(tables[1], "fasta_lines")["GCA_1.1"][0] == ">Ac_C001 chromosome 1"
     main(["report", *tables, "--output-dir", str(tmp_path / "again"), "--lineages"])
     main(["usage", *tables, "--output-dir", str(tmp_path / "again")])
     report = written_lines(tmp_path / "root/run/results/report/AssemblyQC.tsv")
