@@ -67,7 +67,7 @@ def classify_paths(artifacts: DataFrame) -> DataFrame:
     """Add the ``layout``, ``species``, ``acc``, ``file_kind`` and ``lineage`` that ``file_path`` spells out.
 
     A path has a kind only if it repeats the species and accession of its own sample folder wherever the
-    kind's name holds them, which the patterns express as back-references. Other files are ``other``.
+    kind's name holds them, so the patterns match those groups again. Other files are ``other``.
     """
     path = F.col("file_path")
     layouts, species, accs, kinds = [], [], [], []

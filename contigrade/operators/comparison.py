@@ -8,18 +8,20 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.graph import connected_components
-from contigrade.functions.skew import SALTS, match_in_buckets, salted_lookup
+from contigrade.functions.skew import BUCKET_ROWS, SALTS, match_in_buckets, salted_lookup
 from contigrade.functions.text import count_letters, reverse_complement
 from contigrade.scratch import checkpointed
 from contigrade.settings import MIN_CONTIG_BP
 from contigrade.sources.fasta import TILE_BP, sequence_tiles
 
 WORD_BP = 21
+# So many bins count distinct words to within 0.8% (one standard error).
 COUNTING_BINS = 16_384
 # So many bins estimate similarity to within 0.016 (one standard error). Two sketches are compared if they agree
 # in all bins of some band: that happens to 99.8% of the pairs with similarity 0.5, and to 0.2% of those with 0.1.
@@ -116,7 +118,7 @@ def word_sketches(fasta_lines: DataFrame, bins: int) -> DataFrame:
     merged = F.reduce(
         F.slice(partial, 2, F.size(partial)), partial[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y))
     )
-    for keys in (["acc", F.pmod(F.xxhash64(F.slice("minima", 1, 8)), F.lit(SALTS))], ["acc"]):
+    for keys in (["acc", F.pmod(F.xxhash64("minima"), F.lit(SALTS))], ["acc"]):
         sketches = (
             sketches.groupBy(*keys)
             .agg(F.sum("total_words").alias("total_words"), F.collect_list("minima").alias("partial"))
@@ -228,7 +230,7 @@ def sequence_redundancy_estimate(spark: SparkSession, data_dir: str) -> DataFram
     """Estimate the share of each assembly that is repeated, from its number of distinct 21-base words.
 
     The more distinct words fall into a bin, the lower its minimum. The number of filled bins over the mean
-    minimum is the maximum-likelihood count, with a standard error of 0.8% at most.
+    minimum is the maximum-likelihood count.
     """
     sketches = word_sketches(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"), COUNTING_BINS)
     filled_bins = F.size(F.array_remove("minima", F.lit(1).cast("float")))
@@ -243,44 +245,66 @@ def similar_assemblies(spark: SparkSession, data_dir: str, min_similarity: float
     """Find pairs of nearly identical assemblies, such as strains or resubmissions.
 
     Similarity is the Jaccard index of two assemblies' sets of 21-base words, estimated by one-permutation
-    MinHash (Li, Owen and Zhang, 2012). Only sketches that agree in a band are compared, and assemblies
-    with the same sketch go through the search as one, so the work follows the number of similar pairs.
+    MinHash (Li, Owen and Zhang, 2012). Sketches that agree in a band share a bucket and must be compared.
+    Strains of one species share most of their buckets, so pairing them bucket by bucket would list each pair
+    hundreds of times. They are gathered into panels of bounded size instead, only panels are paired, and each
+    pair of panels is compared once, as two matrices.
     """
-    sketches = checkpointed(
-        word_sketches(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"), SKETCH_BINS).select(
-            "acc", F.xxhash64("minima").alias("sketch"), "minima"
-        )
-    )
-    distinct_sketches = sketches.drop("acc").dropDuplicates(["sketch"])
+
+    def compare_panels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pair in (pair for batch in batches for pair in batch.itertuples()):
+            others, found = np.stack(pair.other_sketches), []
+            for acc, minima in zip(pair.accs, pair.sketches):
+                # A bin that is empty in both sketches says nothing, which keeps the estimate right for tiny genomes.
+                used = np.minimum(others, minima) < 1
+                similarities = (used & (others == minima)).sum(axis=1) / used.sum(axis=1)
+                wanted = (similarities >= min_similarity) & ((pair.other_accs > acc) | (not pair.same_panel))
+                found += zip(itertools.repeat(acc), pair.other_accs[wanted], similarities[wanted])
+            if found:
+                yield pd.DataFrame(found, columns=["acc", "other_acc", "similarity"])
+
+    sketches = checkpointed(word_sketches(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"), SKETCH_BINS))
+    salt = F.pmod(F.xxhash64("acc"), F.lit(SALTS))
 
     first_bins = F.sequence(F.lit(1), F.size("minima"), F.lit(BINS_PER_BAND))
     band = F.slice("minima", F.col("first_bin"), BINS_PER_BAND)
-    buckets = checkpointed(
-        distinct_sketches.withColumn("first_bin", F.explode(first_bins))
+    in_buckets = (
+        sketches.withColumn("first_bin", F.explode(first_bins))
         .where(F.array_min(band) < 1)
-        .select("sketch", F.xxhash64("first_bin", band).alias("bucket"))
+        .select("acc", F.xxhash64("first_bin", band).alias("bucket"))
+    )
+    shared_buckets = (
+        in_buckets.groupBy("bucket")
+        .agg(F.min("acc").alias("leader"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+        .drop("members")
     )
-    candidates = (
-        match_in_buckets(buckets, buckets.withColumnRenamed("sketch", "other_sketch"), ["bucket"], left_id="sketch")
-        .where(F.col("sketch") <= F.col("other_sketch"))
-        .select("sketch", "other_sketch")
+    in_shared_buckets = checkpointed(salted_lookup(in_buckets, shared_buckets, ["bucket"], salt))
+
+    # An assembly follows the first accession that it shares a bucket with, and a large following is cut up.
+    followers = in_shared_buckets.groupBy("acc").agg(F.min("leader").alias("leader"))
+    panel_counts = followers.groupBy("leader").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("panels"))
+    panel = F.xxhash64("leader", F.pmod(F.xxhash64("acc"), F.col("panels")))
+    seats = checkpointed(salted_lookup(followers, panel_counts, ["leader"], salt).select("acc", panel.alias("panel")))
+
+    panel_buckets = in_shared_buckets.join(seats, "acc").select("bucket", "panel").distinct()
+    panel_pairs = (
+        match_in_buckets(panel_buckets, panel_buckets.toDF("bucket", "other_panel"), ["bucket"], left_id="panel")
+        .where(F.col("panel") <= F.col("other_panel"))
+        .select("panel", "other_panel")
         .distinct()
     )
-    # A bin that is empty in both sketches says nothing, which keeps the estimate right for tiny genomes.
-    agreements = F.array_compact(F.zip_with("minima", "other_minima", lambda x, y: F.when(F.least(x, y) < 1, x == y)))
-    similarity = F.size(F.array_remove("agreements", False)) / F.size("agreements")
-    other_sketches = distinct_sketches.toDF("other_sketch", "other_minima")
-    compared = checkpointed(
-        candidates.join(distinct_sketches.hint("merge"), "sketch")
-        .join(other_sketches.hint("merge"), "other_sketch")
-        .withColumn("agreements", agreements)
-        .select("sketch", "other_sketch", similarity.alias("similarity"))
+    panels = (
+        sketches.join(seats, "acc")
+        .groupBy("panel")
+        .agg(F.collect_list(F.struct("acc", "minima")).alias("members"))
+        .select("panel", F.col("members.acc").alias("accs"), F.col("members.minima").alias("sketches"))
+        .hint("merge")
     )
-
-    owners = sketches.select("sketch", "acc")
-    half_named = owners.join(compared.where(F.col("similarity") >= min_similarity), "sketch")
     return (
-        match_in_buckets(half_named, owners.toDF("other_sketch", "other_acc"), ["other_sketch"], left_id="acc")
-        .where((F.col("sketch") != F.col("other_sketch")) | (F.col("acc") < F.col("other_acc")))
+        panel_pairs.join(panels, "panel")
+        .join(panels.toDF("other_panel", "other_accs", "other_sketches"), "other_panel")
+        .withColumn("same_panel", F.col("panel") == F.col("other_panel"))
+        .mapInPandas(compare_panels, "acc string, other_acc string, similarity double")
         .select(F.least("acc", "other_acc").alias("acc_a"), F.greatest("acc", "other_acc").alias("acc_b"), "similarity")
     )

@@ -6,6 +6,7 @@ repeat rows and name unknown transcripts, and a NaN in them means that there is
 """
 
 import itertools
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,7 @@ from contigrade.sources.fasta import spliced_bases
 from contigrade.sources.files import write_small_files, write_text_files
 from contigrade.sources.gff import first_per_id, transcript_pieces
 from contigrade.sources.manifest import manifest_entries
+from contigrade.sources.results import lineage_labels
 
 # The standard genetic code, with the codons in the usual order TTT, TTC, TTA, TTG, TCT and so on.
 GENETIC_CODE = dict(
@@ -178,67 +180,71 @@ def annotation_statistics(
     if unknown := set(analyses) - set(ANALYSES):
         raise ValueError(f"Unknown analyses {sorted(unknown)}; choose from {ANALYSES}")
     spark = gff_lines.sparkSession
-    transcripts = first_per_id(gff_lines, "mRNA", "transcript_id").select("acc", "transcript_id")
-    # Each share of the transcripts: its column, its heading in the TSV, and what makes a transcript count.
-    shares: list[tuple[str, str, Column]] = []
+    transcript = ["acc", "transcript_id"]
+    transcripts = first_per_id(gff_lines, "mRNA", "transcript_id").select(*transcript)
+    annotations = gff_lines.select("acc").distinct()
+
+    # Each analysis adds columns with their headings in the TSV. A share also says which transcripts count.
+    headings = {"acc": "Accession"}
+    shares: dict[str, Column] = {}
+    if "gene_models" in analyses:
+        genes = (
+            first_per_id(gff_lines, "gene", "gene_id")
+            .groupBy("acc")
+            .agg(F.count("*").alias("genes"), F.avg(F.col("end") - F.col("start") + 1).alias("mean_gene_bp"))
+        )
+        annotations = annotations.join(genes, "acc", "left").fillna({"genes": 0})
+        headings["genes"] = "Gene_Models (N)"
+        headings["transcripts"] = "Transcript_Models (N)"
+        headings["mean_gene_bp"] = "Mean Gene Length (bp)"
+
+    if "markers" in analyses and lineages:
+        markers = spark.read.parquet(f"{data_dir}/markers.parquet")
+        marker_hits = spark.read.parquet(f"{data_dir}/marker_hits.parquet")
+        score_lines = []
+        for lineage, label in lineage_labels(lineages).items():
+            score_lines.append(F.max(F.when(F.col("lineage") == lineage, score_line())).alias(f"{label}_scores"))
+            headings[f"{label}_scores"] = f"Annotation_BUSCO_{lineage}"
+        scores = annotated_scores(gff_lines, markers, marker_hits, lineages).groupBy("acc").agg(*score_lines)
+        annotations = annotations.join(scores, "acc", "left")
+
+    if "coding" in analyses or "transposons" in analyses:
+        verdicts = transcript_verdicts(spark.read.parquet(f"{data_dir}/transcript_calls.parquet"))
+        transcripts = transcripts.join(verdicts, transcript, "left")
     if "coding" in analyses:
-        shares.append(("coding_pct", "PSAURON Coding (%)", F.col("coding_score") >= MIN_CODING_SCORE))
+        shares["coding_pct"] = F.col("coding_score") >= MIN_CODING_SCORE
+        headings["coding_pct"] = "PSAURON Coding (%)"
     if "transposons" in analyses:
-        shares.append(("transposon_pct", "DETENGA_FP%", F.col("transposon")))
-    if shares:
-        verdicts = transcript_verdicts(spark.read.parquet(f"{data_dir}/transcript_calls.parquet"))
-        transcripts = transcripts.join(verdicts, ["acc", "transcript_id"], "left")
+        shares["transposon_pct"] = F.col("transposon")
+        headings["transposon_pct"] = "DETENGA_FP%"
+
     if "homology" in analyses:
         supported = (
             spark.read.parquet(f"{data_dir}/protein_hits.parquet")
             .where((F.col("evalue") <= MAX_EVALUE) & F.col("db_tag").isin(list(db_tags)))
-            .groupBy("acc", "transcript_id")
+            .groupBy(*transcript)
             .agg(F.collect_set("db_tag").alias("db_tags"))
         )
-        transcripts = transcripts.join(supported, ["acc", "transcript_id"], "left")
+        transcripts = transcripts.join(supported, transcript, "left")
         for tag in db_tags:
-            shares.append((f"{tag.lower()}_pct", f"ProteinsWith{tag}Hits (%)", F.array_contains("db_tags", tag)))
+            name = re.sub(r"\W", "_", tag.lower()) + "_pct"
+            shares[name] = F.array_contains("db_tags", tag)
+            headings[name] = f"ProteinsWith{tag}Hits (%)"
 
     transcript_figures = transcripts.groupBy("acc").agg(
         F.count("*").alias("transcripts"),
-        *[(100 * F.count_if(counts) / F.count("*")).alias(name) for name, _, counts in shares],
+        *[(100 * F.count_if(counts) / F.count("*")).alias(name) for name, counts in shares.items()],
     )
-    gene_figures = (
-        first_per_id(gff_lines, "gene", "gene_id")
-        .groupBy("acc")
-        .agg(F.count("*").alias("genes"), F.avg(F.col("end") - F.col("start") + 1).alias("mean_gene_bp"))
-    )
-
-    annotations = (
-        gff_lines.select("acc")
-        .distinct()
-        .join(gene_figures, "acc", "left")
-        .join(transcript_figures, "acc", "left")
-        .withColumns({name: F.zeroifnull(name) for name in ("genes", "transcripts")})
+    fractional = [*shares, "mean_gene_bp"]
+    cells = [F.col(name).cast("decimal(15,2)") if name in fractional else F.col(name) for name in headings]
+    row = F.array_join(F.array(*[cell.cast("string") for cell in cells]), "\t", null_replacement="NA")
+    file_text = F.concat(F.lit("\t".join(headings.values()) + "\n"), row, F.lit("\n"))
+    return (
+        annotations.join(transcript_figures, "acc", "left")
+        .fillna({"transcripts": 0})
+        .select(*headings, file_text.alias("file_text"))
     )
 
-    columns, cells = [], {"Accession": F.col("acc")}
-    if "gene_models" in analyses:
-        columns += ["genes", "transcripts", "mean_gene_bp"]
-        cells["Gene_Models (N)"] = F.col("genes")
-        cells["Transcript_Models (N)"] = F.col("transcripts")
-        cells["Mean Gene Length (bp)"] = F.col("mean_gene_bp").cast("decimal(15,2)")
-    if "markers" in analyses and lineages:
-        markers = spark.read.parquet(f"{data_dir}/markers.parquet")
-        marker_hits = spark.read.parquet(f"{data_dir}/marker_hits.parquet")
-        scores = annotated_scores(gff_lines, markers, marker_hits, lineages)
-        score_lines = scores.groupBy("acc").pivot("lineage", list(dict.fromkeys(lineages))).agg(F.max(score_line()))
-        annotations = annotations.join(score_lines, "acc", "left")
-        for lineage in score_lines.columns[1:]:
-            columns.append(f"`{lineage}`")
-            cells[f"Annotation_BUSCO_{lineage}"] = F.col(f"`{lineage}`")
-    for name, heading, _ in shares:
-        columns.append(f"`{name}`")
-        cells[heading] = F.col(f"`{name}`").cast("decimal(5,2)")
-    row = F.array_join(F.array(*[cell.cast("string") for cell in cells.values()]), "\t", "NA")
-    file_text = F.concat(F.lit("\t".join(cells) + "\n"), row, F.lit("\n"))
-    return annotations.select("acc", *columns, file_text.alias("file_text"))
-
 
 def annotation_qc(
     spark: SparkSession,
@@ -266,7 +272,7 @@ def annotation_qc(
         .distinct()
         .join(genomes.withColumn("has_fasta", F.lit(True)), "acc", "left")
         .join(statistics, "acc", "left")
-        .select("species", *[f"`{name}`" for name in statistics.columns], lacks.alias("lacks"))
+        .select("species", *statistics.columns, lacks.alias("lacks"))
     )
 
     message = F.format_string("%s/%s skipped: no %s", "species", "acc", "lacks")

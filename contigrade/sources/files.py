@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,18 +24,21 @@ from contigrade.scratch import checkpointed
 
 # Line numbers that one part of a file covers: about 80 MB of FASTA.
 PART_LINES = 1_000_000
+# What the path of a part adds to that of its file. The group is the number of parts.
 PART_SUFFIX = r"/part-\d+-of-(\d+)-[^/]*\z"
+# The most paths that a reader collects in order to leave them out.
 MAX_NAMED_FILES = 5000
 
 
-def task_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """Return a filesystem that tasks can use, and the folder's path in it.
-
-    The folder is resolved the way Spark resolves it, so a path without a scheme means the cluster's
-    default filesystem and not the executor's own disk.
-    """
+def _qualified(spark: SparkSession, folder: str) -> JavaObject:
+    """Resolve a folder as Spark does: without a scheme it is on the cluster's default filesystem, not a local disk."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+
+
+def task_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """Return a PyArrow filesystem that can be sent to tasks, and the folder's path in it."""
+    uri = _qualified(spark, folder).toUri()
     scheme = {"s3a": "s3"}.get(uri.getScheme(), uri.getScheme())
     filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{uri.getRawAuthority() or ''}/")
     return filesystem, base.rstrip("/") + uri.getPath()
@@ -222,8 +226,7 @@ def scan_genome_files(
     depend on how Spark cuts up the files, so the lines must be checkpointed before they are read twice.
     """
     filesystem, root = task_filesystem(spark, folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    prefix_length = len(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
+    prefix_length = len(_qualified(spark, folder).toString())
 
     @F.pandas_udf("string")
     def gzip_problem(paths: pd.Series) -> pd.Series:
@@ -281,6 +284,7 @@ def scan_genome_files(
             F.col("value").alias("line_text"),
         )
     )
+    # A split is named by its part and its byte offset there, with room for parts of four terabytes.
     sound_parts = parts.where(F.col("problem").isNull()).select("part_uri", "part_no", "acc")
     lines = (
         salted_lookup(all_lines, sound_parts, ["part_uri"], salt=F.floor(F.col("file_block_start") / 2**30))

@@ -6,6 +6,7 @@ a skipped job leaves.
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,10 @@ MISSING_CELLS = ("", "NA", "N/A", "NaN", "nan", "None", "NULL", "null")
 
 
 def lineage_labels(lineages: Sequence[str]) -> dict[str, str]:
-    """Shorten each lineage to its name without the version, unless two would then look alike."""
-    labels = {lineage: re.sub(LINEAGE_VERSION + "$", "", lineage) for lineage in lineages}
-    return {lineage: label if list(labels.values()).count(label) == 1 else lineage for lineage, label in labels.items()}
+    """Name each lineage for use in columns: without its version, unless two would then look alike."""
+    short = {lineage: re.sub(LINEAGE_VERSION + "$", "", lineage) for lineage in lineages}
+    uses = Counter(short.values())
+    return {lineage: re.sub(r"\W", "_", name if uses[name] == 1 else lineage) for lineage, name in short.items()}
 
 
 def current_versions(files: DataFrame, *further_keys: str) -> DataFrame:

@@ -62,7 +62,7 @@ def _upsert_all_available(
         spark.read.schema(f"{aggregate.schema.toNullable().toDDL()}, batch_id long")
         .parquet(table_dir)
         .groupBy(*keys)
-        .agg(F.max_by(F.struct(*[f"`{name}`" for name in aggregate.columns]), "batch_id").alias("latest"))
+        .agg(F.max_by(F.struct(*aggregate.columns), "batch_id").alias("latest"))
         .select("latest.*")
     )
 

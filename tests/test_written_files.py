@@ -123,7 +123,7 @@ def test_completeness_summary_files_for_chosen_lineages(spark, data_dir, tmp_pat
 
 def test_annotation_qc_runs_only_the_chosen_analyses(spark, data_dir, tmp_path):
     result = annotation_qc(spark, data_dir, str(tmp_path), analyses=["homology"], db_tags=["Uni.Ref"])
-    assert result.toArrow().to_pylist() == [{"species": "Ze_a", "acc": "GCA_1.1", "uni.ref_pct": 50.0}]
+    assert result.toArrow().to_pylist() == [{"species": "Ze_a", "acc": "GCA_1.1", "uni_ref_pct": 50.0}]
     statistics = written_lines(tmp_path / "stats/Ze_a/GCA_1.1.tsv")
     assert statistics == ["Accession\tProteinsWithUni.RefHits (%)", "GCA_1.1\t50.00"]
     assert sorted(written_lines(tmp_path / "skipped")) == [
