@@ -47,7 +47,7 @@ def held_out_probabilities(examples: DataFrame) -> DataFrame:
     )
 
     sightings = examples.select("acc", "transcript_id", "label", F.explode_outer("tokens").alias("token"))
-    own_counts = (
+    own_counts = checkpointed(
         sightings.where(F.col("token").isNotNull())
         .groupBy("acc", "token")
         .agg(F.count_if(label).alias("own_true"), F.count_if(~label).alias("own_false"))

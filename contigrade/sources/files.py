@@ -22,8 +22,8 @@ from contigrade.functions.skew import BLOCK_LINES, salted_lookup
 from contigrade.functions.text import percent_decoded
 from contigrade.scratch import checkpointed
 
-# Line numbers that one part of a file covers: about 80 MB of FASTA.
-PART_LINES = 1_000_000
+# Line numbers that one part of a file covers, about 20 MB of FASTA, unless spark.sql.files.maxRecordsPerFile is set.
+PART_LINES = 250_000
 # What the path of a part adds to that of its file. The group is the number of parts.
 PART_SUFFIX = r"/part-\d+-of-(\d+)-[^/]*\z"
 # The most paths that a reader collects in order to leave them out.
@@ -49,8 +49,10 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
 
     Paths ending in ``.gz`` are gzipped. A null text adds no line, which is how to ask for an empty file.
     Each file or part is written under a hidden name and then moved into place, so a lost or repeated
-    task never leaves half a file under a real name.
+    task never leaves half a file under a real name. Writing a path again replaces it, as long as it needs
+    the same number of parts.
     """
+    part_lines = int(lines.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or PART_LINES
     filesystem, root = task_filesystem(lines.sparkSession, folder)
     filesystem.create_dir(root)
 
@@ -82,7 +84,7 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
 
     lines = lines.select(
         "file_path",
-        F.floor(F.greatest("line_no", F.lit(0)) / PART_LINES).alias("part"),
+        F.floor(F.greatest("line_no", F.lit(0)) / part_lines).alias("part"),
         "line_no",
         F.concat("line_text", F.lit("\n")).alias("line_text"),
     )
