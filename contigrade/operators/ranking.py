@@ -119,8 +119,10 @@ def assembly_quality_tiers(spark: SparkSession, data_dir: str, lineage: str = LI
         return assemblies.withColumn("tier", F.lit(1))
 
     points = assemblies.withColumn("features", array_to_vector(F.array(*standardised)))
-    # K-means can settle in a poor optimum, so the tightest of a few starts is kept.
-    starts = [KMeans(k=tiers, seed=seed, initSteps=4, maxIter=200, tol=1e-9).fit(points) for seed in (1, 2)]
+    # Only the row solver copes with fewer distinct points than tiers.
+    k_means = KMeans(k=tiers, initSteps=4, maxIter=200, tol=1e-9, solver="row")
+    # K-means can settle in a poor optimum, so the tighter of two starts is kept.
+    starts = [k_means.setSeed(seed).fit(points) for seed in (1, 2)]
     model = min(starts, key=lambda fitted: fitted.summary.trainingCost)
 
     centres = [centre.tolist() for centre in model.clusterCenters()]

@@ -159,20 +159,20 @@ def test_quality_tiers_are_tight_and_numbered_by_contiguity(spark, given_dir):
 
 
 @pytest.mark.parametrize(
-    ("n50s", "expected"),
+    ("points", "expected"),
     [
         ([], []),
-        (["7", "7", "0", "-"], [1, 1]),
-        (["7", "900", "7"], [2, 1, 2]),
-        (["5"] * 20 + ["6", "9000"], [3] * 20 + [2, 1]),
+        ([(7, 3, 9.1), (7, 3, 9.1), (0, 3, 9.1), ("-", 3, 9.1)], [1, 1]),
+        ([(7, 3, 9.1), (900, 2, 80), (7, 3, 9.1)], [2, 1, 2]),
+        ([(5, 3, 9.1)] * 20 + [(6, 3, 9.1), (9000, 3, 9.1)], [3] * 20 + [2, 1]),
     ],
 )
-def test_quality_tiers_of_few_distinct_points(spark, tmp_path, n50s, expected):
-    manifest, files, scores = [], [], "C:9.1%[S:9%,D:0%],F:0%,M:0%,n:5"
-    for number, n50 in enumerate(n50s):
-        sample = ("S", f"a{number:02d}")
+def test_quality_tiers_of_few_distinct_points(spark, tmp_path, points, expected):
+    manifest, files = [], []
+    for number, (n50, contigs, complete) in enumerate(points):
+        sample, scores = ("S", f"a{number:02d}"), f"C:{complete}%[S:9%,D:0%],F:0%,M:0%,n:5"
         manifest.append((number, "\t".join(sample)))
-        files.append((2 * number, *sample, "metrics", None, START, START, f"N50\t{n50}\n# contigs\t3"))
+        files.append((2 * number, *sample, "metrics", None, START, START, f"N50\t{n50}\n# contigs\t{contigs}"))
         files.append((2 * number + 1, *sample, "completeness", "embryophyta_odb10", START, START, scores))
     tiers = assembly_quality_tiers(spark, write_tables(tmp_path, manifest_lines=manifest, qc_files=files))
     assert [row.tier for row in tiers.orderBy("acc").collect()] == expected
