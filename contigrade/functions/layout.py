@@ -102,17 +102,18 @@ def listed_files(artifacts: DataFrame) -> DataFrame:
     )
 
 
-def to_path_name(name: Column) -> Column:
+def to_path_name(name: Column, ascii_only: bool = False) -> Column:
     """Make a species or accession safe to write under.
 
-    Ordinary names stay as they are. One that is empty, would be hidden or could lead out of its folder
-    becomes ``%`` followed by its bytes in hexadecimal.
+    Ordinary names stay as they are. One that is empty, would be hidden or could lead out of its folder becomes
+    ``%`` followed by its URL encoding. Files that Spark is to read back need ``ascii_only``, because a JVM
+    outside a UTF-8 locale silently overlooks local files with any other name.
     """
-    is_ordinary = name.rlike(r"\A(?![._%])[^/:\\\p{Cntrl}]+\z")
-    return F.when(is_ordinary, name).otherwise(F.concat(F.lit("%"), F.hex(name)))
+    character = r"\p{Print}" if ascii_only else r"\P{Cntrl}"
+    is_ordinary = name.rlike(rf"\A(?![._%])[{character}&&[^/:\\]]+\z")
+    return F.when(is_ordinary, name).otherwise(F.concat(F.lit("%"), F.url_encode(name)))
 
 
 def from_path_name(name: Column) -> Column:
     """Undo :func:`to_path_name`."""
-    decoded = F.unhex(F.substr(name, F.lit(2))).cast("string")
-    return F.when(name.rlike(r"\A%(?:[0-9A-F]{2})*\z"), decoded).otherwise(name)
+    return F.coalesce(F.when(name.startswith("%"), F.try_url_decode(F.substr(name, F.lit(2)))), name)
