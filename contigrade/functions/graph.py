@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import SALTS, salted_lookup
+from contigrade.functions.skew import salted_lookup
 from contigrade.scratch import new_work_folder
 
 
@@ -21,7 +21,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     folder = new_work_folder(spark, "components")
-    salt = F.pmod(F.xxhash64("other"), F.lit(SALTS))
     # From here on every link points from the greater node to the smaller one.
     edges = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
 
@@ -38,12 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("other", "component")
 
         # Large star: every node hands its greater neighbours over to the smallest node it knows.
-        edges = salted_lookup(edges.toDF("other", "node"), neighbours.drop("degree"), ["node"], salt).select(
-            F.col("other").alias("node"), F.col("smallest").alias("other")
-        )
+        upward = salted_lookup(edges.toDF("other", "node"), neighbours.drop("degree"), ["node"], salt_by="other")
+        edges = upward.select(F.col("other").alias("node"), F.col("smallest").alias("other"))
+
         # Small star: every node and its smaller neighbours link to the smallest of them.
         smallest = edges.groupBy("node").agg(F.min("other").alias("smallest"))
-        edges = salted_lookup(edges, smallest, ["node"], salt).select(
-            F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other")).alias("node"),
-            F.col("smallest").alias("other"),
-        )
+        downward = salted_lookup(edges, smallest, ["node"], salt_by="other")
+        mover = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
+        edges = downward.select(mover.alias("node"), F.col("smallest").alias("other"))

@@ -1,7 +1,7 @@
 """Running totals, ranks and lookups that stay spread out when one key holds much of the data.
 
 One genome, chromosome or species can hold a third of all rows. A window or a join on such a key alone
-would hand all of them to one task, so each algorithm here cuts the key's rows into blocks first.
+would hand all of them to one task, so each algorithm here cuts the key's rows into blocks or salts them.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,10 +14,11 @@ from contigrade.scratch import checkpointed
 # Lines of one file, and positions of one sequence, that make up a block.
 BLOCK_LINES = 8192
 BLOCK_BP = 100_000
-# Blocks that the rows of a key are hashed into when they have no order to cut along.
-SALTS = 1024
-# Rows of one side of a many-to-many join that may meet the other side in the same task.
-BUCKET_ROWS = 256
+# Rows of one key that meet a lookup table in the same task.
+LOOKUP_ROWS = 100_000
+# The most salts that a key is spread over, and the most keys that are salted in one join.
+SALTS = 2048
+HOT_KEYS = 10_000
 # A lookup table that measures more than this is never broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -68,46 +69,56 @@ def sorted_ranks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return running_aggregate(ranged, keys, F.col("_range"), order, {name: F.lit(1)}).drop("_range")
 
 
+def salted_join(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    salt_by: str | Column,
+    rows_per_salt: int,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` with ``others`` (inner or left), sharing out every key that has over ``rows_per_salt`` rows.
+
+    A first pass counts the keys. The rows of a hot key are then salted by a hash of ``salt_by``, and its
+    ``others`` are repeated for each salt, so no match is lost and ordinary keys cost nothing extra. Adaptive
+    execution can't do this when ``others`` comes out of an aggregation, or when only the output is large.
+    """
+    keys = list(keys)
+    # The limit bounds the broadcast. A key beyond it has a tiny share of the rows, and is joined unsalted.
+    hot_keys = checkpointed(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.col("_salts").desc())
+        .limit(HOT_KEYS)
+    )
+    if hot_keys.isEmpty():
+        return rows.join(others.hint("merge"), keys, how)
+
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(SALTS))
+    salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
+    copies = others.join(F.broadcast(hot_keys), keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    # A stated number of partitions keeps Spark from merging small inputs with large outputs back together.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        salted.repartition(partitions, *keys, "_salt")
+        .join(copies.hint("merge"), [*keys, "_salt"], how)
+        .drop("_salts", "_salt")
+    )
+
+
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str | Column, how: str = "inner"
 ) -> DataFrame:
     """Match many ``rows`` per key with the few rows that ``lookup`` has for it.
 
-    The lookup table is measured. A small one is broadcast, so ``rows`` isn't shuffled at all. A large
-    one is copied once for each ``salt`` value that occurs with its key, so a hot key spreads over as many
-    tasks as it has salts while an ordinary key costs next to nothing. ``salt`` must be repeatable.
+    Lookup tables grow with the data, so this one is computed and measured first. If it is small it is
+    broadcast, and ``rows`` isn't shuffled at all. If not, the two meet in a :func:`salted_join`.
     """
     lookup = checkpointed(lookup)
     lookup_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if lookup_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def match_in_buckets(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str) -> DataFrame:
-    """Match rows many-to-many by bucket, sharing out the work of any crowded bucket.
-
-    A crowded bucket is small going in and huge coming out, which adaptive execution can't foresee. Its
-    left rows are cut into slices by ``left_id`` and its right rows are repeated for each slice, so no
-    match is lost. ``left`` is read twice.
-    """
-    crowded = checkpointed(
-        left.groupBy(*keys).agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("_slices")).where(F.col("_slices") > 1)
-    )
-    if crowded.isEmpty():
-        return left.join(right, list(keys))
-
-    slices = F.coalesce("_slices", F.lit(1))
-    left_slices = salted_lookup(left, crowded, keys, F.pmod(F.xxhash64(left_id), F.lit(SALTS)), "left").select(
-        *left.columns, F.pmod(F.xxhash64(left_id), slices).alias("_slice")
-    )
-    right_copies = salted_lookup(right, crowded, keys, F.pmod(F.xxhash64(*right.columns), F.lit(SALTS)), "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
-    # A stated number of partitions keeps Spark from merging the small inputs back into a few tasks.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cell = [*keys, "_slice"]
-    return left_slices.repartition(partitions, *cell).join(right_copies.hint("merge"), cell).drop("_slice")
+    return salted_join(rows, lookup, keys, salt_by, LOOKUP_ROWS, how)

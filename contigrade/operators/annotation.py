@@ -5,13 +5,15 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES, match_in_buckets, running_aggregate, salted_lookup
+from contigrade.functions.skew import BLOCK_BP, running_aggregate, salted_join, salted_lookup
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.sources.fasta import fasta_records, named_contigs
 from contigrade.sources.gff import first_per_id, gff_features, parse_gff_lines, transcript_pieces
 
 # Widths of the position bins that genes are filed in. The last exceeds any position a GFF3 line may hold.
 GENE_BIN_WIDTHS = tuple(8**power for power in range(3, 15))
+# The pairs of a bin with more genes than this are shared out among tasks.
+CROWDED_BIN = 256
 
 
 def feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +208,6 @@ def annotation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("acc", "line_no", "is_feature", "seqid", "type", "start", "end", "strand", "phase", "id", "parents")
     )
     features = lines.where(F.col("is_feature"))
-    block = F.floor(F.col("line_no") / BLOCK_LINES)
 
     checks = {
         "unknown_seqid": F.col("contig_bp").isNull(),
@@ -214,7 +215,8 @@ def annotation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "bad_cds": (F.col("type") == "CDS") & ~(F.col("strand").isin("+", "-") & F.col("phase").isin("0", "1", "2")),
     }
     problems = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
-    problems_of_line = salted_lookup(lines, named_contigs(records), ["acc", "seqid"], block, "left").select(
+    on_contigs = salted_lookup(lines, named_contigs(records), ["acc", "seqid"], salt_by="line_no", how="left")
+    problems_of_line = on_contigs.select(
         "acc",
         "line_no",
         F.explode(F.when(F.col("is_feature"), problems).otherwise(F.lit(["malformed"]))).alias("problem"),
@@ -252,7 +254,7 @@ def annotation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(sticks_out, "outside_parent")
     )
     problems_of_links = (
-        salted_lookup(named_ids, first_holders, ["acc", "named_id"], block, "left")
+        salted_lookup(named_ids, first_holders, ["acc", "named_id"], salt_by="line_no", how="left")
         .select("acc", "line_no", problem.alias("problem"))
         .where(F.col("problem").isNotNull())
         .distinct()
@@ -286,7 +288,7 @@ def overlapping_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     earlier, later = F.col("earlier"), F.col("later")
     return (
-        match_in_buckets(spans, starts, ["acc", "seqid", "width", "bin"], left_id="earlier")
+        salted_join(spans, starts, ["acc", "seqid", "width", "bin"], salt_by="earlier", rows_per_salt=CROWDED_BIN)
         .where((earlier < later) & (later["start"] <= earlier["end"]))
         .select(
             "acc",
@@ -308,7 +310,6 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
     records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
     contigs = checkpointed(records.where(F.col("length_bp") > 0).select("acc", "record_no", "seq_id", "length_bp"))
-    block = F.floor(F.col("start") / BLOCK_BP)
     covered_by = {"gene_bp": "gene", "exon_bp": "exon", "cds_bp": "CDS"}
 
     spans = (
@@ -317,9 +318,9 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("end").alias("end"))
     )
     swept = running_aggregate(
-        salted_lookup(spans, named_contigs(contigs), ["acc", "seqid"], block),
+        salted_lookup(spans, named_contigs(contigs), ["acc", "seqid"], salt_by="start"),
         keys=["acc", "record_no", "type"],
-        block=block,
+        block=F.floor(F.col("start") / BLOCK_BP),
         order=["start"],
         values={"reach": F.least("end", "contig_bp")},
         aggregate=F.max,

@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import SALTS, salted_lookup
+from contigrade.functions.skew import salted_lookup
 from contigrade.operators.proteins import coding_sequences, transcript_verdicts
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.settings import MIN_CODING_SCORE
@@ -30,7 +30,6 @@ def held_out_probabilities(examples: DataFrame) -> DataFrame:
     """
     examples = checkpointed(examples.withColumn("size", F.size("tokens")))
     label = F.col("label")
-    salt = F.pmod(F.xxhash64("acc", "transcript_id"), F.lit(SALTS))
 
     own_totals = examples.groupBy("acc").agg(
         F.count_if(label).alias("true_examples"),
@@ -60,18 +59,18 @@ def held_out_probabilities(examples: DataFrame) -> DataFrame:
     false_ratio = (F.col("all_false") - F.col("own_false")) / (1 - base_rate) + PRIOR_SIGHTINGS
     # Weights are whole billionths, so that their sums don't depend on the order of addition.
     weights = (
-        salted_lookup(own_counts, all_counts, ["token"], F.pmod(F.xxhash64("acc"), F.lit(SALTS)))
+        salted_lookup(own_counts, all_counts, ["token"], salt_by="acc")
         .join(priors, "acc")
         .select("acc", "token", (F.log(true_ratio / false_ratio) * 1e9).cast("long").alias("weight"))
     )
 
     evidence = (
-        salted_lookup(sightings, weights, ["acc", "token"], salt, "left")
+        salted_lookup(sightings, weights, ["acc", "token"], salt_by="transcript_id", how="left")
         .groupBy("acc", "transcript_id", "label")
         .agg((F.coalesce(F.sum("weight"), F.lit(0)) / 1e9).alias("evidence"))
     )
     probability = 1 / (1 + F.exp(-(F.col("prior_log_odds") + F.col("evidence"))))
-    return salted_lookup(evidence, priors, ["acc"], salt).select(
+    return salted_lookup(evidence, priors, ["acc"], salt_by="transcript_id").select(
         "acc", "transcript_id", "label", F.coalesce(probability, F.lit(0.5)).alias("probability")
     )
 

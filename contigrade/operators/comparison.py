@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.graph import connected_components
-from contigrade.functions.skew import BUCKET_ROWS, SALTS, match_in_buckets, salted_lookup
+from contigrade.functions.skew import SALTS, salted_join, salted_lookup
 from contigrade.functions.text import count_letters, reverse_complement
 from contigrade.scratch import checkpointed
 from contigrade.settings import MIN_CONTIG_BP
@@ -27,6 +27,8 @@ COUNTING_BINS = 16_384
 # in all bins of some band: that happens to 99.8% of the pairs with similarity 0.5, and to 0.2% of those with 0.1.
 SKETCH_BINS = 1000
 BINS_PER_BAND = 5
+# About so many sketches are compared with as many others at once.
+PANEL_SIZE = 256
 
 
 def contig_fingerprints(fasta_lines: DataFrame) -> DataFrame:
@@ -146,8 +148,7 @@ def duplicate_contigs(spark: SparkSession, data_dir: str, min_contig_bp: int = M
         )
         .where(F.col("copies") > 1)
     )
-    salt = F.pmod(F.xxhash64("acc", "record_no"), F.lit(SALTS))
-    return salted_lookup(contigs, groups, ["either_strand"], salt).drop("either_strand")
+    return salted_lookup(contigs, groups, ["either_strand"], salt_by=F.struct("acc", "record_no")).drop("either_strand")
 
 
 def assembly_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +199,6 @@ def redundant_assembly_groups(spark: SparkSession, data_dir: str, min_known_bp:
     One member of each group is enough to assess. Contigs that are mostly N say nothing about kinship.
     """
     fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
-    salt = F.pmod(F.xxhash64("acc"), F.lit(SALTS))
     holders = checkpointed(
         contig_fingerprints(fasta_lines)
         .where(F.col("length_bp") - F.col("n_bases") >= min_known_bp)
@@ -211,8 +211,8 @@ def redundant_assembly_groups(spark: SparkSession, data_dir: str, min_known_bp:
         .where(F.col("other") != F.col("last_holder"))
         .drop("last_holder")
     )
-    links = salted_lookup(holders, first_holders, ["either_strand"], salt).select(F.col("acc").alias("node"), "other")
-    followers = connected_components(links).toDF("acc", "group_acc")
+    links = salted_lookup(holders, first_holders, ["either_strand"], salt_by="acc")
+    followers = connected_components(links.select(F.col("acc").alias("node"), "other")).toDF("acc", "group_acc")
 
     sizes = followers.groupBy("group_acc").agg((F.count("*") + 1).alias("group_size"))
     members = (
@@ -221,7 +221,7 @@ def redundant_assembly_groups(spark: SparkSession, data_dir: str, min_known_bp:
         .join(followers, "acc", "left")
         .withColumn("group_acc", F.coalesce("group_acc", "acc"))
     )
-    return salted_lookup(members, sizes, ["group_acc"], salt, "left").select(
+    return salted_lookup(members, sizes, ["group_acc"], salt_by="acc", how="left").select(
         "acc", "group_acc", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
@@ -264,7 +264,6 @@ def similar_assemblies(spark: SparkSession, data_dir: str, min_similarity: float
                 yield pd.DataFrame(found, columns=["acc", "other_acc", "similarity"])
 
     sketches = checkpointed(word_sketches(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"), SKETCH_BINS))
-    salt = F.pmod(F.xxhash64("acc"), F.lit(SALTS))
 
     first_bins = F.sequence(F.lit(1), F.size("minima"), F.lit(BINS_PER_BAND))
     band = F.slice("minima", F.col("first_bin"), BINS_PER_BAND)
@@ -279,17 +278,20 @@ def similar_assemblies(spark: SparkSession, data_dir: str, min_similarity: float
         .where(F.col("members") > 1)
         .drop("members")
     )
-    in_shared_buckets = checkpointed(salted_lookup(in_buckets, shared_buckets, ["bucket"], salt))
+    in_shared_buckets = checkpointed(salted_lookup(in_buckets, shared_buckets, ["bucket"], salt_by="acc"))
 
     # An assembly follows the first accession that it shares a bucket with, and a large following is cut up.
     followers = in_shared_buckets.groupBy("acc").agg(F.min("leader").alias("leader"))
-    panel_counts = followers.groupBy("leader").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("panels"))
+    panel_counts = followers.groupBy("leader").agg(F.ceil(F.count("*") / PANEL_SIZE).alias("panels"))
     panel = F.xxhash64("leader", F.pmod(F.xxhash64("acc"), F.col("panels")))
-    seats = checkpointed(salted_lookup(followers, panel_counts, ["leader"], salt).select("acc", panel.alias("panel")))
+    seats = checkpointed(
+        salted_lookup(followers, panel_counts, ["leader"], salt_by="acc").select("acc", panel.alias("panel"))
+    )
 
     panel_buckets = in_shared_buckets.join(seats, "acc").select("bucket", "panel").distinct()
+    other_buckets = panel_buckets.withColumnRenamed("panel", "other_panel")
     panel_pairs = (
-        match_in_buckets(panel_buckets, panel_buckets.toDF("bucket", "other_panel"), ["bucket"], left_id="panel")
+        salted_join(panel_buckets, other_buckets, ["bucket"], salt_by="panel", rows_per_salt=PANEL_SIZE)
         .where(F.col("panel") <= F.col("other_panel"))
         .select("panel", "other_panel")
         .distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contigrade.functions.graph import connected_components
 from contigrade.functions.layout import to_path_name
-from contigrade.functions.skew import SALTS, salted_lookup
+from contigrade.functions.skew import salted_lookup
 from contigrade.functions.text import reverse_complement
 from contigrade.operators.completeness import annotated_scores, score_line
 from contigrade.scratch import checkpointed, new_work_folder
@@ -396,15 +396,14 @@ def protein_families(spark: SparkSession, data_dir: str, min_identity_pct: float
     proteins = checkpointed(links.groupBy(*protein).agg(F.min("other").alias("node")))
     subject_families = connected_components(links.join(proteins, protein).select("node", "other"))
 
-    salt = F.pmod(F.xxhash64(*protein), F.lit(SALTS))
     members = checkpointed(
-        salted_lookup(proteins, subject_families, ["node"], salt, "left").select(
+        salted_lookup(proteins, subject_families, ["node"], salt_by=F.struct(*protein), how="left").select(
             *protein, F.coalesce("component", "node").alias("family_id")
         )
     )
     families = members.groupBy("family_id").agg(
         F.count("*").alias("family_proteins"), F.count_distinct("acc").alias("family_assemblies")
     )
-    return salted_lookup(members, families, ["family_id"], salt).select(
+    return salted_lookup(members, families, ["family_id"], salt_by=F.struct(*protein)).select(
         *protein, "family_id", "family_proteins", "family_assemblies"
     )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import SALTS, salted_lookup, sorted_ranks
+from contigrade.functions.skew import salted_lookup, sorted_ranks
 from contigrade.functions.text import parse_number
 from contigrade.scratch import checkpointed
 from contigrade.settings import LINEAGES
@@ -57,7 +57,7 @@ def _with_median(rows: DataFrame, keys: list[str], value: str, name: str) -> Dat
         .groupBy(*keys)
         .agg(F.avg(value).alias(name))
     )
-    return salted_lookup(rows, medians, keys, F.pmod(F.xxhash64("acc"), F.lit(SALTS)))
+    return salted_lookup(rows, medians, keys, salt_by="acc")
 
 
 def metric_outliers(

@@ -50,7 +50,8 @@ def extend_assembly_table(
     if left_to_do.isEmpty():
         return stored
 
-    their_lines = salted_lookup(fasta_lines, left_to_do, ["acc"], F.floor(F.col("line_no") / BLOCK_LINES))
+    # Salting by block keeps neighbouring lines together, so that they can still be folded into runs.
+    their_lines = salted_lookup(fasta_lines, left_to_do, ["acc"], salt_by=F.floor(F.col("line_no") / BLOCK_LINES))
     new_rows = left_to_do.join(report_metrics(fasta_records(their_lines), min_contig_bp), "acc", "left").select(
         "acc",
         F.lit(run_no).alias("run_no"),

@@ -289,7 +289,7 @@ def scan_genome_files(
     # A split is named by its part and its byte offset there, with room for parts of four terabytes.
     sound_parts = parts.where(F.col("problem").isNull()).select("part_uri", "part_no", "acc")
     lines = (
-        salted_lookup(all_lines, sound_parts, ["part_uri"], salt=F.floor(F.col("file_block_start") / 2**30))
+        salted_lookup(all_lines, sound_parts, ["part_uri"], salt_by="file_block_start")
         .withColumn("split", F.col("part_no") * 2**42 + F.col("file_block_start"))
         .withColumn("block", F.struct("split", F.floor(F.col("line_no") / BLOCK_LINES)))
         .select("acc", "split", "line_no", "block", "line_text")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import BLOCK_LINES, SALTS, salted_lookup
+from contigrade.functions.skew import salted_lookup
 from contigrade.functions.text import trimmed
 from contigrade.scratch import new_work_folder
 from contigrade.settings import DEFAULT_PREFIX
@@ -94,7 +94,7 @@ def resolve_accessions(
         last_entries(entries, default_prefix),
         filed_taxids(taxonomy_files).drop("status"),
         ["species"],
-        salt=F.pmod(F.xxhash64("acc"), F.lit(SALTS)),
+        salt_by="acc",
         how="left",
     )
     return with_files.select(
@@ -132,7 +132,7 @@ def manifest_problems(manifest_lines: DataFrame) -> DataFrame:
         lines,
         samples.join(second_species, "acc", "left"),
         ["species", "acc"],
-        salt=F.floor(F.col("line_no") / BLOCK_LINES),
+        salt_by="line_no",
         how="left",
     ).select("line_no", F.explode(problems).alias("problem"), "line_text")
 

@@ -14,8 +14,11 @@ TINY_SIZES = {
     "TILE_BP": 200,
     "NEIGHBOURS": 2,
     "PART_LINES": 128,
-    "BUCKET_ROWS": 2,
+    "LOOKUP_ROWS": 2,
+    "PANEL_SIZE": 2,
+    "CROWDED_BIN": 2,
     "SALTS": 4,
+    "HOT_KEYS": 5,
     "BROADCAST_LIMIT_BYTES": -1,
 }
 

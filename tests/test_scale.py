@@ -52,15 +52,15 @@ class TestOneKeyHoldingEverything:
 
     def test_lookup_too_large_to_broadcast(self, spark, rows, monkeypatch):
         monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 10)
+        monkeypatch.setattr(skew, "LOOKUP_ROWS", 10)
         lookup = spark.range(2).select(F.lit("hot").alias("key"), F.col("id").alias("found"))
-        matched = skew.salted_lookup(rows, lookup, ["key"], F.col("id") % 200)
+        matched = skew.salted_lookup(rows, lookup, ["key"], salt_by="id")
         assert matched.count() == matched.distinct().count() == 4000
         assert largest_task_share(matched) < 0.25
 
-    def test_crowded_bucket(self, rows, monkeypatch):
-        monkeypatch.setattr(skew, "BUCKET_ROWS", 10)
+    def test_many_to_many_join(self, rows):
         others = rows.where(F.col("id") < 5).withColumnRenamed("id", "other")
-        matched = skew.match_in_buckets(rows, others, ["key"], left_id="id")
+        matched = skew.salted_join(rows, others, ["key"], salt_by="id", rows_per_salt=10)
         assert matched.count() == matched.distinct().count() == 10_000
         assert largest_task_share(matched) < 0.25
 
