@@ -44,6 +44,32 @@ def task_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, st
     return filesystem, base.rstrip("/") + uri.getPath()
 
 
+def _cut_into_parts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add to each line the ``part`` of its file that it goes into, and list the parts of all files.
+
+    A part is a fixed stretch of line numbers, so the lines need no ranking. Only where the numbering has wide
+    holes are thin stretches joined to the one before, lest a short file fall into many tiny parts.
+    """
+    part_lines = int(lines.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or PART_LINES
+    lines = lines.withColumn("stretch", F.floor(F.greatest("line_no", F.lit(0)) / part_lines))
+
+    lines_before = F.sum("count").over(Window.partitionBy("file_path").orderBy("stretch")) - F.col("count")
+    stretches = checkpointed(
+        lines.groupBy("file_path", "stretch")
+        .count()
+        .withColumn("half_parts_before", F.floor(2 * lines_before / part_lines))
+        .withColumn("part", F.min("stretch").over(Window.partitionBy("file_path", "half_parts_before")))
+        .select("file_path", "stretch", "part")
+    )
+    is_joined = F.col("part") != F.col("stretch")
+    parts, joined = stretches.where(~is_joined).drop("stretch"), stretches.where(is_joined)
+    if joined.isEmpty():
+        return lines.withColumnRenamed("stretch", "part"), parts
+
+    lines = salted_lookup(lines, joined, ["file_path", "stretch"], salt_by="line_no", how="left")
+    return lines.withColumn("part", F.coalesce("part", "stretch")), parts
+
+
 def write_text_files(lines: DataFrame, folder: str) -> None:
     """Write rows of ``file_path``, ``line_no`` and ``line_text`` as files below ``folder``.
 
@@ -52,7 +78,6 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     task never leaves half a file under a real name. Writing a path again replaces it, as long as it needs
     the same number of parts.
     """
-    part_lines = int(lines.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or PART_LINES
     filesystem, root = task_filesystem(lines.sparkSession, folder)
     filesystem.create_dir(root)
 
@@ -82,12 +107,9 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
         publish()
         return iter(())
 
-    lines = lines.select(
-        "file_path",
-        F.floor(F.greatest("line_no", F.lit(0)) / part_lines).alias("part"),
-        "line_no",
-        F.concat("line_text", F.lit("\n")).alias("line_text"),
-    )
+    ended_lines = lines.select("file_path", "line_no", F.concat("line_text", F.lit("\n")).alias("line_text"))
+    lines, parts = _cut_into_parts(ended_lines)
+
     # One extra row sorts to the front of each part and names it.
     whole_file = Window.partitionBy("file_path")
     part_count = F.count("*").over(whole_file)
@@ -98,11 +120,7 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
         part_count,
         F.substring_index("file_path", "/", -1),
     )
-    opening_rows = (
-        lines.select("file_path", "part")
-        .distinct()
-        .withColumn("opens", F.when(part_count == 1, F.col("file_path")).otherwise(part_path))
-    )
+    opening_rows = parts.withColumn("opens", F.when(part_count == 1, F.col("file_path")).otherwise(part_path))
     (
         lines.unionByName(opening_rows, allowMissingColumns=True)
         .repartition("file_path", "part")

@@ -91,6 +91,15 @@ class TestGenomeFiles:
             {"acc": "GCA_1.1", "line_text": lines[2], "reason": "start is 0 or after the end"},
         ]
 
+    def test_parts_follow_the_number_of_lines_however_sparse_their_numbers(self, spark, tmp_path):
+        sizes = {"short": 40, "long": 300}
+        rows = [(name, (n - 3) * 10**9, str(n)) for name, size in sizes.items() for n in reversed(range(size))]
+        write_text_files(spark.createDataFrame(rows, "file_path string, line_no long, line_text string"), str(tmp_path))
+
+        assert (tmp_path / "short").is_file() and len(list((tmp_path / "long").iterdir())) == 5
+        for name, size in sizes.items():
+            assert written_lines(tmp_path / name) == [str(n) for n in range(size)]
+
     def test_listing_shows_empty_hidden_and_unfinished_files(self, spark, tmp_path):
         rows = [(f"top/a/b/{name}", line_no, "123") for name in ("whole", "holed") for line_no in range(300)]
         write_text_files(spark.createDataFrame(rows, "file_path string, line_no long, line_text string"), str(tmp_path))
