@@ -15,7 +15,7 @@ from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES, running_aggregate
 from contigrade.functions.text import count_letters
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.settings import MIN_CONTIG_BP
-from contigrade.sources.fasta import fasta_records, sequence_tiles, unknown_base_runs
+from contigrade.sources.fasta import fasta_records, locate_gaps, measured_parts, sequence_tiles
 from contigrade.sources.files import write_small_files
 from contigrade.sources.manifest import manifest_entries
 from contigrade.sources.results import REPORT_METRICS
@@ -280,7 +280,7 @@ def assembly_length_classes(
 
 def assembly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every run of unknown bases, and tell which ones lie at the edge of their contig."""
-    gaps = unknown_base_runs(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    gaps = locate_gaps(measured_parts(spark.read.parquet(f"{data_dir}/fasta_lines.parquet")))
     gap_start = F.col("gap_end") - F.col("gap_bp") + 1
     return gaps.select(
         "acc",
@@ -302,15 +302,13 @@ def broken_scaffold_stats(
     """
     fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
     long_enough = max(min_contig_bp, 1)
+    parts = checkpointed(measured_parts(fasta_lines).where(F.col("contig_bp") >= long_enough))
 
     # A scaffold's end is one more cut, of no length, which closes its last piece.
-    gaps = unknown_base_runs(fasta_lines).where((F.col("contig_bp") >= long_enough) & (F.col("gap_bp") >= min_gap_bp))
-    ends = fasta_records(fasta_lines).where(F.col("length_bp") >= long_enough)
-    cuts = gaps.select("acc", "record_no", "gap_end", "gap_bp").unionByName(
-        ends.select("acc", "record_no", F.col("length_bp").alias("gap_end"), F.lit(0).alias("gap_bp"))
-    )
+    gaps = locate_gaps(parts).where(F.col("gap_bp") >= min_gap_bp).select("acc", "record_no", "gap_end", "gap_bp")
+    ends = parts.select("acc", "record_no", F.col("contig_bp").alias("gap_end"), F.lit(0).alias("gap_bp")).distinct()
     cuts = running_aggregate(
-        checkpointed(cuts),
+        checkpointed(gaps.unionByName(ends)),
         keys=["acc", "record_no"],
         block=F.floor(F.col("gap_end") / BLOCK_BP),
         order=["gap_end", F.col("gap_bp").desc()],

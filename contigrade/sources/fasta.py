@@ -26,7 +26,7 @@ from contigrade.scratch import new_work_folder
 from contigrade.sources.files import scan_genome_files
 
 TILE_BP = 10_000
-# Neighbouring tiles, and neighbouring contigs, that stay in one task when a job asks for that.
+# Neighbouring tiles, and neighbouring contigs, that are kept in one task.
 NEIGHBOURS = 128
 # A header's sequence id and the description that follows it.
 HEADER = r"(?s)\A>([^ \t]*)[ \t\r\n]*(.*)"
@@ -121,7 +121,7 @@ def _record_parts(placed_runs: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def _measured_parts(fasta_lines: DataFrame) -> DataFrame:
+def measured_parts(fasta_lines: DataFrame) -> DataFrame:
     """The parts of all records with their base counts and gaps, from one scan that shuffles no sequence.
 
     ``gap_opens`` holds the number of the contig's bases before each stretch of N in the part, and ``gap_closes``
@@ -172,10 +172,10 @@ def fasta_records(fasta_lines: DataFrame) -> DataFrame:
     """One row per record, empty ones included.
 
     Columns: ``acc``, ``record_no``, ``line_no`` (where it starts), ``header``, ``seq_id``, ``description``,
-    ``length_bp``, ``gc_bases``, ``at_bases``, ``n_bases``, ``masked_bases`` and ``gaps`` (runs of N).
+    ``length_bp``, ``gc_bases``, ``at_bases``, ``n_bases``, ``masked_bases`` and ``gaps`` (stretches of N).
     """
     return (
-        _measured_parts(fasta_lines)
+        measured_parts(fasta_lines)
         .groupBy("acc", "record_no", "header")
         .agg(
             F.min("line_no").alias("line_no"),
@@ -187,10 +187,11 @@ def fasta_records(fasta_lines: DataFrame) -> DataFrame:
     )
 
 
-def unknown_base_runs(fasta_lines: DataFrame) -> DataFrame:
-    """Locate the maximal runs of N: ``acc``, ``record_no``, ``seq_id``, ``contig_bp``, ``gap_end``, ``gap_bp``.
+def locate_gaps(parts: DataFrame) -> DataFrame:
+    """One row per maximal stretch of N in the given :func:`measured_parts`.
 
-    A gap that spans several parts is reported by the last of them, which looks up where it opened.
+    Columns: ``acc``, ``record_no``, ``seq_id``, ``contig_bp``, ``gap_end`` and ``gap_bp``. A gap that spans
+    several parts is reported by the last of them, which looks up where it opened.
     """
     in_record = Window.partitionBy("acc", "record_no").orderBy("block")
     own_opens = F.array_except("gap_opens", F.array(F.when(F.col("continues_gap"), F.array_min("gap_opens"))))
@@ -200,8 +201,7 @@ def unknown_base_runs(fasta_lines: DataFrame) -> DataFrame:
     is_first, is_last = F.col("gap_no") == 0, F.col("gap_no") == F.col("gaps") - 1
     opened = F.when(is_first & F.col("continues_gap"), F.col("earlier_open")).otherwise(F.col("gap.open"))
     return (
-        _measured_parts(fasta_lines)
-        .where(F.size("gap_opens") > 0)
+        parts.where(F.size("gap_opens") > 0)
         .withColumns(
             {
                 "seq_id": F.regexp_extract("header", HEADER, 1),
@@ -232,27 +232,35 @@ def named_contigs(records: DataFrame) -> DataFrame:
     )
 
 
-def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0, keep_neighbours: bool = True) -> DataFrame:
-    """Cut every upper-cased contig into tiles that don't depend on how its file was wrapped.
-
-    Columns: ``acc``, ``record_no``, ``tile_no``, ``contig_bp`` and ``bases``. A tile starts after
-    ``tile_no * TILE_BP`` bases and runs ``overlap_bp`` bases into the next. With ``keep_neighbours``, each task
-    gets long stretches of few genomes, so per-genome aggregates shrink well before their shuffle. Without,
-    the tiles are partitioned by their own key, ready for a join.
-    """
+def _sliced_runs(fasta_lines: DataFrame) -> DataFrame:
+    """The runs, placed in their blocks, with their upper-cased bases in ``slices`` no longer than a tile."""
 
     def cut_into_slices(bases: pa.Array) -> list:
         texts = pc.ascii_upper(bases).to_numpy(zero_copy_only=False)
         slices = [[text[start : start + TILE_BP] for start in range(0, len(text), TILE_BP)] for text in texts]
         return [pa.array(slices, pa.list_(pa.string()))]
 
-    # Taking the lengths after the shuffle lets the directory and the sequence share one scan of the input.
+    # With the lengths taken after the shuffle, all users of the runs share that shuffle and one scan of the input.
     length_bp = (F.size("slices") - 1) * TILE_BP + F.length(F.try_element_at("slices", F.lit(-1)))
-    runs = _placed_in_block(
+    return _placed_in_block(
         _line_runs(fasta_lines, cut_into_slices, "slices array<string>")
         .repartition("acc", "block")
         .withColumn("length_bp", F.zeroifnull(length_bp))
     )
+
+
+def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0) -> DataFrame:
+    """Cut every upper-cased contig into tiles that don't depend on how its file was wrapped.
+
+    Columns: ``acc``, ``record_no``, ``tile_no``, ``contig_bp`` and ``bases``. A tile starts after
+    ``tile_no * TILE_BP`` bases and runs ``overlap_bp`` bases into the next. Each task gets long stretches of
+    few genomes, so aggregates per genome shrink well before their shuffle.
+    """
+    return _tiles(_sliced_runs(fasta_lines), overlap_bp, keep_neighbours=True)
+
+
+def _tiles(runs: DataFrame, overlap_bp: int, keep_neighbours: bool) -> DataFrame:
+    """Recut sliced runs into tiles, partitioned by neighbourhood or else by their own key, ready for a join."""
     # A block's directory has one entry per part, so at most one per line of the block. The directories together
     # grow with the data, and the runs are already partitioned for them, hence the merge join.
     directories = (
@@ -304,12 +312,16 @@ def spliced_bases(fasta_lines: DataFrame, spans: DataFrame) -> DataFrame:
     position order. ``bases`` is null if the contig is unknown or one of the spans ends beyond it.
     """
     owner = [name for name in spans.columns if name not in ("start", "end")]
-    # A contig is listed once per block of its positions, so the spans of a chromosome don't share a task.
-    contigs = named_contigs(fasta_records(fasta_lines)).withColumn(
+    runs = _sliced_runs(fasta_lines)
+    records = _record_parts(runs).select(
+        "acc", "record_no", F.regexp_extract("header", HEADER, 1).alias("seq_id"), F.col("contig_bp").alias("length_bp")
+    )
+    # A contig is listed once per region of its positions, so the spans of a chromosome don't share a task.
+    contigs = named_contigs(records).withColumn(
         "region", F.explode(F.sequence(F.lit(0), F.floor((F.col("contig_bp") - 1) / BLOCK_BP)))
     )
     # Spark's size estimate knows nothing of the sequence in a tile, so a broadcast is ruled out.
-    tiles = sequence_tiles(fasta_lines, keep_neighbours=False).drop("contig_bp").hint("merge")
+    tiles = _tiles(runs, overlap_bp=0, keep_neighbours=False).drop("contig_bp").hint("merge")
     touched_tiles = F.sequence(F.floor((F.col("start") - 1) / TILE_BP), F.floor((F.col("end") - 1) / TILE_BP))
     # Spans that don't fit must stay, to mark their owners. They scatter over tile numbers that don't exist.
     no_tile = F.array(-1 - F.pmod(F.xxhash64("seqid", "start"), F.lit(SALTS)))

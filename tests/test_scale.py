@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from contigrade.functions import skew
 from contigrade.functions.graph import connected_components
-from contigrade.operators.assembly import light_statistics
+from contigrade.operators.assembly import gc_window_histogram, light_statistics
+from contigrade.operators.proteins import splice_site_counts
 from contigrade.scratch import shared_folder
 from contigrade.sources import files
-from contigrade.sources.fasta import fasta_records, sequence_tiles
+from contigrade.sources.fasta import fasta_records
 from tests.helpers import written_lines
 
 
@@ -81,12 +82,13 @@ def test_contig_statistics_scan_once_and_shuffle_no_sequence(spark, given_dir, c
     assert "length_bp" in shuffled_columns and not re.search(r"\b(line_text|text|bases)#", shuffled_columns)
 
 
-def test_sequence_tiles_scan_once(spark, given_dir, capsys):
-    tiles = sequence_tiles(spark.read.parquet(f"{given_dir}/fasta_lines.parquet"))
-    tiles.collect()
-    tiles.explain()
+@pytest.mark.parametrize("job", [gc_window_histogram, splice_site_counts])
+def test_jobs_on_sequence_scan_the_genomes_once(spark, given_dir, capsys, job):
+    result = job(spark, given_dir)
+    result.collect()
+    result.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+    assert final_plan.count("MapInArrow") == 1 and "ReusedExchange" in final_plan
 
 
 def test_a_task_that_dies_while_writing_leaves_whole_files(spark, tmp_path, monkeypatch):
