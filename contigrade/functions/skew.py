@@ -96,7 +96,9 @@ def salted_join(
         return rows.join(others.hint("merge"), keys, how)
 
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(SALTS))
-    salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
+    # A null key matches nothing, not even its own count, so its rows may take any salt.
+    row_salts = F.when(F.array_contains(F.array(*map(F.isnull, keys)), True), SALTS).otherwise(salts)
+    salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), row_salts))
     copies = others.join(F.broadcast(hot_keys), keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

@@ -368,6 +368,7 @@ def feature_roots(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(links.dropna().withColumns({"at_root": F.lit(False), "depth": F.lit(1)}))
     )
 
+    # Every pass is stored, which cuts the lineage and lets adaptive execution split a parent with many children.
     for step in itertools.count(1):
         onward = pointers.select(
             "acc", F.col("feature_id").alias("via"), "ancestor", "at_root", F.col("depth").alias("further")

@@ -59,6 +59,13 @@ class TestOneKeyHoldingEverything:
         assert matched.count() == matched.distinct().count() == 4000
         assert largest_task_share(matched) < 0.25
 
+    def test_left_join_on_a_null_key(self, rows):
+        mostly_null = rows.withColumn("key", F.when(F.col("id") == 0, "hot"))
+        others = rows.where(F.col("id") == 7).withColumnRenamed("id", "other")
+        matched = skew.salted_join(mostly_null, others, ["key"], salt_by="id", rows_per_salt=10, how="left")
+        assert tuple(matched.agg(F.count("*"), F.sum("other")).first()) == (2000, 7)
+        assert largest_task_share(matched) < 0.25
+
     def test_many_to_many_join(self, rows):
         others = rows.where(F.col("id") < 5).withColumnRenamed("id", "other")
         matched = skew.salted_join(rows, others, ["key"], salt_by="id", rows_per_salt=10)
