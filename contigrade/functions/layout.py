@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Folders of each layout. {s}, {a} and {l} stand for species, accession and lineage.
+# Folders of each layout. {s}, {a}, {l} and {r} stand for species, accession, lineage and rule.
 LAYOUTS = {
     "flat": {
         "top": "run/results",
@@ -14,6 +14,8 @@ LAYOUTS = {
         "features": "genome",
         "assembly_qc": "AssemblyQC",
         "annotation_qc": "AnnotationQC/gaqet",
+        "benchmark": "run/benchmarks/{r}/{s}/{a}.tsv",
+        "lineage_benchmark": "run/benchmarks/{r}/{s}/{a}/{l}.tsv",
     },
     "tree": {
         "top": "BySpecies",
@@ -22,6 +24,8 @@ LAYOUTS = {
         "features": "03_Annotations/01_Gene_model_annotations/00_NCBI_RefSeq",
         "assembly_qc": "01_Assembly_QC",
         "annotation_qc": "03_Annotations/01_Gene_model_annotations/00_NCBI_RefSeq",
+        "benchmark": "BySpecies/{s}/01_Genomes/{a}/02_WorkingFiles/benchmarks/{r}.tsv",
+        "lineage_benchmark": "BySpecies/{s}/01_Genomes/{a}/02_WorkingFiles/benchmarks/{r}_{l}.tsv",
     },
 }
 
@@ -52,6 +56,15 @@ def layout_path(layout: str, file_kind: Column, species: Column, acc: Column, li
     return F.coalesce(*paths)
 
 
+def benchmark_path(layout: str, rule_name: Column, species: Column, acc: Column, lineage: Column) -> Column:
+    """The path of a job's benchmark file, relative to the output root. The lineage is null for most rules."""
+    plain, with_lineage = (
+        F.format_string(template.format(r="%1$s", s="%2$s", a="%3$s", l="%4$s"), rule_name, species, acc, lineage)
+        for template in (LAYOUTS[layout]["benchmark"], LAYOUTS[layout]["lineage_benchmark"])
+    )
+    return F.when(lineage.isNull(), plain).otherwise(with_lineage)
+
+
 def expected_files(samples: DataFrame, lineages: Sequence[str]) -> DataFrame:
     """Repeat each sample for every ``file_kind`` and ``lineage`` that a finished run leaves behind."""
     outputs = [

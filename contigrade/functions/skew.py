@@ -6,7 +6,7 @@ would hand all of them to one task, so each algorithm here cuts the key's rows i
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from contigrade.scratch import checkpointed
@@ -77,7 +77,7 @@ def salted_join(
     rows_per_salt: int,
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` with ``others`` (inner or left), sharing out every key that has over ``rows_per_salt`` rows.
+    """Join ``rows`` with ``others`` (inner or any left join), sharing out every key with over ``rows_per_salt`` rows.
 
     A first pass counts the keys. The rows of a hot key are then salted by a hash of ``salt_by``, and its
     ``others`` are repeated for each salt, so no match is lost and ordinary keys cost nothing extra. Adaptive
@@ -116,11 +116,12 @@ def salted_lookup(
 ) -> DataFrame:
     """Match many ``rows`` per key with the few rows that ``lookup`` has for it.
 
-    Lookup tables grow with the data, so this one is computed and measured first. If it is small it is
+    Lookup tables grow with the data, so this one is measured while it is computed. If it is small it is
     broadcast, and ``rows`` isn't shuffled at all. If not, the two meet in a :func:`salted_join`.
     """
-    lookup = checkpointed(lookup)
-    lookup_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if lookup_bytes <= BROADCAST_LIMIT_BYTES:
+    measured = Observation()
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
+    lookup = checkpointed(lookup.observe(measured, size.alias("bytes")))
+    if measured.get["bytes"] <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, salt_by, LOOKUP_ROWS, how)

@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES, SALTS
+from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES, salted_lookup
 from contigrade.functions.text import BLANKS
-from contigrade.scratch import new_work_folder
+from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.sources.files import scan_genome_files
 
 TILE_BP = 10_000
@@ -42,34 +42,27 @@ def _line_runs(fasta_lines: DataFrame, describe: Callable[[pa.Array], list], des
     A run may start with a ``header`` but holds no other, and stays within one ``block`` of lines. ``describe``
     turns the runs' joined bases into the columns declared in ``described``. Lines stored in file order leave
     about one row per contig; any other order gives the same results from more rows.
-
-    Lines read straight from files are numbered per ``split``, an optional column that comes first in their order.
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in batches:
-            acc, split, line_no = lines["acc"], lines["split"].to_numpy(), lines["line_no"].to_numpy()
+            acc, line_no = lines["acc"], lines["line_no"].to_numpy()
             text = pc.ascii_trim(lines["line_text"], BLANKS)
             is_header = pc.starts_with(text, ">").to_numpy(zero_copy_only=False)
-            stretch = line_no // BLOCK_LINES
+            block = line_no // BLOCK_LINES
 
             same_acc = pc.equal(acc[1:], acc[:-1]).to_numpy(zero_copy_only=False)
-            follows = same_acc & (np.diff(split) == 0) & (np.diff(stretch) == 0) & (np.diff(line_no) == 1)
+            follows = same_acc & (np.diff(block) == 0) & (np.diff(line_no) == 1)
             firsts = np.flatnonzero(is_header | ~np.append(False, follows))
             run_lines = pa.ListArray.from_arrays(np.append(firsts, len(lines)), pc.if_else(is_header, "", text))
             header = pc.if_else(is_header[firsts], text.take(firsts), None)
 
-            columns = [acc.take(firsts), split[firsts], stretch[firsts], line_no[firsts], header]
+            columns = [acc.take(firsts), block[firsts], line_no[firsts], header]
             yield pa.record_batch(columns + describe(pc.binary_join(run_lines, "")), names)
 
-    schema = f"acc string not null, split long, stretch long, line_no long, header string, {described}"
+    schema = f"acc string not null, block long not null, line_no long, header string, {described}"
     names = [field.split()[0] for field in schema.split(", ")]
-    split = F.col("split") if "split" in fasta_lines.columns else F.lit(0).cast("long")
-    return (
-        fasta_lines.select("acc", split.alias("split"), F.col("line_no").cast("long"), "line_text")
-        .mapInArrow(fold, schema)
-        .select("acc", F.struct("split", "stretch").alias("block"), *names[3:])
-    )
+    return fasta_lines.select("acc", F.col("line_no").cast("long"), "line_text").mapInArrow(fold, schema)
 
 
 def _placed_in_block(runs: DataFrame) -> DataFrame:
@@ -244,7 +237,7 @@ def _sliced_runs(fasta_lines: DataFrame) -> DataFrame:
     length_bp = (F.size("slices") - 1) * TILE_BP + F.length(F.try_element_at("slices", F.lit(-1)))
     return _placed_in_block(
         _line_runs(fasta_lines, cut_into_slices, "slices array<string>")
-        .repartition("acc", "block")
+        .repartition(int(fasta_lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "acc", "block")
         .withColumn("length_bp", F.zeroifnull(length_bp))
     )
 
@@ -256,11 +249,7 @@ def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0) -> DataFrame:
     ``tile_no * TILE_BP`` bases and runs ``overlap_bp`` bases into the next. Each task gets long stretches of
     few genomes, so aggregates per genome shrink well before their shuffle.
     """
-    return _tiles(_sliced_runs(fasta_lines), overlap_bp, keep_neighbours=True)
-
-
-def _tiles(runs: DataFrame, overlap_bp: int, keep_neighbours: bool) -> DataFrame:
-    """Recut sliced runs into tiles, partitioned by neighbourhood or else by their own key, ready for a join."""
+    runs = _sliced_runs(fasta_lines)
     # A block's directory has one entry per part, so at most one per line of the block. The directories together
     # grow with the data, and the runs are already partitioned for them, hence the merge join.
     directories = (
@@ -290,13 +279,11 @@ def _tiles(runs: DataFrame, overlap_bp: int, keep_neighbours: bool) -> DataFrame
         .select("acc", "record_no", "tile_no", "contig_bp", F.struct("offset", piece.alias("bases")).alias("piece"))
     )
 
-    tile = ["acc", "record_no", "tile_no"]
-    if keep_neighbours:
-        vicinity = F.xxhash64(F.floor(F.col("record_no") / NEIGHBOURS), F.floor(F.col("tile_no") / NEIGHBOURS))
-        pieces = pieces.withColumn("vicinity", vicinity).repartition("acc", "vicinity")
-        tile.append("vicinity")
+    vicinity = F.xxhash64(F.floor(F.col("record_no") / NEIGHBOURS), F.floor(F.col("tile_no") / NEIGHBOURS))
     return (
-        pieces.groupBy(*tile)
+        pieces.withColumn("vicinity", vicinity)
+        .repartition("acc", "vicinity")
+        .groupBy("acc", "record_no", "tile_no", "vicinity")
         .agg(
             F.max("contig_bp").alias("contig_bp"),
             F.array_join(F.sort_array(F.collect_list("piece"))["bases"], "").alias("bases"),
@@ -310,35 +297,83 @@ def spliced_bases(fasta_lines: DataFrame, spans: DataFrame) -> DataFrame:
 
     Spans that agree in every column but ``start`` and ``end`` give one row, whose ``bases`` are theirs in
     position order. ``bases`` is null if the contig is unknown or one of the spans ends beyond it.
+
+    A first scan takes only lengths, which translate the spans into positions in blocks of lines. The genomes that
+    have spans are then shuffled once, into these blocks, and just the pieces that the spans cut out move on.
     """
     owner = [name for name in spans.columns if name not in ("start", "end")]
-    runs = _sliced_runs(fasta_lines)
-    records = _record_parts(runs).select(
-        "acc", "record_no", F.regexp_extract("header", HEADER, 1).alias("seq_id"), F.col("contig_bp").alias("length_bp")
+    spans = checkpointed(spans.select(F.struct(*owner).alias("owner"), "acc", "seqid", "start", "end"))
+    block = F.floor(F.col("line_no") / BLOCK_LINES)
+    fasta_lines = salted_lookup(fasta_lines, spans.select("acc").distinct(), ["acc"], salt_by=block)
+    run_lengths = _line_runs(fasta_lines, lambda bases: [pc.utf8_length(bases)], "length_bp int")
+
+    # Contigs and their parts are listed once per region of positions, so the spans of a chromosome don't share a task.
+    parts = checkpointed(
+        _record_parts(_placed_in_block(run_lengths)).select(
+            "acc",
+            "record_no",
+            "block",
+            "shift",
+            F.regexp_extract("header", HEADER, 1).alias("seq_id"),
+            F.col("contig_bp").alias("length_bp"),
+            (F.col("shift") + F.col("start_in_block") + 1).alias("part_start"),
+            (F.col("shift") + F.col("start_in_block") + F.col("length_bp")).alias("part_end"),
+        )
+    ).where(F.col("part_start") <= F.col("part_end"))
+
+    def stretches(first: Column, last: Column, size: int) -> Column:
+        """The numbers of the stretches of ``size`` positions that ``first`` to ``last`` touch."""
+        return F.sequence(F.floor((first - 1) / size), F.floor((last - 1) / size))
+
+    start, end, region = F.col("start"), F.col("end"), F.col("region")
+    contigs = named_contigs(parts).withColumn("region", F.explode(stretches(F.lit(1), F.col("contig_bp"), BLOCK_BP)))
+    part_regions = parts.withColumn("region", F.explode(stretches(F.col("part_start"), F.col("part_end"), BLOCK_BP)))
+    # Spans that don't fit must stay, to mark their owners. They scatter over places that don't exist.
+    fits, nowhere = end <= F.col("contig_bp"), -1 - F.shiftrightunsigned(F.xxhash64("seqid", "start"), 32)
+    first, last = F.col("first"), F.col("last")
+    requests = (
+        spans.withColumn("region", F.floor((end - 1) / BLOCK_BP))
+        .join(contigs, ["acc", "seqid", "region"], "left")
+        .withColumn("region", F.explode(F.when(fits, stretches(start, end, BLOCK_BP)).otherwise(F.array(nowhere))))
+        .join(part_regions, ["acc", "record_no", "region"], "left")
+        .withColumn("first", F.greatest(start, "part_start", region * BLOCK_BP + 1) - F.col("shift"))
+        .withColumn("last", F.least(end, "part_end", (region + 1) * BLOCK_BP) - F.col("shift"))
+        .where(first.isNull() | (first <= last))
+        .select(
+            "acc",
+            F.coalesce("block", nowhere).alias("block"),
+            F.explode_outer(stretches(first, last, TILE_BP)).alias("tile_no"),
+            F.struct("owner", "start", "end", "first", "last").alias("request"),
+        )
+        .repartition(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), "acc", "block")
     )
-    # A contig is listed once per region of its positions, so the spans of a chromosome don't share a task.
-    contigs = named_contigs(records).withColumn(
-        "region", F.explode(F.sequence(F.lit(0), F.floor((F.col("contig_bp") - 1) / BLOCK_BP)))
+
+    # Here a tile is a range of positions of a block. Its slices are joined, and may jut out at both ends.
+    slices = (
+        _sliced_runs(fasta_lines)
+        .select("acc", "block", "block_bp_before", F.posexplode_outer("slices").alias("slice_no", "bases"))
+        .withColumn("first", F.col("block_bp_before") + F.col("slice_no") * TILE_BP + 1)
+        .withColumn("tile_no", F.explode(stretches(first, first + F.length("bases") - 1, TILE_BP)))
+        .select("acc", "block", "tile_no", F.struct("first", "bases").alias("slice"))
     )
-    # Spark's size estimate knows nothing of the sequence in a tile, so a broadcast is ruled out.
-    tiles = _tiles(runs, overlap_bp=0, keep_neighbours=False).drop("contig_bp").hint("merge")
-    touched_tiles = F.sequence(F.floor((F.col("start") - 1) / TILE_BP), F.floor((F.col("end") - 1) / TILE_BP))
-    # Spans that don't fit must stay, to mark their owners. They scatter over tile numbers that don't exist.
-    no_tile = F.array(-1 - F.pmod(F.xxhash64("seqid", "start"), F.lit(SALTS)))
-    tile_offset = F.col("tile_no") * TILE_BP
-    first_base = F.greatest(F.col("start") - tile_offset, F.lit(1))
-    last_base = F.least(F.col("end") - tile_offset, F.lit(TILE_BP))
-    piece = F.substr("bases", first_base.cast("int"), (last_base - first_base + 1).cast("int"))
+    cut_first = F.greatest("request.first", F.col("tile_no") * TILE_BP + 1)
+    cut_last = F.least("request.last", (F.col("tile_no") + 1) * TILE_BP)
+    cut = F.substr("bases", (cut_first - first + 1).cast("int"), (cut_last - cut_first + 1).cast("int"))
+    piece = F.struct("request.start", "request.end", "block", cut_first, cut.alias("bases"))
     joined_pieces = F.array_join(F.sort_array(F.collect_list("piece"))["bases"], "")
     return (
-        spans.withColumn("region", F.floor((F.col("end") - 1) / BLOCK_BP))
-        .join(contigs, ["acc", "seqid", "region"], "left")
-        .withColumn("fits", F.coalesce(F.col("end") <= F.col("contig_bp"), F.lit(False)))
-        .withColumn("tile_no", F.explode(F.when(F.col("fits"), touched_tiles).otherwise(no_tile)))
-        .join(tiles, ["acc", "record_no", "tile_no"], "left")
-        .withColumn("piece", F.struct("start", "end", "tile_no", piece.alias("bases")))
-        .groupBy(*owner)
-        .agg(F.when(F.bool_and("fits"), joined_pieces).alias("bases"))
+        slices.unionByName(requests, allowMissingColumns=True)
+        .groupBy("acc", "block", "tile_no")
+        .agg(
+            F.min("slice.first").alias("first"),
+            F.nullif(F.array_join(F.sort_array(F.collect_list("slice"))["bases"], ""), F.lit("")).alias("bases"),
+            F.collect_list("request").alias("requests"),
+        )
+        .withColumn("request", F.explode("requests"))
+        .select("request.owner", piece.alias("piece"))
+        .groupBy("owner")
+        .agg(F.when(F.count("piece.bases") == F.count("*"), joined_pieces).alias("bases"))
+        .select("owner.*", "bases")
     )
 
 
@@ -350,7 +385,7 @@ def ingest_fasta(
     Writes ``contigs`` (lengths and base counts) and ``warnings``, which names each file left out.
     """
     output_dir = output_dir or new_work_folder(spark, "fasta_ingest")
-    lines, warnings = scan_genome_files(spark, source_dir, "*.{fna,fasta,fa,fna.gz,fasta.gz,fa.gz}", acc_pattern)
+    lines, warnings = scan_genome_files(spark, source_dir, FASTA_FILE, acc_pattern)
     warnings.write.text(f"{output_dir}/warnings")
 
     contigs = (

@@ -1,168 +1,222 @@
 """Text files under names of the job's own choosing, listed, read and written by the executors.
 
-Genome tools expect files like ``Species_GCA_1.1_asb.fasta``, which Spark's writers can't name. A file
-too long for one task becomes a folder of that name holding ``part-000001-of-000038-<name>`` and so on.
-Joined in name order the parts are the file, gzipped ones too, and the readers here treat them as one.
+Genome tools expect single files like ``Species_GCA_1.1_asb.fasta``, which Spark's writers can't make. Here a file
+is sorted and compressed in parts, by many tasks, into a staging folder. The bytes of its parts are then joined,
+which works for gzip too, and the result replaces the target in one move. A path therefore always holds a whole
+regular file, old or new, whatever its size and whichever task is lost.
 """
 
+import codecs
 import gzip
+import itertools
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from py4j.java_gateway import JavaObject
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.layout import from_path_name
-from contigrade.functions.skew import BLOCK_LINES, salted_lookup
-from contigrade.functions.text import percent_decoded
 from contigrade.scratch import checkpointed
 
-# Line numbers that one part of a file covers, about 20 MB of FASTA, unless spark.sql.files.maxRecordsPerFile is set.
+# The line numbers that one task sorts and writes of a file, about 20 MB of FASTA.
 PART_LINES = 250_000
-# What the path of a part adds to that of its file. The group is the number of parts.
-PART_SUFFIX = r"/part-\d+-of-(\d+)-[^/]*\z"
-# The most paths that a reader collects in order to leave them out.
-MAX_NAMED_FILES = 5000
-
-
-def _qualified(spark: SparkSession, folder: str) -> JavaObject:
-    """Resolve a folder as Spark does: without a scheme it is on the cluster's default filesystem, not a local disk."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+# The bytes of a plain file that one task reads, and how many of them it holds at a time.
+RANGE_BYTES = 32 * 1024 * 1024
+BUFFER_BYTES = 4 * 1024 * 1024
+GZIP_LEVEL = 6
+STAGED_PARTS = "file_path string, part long, draft string, draft_offset long, size long, lines long"
 
 
 def task_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """Return a PyArrow filesystem that can be sent to tasks, and the folder's path in it."""
-    uri = _qualified(spark, folder).toUri()
+    """Return a PyArrow filesystem that can be sent to tasks, and the folder's path in it.
+
+    As in Spark, a folder without a scheme is on the cluster's default filesystem, not on a local disk.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
     scheme = {"s3a": "s3"}.get(uri.getScheme(), uri.getScheme())
     filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{uri.getRawAuthority() or ''}/")
     return filesystem, base.rstrip("/") + uri.getPath()
 
 
-def _cut_into_parts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add to each line the ``part`` of its file that it goes into, and list the parts of all files.
+def stored_tables(spark: SparkSession, data_dir: str) -> set[str]:
+    """The names of the Parquet tables that a data folder holds."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/*.parquet")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return {status.getPath().getName().removesuffix(".parquet") for status in found}
 
-    A part is a fixed stretch of line numbers, so the lines need no ranking. Only where the numbering has wide
-    holes are thin stretches joined to the one before, lest a short file fall into many tiny parts.
+
+@contextmanager
+def staging_folder(filesystem: fs.FileSystem, root: str) -> Iterator[str]:
+    """Make a new hidden folder below ``root`` for drafts, and remove it afterwards with whatever lost tasks left."""
+    staging = f"{root}/.staging-{uuid.uuid4().hex}"
+    filesystem.create_dir(staging)
+    try:
+        yield staging
+    finally:
+        filesystem.delete_dir(staging)
+
+
+def _join_parts(parts: DataFrame, filesystem: fs.FileSystem, root: str, staging: str) -> DataFrame:
+    """Join the staged parts of each file in order and move it into place. Only bytes are copied here.
+
+    A part is ``size`` bytes at ``draft_offset`` of a ``draft``. Returns where each one ended up in its file.
     """
-    part_lines = int(lines.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or PART_LINES
-    lines = lines.withColumn("stretch", F.floor(F.greatest("line_no", F.lit(0)) / part_lines))
-
-    lines_before = F.sum("count").over(Window.partitionBy("file_path").orderBy("stretch")) - F.col("count")
-    stretches = checkpointed(
-        lines.groupBy("file_path", "stretch")
-        .count()
-        .withColumn("half_parts_before", F.floor(2 * lines_before / part_lines))
-        .withColumn("part", F.min("stretch").over(Window.partitionBy("file_path", "half_parts_before")))
-        .select("file_path", "stretch", "part")
-    )
-    is_joined = F.col("part") != F.col("stretch")
-    parts, joined = stretches.where(~is_joined).drop("stretch"), stretches.where(is_joined)
-    if joined.isEmpty():
-        return lines.withColumnRenamed("stretch", "part"), parts
 
-    lines = salted_lookup(lines, joined, ["file_path", "stretch"], salt_by="line_no", how="left")
-    return lines.withColumn("part", F.coalesce("part", "stretch")), parts
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        placed = []
+        all_parts = (part for batch in batches for part in batch.to_pylist())
+        for file_path, group in itertools.groupby(all_parts, key=itemgetter("file_path")):
+            its_parts, target = list(group), f"{root}/{file_path}"
+            whole = its_parts[0]["draft"]
+            if any(part["draft"] != whole for part in its_parts):
+                whole = f"{staging}/{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(whole) as stream:
+                    for part in its_parts:
+                        with filesystem.open_input_file(part["draft"]) as draft:
+                            end = part["draft_offset"] + part["size"]
+                            for offset in range(part["draft_offset"], end, BUFFER_BYTES):
+                                stream.write(draft.read_at(min(BUFFER_BYTES, end - offset), offset))
+
+            size = lines = 0
+            for part in its_parts:
+                placed.append({"file_path": file_path, "start": size, "size": part["size"], "lines_before": lines})
+                size, lines = size + part["size"], lines + part["lines"]
+
+            filesystem.create_dir(target.rsplit("/", 1)[0])
+            try:
+                filesystem.move(whole, target)
+            except FileNotFoundError:
+                # An earlier attempt of this task has moved the only draft already.
+                if filesystem.get_file_info(target).size != size:
+                    raise
+        if placed:
+            yield pa.RecordBatch.from_pylist(placed)
+
+    return checkpointed(
+        parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_path")
+        .sortWithinPartitions("file_path", "part")
+        .mapInArrow(join, "file_path string, start long, size long, lines_before long")
+    )
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
-    """Write rows of ``file_path``, ``line_no`` and ``line_text`` as files below ``folder``.
+def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Write rows of ``file_path``, ``line_no`` and ``line_text`` as files below ``folder``, replacing older ones.
 
-    Paths ending in ``.gz`` are gzipped. A null text adds no line, which is how to ask for an empty file.
-    Each file or part is written under a hidden name and then moved into place, so a lost or repeated
-    task never leaves half a file under a real name. Writing a path again replaces it, as long as it needs
-    the same number of parts.
+    Paths ending in ``.gz`` are gzipped. A null text adds no line, which is how to ask for a file of size 0.
+    ``lines`` is computed and shuffled once. Returns the ``start`` and ``size`` in bytes of every part of each
+    ``file_path``, and the ``lines_before`` it. Even in a gzip file, each part can be read on its own.
     """
     filesystem, root = task_filesystem(lines.sparkSession, folder)
-    filesystem.create_dir(root)
 
-    def write_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        target = draft = stream = writer = None
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array]]:
+        for batch in batches:
+            paths, parts = batch["file_path"], batch["part"].to_numpy()
+            goes_on = pc.equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False) & (np.diff(parts) == 0)
+            for first, end in itertools.pairwise([0, *np.flatnonzero(~goes_on) + 1, len(batch)]):
+                yield paths[first].as_py(), int(parts[first]), batch["line_text"][first:end].drop_null()
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        staged = []
+        for file_path, of_file in itertools.groupby(stretches(batches), key=itemgetter(0)):
+            draft = f"{staging}/{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(draft) as stream:
+                for part, of_part in itertools.groupby(of_file, key=itemgetter(1)):
+                    zipper = zlib.compressobj(GZIP_LEVEL, wbits=31) if file_path.endswith(".gz") else None
+                    offset, count = stream.tell(), 0
+                    for _, _, texts in of_part:
+                        text = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
+                        stream.write(zipper.compress(text) if zipper and len(texts) else text)
+                        count += len(texts)
+                    if zipper and count:
+                        stream.write(zipper.flush())
+                    staged.append((file_path, part, draft, offset, stream.tell() - offset, count))
+        if staged:
+            yield pa.record_batch(list(zip(*staged)), [field.split()[0] for field in STAGED_PARTS.split(", ")])
+
+    with staging_folder(filesystem, root) as staging:
+        parts = (
+            lines.withColumn("part", F.floor(F.greatest("line_no", F.lit(0)) / PART_LINES))
+            .repartition("file_path", "part")
+            .sortWithinPartitions("file_path", "part", "line_no")
+            .select("file_path", "part", F.concat("line_text", F.lit("\n")).alias("line_text"))
+            .mapInArrow(write_parts, STAGED_PARTS)
+        )
+        return _join_parts(parts, filesystem, root, staging)
 
-        def publish() -> None:
-            if target is not None:
-                writer.close()
-                stream.close()
-                filesystem.move(draft, target)
 
-        for batch in batches:
-            openings, texts = batch["opens"].to_numpy(), batch["line_text"].to_numpy()
-            cuts = np.unique([0, *np.flatnonzero(batch["opens"].notna()), len(batch)])
-            for first, end in zip(cuts, cuts[1:]):
-                if isinstance(openings[first], str):
-                    publish()
-                    target = f"{root}/{openings[first]}"
-                    parent = target.rsplit("/", 1)[0]
-                    draft = f"{parent}/.{uuid.uuid4().hex}.writing"
-                    filesystem.create_dir(parent)
-                    writer = stream = filesystem.open_output_stream(draft)
-                    if target.endswith(".gz"):
-                        writer = gzip.GzipFile("", "wb", compresslevel=6, fileobj=stream, mtime=0)
-                writer.write("".join(texts[first:end]).encode())
-        publish()
-        return iter(())
+def gzip_files(files: DataFrame, folder: str) -> None:
+    """Put a ``.gz`` copy next to each ``file_path`` below ``folder``. The copy of an empty file is empty too.
 
-    ended_lines = lines.select("file_path", "line_no", F.concat("line_text", F.lit("\n")).alias("line_text"))
-    lines, parts = _cut_into_parts(ended_lines)
-
-    # One extra row sorts to the front of each part and names it.
-    whole_file = Window.partitionBy("file_path")
-    part_count = F.count("*").over(whole_file)
-    part_path = F.format_string(
-        "%s/part-%06d-of-%06d-%s",
-        "file_path",
-        F.row_number().over(whole_file.orderBy("part")),
-        part_count,
-        F.substring_index("file_path", "/", -1),
-    )
-    opening_rows = parts.withColumn("opens", F.when(part_count == 1, F.col("file_path")).otherwise(part_path))
-    (
-        lines.unionByName(opening_rows, allowMissingColumns=True)
-        .repartition("file_path", "part")
-        .sortWithinPartitions("file_path", "part", F.col("opens").asc_nulls_last(), "line_no")
-        .select("opens", F.coalesce("line_text", F.lit("")).alias("line_text"))
-        .mapInPandas(write_parts, "unused int")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+    Tasks compress ranges of the files' bytes, so no content is shuffled.
+    """
+    spark = files.sparkSession
+    filesystem, root = task_filesystem(spark, folder)
+
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            staged = []
+            for file_path, start, size in batch.itertuples(index=False):
+                draft = f"{staging}/{uuid.uuid4().hex}"
+                with filesystem.open_input_file(f"{root}/{file_path}") as source:
+                    zipped = gzip.compress(source.read_at(size, start), GZIP_LEVEL, mtime=0) if size else b""
+                with filesystem.open_output_stream(draft) as stream:
+                    stream.write(zipped)
+                staged.append((f"{file_path}.gz", start, draft, 0, len(zipped), 0))
+            yield pd.DataFrame(staged)
+
+    with staging_folder(filesystem, root) as staging:
+        last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+        parts = (
+            file_states(files, folder)
+            .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(RANGE_BYTES))))
+            .select("file_path", "start", F.least(F.col("size_bytes") - F.col("start"), F.lit(RANGE_BYTES)))
+            .toDF("file_path", "start", "size")
+            .repartition(spark.sparkContext.defaultParallelism, "file_path", "start")
+            .mapInPandas(compress, STAGED_PARTS)
+        )
+        _join_parts(parts, filesystem, root, staging)
 
 
 def write_small_files(files: DataFrame, folder: str) -> None:
-    """Write rows of ``file_path`` and ``file_text``, one whole file each, without a shuffle.
+    """Write rows of ``file_path`` and ``file_text``, one whole file each, spread over all cores.
 
     A null text gives an empty file. As in :func:`write_text_files`, a file appears only once complete.
     """
-    filesystem, root = task_filesystem(files.sparkSession, folder)
-    filesystem.create_dir(root)
+    spark = files.sparkSession
+    filesystem, root = task_filesystem(spark, folder)
 
     def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file_path, file_text in zip(batch["file_path"], batch["file_text"].fillna("")):
-                target = f"{root}/{file_path}"
-                parent = target.rsplit("/", 1)[0]
-                draft = f"{parent}/.{uuid.uuid4().hex}.writing"
-                filesystem.create_dir(parent)
+                draft, target = f"{staging}/{uuid.uuid4().hex}", f"{root}/{file_path}"
                 with filesystem.open_output_stream(draft) as stream:
                     stream.write(file_text.encode())
+                filesystem.create_dir(target.rsplit("/", 1)[0])
                 filesystem.move(draft, target)
         return iter(())
 
-    written = files.select("file_path", "file_text").mapInPandas(write_files, "unused int")
-    written.write.format("noop").mode("append").save()
+    with staging_folder(filesystem, root) as staging:
+        spread = files.select("file_path", "file_text").repartition(spark.sparkContext.defaultParallelism, "file_path")
+        spread.mapInPandas(write_files, "unused int").write.format("noop").mode("append").save()
 
 
-def read_small_files(files: DataFrame, folder: str) -> DataFrame:
+def read_small_files(files: DataFrame, folder: str, only: Column | None = None) -> DataFrame:
     """Add the ``file_text`` found at each ``file_path`` below ``folder``, null where there is no file.
 
     Unlike Spark's readers this tells an empty placeholder from an absent file and needs no central listing.
+    Files that don't meet the condition ``only`` aren't read.
     """
-    filesystem, root = task_filesystem(files.sparkSession, folder)
+    spark = files.sparkSession
+    filesystem, root = task_filesystem(spark, folder)
 
     @F.pandas_udf("string")
     def file_text(file_paths: pd.Series) -> pd.Series:
@@ -173,17 +227,34 @@ def read_small_files(files: DataFrame, folder: str) -> DataFrame:
             except FileNotFoundError:
                 return None
 
-        return file_paths.map(read)
+        return file_paths.map(read, na_action="ignore")
 
-    return files.withColumn("file_text", file_text("file_path"))
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    wanted = F.col("file_path") if only is None else F.when(only, F.col("file_path"))
+    return spread.withColumn("file_text", file_text.asNondeterministic()(wanted))
+
+
+def file_states(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``size_bytes`` and ``modified_ns`` of each ``file_path`` below ``folder``, null where there is none."""
+    spark = files.sparkSession
+    filesystem, root = task_filesystem(spark, folder)
+    state_type = pa.struct({"size_bytes": pa.int64(), "modified_ns": pa.int64()})
+
+    @F.arrow_udf("size_bytes long, modified_ns long")
+    def state(file_paths: pa.Array) -> pa.Array:
+        found = filesystem.get_file_info([f"{root}/{file_path}" for file_path in file_paths.to_pylist()])
+        return pa.array([(file.size, file.mtime_ns) if file.is_file else None for file in found], state_type)
+
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return spread.withColumn("_state", state.asNondeterministic()("file_path")).select(*files.columns, "_state.*")
 
 
 def list_files(spark: SparkSession, folder: str, subfolders: list[str], spread_levels: int = 2) -> DataFrame:
     """List everything below the given subfolders of ``folder``, in the shape of the ``artifacts`` table.
 
-    Empty and hidden files are included, though Spark's own listing leaves them out. The first
-    ``spread_levels`` levels are opened one at a time and dealt out again, so that tasks walk small
-    subtrees. A file in parts is one row, as old as its oldest part and ``incomplete`` unless all are there.
+    An empty name stands for the folder itself. Empty and hidden files are included, though Spark's own listing
+    leaves them out. The first ``spread_levels`` levels are opened one at a time and dealt out again, so that
+    tasks walk small subtrees. No file is ``incomplete``, since files only appear whole.
     """
     filesystem, root = task_filesystem(spark, folder)
     schema = "file_path string, is_folder boolean, size_bytes long, modified_at timestamp_ntz"
@@ -195,7 +266,7 @@ def list_files(spark: SparkSession, folder: str, subfolders: list[str], spread_l
                 entry
                 for row in batch[batch["is_folder"]].itertuples()
                 for entry in filesystem.get_file_info(
-                    fs.FileSelector(f"{root}/{row.file_path}", allow_not_found=True, recursive=row.to_the_bottom)
+                    fs.FileSelector(f"{root}/{row.file_path}".rstrip("/"), True, recursive=row.to_the_bottom)
                 )
             ]
             if found:
@@ -219,97 +290,122 @@ def list_files(spark: SparkSession, folder: str, subfolders: list[str], spread_l
         if level > 0:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
         entries = entries.withColumn("to_the_bottom", F.lit(level == spread_levels)).mapInPandas(open_folders, schema)
+    return entries.where(~F.col("is_folder")).drop("is_folder").withColumn("incomplete", F.lit(False))
+
+
+def read_lines(ranges: DataFrame, folder: str, key: str) -> DataFrame:
+    """Read the lines that begin in byte ranges (``file_path``, ``start``, ``size``) of files below ``folder``.
+
+    A range of a ``.gz`` file must consist of whole gzip members. Returns the range's ``key`` column, ``line_text``,
+    and ``line_no`` counted on from the range's ``lines_before``. Any read error fails the task, as does a file that
+    ends before its range does.
+    """
+    spark = ranges.sparkSession
+    filesystem, root = task_filesystem(spark, folder)
+
+    def chunks(file_path: str, start: int, size: int) -> Iterator[bytes]:
+        """The bytes from the first line that begins in the range to the end of the last."""
+        with filesystem.open_input_file(f"{root}/{file_path}") as file:
+            if file.size() < start + size:
+                raise OSError(f"{file_path} has become shorter since it was listed.")
+            if file_path.endswith(".gz"):
+                unzipped = gzip.GzipFile(fileobj=file.get_stream(start, size), mode="rb")
+                yield from iter(lambda: unzipped.read(BUFFER_BYTES), b"")
+                return
+
+            def line_start(position: int, limit: int) -> int:
+                while 0 < position < limit:
+                    ahead = file.read_at(64 * 1024, position - 1)
+                    if b"\n" in ahead:
+                        return position + ahead.index(b"\n")
+                    position += 64 * 1024
+                return min(position, limit)
+
+            first = line_start(start, start + size)
+            end = line_start(start + size, file.size()) if first < start + size else first
+            for offset in range(first, end, BUFFER_BYTES):
+                yield file.read_at(min(BUFFER_BYTES, end - offset), offset)
+
+    def whole_lines(pieces: Iterator[bytes]) -> Iterator[bytes]:
+        pending = []
+        for piece in pieces:
+            ended, line_feed, rest = piece.rpartition(b"\n")
+            if line_feed:
+                yield b"".join([*pending, ended])
+                pending = []
+            pending.append(rest)
+        if any(pending):
+            yield b"".join(pending)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            line_no = row["lines_before"] + 1
+            for text in whole_lines(chunks(row["file_path"], row["start"], row["size"])):
+                text = text.removeprefix(codecs.BOM_UTF8) if line_no == 1 else text
+                lines = pc.split_pattern(pa.array([text.decode(errors="replace")]), "\n").values
+                numbers = np.arange(line_no, line_no + len(lines))
+                yield pa.record_batch({key: pa.repeat(row["key"], len(lines)), "line_no": numbers, "line_text": lines})
+                line_no += len(lines)
 
-    parts_wanted = F.regexp_extract("file_path", PART_SUFFIX, 1).try_cast("long")
     return (
-        entries.where(~F.col("is_folder"))
-        .withColumn("parts_wanted", F.coalesce(parts_wanted, F.lit(1)))
-        .groupBy(F.regexp_replace("file_path", PART_SUFFIX, "").alias("file_path"))
-        .agg(
-            F.sum("size_bytes").alias("size_bytes"),
-            F.min("modified_at").alias("modified_at"),
-            (F.count("*") != F.max("parts_wanted")).alias("incomplete"),
-        )
+        ranges.select(F.col(key).alias("key"), "file_path", "start", "size", "lines_before")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path", "start")
+        .mapInArrow(read, f"{key} string, line_no long, line_text string")
     )
 
 
 def scan_genome_files(
-    spark: SparkSession, folder: str, name_glob: str, acc_pattern: str
+    spark: SparkSession, folder: str, name_pattern: str, acc_pattern: str, known: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Read the lines of one file per accession, from the non-empty files below ``folder`` that fit ``name_glob``.
+    """Read the lines of one file per accession, from the non-empty files below ``folder`` that fit ``name_pattern``.
 
     The accession is the first group of ``acc_pattern`` in the file's path, and of several sound files the first
-    path is used. Every gzip file is test-read beforehand, since a cut-off one would pass for a shorter genome.
+    path is used. Accessions in ``known`` are passed over. Plain files are read in ranges by many tasks. A gzip file
+    can only be read from its start, and is test-read beforehand, so that a damaged one is left out as a whole.
 
-    Returns the lines (``acc``, ``split``, ``line_no``, ``block``, ``line_text``) and a ``warning`` for each file
-    left out. Splits and blocks sort in file order, and ``line_no`` rises in steps of one within a split. All three
-    depend on how Spark cuts up the files, so the lines must be checkpointed before they are read twice.
+    Returns the lines (``acc``, ``line_no``, ``line_text``) and a ``warning`` for each file left out. Each range
+    numbers its lines from its byte offset, so the numbers follow the file but have gaps.
     """
     filesystem, root = task_filesystem(spark, folder)
-    prefix_length = len(_qualified(spark, folder).toString())
 
     @F.pandas_udf("string")
-    def gzip_problem(paths: pd.Series) -> pd.Series:
-        def test_read(full_path: str) -> str | None:
-            if not full_path.endswith(".gz"):
+    def gzip_problem(file_paths: pd.Series) -> pd.Series:
+        def test_read(file_path: str) -> str | None:
+            if not file_path.endswith(".gz"):
                 return None
-            with filesystem.open_input_stream(root + full_path[prefix_length:], compression=None) as stream:
-                unzipped = gzip.GzipFile(fileobj=stream, mode="rb")
+            with filesystem.open_input_file(f"{root}/{file_path}") as file:
+                unzipped = gzip.GzipFile(fileobj=file, mode="rb")
                 try:
-                    while unzipped.read(1 << 20):
+                    while unzipped.read(BUFFER_BYTES):
                         continue
                 except (gzip.BadGzipFile, EOFError, zlib.error) as error:
                     return f"unreadable: {error}"
             return None
 
-        return paths.map(test_read)
-
-    options = {"recursiveFileLookup": True, "pathGlobFilter": name_glob}
-    part_uri = F.col("_metadata.file_path")
-    file_uri = F.regexp_replace(part_uri, PART_SUFFIX, "")
-    part_no = F.regexp_extract(part_uri, r"/part-(\d+)-of-[^/]*\z", 1).try_cast("long")
-    whole_file = Window.partitionBy("file_uri")
-    defect = (
-        F.when(~F.col("file_uri").rlike(acc_pattern), "no accession in the path")
-        .when(F.count("*").over(whole_file) != F.col("parts_wanted"), "parts are missing")
-        .otherwise(F.min("problem").over(whole_file))
+        return file_paths.map(test_read)
+
+    path, full_path = F.col("file_path"), F.concat(F.lit(f"{root}/"), "file_path")
+    candidates = (
+        list_files(spark, folder, [""], spread_levels=3)
+        .where(path.rlike(name_pattern) & ~path.rlike(r"(?:\A|/)[._]") & (F.col("size_bytes") > 0))
+        .withColumn("acc", from_path_name(F.regexp_extract(full_path, acc_pattern, 1)))
     )
-    first_sound = F.min(F.when(F.col("problem").isNull(), F.col("file_uri"))).over(Window.partitionBy("acc"))
-    parts = checkpointed(
-        spark.read.load(folder, format="binaryFile", **options)
-        .select(
-            part_uri.alias("part_uri"),
-            file_uri.alias("file_uri"),
-            F.zeroifnull(part_no).alias("part_no"),
-            F.regexp_extract(part_uri, PART_SUFFIX, 1).try_cast("long").alias("parts_wanted"),
-            from_path_name(percent_decoded(F.regexp_extract(file_uri, acc_pattern, 1))).alias("acc"),
-            gzip_problem("path").alias("problem"),
-        )
-        .withColumn("problem", defect)
-        .withColumn("problem", F.coalesce("problem", F.when(F.col("file_uri") != first_sound, "second copy")))
+    if known is not None:
+        candidates = candidates.join(known, "acc", "left_anti")
+    first_sound = F.min(F.when(F.col("problem").isNull(), path)).over(Window.partitionBy("acc"))
+    files = checkpointed(
+        candidates.repartition(spark.sparkContext.defaultParallelism, path)
+        .withColumn("problem", gzip_problem(path))
+        .withColumn("problem", F.when(full_path.rlike(acc_pattern), F.col("problem")).otherwise("no accession in path"))
+        .withColumn("problem", F.coalesce("problem", F.when(path != first_sound, "second copy")))
     )
-    left_out = parts.where(F.col("problem").isNotNull())
-
-    # Naming the files to leave out removes them from Spark's listing, and any other read error still fails its
-    # task. If there are too many to name, Spark has to get past the broken ones itself, and the lookup drops them.
-    named = [row.part_uri for row in left_out.select("part_uri").take(MAX_NAMED_FILES)]
-    all_lines = (
-        spark.read.options(**options, ignoreCorruptFiles=len(named) == MAX_NAMED_FILES)
-        .text(folder, lineSep="\n")
-        .where(~part_uri.isin(named))
-        .select(
-            part_uri.alias("part_uri"),
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    # A split is named by its part and its byte offset there, with room for parts of four terabytes.
-    sound_parts = parts.where(F.col("problem").isNull()).select("part_uri", "part_no", "acc")
-    lines = (
-        salted_lookup(all_lines, sound_parts, ["part_uri"], salt_by="file_block_start")
-        .withColumn("split", F.col("part_no") * 2**42 + F.col("file_block_start"))
-        .withColumn("block", F.struct("split", F.floor(F.col("line_no") / BLOCK_LINES)))
-        .select("acc", "split", "line_no", "block", "line_text")
+
+    range_bytes = F.when(path.endswith(".gz"), F.col("size_bytes")).otherwise(RANGE_BYTES)
+    ranges = (
+        files.where(F.col("problem").isNull())
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, range_bytes)))
+        .withColumn("size", F.least(range_bytes, F.col("size_bytes") - F.col("start")))
+        .withColumn("lines_before", F.col("start"))
     )
-    return lines, left_out.select(F.concat_ws(": ", "file_uri", "problem").alias("warning")).distinct()
+    left_out = files.where(F.col("problem").isNotNull())
+    return read_lines(ranges, folder, "acc"), left_out.select(F.concat_ws(": ", full_path, "problem").alias("warning"))

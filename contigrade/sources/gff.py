@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import running_aggregate
+from contigrade.functions.skew import BLOCK_LINES, running_aggregate
 from contigrade.functions.text import parse_number, percent_decoded, trimmed
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.sources.files import scan_genome_files
@@ -110,7 +110,7 @@ def ingest_gff3(
     ``warnings`` (files left out). Returns the features without the map.
     """
     output_dir = output_dir or new_work_folder(spark, "gff3_ingest")
-    lines, warnings = scan_genome_files(spark, source_dir, "*.{gff,gff3,gff.gz,gff3.gz}", acc_pattern)
+    lines, warnings = scan_genome_files(spark, source_dir, GFF_FILE, acc_pattern)
     warnings.write.text(f"{output_dir}/warnings")
 
     parsed = parse_gff_lines(checkpointed(lines))
@@ -118,9 +118,9 @@ def ingest_gff3(
     malformed.select("acc", "line_text", F.col("flaw").alias("reason")).write.parquet(f"{output_dir}/quarantine")
 
     numbered = running_aggregate(
-        parsed.where(F.col("is_feature")).select("acc", "block", "line_no", *FIELDS),
+        parsed.where(F.col("is_feature")).select("acc", "line_no", *FIELDS),
         keys=["acc"],
-        block=F.col("block"),
+        block=F.floor(F.col("line_no") / BLOCK_LINES),
         order=["line_no"],
         values={"feature_no": F.lit(1)},
     )

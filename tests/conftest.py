@@ -14,6 +14,9 @@ TINY_SIZES = {
     "TILE_BP": 200,
     "NEIGHBOURS": 2,
     "PART_LINES": 128,
+    "RANGE_BYTES": 3000,
+    "BUFFER_BYTES": 700,
+    "MERGE_FAN_IN": 2,
     "LOOKUP_ROWS": 2,
     "PANEL_SIZE": 2,
     "CROWDED_BIN": 2,

@@ -65,7 +65,7 @@ def contigs_by_accession(data_dir: str) -> dict[str, list[str]]:
 
 
 def written_lines(path: Path) -> list[str]:
-    """The lines of a written file, whether it is plain or gzipped, whole or a folder of parts."""
+    """The lines of a plain or gzipped file, or of a folder that Spark wrote."""
     parts = sorted(path.glob("part-*")) if path.is_dir() else [path]
     content = b"".join(part.read_bytes() for part in parts)
     text = (gzip.decompress(content) if path.suffix == ".gz" else content).decode()

@@ -2,11 +2,12 @@
 
 import random
 import re
+import sys
 from types import SimpleNamespace
 
 import pytest
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from contigrade.functions import skew
@@ -18,6 +19,9 @@ from contigrade.sources import files
 from contigrade.sources.fasta import fasta_records
 from tests.helpers import written_lines
 
+# Tasks can't import this module, so the filesystem defined here travels with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @pytest.fixture
 def unmerged_partitions(spark):
@@ -89,44 +93,68 @@ def test_contig_statistics_scan_once_and_shuffle_no_sequence(spark, given_dir, c
     assert "length_bp" in shuffled_columns and not re.search(r"\b(line_text|text|bases)#", shuffled_columns)
 
 
-@pytest.mark.parametrize("job", [gc_window_histogram, splice_site_counts])
-def test_jobs_on_sequence_scan_the_genomes_once(spark, given_dir, capsys, job):
+@pytest.mark.parametrize(("job", "sequence_shuffles"), [(gc_window_histogram, 2), (splice_site_counts, 1)])
+def test_jobs_on_sequence_read_its_bases_once(spark, given_dir, capsys, job, sequence_shuffles):
     result = job(spark, given_dir)
     result.collect()
     result.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert final_plan.count("MapInArrow") == 1 and "ReusedExchange" in final_plan
-
-
-def test_a_task_that_dies_while_writing_leaves_whole_files(spark, tmp_path, monkeypatch):
-    class FailsOnce:
-        """Lets each task's first attempt write a file and then dies before the file is moved into place."""
-
-        def __init__(self):
-            self.local = fs.LocalFileSystem()
-
-        def create_dir(self, path):
-            self.local.create_dir(path)
-
-        def open_output_stream(self, path):
-            return self.local.open_output_stream(path)
-
-        def move(self, draft, target):
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("made-up loss of an executor")
-            self.local.move(draft, target)
-
-    monkeypatch.setattr(files, "task_filesystem", lambda _, folder: (FailsOnce(), folder))
-    lines = spark.range(30_000).select(
-        F.format_string("%d.txt.gz", F.col("id") % 2).alias("file_path"),
-        F.col("id").alias("line_no"),
-        F.col("id").cast("string").alias("line_text"),
-    )
-    files.write_text_files(lines, str(tmp_path))
-
-    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["0.txt.gz", "1.txt.gz"]
-    assert list(tmp_path.glob(".*.writing"))
-    assert written_lines(tmp_path / "1.txt.gz") == [str(number) for number in range(1, 30_000, 2)]
+    assert final_plan.count("MapInArrow") == 1
+    assert len(re.findall(r"hashpartitioning\([^)]*(?:tile_no|vicinity)", final_plan)) == sequence_shuffles - 1
+
+
+@pytest.mark.parametrize("name", ["genome.fasta", "genome.fasta.gz"])
+def test_a_path_holds_one_regular_file_whatever_was_there_before(spark, tmp_path, name):
+    for count in (10, 260_000, 510_000, 10):
+        lines = spark.range(count).select(
+            F.lit(name).alias("file_path"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("line_text")
+        )
+        parts = files.write_text_files(lines, str(tmp_path))
+        assert parts.count() == count // files.PART_LINES + 1
+        assert list(tmp_path.rglob("*")) == [tmp_path / name] and (tmp_path / name).is_file()
+        assert written_lines(tmp_path / name) == [str(number) for number in range(count)]
+
+
+class TaskAwareFilesystem(fs.LocalFileSystem):
+    """Kills each task's first attempt just before or after it moves a file, or else marks files with their task."""
+
+    def __init__(self, dies: str | None):
+        super().__init__()
+        self.dies = dies
+
+    def __reduce__(self):
+        return type(self), (self.dies,)
+
+    def move(self, draft, target):
+        dies = self.dies if TaskContext.get().attemptNumber() == 0 else None
+        if dies != "before":
+            super().move(draft, target if self.dies else f"{target}.{TaskContext.get().partitionId()}")
+        if dies:
+            raise OSError("made-up loss of an executor")
+
+
+@pytest.mark.usefixtures("tiny_sizes")
+class TestWriters:
+    @pytest.mark.parametrize("dies", ["before", "after"])
+    def test_a_task_that_dies_leaves_whole_files_and_no_drafts(self, spark, tmp_path, monkeypatch, dies):
+        monkeypatch.setattr(files, "task_filesystem", lambda _, folder: (TaskAwareFilesystem(dies), folder))
+        lines = spark.range(3000).select(
+            F.when(F.col("id") < 5, "a/short").otherwise("a/long").alias("file_path"),
+            F.col("id").alias("line_no"),
+            F.col("id").cast("string").alias("line_text"),
+        )
+        files.write_text_files(lines, str(tmp_path))
+        files.gzip_files(lines.select("file_path").distinct(), str(tmp_path))
+
+        assert sorted(path.name for path in tmp_path.rglob("*")) == ["a", "long", "long.gz", "short", "short.gz"]
+        joined = written_lines(tmp_path / "a/short.gz") + written_lines(tmp_path / "a/long.gz")
+        assert joined == [str(number) for number in range(3000)]
+
+    def test_small_files_of_one_partition_are_written_by_several_tasks(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(files, "task_filesystem", lambda _, folder: (TaskAwareFilesystem(None), folder))
+        names = spark.range(50, numPartitions=1).select(F.col("id").cast("string").alias("file_path"))
+        files.write_small_files(names.withColumn("file_text", F.lit("x")), str(tmp_path))
+        assert len({path.suffix for path in tmp_path.iterdir()}) >= min(spark.sparkContext.defaultParallelism, 4)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -94,8 +94,8 @@ class TestArchives:
             lines = originals[row.file_kind].get(row.acc, [])
             checksums = [zlib.crc32(f"{place}:{line.strip(BLANKS)}".encode()) for place, line in enumerate(lines, 1)]
             assert (row.line_count, row.checksum) == (len(lines), sum(checksums))
-        in_parts = tmp_path / "archives/%B%C3%A9ta_%C3%97_dua/GCA_2.1.fasta.gz"
-        assert in_parts.is_dir() and written_lines(in_parts) == originals["fasta_gz"]["GCA_2.1"]
+        longest = tmp_path / "archives/Béta_×_dua/GCA_2.1.fasta.gz"
+        assert longest.is_file() and written_lines(longest) == originals["fasta_gz"]["GCA_2.1"]
 
 
 def test_metrics_and_statistics_files(spark, data_dir, tmp_path):
