@@ -45,11 +45,20 @@ def held_out_probabilities(examples: DataFrame) -> DataFrame:
         ((others["true_tokens"] + 1) / (others["true_tokens"] + others["false_tokens"] + 2)).alias("base_rate"),
     )
 
-    sightings = examples.select("acc", "transcript_id", "label", F.explode_outer("tokens").alias("token"))
+    # An example's tokens are counted within its row, so a long transcript makes a row per kind of codon at most.
+    times = F.col("times")
+    sightings = checkpointed(
+        examples.withColumn("token", F.explode_outer(F.array_distinct("tokens")))
+        .withColumn("times", F.col("size") - F.size(F.array_remove("tokens", F.col("token"))))
+        .select("acc", "transcript_id", "label", "token", "times")
+    )
     own_counts = checkpointed(
         sightings.where(F.col("token").isNotNull())
         .groupBy("acc", "token")
-        .agg(F.count_if(label).alias("own_true"), F.count_if(~label).alias("own_false"))
+        .agg(
+            F.sum(F.when(label, times).otherwise(0)).alias("own_true"),
+            F.sum(F.when(~label, times).otherwise(0)).alias("own_false"),
+        )
     )
     all_counts = own_counts.groupBy("token").agg(
         F.sum("own_true").alias("all_true"), F.sum("own_false").alias("all_false")
@@ -67,7 +76,7 @@ def held_out_probabilities(examples: DataFrame) -> DataFrame:
     evidence = (
         salted_lookup(sightings, weights, ["acc", "token"], salt_by="transcript_id", how="left")
         .groupBy("acc", "transcript_id", "label")
-        .agg((F.coalesce(F.sum("weight"), F.lit(0)) / 1e9).alias("evidence"))
+        .agg((F.coalesce(F.sum(F.col("weight") * times), F.lit(0)) / 1e9).alias("evidence"))
     )
     probability = 1 / (1 + F.exp(-(F.col("prior_log_odds") + F.col("evidence"))))
     return salted_lookup(evidence, priors, ["acc"], salt_by="transcript_id").select(

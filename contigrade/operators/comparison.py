@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.graph import connected_components
-from contigrade.functions.skew import SALTS, salted_join, salted_lookup
+from contigrade.functions.skew import salted_join, salted_lookup
 from contigrade.functions.text import count_letters, reverse_complement
 from contigrade.scratch import checkpointed
 from contigrade.settings import MIN_CONTIG_BP
@@ -29,6 +29,8 @@ SKETCH_BINS = 1000
 BINS_PER_BAND = 5
 # About so many sketches are compared with as many others at once.
 PANEL_SIZE = 256
+# The most sketches that are merged in one go.
+MERGE_FAN_IN = 16
 
 
 def contig_fingerprints(fasta_lines: DataFrame) -> DataFrame:
@@ -114,19 +116,24 @@ def word_sketches(fasta_lines: DataFrame, bins: int) -> DataFrame:
         .sortWithinPartitions("acc")
         .mapInArrow(sketch, "acc string, total_words long, minima array<float>")
         .where(F.col("total_words") > 0)
+        .withColumn("branch", F.spark_partition_id())
     )
-    # A huge genome has sketches from very many tasks, so they are merged in two steps.
+    # A huge genome has a sketch from every task. They are merged up a tree whose leaves are the partitions.
     partial = F.col("partial")
     merged = F.reduce(
         F.slice(partial, 2, F.size(partial)), partial[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y))
     )
-    for keys in (["acc", F.pmod(F.xxhash64("minima"), F.lit(SALTS))], ["acc"]):
+    branches = int(fasta_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while branches:
+        branches = (branches - 1) // MERGE_FAN_IN
+        parent = F.floor(F.col("branch") / MERGE_FAN_IN) if branches else F.lit(0)
         sketches = (
-            sketches.groupBy(*keys)
+            sketches.withColumn("branch", parent)
+            .groupBy("acc", "branch")
             .agg(F.sum("total_words").alias("total_words"), F.collect_list("minima").alias("partial"))
-            .select("acc", "total_words", merged.alias("minima"))
+            .select("acc", "branch", "total_words", merged.alias("minima"))
         )
-    return sketches
+    return sketches.drop("branch")
 
 
 def duplicate_contigs(spark: SparkSession, data_dir: str, min_contig_bp: int = MIN_CONTIG_BP) -> DataFrame:

@@ -5,7 +5,7 @@ its ``_SUCCESS`` marker into it, so readers and later steps ignore whatever a st
 """
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.skew import BLOCK_LINES, salted_lookup
@@ -22,16 +22,17 @@ METRIC_STORE = (
     "species string, acc string, written_at timestamp_ntz, file_id long, "
     "metric_name string, value_text string, value_num double"
 )
+# Every so many steps, the metric store is written out in full.
+STEPS_PER_SNAPSHOT = 16
 
 
-def _steps(spark: SparkSession, table_dir: str) -> tuple[list[str], str]:
-    """The folders of a table's finished steps, oldest first, and an unused folder for the next step."""
+def _steps(spark: SparkSession, table_dir: str) -> tuple[list[int], int]:
+    """The numbers of a table's finished steps, oldest first, and an unused number for the next step."""
     filesystem, root = task_filesystem(spark, table_dir)
     found = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
     numbers = sorted(int(entry.base_name) for entry in found if entry.base_name.isdigit())
     markers = filesystem.get_file_info([f"{root}/{number}/_SUCCESS" for number in numbers])
-    finished = [f"{table_dir}/{number}" for number, marker in zip(numbers, markers) if marker.is_file]
-    return finished, f"{table_dir}/{max(numbers, default=0) + 1}"
+    return [number for number, marker in zip(numbers, markers) if marker.is_file], max(numbers, default=0) + 1
 
 
 def extend_assembly_table(
@@ -43,7 +44,8 @@ def extend_assembly_table(
     costs only the genomes that are left. An accession without FASTA is stored as ``skipped``.
     """
     spark = accessions.sparkSession
-    finished, next_step = _steps(spark, table_dir)
+    steps, next_number = _steps(spark, table_dir)
+    finished, next_step = [f"{table_dir}/{number}" for number in steps], f"{table_dir}/{next_number}"
     stored = spark.read.schema(ASSEMBLY_TABLE).parquet(*finished)
 
     left_to_do = checkpointed(accessions.select("acc").distinct().join(stored, "acc", "left_anti"))
@@ -71,14 +73,25 @@ def merge_metric_files(qc_files: DataFrame, store_dir: str) -> DataFrame:
     A version without metrics, such as a placeholder, stays as one row without a name, so that an older
     version arriving afterwards can't bring the figures back. Batches may come in any order, or twice.
 
-    Each merge stores a full snapshot, of some twenty rows per genome. Only the newest one is ever read.
+    A merge stores only the samples that it changes, and a reader takes each sample's newest version. To keep
+    reading cheap, every sixteenth step holds the whole table. The folders before it are then no longer read.
     """
     spark = qc_files.sparkSession
     sample = ["species", "acc"]
     version = F.struct("written_at", "file_id")
-    finished, next_step = _steps(spark, store_dir)
-    stored = spark.read.schema(METRIC_STORE).parquet(*finished[-1:])
 
+    def read_store(steps: list[int]) -> DataFrame:
+        snapshot = max((number for number in steps if number % STEPS_PER_SNAPSHOT == 0), default=0)
+        return (
+            spark.read.schema(METRIC_STORE)
+            .parquet(*[f"{store_dir}/{number}" for number in steps if number >= snapshot])
+            .withColumn("is_newest", version == F.max(version).over(Window.partitionBy(*sample)))
+            .where(F.col("is_newest"))
+            .drop("is_newest")
+        )
+
+    finished, next_step = _steps(spark, store_dir)
+    stored = read_store(finished)
     newer_files = checkpointed(
         current_versions(qc_files.where(F.col("kind") == "metrics"))
         .join(stored.groupBy(*sample).agg(F.max(version).alias("stored_version")), sample, "left")
@@ -92,11 +105,12 @@ def merge_metric_files(qc_files: DataFrame, store_dir: str) -> DataFrame:
         .agg(F.max_by(F.col("cells")[1], "place").alias("value_text"))
         .withColumn("value_num", parse_number(F.col("value_text")))
     )
-    stored.join(newer_files, sample, "left_anti").unionByName(new_rows).write.parquet(next_step)
+    if next_step % STEPS_PER_SNAPSHOT == 0:
+        new_rows = stored.join(newer_files, sample, "left_anti").unionByName(new_rows)
+    new_rows.write.parquet(f"{store_dir}/{next_step}")
 
     return (
-        spark.read.schema(METRIC_STORE)
-        .parquet(next_step)
+        read_store([*finished, next_step])
         .where(F.col("metric_name").isNotNull())
         .select(*sample, "metric_name", "value_text", "value_num", "file_id")
     )
