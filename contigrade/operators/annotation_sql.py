@@ -285,3 +285,15 @@ FROM accepted h LEFT JOIN genes g
     ON g.acc = h.acc AND g.seqid = h.seq_id AND g.lo <= greatest(hit_start, hit_end)
         AND g.hi >= least(hit_start, hit_end)
 WHERE complete AND h.acc IN (SELECT acc FROM gff_lines) GROUP BY h.acc, lineage"""
+
+SINGLE_COPY_MARKER_EXPORT_SQL = f"""
+WITH {MANIFEST}, {FASTA}, {MARKER_STATES},
+stretches AS (
+    SELECT marker_id, acc, lineage, seq_id, least(hit_start, hit_end) AS start_pos,
+        greatest(hit_start, hit_end) AS end_pos, CASE WHEN bool_or(strand = '-') THEN '-' ELSE '+' END AS strand
+    FROM accepted JOIN states USING (acc, marker_id)
+    WHERE complete AND places = 1 AND lineage IN ({LINEAGES}) AND acc IN (SELECT acc FROM samples) GROUP BY ALL)
+SELECT s.*, CASE strand WHEN '-' THEN {other_strand("c.bases[start_pos:end_pos]")} ELSE c.bases[start_pos:end_pos] END
+    AS bases, count(*) OVER (PARTITION BY marker_id) AS assemblies
+FROM stretches s JOIN named_contigs c ON c.acc = s.acc AND c.seqid = s.seq_id
+WHERE start_pos >= 1 AND end_pos <= length_bp"""

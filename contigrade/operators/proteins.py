@@ -7,9 +7,10 @@ repeat rows and name unknown transcripts, and a NaN in them means that there is
 
 import itertools
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.graph import connected_components
@@ -17,12 +18,13 @@ from contigrade.functions.layout import to_path_name
 from contigrade.functions.skew import salted_lookup
 from contigrade.functions.text import reverse_complement
 from contigrade.operators.completeness import annotated_scores, score_line
+from contigrade.operators.taxonomy import kingdoms_of
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.settings import ANALYSES, DB_TAGS, LINEAGES, MAX_EVALUE, MIN_CODING_SCORE
 from contigrade.sources.fasta import spliced_bases
 from contigrade.sources.files import write_small_files, write_text_files
-from contigrade.sources.gff import first_per_id, transcript_pieces
-from contigrade.sources.manifest import manifest_entries
+from contigrade.sources.gff import first_per_id, gff_features, transcript_pieces
+from contigrade.sources.manifest import manifest_entries, resolve_accessions
 from contigrade.sources.results import lineage_labels
 
 # The standard genetic code, with the codons in the usual order TTT, TTC, TTA, TTG, TCT and so on.
@@ -32,6 +34,7 @@ GENETIC_CODE = dict(
         "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG",
     )
 )
+STOP_CODONS = [codon for codon, residue in GENETIC_CODE.items() if residue == "*"]
 # The first and last two bases of the introns that the spliceosomes recognise.
 SPLICE_MOTIFS = ("GT-AG", "GC-AG", "AT-AC")
 
@@ -102,13 +105,12 @@ def coding_model_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
     gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
 
-    stop_codons = [codon for codon, residue in GENETIC_CODE.items() if residue == "*"]
     inner_codons = F.slice("codons", 1, F.greatest(F.array_size("codons") - 1, F.lit(0)))
     models = coding_sequences(fasta_lines, gff_lines).select(
         "acc",
         F.col("coding").startswith("ATG").alias("has_start"),
-        F.coalesce(F.try_element_at("codons", F.lit(-1)).isin(stop_codons), F.lit(False)).alias("has_stop"),
-        F.arrays_overlap(inner_codons, F.lit(stop_codons)).alias("stops_early"),
+        F.coalesce(F.try_element_at("codons", F.lit(-1)).isin(STOP_CODONS), F.lit(False)).alias("has_stop"),
+        F.arrays_overlap(inner_codons, F.lit(STOP_CODONS)).alias("stops_early"),
     )
     has_start, has_stop = F.col("has_start"), F.col("has_stop")
     return (
@@ -170,78 +172,121 @@ def transcript_verdicts(transcript_calls: DataFrame) -> DataFrame:
     )
 
 
+def evidence_tables(analyses: Sequence[str], lineages: Sequence[str]) -> list[str]:
+    """The tables of outside evidence that the analyses read. Without lineages there are no markers to look for."""
+    if unknown := set(analyses) - set(ANALYSES):
+        raise ValueError(f"Unknown analyses {sorted(unknown)}; choose from {list(ANALYSES)}")
+    return sorted({table for name in analyses if lineages or name != "markers" for table in ANALYSES[name]})
+
+
 def annotation_statistics(
-    gff_lines: DataFrame, data_dir: str, analyses: Sequence[str], db_tags: Sequence[str], lineages: Sequence[str]
+    annotations: DataFrame,
+    tables: Mapping[str, DataFrame],
+    analyses: Sequence[str],
+    db_tags: Sequence[str],
+    lineages: Sequence[str],
 ) -> DataFrame:
-    """Run the chosen analyses on every annotation: a row per accession, with its TSV in ``file_text``.
+    """Run the chosen analyses on each ``acc`` of ``annotations``: a row for each, with its TSV in ``file_text``.
 
-    An evidence table in ``data_dir`` is only read if one of the analyses needs it.
+    ``tables`` holds ``fasta_lines``, ``gff_lines`` and the :func:`evidence_tables`. A ``taxid`` column of
+    ``annotations`` goes into the TSV, and the taxonomy analysis needs it.
     """
-    if unknown := set(analyses) - set(ANALYSES):
-        raise ValueError(f"Unknown analyses {sorted(unknown)}; choose from {ANALYSES}")
-    spark = gff_lines.sparkSession
-    transcript = ["acc", "transcript_id"]
-    transcripts = first_per_id(gff_lines, "mRNA", "transcript_id").select(*transcript)
-    annotations = gff_lines.select("acc").distinct()
-
-    # Each analysis adds columns with their headings in the TSV. A share also says which transcripts count.
-    headings = {"acc": "Accession"}
-    shares: dict[str, Column] = {}
+    gff_lines, transcript = tables["gff_lines"], ["acc", "transcript_id"]
+    headings = {"acc": "Accession"} | ({"taxid": "NCBI_TaxID"} if "taxid" in annotations.columns else {})
+    statistics = annotations
+
+    # Most analyses add findings: rows with yes-or-no columns about transcripts. They all meet in one aggregation, in
+    # which a column ending in _pct becomes a share of the transcripts and any other a count.
+    findings = [
+        gff_features(gff_lines, "mRNA")
+        .where(F.col("id").isNotNull())
+        .select("acc", F.col("id").alias("transcript_id"), F.lit(True).alias("transcripts"))
+    ]
     if "gene_models" in analyses:
         genes = (
             first_per_id(gff_lines, "gene", "gene_id")
             .groupBy("acc")
             .agg(F.count("*").alias("genes"), F.avg(F.col("end") - F.col("start") + 1).alias("mean_gene_bp"))
         )
-        annotations = annotations.join(genes, "acc", "left").fillna({"genes": 0})
+        statistics = statistics.join(genes, "acc", "left").fillna({"genes": 0})
         headings["genes"] = "Gene_Models (N)"
         headings["transcripts"] = "Transcript_Models (N)"
         headings["mean_gene_bp"] = "Mean Gene Length (bp)"
 
+    if "gene_structure" in analyses:
+        utrs = gff_features(gff_lines, "five_prime_UTR", "three_prime_UTR").select(
+            "acc",
+            F.explode("parents").alias("transcript_id"),
+            (F.col("type") == "five_prime_UTR").alias("with_utr5"),
+            (F.col("type") == "three_prime_UTR").alias("with_utr3"),
+        )
+        last_codon = F.substr("coding", F.length("coding") - F.length("coding") % 3 - 2, F.lit(3))
+        is_complete = F.col("coding").startswith("ATG") & last_codon.isin(STOP_CODONS)
+        models = coding_sequences(tables["fasta_lines"], gff_lines)
+        findings += [utrs, models.select(*transcript, is_complete.alias("complete_models"))]
+        headings["with_utr5"] = "Transcripts with 5'UTR (N)"
+        headings["with_utr3"] = "Transcripts with 3'UTR (N)"
+        headings["complete_models"] = "Complete_Models (N)"
+
     if "markers" in analyses and lineages:
-        markers = spark.read.parquet(f"{data_dir}/markers.parquet")
-        marker_hits = spark.read.parquet(f"{data_dir}/marker_hits.parquet")
         score_lines = []
         for lineage, label in lineage_labels(lineages).items():
             score_lines.append(F.max(F.when(F.col("lineage") == lineage, score_line())).alias(f"{label}_scores"))
             headings[f"{label}_scores"] = f"Annotation_BUSCO_{lineage}"
-        scores = annotated_scores(gff_lines, markers, marker_hits, lineages).groupBy("acc").agg(*score_lines)
-        annotations = annotations.join(scores, "acc", "left")
+        scores = annotated_scores(gff_lines, tables["markers"], tables["marker_hits"], lineages)
+        statistics = statistics.join(scores.groupBy("acc").agg(*score_lines), "acc", "left")
 
-    if "coding" in analyses or "transposons" in analyses:
-        verdicts = transcript_verdicts(spark.read.parquet(f"{data_dir}/transcript_calls.parquet"))
-        transcripts = transcripts.join(verdicts, transcript, "left")
     if "coding" in analyses:
-        shares["coding_pct"] = F.col("coding_score") >= MIN_CODING_SCORE
+        is_coding = (F.col("coding_score") >= MIN_CODING_SCORE) & ~F.isnan("coding_score")
+        findings.append(tables["transcript_calls"].select(*transcript, is_coding.alias("coding_pct")))
         headings["coding_pct"] = "PSAURON Coding (%)"
     if "transposons" in analyses:
-        shares["transposon_pct"] = F.col("transposon")
+        findings.append(tables["transcript_calls"].select(*transcript, F.col("transposon").alias("transposon_pct")))
         headings["transposon_pct"] = "DETENGA_FP%"
 
+    if "taxonomy" in analyses:
+        kingdoms = kingdoms_of(tables["taxa"])
+        by_text = kingdoms.select(F.col("taxid").cast("string"), F.col("kingdom").alias("own_kingdom"))
+        own_kingdoms = salted_lookup(annotations, by_text, ["taxid"], salt_by="acc").select("acc", "own_kingdom")
+        hits = tables["protein_hits"].where(F.col("evalue") <= MAX_EVALUE).withColumnRenamed("subject_taxid", "taxid")
+        hits = salted_lookup(hits, kingdoms, ["taxid"], salt_by=F.struct(*transcript), how="left")
+        hits = salted_lookup(hits, own_kingdoms, ["acc"], salt_by="transcript_id", how="left")
+        agrees = F.col("kingdom") == F.col("own_kingdom")
+        findings.append(hits.select(*transcript, F.lit(True).alias("with_hit"), agrees.alias("consistent")))
+        headings["with_hit"] = "OMArk With Hits (N)"
+        headings["consistent"] = "OMArk Consistent (N)"
+
     if "homology" in analyses:
-        supported = (
-            spark.read.parquet(f"{data_dir}/protein_hits.parquet")
-            .where((F.col("evalue") <= MAX_EVALUE) & F.col("db_tag").isin(list(db_tags)))
-            .groupBy(*transcript)
-            .agg(F.collect_set("db_tag").alias("db_tags"))
+        names = {tag: re.sub(r"\W", "_", tag.lower()) + "_pct" for tag in db_tags}
+        hits = tables["protein_hits"].where((F.col("evalue") <= MAX_EVALUE) & F.col("db_tag").isin(list(db_tags)))
+        findings.append(hits.select(*transcript, *[(F.col("db_tag") == tag).alias(names[tag]) for tag in names]))
+        headings |= {name: f"ProteinsWith{tag}Hits (%)" for tag, name in names.items()}
+
+    all_findings = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), findings)
+    shares = [name for name in all_findings.columns if name.endswith("_pct")]
+    counts = [name for name in all_findings.columns if name not in (*transcript, *shares)]
+    transcript_figures = (
+        all_findings.groupBy(*transcript)
+        .agg(*[F.bool_or(name).alias(name) for name in (*counts, *shares)])
+        .where(F.col("transcripts"))
+        .groupBy("acc")
+        .agg(
+            *[F.count_if(name).alias(name) for name in counts],
+            *[(100 * F.count_if(name) / F.count("*")).alias(name) for name in shares],
         )
-        transcripts = transcripts.join(supported, transcript, "left")
-        for tag in db_tags:
-            name = re.sub(r"\W", "_", tag.lower()) + "_pct"
-            shares[name] = F.array_contains("db_tags", tag)
-            headings[name] = f"ProteinsWith{tag}Hits (%)"
-
-    transcript_figures = transcripts.groupBy("acc").agg(
-        F.count("*").alias("transcripts"),
-        *[(100 * F.count_if(counts) / F.count("*")).alias(name) for name, counts in shares.items()],
     )
-    fractional = [*shares, "mean_gene_bp"]
-    cells = [F.col(name).cast("decimal(15,2)") if name in fractional else F.col(name) for name in headings]
-    row = F.array_join(F.array(*[cell.cast("string") for cell in cells]), "\t", null_replacement="NA")
+
+    cells = []
+    for name in headings:
+        cell = F.col(name).cast("decimal(15,2)") if name in (*shares, "mean_gene_bp") else F.col(name)
+        for character in "%\t\r\n" if name in ("acc", "taxid") else "":
+            cell = F.replace(cell, F.lit(character), F.lit(f"%{ord(character):02X}"))
+        cells.append(cell.cast("string"))
+    row = F.array_join(F.array(*cells), "\t", null_replacement="NA")
     file_text = F.concat(F.lit("\t".join(headings.values()) + "\n"), row, F.lit("\n"))
     return (
-        annotations.join(transcript_figures, "acc", "left")
-        .fillna({"transcripts": 0})
+        statistics.join(transcript_figures, "acc", "left")
+        .fillna(0, subset=counts)
         .select(*headings, file_text.alias("file_text"))
     )
 
@@ -256,16 +301,22 @@ def annotation_qc(
 ) -> DataFrame:
     """Evaluate each sample's annotation: gene models, coding scores, transposon share and database support.
 
-    The further analysis ``markers`` adds the annotation's completeness for each of the ``lineages``.
+    Further analyses add stated UTRs and complete models (``gene_structure``), the completeness for each of the
+    ``lineages`` (``markers``), and the proteins that match their own kingdom (``taxonomy``).
     Writes the table ``annotation_qc``, a ``stats/<species>/<accession>.tsv`` for each sample, and
     ``skipped`` with the samples that lack a genome or an annotation.
     """
     output_dir = output_dir or new_work_folder(spark, "annotation_qc")
     entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    genomes = spark.read.parquet(f"{data_dir}/fasta_lines.parquet").select("acc").distinct()
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
-
-    statistics = annotation_statistics(gff_lines, data_dir, analyses, db_tags, lineages)
+    table_names = ["fasta_lines", "gff_lines", *evidence_tables(analyses, lineages)]
+    tables = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in table_names}
+    genomes = tables["fasta_lines"].select("acc").distinct()
+    annotations = tables["gff_lines"].select("acc").distinct()
+    if "taxonomy" in analyses:
+        accessions = resolve_accessions(entries, spark.read.parquet(f"{data_dir}/taxonomy_files.parquet"))
+        annotations = annotations.join(accessions.select("acc", "taxid"), "acc")
+
+    statistics = annotation_statistics(annotations, tables, analyses, db_tags, lineages)
     lacks = F.when(F.col("has_fasta").isNull(), "FASTA").when(F.col("file_text").isNull(), "annotation")
     samples = checkpointed(
         entries.select("species", "acc")

@@ -358,3 +358,22 @@ moves AS (
 SELECT m.*, CASE WHEN file_path IS NULL THEN 'copy' WHEN NOT incomplete AND a.size_bytes = m.size_bytes THEN 'skip'
     ELSE 'replace' END AS action
 FROM moves m LEFT JOIN artifacts a ON file_path = target_path"""
+
+CLADE_GENE_COMPLETENESS_SQL = f"""
+WITH RECURSIVE {MANIFEST}, {TAXIDS}, {ANCESTRY},
+subjects AS (SELECT DISTINCT acc, taxid, subject_id FROM protein_hits JOIN accessions USING (acc) WHERE evalue <= 1e-5),
+members AS (SELECT DISTINCT acc, ancestor, len(path) AS steps FROM subjects s JOIN ancestry a ON a.taxid::VARCHAR = s.taxid),
+sizes AS (SELECT ancestor, count(*) AS n FROM members GROUP BY ALL HAVING n >= 5),
+clades AS (
+    SELECT acc, arg_min(ancestor, steps) AS clade_taxid, arg_min(n, steps) AS clade_assemblies
+    FROM members JOIN sizes USING (ancestor) GROUP BY ALL),
+common AS (
+    SELECT ancestor AS clade_taxid, subject_id FROM members JOIN sizes USING (ancestor) JOIN subjects USING (acc)
+    GROUP BY ancestor, subject_id, n HAVING 2 * count(*) >= n),
+scored AS (
+    SELECT c.acc, clade_taxid, clade_assemblies, count(common.subject_id) AS conserved, count(s.acc) AS n_found
+    FROM clades c LEFT JOIN common USING (clade_taxid)
+        LEFT JOIN subjects s ON s.acc = c.acc AND s.subject_id = common.subject_id
+    GROUP BY ALL)
+SELECT *, conserved - n_found AS n_missing, 100 * n_found / nullif(conserved, 0) AS found_pct
+FROM (SELECT DISTINCT acc FROM subjects) LEFT JOIN scored USING (acc)"""

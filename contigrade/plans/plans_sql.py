@@ -1,8 +1,9 @@
 """What the workflow and its dry run return, restated in plain DuckDB SQL, which the tests compare Spark against."""
 
-from contigrade.operators.annotation_sql import COMPLETENESS_SCORES_SQL
+from contigrade.operators.annotation_sql import CODING_MODEL_COMPLETENESS_SQL, COMPLETENESS_SCORES_SQL
+from contigrade.operators.reports_sql import ANCESTRY
 from contigrade.operators.sequence_sql import ASSEMBLY_METRICS_SQL
-from contigrade.sources.sources_sql import GFF, LISTING, MANIFEST
+from contigrade.sources.sources_sql import GFF, LISTING, MANIFEST, TAXIDS
 
 RESUME_PLAN_SQL = f"""
 WITH RECURSIVE {MANIFEST}, {LISTING},
@@ -41,3 +42,23 @@ SELECT species, acc,
 FROM samples LEFT JOIN ({ASSEMBLY_METRICS_SQL}) USING (acc) LEFT JOIN gene_counts g USING (acc)
     LEFT JOIN ({COMPLETENESS_SCORES_SQL}) USING (species, acc)
 GROUP BY ALL"""
+
+ANNOTATION_REPORT_RUN_SQL = f"""
+WITH RECURSIVE {MANIFEST}, {TAXIDS}, {GFF}, {ANCESTRY},
+kingdoms AS (
+    SELECT a.taxid, arg_min(ancestor, len(path)) AS kingdom FROM ancestry a JOIN taxa t ON t.taxid = a.ancestor
+    WHERE taxon_rank = 'kingdom' GROUP BY ALL),
+judged AS (
+    SELECT acc, transcript_id, bool_or(own.kingdom = matched.kingdom) AS agrees
+    FROM protein_hits JOIN transcripts USING (acc, transcript_id) JOIN accessions USING (acc)
+        LEFT JOIN kingdoms own ON own.taxid::VARCHAR = accessions.taxid
+        LEFT JOIN kingdoms AS matched ON matched.taxid = subject_taxid
+    WHERE evalue <= 1e-5 GROUP BY ALL)
+SELECT species, acc, taxid, (SELECT count(*) FROM genes WHERE acc = s.acc) AS genes,
+    (SELECT count(*) FROM transcripts WHERE acc = s.acc) AS transcripts,
+    (SELECT count(DISTINCT transcript_id) FROM pieces WHERE acc = s.acc AND type = 'five_prime_UTR') AS with_utr5,
+    (SELECT count(DISTINCT transcript_id) FROM pieces WHERE acc = s.acc AND type = 'three_prime_UTR') AS with_utr3,
+    coalesce(complete, 0) AS complete_models, (SELECT count(*) FROM judged WHERE acc = s.acc) AS with_hit,
+    (SELECT count(*) FROM judged WHERE acc = s.acc AND agrees) AS consistent
+FROM samples s JOIN accessions USING (acc) LEFT JOIN ({CODING_MODEL_COMPLETENESS_SQL}) USING (acc)
+WHERE acc IN (SELECT acc FROM fasta_lines) AND acc IN (SELECT acc FROM gff_lines)"""

@@ -12,12 +12,22 @@ MIN_CONTIG_BP = 500
 MAX_EVALUE = 1e-5
 # A transcript scoring at least this is taken to code for a real protein.
 MIN_CODING_SCORE = 0.5
-# Parts of the annotation QC, and the protein databases that it looks for support in.
-ANALYSES = ("gene_models", "markers", "coding", "transposons", "homology")
+# The parts of the annotation QC, with the tables that each needs besides genomes and annotations.
+ANALYSES = {
+    "gene_models": (),
+    "gene_structure": (),
+    "markers": ("markers", "marker_hits"),
+    "coding": ("transcript_calls",),
+    "transposons": ("transcript_calls",),
+    "taxonomy": ("taxa", "protein_hits"),
+    "homology": ("protein_hits",),
+}
+# The protein databases that the homology analysis looks for support in.
 DB_TAGS = ("TREMBL", "SWISSPROT")
 # Footprint model: power drawn by a busy core, and the world-average carbon intensity of electricity.
 WATTS_PER_CORE = 10.0
 CO2_G_PER_KWH = 475.0
+PLOT_FORMATS = ("svg", "html")
 
 
 @dataclass(frozen=True)
@@ -29,5 +39,14 @@ class RunSettings:
     default_prefix: str = DEFAULT_PREFIX
     min_contig_bp: int = MIN_CONTIG_BP
     annotation_qc: bool = True
-    analyses: tuple[str, ...] = ("gene_models", "markers")
+    analyses: tuple[str, ...] = ("gene_models", "gene_structure", "markers")
     db_tags: tuple[str, ...] = DB_TAGS
+    # Absolute, or relative to the output root. By default each layout has its own.
+    report_dir: str | None = None
+    plot_format: str = "svg"
+    watts_per_core: float = WATTS_PER_CORE
+    co2_g_per_kwh: float = CO2_G_PER_KWH
+
+    def __post_init__(self) -> None:
+        if self.plot_format not in PLOT_FORMATS:
+            raise ValueError(f"Unknown plot format {self.plot_format}; choose from {PLOT_FORMATS}")

@@ -28,6 +28,7 @@ from tests.helpers import assert_matches_sql
 SQL_OF_JOB = {
     workflow.resume_plan: plans_sql.RESUME_PLAN_SQL,
     workflow.genome_qc_run: plans_sql.GENOME_QC_RUN_SQL,
+    workflow.annotation_report_run: plans_sql.ANNOTATION_REPORT_RUN_SQL,
     manifest.manifest_resolve: sources_sql.MANIFEST_RESOLVE_SQL,
     manifest.manifest_validation: sources_sql.MANIFEST_VALIDATION_SQL,
     manifest.taxonomy_scan: sources_sql.TAXONOMY_SCAN_SQL,
@@ -47,6 +48,7 @@ SQL_OF_JOB = {
     comparison.assembly_version_changes: sequence_sql.ASSEMBLY_VERSION_CHANGES_SQL,
     comparison.redundant_assembly_groups: sequence_sql.REDUNDANT_ASSEMBLY_GROUPS_SQL,
     completeness.completeness_scores: annotation_sql.COMPLETENESS_SCORES_SQL,
+    completeness.single_copy_marker_export: annotation_sql.SINGLE_COPY_MARKER_EXPORT_SQL,
     completeness.annotation_completeness: annotation_sql.ANNOTATION_COMPLETENESS_SQL,
     completeness.marker_recovery: annotation_sql.MARKER_RECOVERY_SQL,
     completeness.markers_missed_by_annotation: annotation_sql.MARKERS_MISSED_BY_ANNOTATION_SQL,
@@ -71,6 +73,7 @@ SQL_OF_JOB = {
     taxonomy.taxon_rollup: reports_sql.TAXON_ROLLUP_SQL,
     taxonomy.taxonomic_consistency: reports_sql.TAXONOMIC_CONSISTENCY_SQL,
     taxonomy.protein_taxon_composition: reports_sql.PROTEIN_TAXON_COMPOSITION_SQL,
+    taxonomy.clade_gene_completeness: reports_sql.CLADE_GENE_COMPLETENESS_SQL,
     ranking.best_assembly_per_species: reports_sql.BEST_ASSEMBLY_PER_SPECIES_SQL,
     ranking.metric_outliers: reports_sql.METRIC_OUTLIERS_SQL,
     reports.assembly_report: reports_sql.ASSEMBLY_REPORT_SQL,

@@ -2,12 +2,18 @@
 
 import gzip
 import random
+import re
 import zipfile
+from contextlib import nullcontext
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
+from pyspark import TaskContext
 
 from contigrade.__main__ import main
+from contigrade.sources import files as file_layer
 from contigrade.sources.acquisition import download_genomes, load_run_folder
 from contigrade.sources.fasta import ingest_fasta
 from contigrade.sources.files import list_files, write_text_files
@@ -23,28 +29,19 @@ def write_files(folder, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def many_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-@pytest.mark.usefixtures("tiny_sizes", "many_splits")
+@pytest.mark.usefixtures("tiny_sizes")
 class TestGenomeFiles:
-    @pytest.mark.parametrize("nameable", [1, 100])
-    def test_fasta_reads_the_same_split_gzipped_or_in_parts(self, spark, awkward_dir, tmp_path, monkeypatch, nameable):
-        monkeypatch.setattr("contigrade.sources.files.MAX_NAMED_FILES", nameable)
+    def test_fasta_reads_the_same_in_ranges_gzipped_or_written_in_parts(self, spark, awkward_dir, tmp_path):
         lines = lines_by_accession(awkward_dir, "fasta_lines")["GCA_2.1"]
         text = "\n".join(lines)
         # The cut-off and the fake archive are corrupt on purpose.
         files = {
-            "deep/er/plain é.fna": text,
+            "deep/er/plain é.fna": "\ufeff" + text,
             "zipped.fasta.gz": gzip.compress(text.encode()),
             "zipped.fna": ">second copy\nA",
             "cut_off.fa.gz": gzip.compress(text.encode())[:-500],
             "fake.fa.gz": ">x\nACGT",
-            "holed.fna/part-000001-of-000002-holed.fna": ">x\nACGT",
+            ".staging-1/draft.fna": ">x\nACGT",
             "empty.fna": "",
             "notes.txt": ">x\nACGT",
         }
@@ -65,7 +62,6 @@ class TestGenomeFiles:
         assert warnings == {
             "cut_off.fa.gz": "unreadable",
             "fake.fa.gz": "unreadable",
-            "holed.fna": "parts are missing",
             "zipped.fna": "second copy",
         }
 
@@ -91,28 +87,63 @@ class TestGenomeFiles:
             {"acc": "GCA_1.1", "line_text": lines[2], "reason": "start is 0 or after the end"},
         ]
 
-    def test_parts_follow_the_number_of_lines_however_sparse_their_numbers(self, spark, tmp_path):
+    def test_lines_keep_their_order_however_sparse_their_numbers(self, spark, tmp_path):
         sizes = {"short": 40, "long": 300}
         rows = [(name, (n - 3) * 10**9, str(n)) for name, size in sizes.items() for n in reversed(range(size))]
         write_text_files(spark.createDataFrame(rows, "file_path string, line_no long, line_text string"), str(tmp_path))
 
-        assert (tmp_path / "short").is_file() and len(list((tmp_path / "long").iterdir())) == 5
+        assert sorted(tmp_path.rglob("*")) == [tmp_path / "long", tmp_path / "short"]
         for name, size in sizes.items():
             assert written_lines(tmp_path / name) == [str(n) for n in range(size)]
 
-    def test_listing_shows_empty_hidden_and_unfinished_files(self, spark, tmp_path):
-        rows = [(f"top/a/b/{name}", line_no, "123") for name in ("whole", "holed") for line_no in range(300)]
-        write_text_files(spark.createDataFrame(rows, "file_path string, line_no long, line_text string"), str(tmp_path))
-        (tmp_path / "top/a/b/holed/part-000003-of-000003-holed").unlink()
-        write_files(tmp_path, {"top/empty": "", "top/_x/.hidden": "ab", "elsewhere/file": "x"})
-
-        listing = list_files(spark, str(tmp_path), ["top", "absent"]).drop("modified_at")
-        assert sorted(map(tuple, listing.collect())) == [
-            ("top/_x/.hidden", 2, False),
-            ("top/a/b/holed", 1024, True),
-            ("top/a/b/whole", 1200, False),
-            ("top/empty", 0, False),
-        ]
+    def test_ranges_may_end_anywhere_in_a_line(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(file_layer, "RANGE_BYTES", 3)
+        monkeypatch.setattr(file_layer, "BUFFER_BYTES", 2)
+        rng = random.Random(2)
+        texts = {f"g{number}": "".join(rng.choices("AAé\r\n\n", k=rng.randint(1, 20))) for number in range(200)}
+        source_dir = write_files(tmp_path, {f"{acc}.fna": text for acc, text in texts.items()})
+
+        lines, _ = file_layer.scan_genome_files(spark, source_dir, "fna", r"(\w+)\.fna")
+
+        expected = [(acc, line) for acc in sorted(texts) for line in texts[acc].removesuffix("\n").split("\n")]
+        assert [(row.acc, row.line_text) for row in sorted(lines.collect())] == expected
+
+    def test_listing_shows_empty_and_hidden_files(self, spark, tmp_path):
+        write_files(tmp_path, {"top/empty": "", "top/_x/.hidden": "ab", "top/a/b/c/d": "abc", "elsewhere/file": "x"})
+        listing = list_files(spark, str(tmp_path), ["top", "absent"]).select("file_path", "size_bytes")
+        assert sorted(map(tuple, listing.collect())) == [("top/_x/.hidden", 2), ("top/a/b/c/d", 3), ("top/empty", 0)]
+
+    @pytest.mark.parametrize("left_out", [1, 5001])
+    def test_a_read_error_never_shortens_a_genome(self, spark, tmp_path, monkeypatch, left_out):
+        class Flaky:
+            """A filesystem whose files fail in their second half, in the first attempts of every task."""
+
+            def __init__(self, failing_attempts: int, path: str = ""):
+                self.failing_attempts, self.path = failing_attempts, path
+
+            def get_file_info(self, selector):
+                return fs.LocalFileSystem().get_file_info(selector)
+
+            def open_input_file(self, path: str):
+                return nullcontext(Flaky(self.failing_attempts, path))
+
+            def size(self) -> int:
+                return Path(self.path).stat().st_size
+
+            def read_at(self, size: int, offset: int) -> bytes:
+                if offset > 30_000 and TaskContext.get().attemptNumber() < self.failing_attempts:
+                    raise OSError("made-up read error")
+                return Path(self.path).read_bytes()[offset : offset + size]
+
+        copies = {f"copy{number}/g.fna": ">x\nA" for number in range(left_out)}
+        source_dir = write_files(tmp_path / "in", {"a/g.fna": ">x\n" + ("ACGT" * 15 + "\n") * 1000, **copies})
+
+        monkeypatch.setattr(file_layer, "task_filesystem", lambda _, folder: (Flaky(1), folder))
+        assert [row.length_bp for row in ingest_fasta(spark, source_dir, str(tmp_path / "out")).collect()] == [60_000]
+        assert len(written_lines(tmp_path / "out/warnings")) == left_out
+        monkeypatch.setattr(file_layer, "task_filesystem", lambda _, folder: (Flaky(99), folder))
+        with pytest.raises(Exception, match="made-up read error"):
+            ingest_fasta(spark, source_dir)
 
 
 @pytest.fixture
@@ -148,31 +179,50 @@ def test_download_retries_carries_on_and_resumes(spark, tmp_path, mirror_url):
     assert not list(tmp_path.rglob("outside.fna")) and not list((tmp_path / "root").rglob("*.zip"))
 
 
-def test_command_line_from_manifest_to_reports(spark, tmp_path, mirror_url, capsys):
-    write_files(tmp_path, {"list.tsv": "# species\taccession\nAb_c\tGCA_1.1\t5\tAc\nAb_c\tGCA_2.1\n"})
-    manifest, root = ["--manifest", str(tmp_path / "list.tsv")], ["--output-root", str(tmp_path / "root")]
-    tables = ["--data-dir", str(tmp_path / "tables")]
+def test_the_documented_commands_from_manifest_to_reports(spark, tmp_path, mirror_url, capsys, monkeypatch):
+    listing = "# species\taccession\nAb_c\tGCA_1.1\t5\tAc\nAb_c\tGCA_2.1\n"
+    write_files(tmp_path, {"list.tsv": listing})
+    monkeypatch.setattr("contigrade.__main__.PACKAGE_URL", mirror_url)
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    download, load, dry_run, run, *reporting = [
+        command.replace("/qc", f"{tmp_path}/qc").replace("list.tsv", f"{tmp_path}/list.tsv").split()
+        for command in re.findall(r"(?m)^python -m contigrade (.*)", readme)
+    ]
 
-    main(["download", *manifest, *root, "--package-url", mirror_url])
-    main(["load", "downloads", *manifest, *root, *tables])
+    main(download)
+    main(load)
     assert capsys.readouterr().out == "downloaded\t2\n"
-    main(["run", *root, *tables, "--dry-run", "--lineages"])
-    assert capsys.readouterr().out.count("missing") == 12 and not (tmp_path / "root/run").exists()
-    main(["run", *root, *tables, "--lineages"])
-    assert sorted(capsys.readouterr().out.splitlines()) == ["done\t1", "skipped\t1"]
-
-    tables = ["--data-dir", str(tmp_path / "earlier")]
-    main(["load", "results", *manifest, *root, *tables])
-    main(["load", "archives", *root, *tables])
-    assert lines_by_accession(tables[1], "fasta_lines")["GCA_1.1"][0] == ">Ac_C001 chromosome 1"
-    main(["report", *tables, "--output-dir", str(tmp_path / "again"), "--lineages"])
-    main(["usage", *tables, "--output-dir", str(tmp_path / "again")])
-    report = written_lines(tmp_path / "root/run/results/report/AssemblyQC.tsv")
+    main(dry_run)
+    assert capsys.readouterr().out.count("missing") == 12
+    with pytest.raises(FileNotFoundError, match="marker_hits"):
+        main([*run, "--lineages", "fungi_odb10"])
+    assert not (tmp_path / "qc/run").exists()
+
+    # A third accession joins the existing data folder.
+    write_files(tmp_path, {"list.tsv": f"{listing}Ab_c\tGCA_3.1\n"})
+    write_files(tmp_path, {"mirror/GCA_3.1.zip": (tmp_path / "mirror/GCA_1.1.zip").read_bytes()})
+    main(download)
+    main(load)
+    genomes = lines_by_accession(f"{tmp_path}/qc/tables", "fasta_lines")
+    assert {acc: len(lines) for acc, lines in genomes.items()} == {"GCA_1.1": 2, "GCA_3.1": 2}
+    capsys.readouterr()
+    main(run)
+    assert sorted(capsys.readouterr().out.splitlines()) == ["done\t2", "skipped\t1"]
+
+    for command in reporting:
+        main(command)
+    assert lines_by_accession(f"{tmp_path}/qc/earlier", "fasta_lines")["GCA_1.1"][0] == ">Ac_C001 chromosome 1"
+    report = written_lines(tmp_path / "qc/run/results/report/AssemblyQC.tsv")
     assert report[1].startswith("Ab_c\tGCA_1.1\t600\t1\t")
-    assert written_lines(tmp_path / "again/assembly/AssemblyQC.tsv") == report
-    assert "KiB" in (tmp_path / "again/computer_usage.log").read_text()
+    assert [line.split("\t")[:12] for line in written_lines(tmp_path / "qc/summary/assembly/AssemblyQC.tsv")] == [
+        line.split("\t") for line in report
+    ]
+    own_log, later_log = [
+        written_lines(tmp_path / f"qc/{folder}/computer_usage.log") for folder in ("run/results/report", "summary")
+    ]
+    assert own_log[4:8] == later_log[4:8] and own_log[5].split() == ["jobs:", "18"] and "(0.0 s)" not in own_log[6]
     with pytest.raises(SystemExit):
-        main(["run", *root, *tables, "--accession", "GCA_1.1"])
+        main([*run, "--accession", "GCA_1.1"])
 
 
 def test_run_folders_of_both_layouts_load_into_tables(spark, tmp_path):
