@@ -113,21 +113,25 @@ class AligningNormaliser:
         # All bytes of a character point to its first.
         origin = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * (data & 0xC0 != 0x80))
 
+        first_deleted = len(text)
         if len(self.units):
             parts, origins, copied = [], [], 0
             for start, end, replacement in self.longest_matches(data):
                 parts += [text[copied:start], replacement]
                 origins += [origin[copied:start], np.full(len(replacement), start, np.int32)]
                 copied = end
+                if not replacement:
+                    first_deleted = min(first_deleted, start)
             data = np.frombuffer(b"".join([*parts, text[copied:]]), np.uint8)
             origin = np.concatenate([*origins, origin[copied:]])
 
+        # The dummy prefix belongs where the leading spaces end.
         first = 0
         if self.remove_extra_spaces:
             is_space = data == SPACE
             stays = ~(is_space & np.append(True, is_space)[:-1])
             data, origin = data[stays], origin[stays]
-            first = origin[0] if len(origin) else len(text)
+            first = min([first_deleted, *origin[:1]])
 
         prefix = self.space if self.add_dummy_prefix and text else b""
         normalised = prefix + data.tobytes().replace(b" ", self.space)
