@@ -59,14 +59,15 @@ def learn_word_vectors(documents: DataFrame) -> np.ndarray:
     Each task sums its own texts, and Spark adds up the tasks' tables slice by slice. The sums are integers, so they
     don't depend on the partitioning. The result has ``WORD_SLOTS`` rows of unit length, or zero for unseen words.
     """
-    slices = 64
+    slices = 1024
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         positions, signs = _index_vectors(WORD_SLOTS, INDEX_ENTRIES)
         sums = np.zeros(WORD_SLOTS * DIMENSIONS)
 
         def add(texts: list[np.ndarray]) -> None:
-            left, right = np.concatenate([slots[:-1] for slots in texts]), np.concatenate([s[1:] for s in texts])
+            left = np.concatenate([slots[:-1] for slots in texts])
+            right = np.concatenate([slots[1:] for slots in texts])
             for words, neighbours in ((left, right), (right, left)):
                 for position, sign in zip(positions, signs):
                     sums[:] += np.bincount(words * DIMENSIONS + position[neighbours], sign[neighbours], len(sums))
@@ -87,8 +88,8 @@ def learn_word_vectors(documents: DataFrame) -> np.ndarray:
         totals = {}
         for number, sums in iter_rows(batches):
             totals[number] = totals.get(number, 0) + np.frombuffer(sums, "<i8")
-        for number, total in totals.items():
-            yield pa.record_batch({"slice": [number], "sums": [total.tobytes()]})
+        if totals:
+            yield pa.record_batch({"slice": list(totals), "sums": [total.tobytes() for total in totals.values()]})
 
     totals = (
         documents.select(F.col("text").cast("binary"))
