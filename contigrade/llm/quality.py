@@ -24,6 +24,7 @@ INDEX_ENTRIES = 2
 # The words that a task gathers before it adds their neighbours to the context vectors.
 CHUNK_WORDS = 1_000_000
 
+FEATURES = 2 * DIMENSIONS + 5
 HIDDEN_UNITS = 32
 TRAINING_STEPS = 1500
 BATCH_ROWS = 256
@@ -107,14 +108,15 @@ def learn_word_vectors(documents: DataFrame) -> np.ndarray:
 def pool_texts(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
     """One row of features per text, from all of its words.
 
-    They are the mean word vector, the mean index vector of the words' forms (which covers unseen words), the
-    lengths of both means (high when a text repeats itself), and the logarithms of its words and distinct words.
+    They are the mean word vector, the mean index vector of the words' forms (which covers unseen words), and the
+    logarithm of the number of words. Four more show how alike the vectors are, which a mean hides: the lengths of
+    both means, and the shares of the words whose vector is new to the text or differs from the one before.
     """
     positions, signs = _index_vectors(128 * 128, 4 * INDEX_ENTRIES)
     form_vectors = np.zeros((128 * 128, DIMENSIONS), np.float32)
     form_vectors[np.arange(128 * 128), positions] = signs / np.sqrt(len(signs))
 
-    features = np.zeros((len(texts), 2 * DIMENSIONS + 4))
+    features = np.zeros((len(texts), FEATURES))
     for row, value in zip(features, texts):
         text = value.as_py() or b""
         slots = _word_slots(text)
@@ -124,9 +126,9 @@ def pool_texts(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
             forms = classes[edges[::2] + 1].astype(np.int32) * 128 + classes[edges[1::2]]
             shares = np.full(len(slots), 1 / len(slots), np.float32)
             meaning, form = shares @ word_vectors.take(slots, axis=0), shares @ form_vectors.take(forms, axis=0)
-            distinct = 1 + np.count_nonzero(np.diff(np.sort(slots)))
-            row[:DIMENSIONS], row[DIMENSIONS:-4] = meaning, form
-            row[-4:] = np.sqrt(meaning @ meaning), np.sqrt(form @ form), np.log1p(len(slots)), np.log1p(distinct)
+            variety = [(1 + np.count_nonzero(np.diff(ordered))) / len(slots) for ordered in (np.sort(slots), slots)]
+            row[:DIMENSIONS], row[DIMENSIONS:-5] = meaning, form
+            row[-5:] = np.log1p(len(slots)), np.sqrt(meaning @ meaning), np.sqrt(form @ form), *variety
     return features
 
 
@@ -231,7 +233,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_training_ro
         .agg(F.min("features").alias("features"))
         .collect()
     )
-    features = np.frombuffer(b"".join(row.features for row in examples)).reshape(-1, 2 * DIMENSIONS + 4)
+    features = np.frombuffer(b"".join(row.features for row in examples)).reshape(-1, FEATURES)
     return QualityModel(word_vectors, fit_network(features, np.array([row.label for row in examples])))
 
 
