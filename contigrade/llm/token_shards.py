@@ -31,8 +31,9 @@ from contigrade.llm.batches import iter_rows, to_batches
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.sources.files import task_filesystem
 
-# The text that a task encodes in one go. The more of it, the smaller the share of distinct words.
-CHUNK_BYTES = 12 * 1024 * 1024
+# The text that a task encodes in one go, and how many words' ids it remembers from one chunk to the next.
+CHUNK_BYTES = 8 * 1024 * 1024
+KNOWN_WORDS = 500_000
 # A shard's number is that of its partition times this, plus its rank within the partition.
 SHARDS_PER_PARTITION = 100_000
 
@@ -43,10 +44,10 @@ FETCHED = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.i
 
 
 class WordwiseEncoder:
-    """Gives the ids of a byte-level BPE tokenizer, but hands it each distinct word of a chunk only once.
+    """Gives the ids of a byte-level BPE tokenizer, but hands it only the words that it hasn't met yet.
 
     Such a tokenizer never merges across the end of a run of letters, or into a following space. Texts are cut at
-    those places, the library encodes the distinct cuttings, and their ids are put back together.
+    those places, the library encodes the new cuttings, and the ids of all are put back together.
     """
 
     def __init__(self, definition: str):
@@ -77,6 +78,28 @@ class WordwiseEncoder:
             for before, after in itertools.pairwise(token.content.encode()):
                 self.may_cut[before, after] = False
 
+        self.known_words = pa.array([], pa.string())
+        self.known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
+
+    def encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Have the library encode each word. To save it calls, neighbours stay joined where a cut would be allowed."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer()
+        data = np.frombuffer(joined, np.uint8)
+        bounds = np.append(0, pc.binary_length(words).to_numpy().cumsum()).astype(np.int32)
+        is_apart = np.ones(len(bounds), bool)
+        is_apart[1:-1] = ~self.may_cut[data[bounds[1:-1] - 1], data[bounds[1:-1]]]
+        is_apart[::128] = True
+        runs = pa.StringArray.from_buffers(is_apart.sum() - 1, pa.py_buffer(bounds[is_apart]), joined)
+
+        parts = [np.empty(0, self.id_type)]
+        for first in range(0, len(runs), 32):
+            some_runs = runs.slice(first, 32).to_pylist()
+            (encoding,) = self.tokenizer.encode_batch_fast([some_runs], is_pretokenized=True, add_special_tokens=False)
+            parts.append(np.array(encoding.ids, self.id_type))
+        ids = np.concatenate(parts)
+        # The ids of a word end where its bytes do.
+        return pa.ListArray.from_arrays(np.searchsorted(self.token_bytes[ids].cumsum(), bounds, side="right"), ids)
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all ``texts`` in one array, and where those of each text end."""
         joined = b"".join(texts)
@@ -84,21 +107,18 @@ class WordwiseEncoder:
         text_ends = np.cumsum([len(text) for text in texts])
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self.may_cut[data[:-1], data[1:]]
+        # A space may also be cut from a two-byte character beyond U+00BF, since none of those is white space.
+        is_cut[2:-1] |= (data[2:] == ord(" ")) & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
         is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)).dictionary_encode()
-
-        parts = [np.empty(0, self.id_type)]
-        for first in range(0, len(words.dictionary), 256):
-            some_words = words.dictionary.slice(first, 256).to_pylist()
-            (encoding,) = self.tokenizer.encode_batch_fast([some_words], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, self.id_type))
-        distinct_ids = np.concatenate(parts)
-
-        # The ids of a word end where its bytes do.
-        word_ends = np.append(0, pc.binary_length(words.dictionary).to_numpy().cumsum())
-        id_ends = np.searchsorted(self.token_bytes[distinct_ids].cumsum(), word_ends, side="right")
-        ids = pa.ListArray.from_arrays(id_ends, distinct_ids).take(words.indices)
+        cuttings = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+
+        # A dictionary lists words in the order of their first appearance, so the known ones keep their places.
+        known = len(self.known_words)
+        words = pa.concat_arrays([self.known_words, cuttings]).dictionary_encode()
+        word_ids = pa.concat_arrays([self.known_ids, self.encode_words(words.dictionary[known:])])
+        self.known_words, self.known_ids = words.dictionary[:KNOWN_WORDS], word_ids[:KNOWN_WORDS]
+        ids = word_ids.take(words.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_ends)]
 
 
