@@ -32,9 +32,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "  Two  spaces\tand a tab \n\n",
-    "non\xa0breaking   wide \x1c odd \x85 breaks  ",
+    "non\xa0breaking \u2003 wide \x1c odd \x85 breaks \u2028",
     "nul \x00 byte, � and ▁ marks ▁▁",
-    "ﬁne ＦＵＬＬ ①ｶﾞ é İ ß 漢字 🙂👩‍👩‍👧",
+    "ﬁne ＦＵＬＬ ①ｶﾞ e\u0301 İ ß 漢字 🙂👩\u200d👩\u200d👧",
     "it's <s> </s> <unk> a<|endoftext|>b  <|endoftext|> we'll 12,345.6",
     "y" * 20_000,
     prose(0, 30_000),

@@ -13,7 +13,10 @@ from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table_of, words_of
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(dedup.exact_duplicates, corpus_sql.EXACT_DUPLICATES_SQL), (dedup.near_duplicates, corpus_sql.NEAR_DUPLICATES_SQL)],
+    [
+        (dedup.exact_duplicates, corpus_sql.EXACT_DUPLICATES_SQL),
+        (dedup.near_duplicates, corpus_sql.NEAR_DUPLICATES_SQL),
+    ],
     ids=["exact", "near"],
 )
 def test_matches_sql(spark, given_dir, job, sql):
@@ -53,7 +56,9 @@ class TestWithoutBroadcastsInTinyBlocks:
             if doc_id is not None:
                 groups.setdefault(" ".join(words_of(f"<{text or ''}>")), []).append(doc_id)
         assert in_any_order(found) == in_any_order(
-            (doc_id, min(ids), len(ids), place == 0) for ids in groups.values() for place, doc_id in enumerate(sorted(ids))
+            (doc_id, min(ids), len(ids), place == 0)
+            for ids in groups.values()
+            for place, doc_id in enumerate(sorted(ids))
         )
 
     def test_near_copies_match_comparing_all_pairs(self, spark, monkeypatch):

@@ -93,7 +93,8 @@ def test_classes_must_keep_their_order_and_nest():
 
 def test_any_tag_soup_gives_balanced_tokens_in_linear_time():
     rng = random.Random(8)
-    bits = [f"<{end}{tag}>" for tag in ("p", "div", "b", "a", "li", "td", "tr", "nav") for end in ("", "/")] + [*"x<>\"="]
+    bits = [f"<{end}{tag}>" for tag in ("p", "div", "b", "a", "li", "td", "tr", "nav") for end in ("", "/")]
+    bits += 'x<>"='
     for _ in range(3000):
         kinds = [token.kind for token in html_text.tokenise("".join(rng.choices(bits, k=20)))]
         assert kinds.count(html_text.START) == kinds.count(html_text.END)

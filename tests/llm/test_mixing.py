@@ -49,7 +49,8 @@ def test_given_documents(spark, given_dir):
 @pytest.fixture(scope="module")
 def rows():
     sources = ["hot", "hot", "hot", "Z", "é", None, "", "a"]
-    return [*ODD_ROWS, (50, None, "wordless"), *[(100 + n, prose(n, 20 * (n % 50)), sources[n % 8]) for n in range(200)]]
+    ordinary = [(100 + n, prose(n, 20 * (n % 50)), sources[n % 8]) for n in range(200)]
+    return [*ODD_ROWS, (50, None, "wordless"), *ordinary]
 
 
 def test_odd_rows_get_the_same_mix_however_they_are_partitioned(spark, rows):

@@ -63,7 +63,7 @@ def test_plain_spans_are_those_of_the_plain_patterns():
         ("email", "jane.07 at mail1.example.org"),
         ("email", "jаne@exаmple.оrg"),
         ("email", "ｊａｎｅ＠example．org"),
-        ("email", "ja​ne@exam­ple.ﬁ"),
+        ("email", "ja\u200bne@exam\u00adple.ﬁ"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot Seven"),
         ("card", "four one one one 1111-1111 one-one-one-one"),
@@ -72,7 +72,7 @@ def test_plain_spans_are_those_of_the_plain_patterns():
     ],
 )
 def test_disguises_map_back_to_their_source(kind, disguise):
-    before = "ﬃ 🙂 two​ [dot] Write: "
+    before = "ﬃ 🙂 two\u200b [dot] Write: "
     spans = personal_spans(f"{before}{disguise}, soon")
     assert [span for span in spans if span[3]] == [(kind, len(before), len(before) + len(disguise), True)]
 
