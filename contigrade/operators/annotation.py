@@ -12,7 +12,7 @@ from contigrade.sources.gff import first_per_id, gff_features, parse_gff_lines,
 
 # Widths of the position bins that genes are filed in. The last exceeds any position a GFF3 line may hold.
 GENE_BIN_WIDTHS = tuple(8**power for power in range(3, 15))
-# The pairs of a bin with more genes than this are shared out among tasks.
+# The pairs of a bin in which more genes than this start are shared out among tasks.
 CROWDED_BIN = 256
 
 
@@ -288,7 +288,7 @@ def overlapping_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     earlier, later = F.col("earlier"), F.col("later")
     return (
-        salted_join(spans, starts, ["acc", "seqid", "width", "bin"], salt_by="earlier", rows_per_salt=CROWDED_BIN)
+        salted_join(starts, spans, ["acc", "seqid", "width", "bin"], salt_by="later", rows_per_salt=CROWDED_BIN)
         .where((earlier < later) & (later["start"] <= earlier["end"]))
         .select(
             "acc",
