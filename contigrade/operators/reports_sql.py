@@ -362,7 +362,8 @@ FROM moves m LEFT JOIN artifacts a ON file_path = target_path"""
 CLADE_GENE_COMPLETENESS_SQL = f"""
 WITH RECURSIVE {MANIFEST}, {TAXIDS}, {ANCESTRY},
 subjects AS (SELECT DISTINCT acc, taxid, subject_id FROM protein_hits JOIN accessions USING (acc) WHERE evalue <= 1e-5),
-members AS (SELECT DISTINCT acc, ancestor, len(path) AS steps FROM subjects s JOIN ancestry a ON a.taxid::VARCHAR = s.taxid),
+members AS (
+    SELECT DISTINCT acc, ancestor, len(path) AS steps FROM subjects s JOIN ancestry a ON a.taxid::VARCHAR = s.taxid),
 sizes AS (SELECT ancestor, count(*) AS n FROM members GROUP BY ALL HAVING n >= 5),
 clades AS (
     SELECT acc, arg_min(ancestor, steps) AS clade_taxid, arg_min(n, steps) AS clade_assemblies
