@@ -194,8 +194,12 @@ def _search_tile(members: Iterator[tuple], hasher: MinHasher) -> Iterator[tuple[
 
 
 def _confirmed_links(seats: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Bring the texts to their ``seats`` (``doc_id``, ``tile``, ``band``, ``label``, ``held``, ``probes``) and search
-    each tile. Held members come first, so the probing ones stream past them and may be any number."""
+    """Bring the texts to their seats and search each tile, a tile being the documents that one task compares.
+
+    A seat has ``doc_id``, ``tile``, the ``band`` of its bucket, the ``label`` of the document's component so far,
+    and whether it is ``held`` in memory, ``probes`` the held ones, or both. Those that only probe come last and
+    stream past, so they may be any number.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, members in itertools.groupby(iter_rows(batches), key=itemgetter(0)):

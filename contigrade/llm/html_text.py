@@ -56,6 +56,8 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A numeric character reference so long that Python would refuse to convert it.
+OVERLONG_NUMBER = re.compile("&#[0-9]{100,};?")
 
 # What a token is: the start or end of a container, of another block element, or a block of text.
 START, END, TAG, TEXT = range(4)
@@ -151,7 +153,7 @@ def tokenise(page: str) -> list[Token]:
             if element.tag == tag:
                 return
 
-    position = 0
+    page, position = OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", page), 0
     for match in MARKUP.finditer(page):
         add_text(page[position : match.start()])
         position, tag = match.end(), (match["tag"] or "").lower()
@@ -231,8 +233,8 @@ def _class_orders(identities: list[int], classes: dict[int, tuple[int, int]]) ->
 def _main_text(tokens: list[Token], template: set[int], shares: dict[int, float], min_share: float) -> tuple[str, bool]:
     """Join the slot text of a page's article, and tell whether the template located it.
 
-    ``shares`` has the mean share of slot text that the template's containers hold on the host. A page that has
-    none of them around most of its own slot text goes by that text alone.
+    ``shares`` has the mean share of slot text that the template's containers hold on the host. A page without
+    text in one that reaches ``min_share`` goes by its own slot text alone.
     """
     identities, kinds = [token.identity for token in tokens], bytes(token.kind for token in tokens)
     weights = _weights(tokens)

@@ -29,7 +29,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from contigrade.functions.skew import salted_lookup
 from contigrade.llm.batches import iter_rows, to_batches
 from contigrade.scratch import checkpointed, new_work_folder
-from contigrade.sources.files import task_filesystem
+from contigrade.sources.files import staging_folder, task_filesystem
 
 # The text that a task encodes in one go, and how many words' ids it remembers from one chunk to the next.
 CHUNK_BYTES = 8 * 1024 * 1024
@@ -187,7 +187,6 @@ def write_token_shards(
     filesystem, root = task_filesystem(spark, folder)
     if filesystem.get_file_info(f"{root}/layout.json").is_file:
         raise FileExistsError(f"{folder} already holds token shards.")
-    filesystem.create_dir(f"{root}/_drafts")
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, bytes]]:
         chunk, size = {}, 0
@@ -205,7 +204,7 @@ def write_token_shards(
         pending, encoder = chunks(batches), None
         for shard, first_chunk in enumerate(pending, TaskContext.get().partitionId() * SHARDS_PER_PARTITION):
             encoder = encoder or WordwiseEncoder(definition.value)
-            draft, written = f"{root}/_drafts/{uuid.uuid4().hex}", 0
+            draft, written = f"{staging}/{uuid.uuid4().hex}", 0
             with filesystem.open_output_stream(draft) as stream:
                 for chunk in itertools.chain([first_chunk], pending):
                     ids, ends = encoder.encode(list(chunk.values()))
@@ -220,14 +219,16 @@ def write_token_shards(
                         break
             filesystem.move(draft, f"{root}/tokens-{shard:012d}.bin")
 
-    placed = checkpointed(
+    in_key_order = (
         documents.where(F.col("doc_id").isNotNull())
         .select("doc_id", "text")
         .repartitionByRange(partitions, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary"))
-        .mapInArrow(write_shards, "doc_id long, shard long, offset long, n_tokens long")
     )
+    with staging_folder(filesystem, root) as staging:
+        places = in_key_order.mapInArrow(write_shards, "doc_id long, shard long, offset long, n_tokens long")
+        placed = checkpointed(places)
     # The running total passes over one row per shard, not per document.
     shard_starts = (
         placed.groupBy("shard")
@@ -243,22 +244,20 @@ def write_token_shards(
         slots["fingerprint"][positions] = _mixed(keys, -1)
         for name in SLOT.names[1:]:
             slots[name][positions] = places[name].to_numpy()
-        draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+        draft = f"{staging}/{uuid.uuid4().hex}"
         with filesystem.open_output_stream(draft) as stream:
             stream.write(displacements.tobytes() + slots.tobytes())
         filesystem.move(draft, f"{root}/index-{key[0].as_py():06d}.mph")
         return pa.table({"keys": [len(keys)]})
 
-    (
+    parts = (
         salted_lookup(placed, shard_starts, ["shard"], salt_by="doc_id")
         .withColumn("start", F.col("shard_start") + F.col("offset"))
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(index_parts)))
         .groupBy("part")
-        .applyInArrow(write_index, "keys long")
-        .write.format("noop")
-        .mode("append")
-        .save()
     )
+    with staging_folder(filesystem, root) as staging:
+        parts.applyInArrow(write_index, "keys long").write.format("noop").mode("append").save()
     with filesystem.open_output_stream(f"{root}/layout.json") as stream:
         stream.write(json.dumps({"id_type": id_type.str, "end_id": end_id, "index_parts": index_parts}).encode())
 

@@ -58,6 +58,7 @@ class TestTemplates:
 LONE_PAGES = {
     None: "",
     "": "",
+    f"&#{'9' * 5000};": "\ufffd",
     "just  text &amp; &#233;&nbsp;1 < 2": "just text & é 1 < 2",
     "<title>T</title><script>'<p>no'</script><style>p{}</style><!-- <p>no --><p>a<b>b</b> <i>c<br>d": "ab c\nd",
     '<P title="a > b" data-x=\'<p>\'>one<UL><LI>two<LI>three</UL></span></div>four<p': "one\ntwo\nthree\nfour",
