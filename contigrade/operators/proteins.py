@@ -213,19 +213,22 @@ def annotation_statistics(
         headings["transcripts"] = "Transcript_Models (N)"
         headings["mean_gene_bp"] = "Mean Gene Length (bp)"
 
-    if "gene_structure" in analyses:
+    if "utrs" in analyses:
         utrs = gff_features(gff_lines, "five_prime_UTR", "three_prime_UTR").select(
             "acc",
             F.explode("parents").alias("transcript_id"),
             (F.col("type") == "five_prime_UTR").alias("with_utr5"),
             (F.col("type") == "three_prime_UTR").alias("with_utr3"),
         )
+        findings.append(utrs)
+        headings["with_utr5"] = "Transcripts with 5'UTR (N)"
+        headings["with_utr3"] = "Transcripts with 3'UTR (N)"
+
+    if "complete_models" in analyses:
         last_codon = F.substr("coding", F.length("coding") - F.length("coding") % 3 - 2, F.lit(3))
         is_complete = F.col("coding").startswith("ATG") & last_codon.isin(STOP_CODONS)
         models = coding_sequences(tables["fasta_lines"], gff_lines)
-        findings += [utrs, models.select(*transcript, is_complete.alias("complete_models"))]
-        headings["with_utr5"] = "Transcripts with 5'UTR (N)"
-        headings["with_utr3"] = "Transcripts with 3'UTR (N)"
+        findings.append(models.select(*transcript, is_complete.alias("complete_models")))
         headings["complete_models"] = "Complete_Models (N)"
 
     if "markers" in analyses and lineages:
@@ -301,7 +304,7 @@ def annotation_qc(
 ) -> DataFrame:
     """Evaluate each sample's annotation: gene models, coding scores, transposon share and database support.
 
-    Further analyses add stated UTRs and complete models (``gene_structure``), the completeness for each of the
+    Further analyses add the transcripts with ``utrs``, the ``complete_models``, the completeness for each of the
     ``lineages`` (``markers``), and the proteins that match their own kingdom (``taxonomy``).
     Writes the table ``annotation_qc``, a ``stats/<species>/<accession>.tsv`` for each sample, and
     ``skipped`` with the samples that lack a genome or an annotation.

@@ -15,7 +15,8 @@ MIN_CODING_SCORE = 0.5
 # The parts of the annotation QC, with the tables that each needs besides genomes and annotations.
 ANALYSES = {
     "gene_models": (),
-    "gene_structure": (),
+    "utrs": (),
+    "complete_models": (),
     "markers": ("markers", "marker_hits"),
     "coding": ("transcript_calls",),
     "transposons": ("transcript_calls",),
@@ -39,7 +40,8 @@ class RunSettings:
     default_prefix: str = DEFAULT_PREFIX
     min_contig_bp: int = MIN_CONTIG_BP
     annotation_qc: bool = True
-    analyses: tuple[str, ...] = ("gene_models", "gene_structure", "markers")
+    # Counting complete models splices every transcript, which shuffles the genomes a second time, so it is asked for.
+    analyses: tuple[str, ...] = ("gene_models", "utrs", "markers")
     db_tags: tuple[str, ...] = DB_TAGS
     # Absolute, or relative to the output root. By default each layout has its own.
     report_dir: str | None = None
