@@ -36,8 +36,13 @@ SIGNATURE_MARGIN = 5.0
 # About how many shingles a task holds at once when it searches a bucket. Each document counts for some more.
 BLOCK_SHINGLES = 250_000
 DOCUMENT_WEIGHT = 250
+# A bucket is crowded if the documents outside its largest component fill more blocks than this.
+CROWDED_BLOCKS = 2
 
-SKETCHES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_hash": pa.binary(), "minima": pa.binary()})
+SKETCHES = pa.schema(
+    dict.fromkeys(["doc_id", "text_key", "n_shingles"], pa.int64()) | {"set_hash": pa.binary(), "minima": pa.binary()}
+)
+SHINGLE_LISTS = pa.schema({"doc_id": pa.int64(), "label": pa.int64(), "shingles": pa.list_(pa.int64())})
 LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
 
 
@@ -108,16 +113,22 @@ def find_exact_copies(documents: DataFrame, hash_digits: int = 32) -> DataFrame:
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """Keep, with all their columns, the rows that :func:`find_exact_copies` keeps. A repeated row stays once."""
+    """Keep, with all their columns, the rows that :func:`find_exact_copies` keeps.
+
+    A repeated row stays once, and different texts under one id are judged each on its own.
+    """
     contested = (
         find_exact_copies(documents)
         .where(F.col("group_size") > 1)
-        .groupBy("doc_id")
+        .groupBy("doc_id", F.xxhash64("text_sha256").alias("text_key"))
         .agg(F.bool_or("kept").alias("kept"))
     )
-    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    judged = salted_lookup(rows, contested, ["doc_id"], salt_by="row.text", how="left")
-    winners = judged.where(F.col("kept")).dropDuplicates(["doc_id"])
+    text_sha256 = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), UNEVEN_SPACE, " "), 256)
+    rows = documents.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.xxhash64(text_sha256).alias("text_key"), F.struct("*").alias("row")
+    )
+    judged = salted_lookup(rows, contested, ["doc_id", "text_key"], salt_by="row.text", how="left")
+    winners = judged.where(F.col("kept")).dropDuplicates(["doc_id", "text_key"])
     return judged.where(F.col("kept").isNull()).unionByName(winners).select("row.*")
 
 
@@ -214,31 +225,103 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, hasher: MinHasher) -> D
     )
 
 
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several components, with the blocks filled by the largest and by the strays outside it."""
+    return (
+        members.groupBy("bucket", "label")
+        .agg(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("weight", "label"))["label"].alias("main_label"),
+            F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("main_blocks"),
+            F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("stray_blocks"),
+        )
+        .where(F.col("stray_blocks") > 0)
+    )
+
+
+def _unlinkable(members: DataFrame, texts: DataFrame, threshold_pct: int) -> DataFrame:
+    """The ``bucket`` and ``doc_id`` of the members that provably link to no other component in their bucket.
+
+    Documents that share a long passage crowd into the same buckets without being copies. A shingle that only one
+    component has is private: it adds to the union of any pair across components, but not to its intersection.
+    Counting private shingles thus bounds a member's similarity with all others at once, without forming a pair.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc_id, label, text in iter_rows(batches):
+            yield doc_id, label, shingle_set(text).view(np.int64)
+
+    # Only a shingle's first and last holder are credited with it. That needs no list, and counting too few is safe.
+    private_counts = (
+        members.select("doc_id", "label")
+        .distinct()
+        .join(texts, "doc_id")
+        .mapInArrow(lambda batches: to_batches(list_shingles(batches), SHINGLE_LISTS), from_arrow_schema(SHINGLE_LISTS))
+        .select("doc_id", "label", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(
+            (F.min("label") == F.max("label")).alias("is_private"),
+            F.array_distinct(F.array(F.min("doc_id"), F.max("doc_id"))).alias("holders"),
+        )
+        .where(F.col("is_private"))
+        .select(F.explode("holders").alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+    counted = checkpointed(members.join(private_counts, "doc_id", "left").fillna({"private": 0}))
+    fewest = counted.groupBy("bucket").agg(F.min("private").alias("fewest_private"))
+    most_shared, least_union = F.col("n_shingles") - F.col("private"), F.col("n_shingles") + F.col("fewest_private")
+    return (
+        salted_join(counted, fewest, ["bucket"], "doc_id", LOOKUP_ROWS)
+        .where(100 * most_shared < threshold_pct * least_union)
+        .select("bucket", "doc_id")
+    )
+
+
 def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame:
     """Group the documents that chains of links connect, a link being a Jaccard similarity of their sets of
     five-word shingles of at least ``threshold_pct`` percent.
 
     Documents that agree in a band of their MinHash signatures share a bucket. Each is first compared with the
     bucket's leader alone, which connects most copies at linear cost. Buckets that still span several components
-    are then searched in full, block against block, so no bucket is capped and no link within one is lost. Every
-    link is confirmed on the full sets. A pair is only missed if it shares no band, at ``MISS_RATE`` or less.
+    are then searched in full, block against block. Crowded ones first lose the members that an exact bound rules
+    out, so no bucket is capped and no link within one is lost. Every link is confirmed on the full sets. A pair is
+    only missed if it shares no band, at ``MISS_RATE`` or less.
 
     Returns one row per id: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group) and
     ``kept``. A null or wordless text has no shingles and is linked with nothing. Rows without an id are left out.
-    Rows with the same id are one document; if their texts differ, one of them is sketched. Other columns are ignored.
+    Rows with the same id are one document, whose text is the one with the smallest hash. Other columns are ignored.
     """
     hasher = MinHasher(threshold_pct)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary"))
+    all_texts = documents.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary")
+    )
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc_id, text in iter_rows(batches):
+        for doc_id, text_key, text in iter_rows(batches):
             shingles = shingle_set(text)
-            yield doc_id, len(shingles), xxh3_128_digest(shingles.tobytes()), hasher.minima(shingles).tobytes()
+            set_hash = xxh3_128_digest(shingles.tobytes())
+            yield doc_id, text_key, len(shingles), set_hash, hasher.minima(shingles).tobytes()
 
-    sketches = checkpointed(
+    all_sketches = checkpointed(
         all_texts.mapInArrow(lambda batches: to_batches(sketch(batches), SKETCHES), from_arrow_schema(SKETCHES))
     )
+    ambiguous_ids = checkpointed(
+        all_sketches.groupBy("doc_id")
+        .agg(F.nullif(F.min("text_key"), F.max("text_key")).alias("chosen_key"))
+        .where(F.col("chosen_key").isNotNull())
+    )
+
+    def one_text_per_id(rows: DataFrame) -> DataFrame:
+        return (
+            salted_lookup(rows, ambiguous_ids, ["doc_id"], salt_by="text_key", how="left")
+            .where(F.col("text_key") == F.coalesce("chosen_key", "text_key"))
+            .drop("text_key", "chosen_key")
+        )
+
+    sketches = one_text_per_id(all_sketches)
     # Of the documents with one and the same set, only the first takes part in the search.
     distinct_sets = checkpointed(
         sketches.where(F.col("n_shingles") > 0)
@@ -257,7 +340,8 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
         .where(F.col("bucket_size") > 1)
     )
     members = checkpointed(salted_join(banded, buckets, ["bucket"], "doc_id", LOOKUP_ROWS))
-    texts = checkpointed(salted_lookup(all_texts, members.select("doc_id").distinct(), ["doc_id"], salt_by="text"))
+    candidates = salted_lookup(all_texts, members.select("doc_id").distinct(), ["doc_id"], salt_by="text_key")
+    texts = checkpointed(one_text_per_id(candidates))
 
     # First pass. The followers of one leader are spread over the partitions, and the leader joins them in each.
     followers = (
@@ -279,17 +363,14 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
         .join(first_components, "doc_id", "left")
         .select("bucket", "band", "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label"))
     )
-    open_buckets = (
-        labelled.groupBy("bucket", "label")
-        .agg(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("weight", "label"))["label"].alias("main_label"),
-            F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("main_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("stray_blocks"),
-        )
-        .where(F.col("stray_blocks") > 0)
-    )
+    open_buckets = checkpointed(_open_buckets(labelled))
+    crowded = open_buckets.where(F.col("stray_blocks") > CROWDED_BLOCKS).select("bucket")
+    if not crowded.isEmpty():
+        crowds = checkpointed(salted_join(labelled, crowded, ["bucket"], "doc_id", LOOKUP_ROWS))
+        ruled_out = _unlinkable(crowds, texts, threshold_pct)
+        labelled = checkpointed(labelled.join(ruled_out, ["bucket", "doc_id"], "left_anti"))
+        open_buckets = _open_buckets(labelled)
+
     # The blocks of strays are numbered first. A tile holds one of them and is probed by the same or a later block.
     is_stray, stray_blocks = F.col("label") != F.col("main_label"), F.col("stray_blocks")
     block = F.when(is_stray, F.pmod(F.xxhash64("doc_id"), stray_blocks)).otherwise(

@@ -81,6 +81,46 @@ class TestWithoutBroadcastsInTinyBlocks:
         assert in_any_order(found) == all_pairs_components({row[0]: row[1] for row in rows if row[0] is not None}, 85)
 
 
+def test_documents_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
+    """Any two share 71% of their shingles, so hundreds meet in a bucket. Five of them have a near copy."""
+    monkeypatch.setattr(dedup, "BLOCK_SHINGLES", 2000)
+    passage = prose(4, 100)
+    texts = {doc_id: " ".join([passage, *(f"w{doc_id}-{place}" for place in range(20))]) for doc_id in range(1000)}
+    texts |= {1000 + doc_id: f"{texts[doc_id]} more" for doc_id in range(100, 105)}
+    seats_by_pass, confirm = [], dedup._confirmed_links
+
+    def count_seats(seats, *arguments):
+        seats_by_pass.append(seats.count())
+        return confirm(seats, *arguments)
+
+    monkeypatch.setattr(dedup, "_confirmed_links", count_seats)
+    found = dedup.find_near_copies(table_of(spark, list(texts.items())), threshold_pct=80).collect()
+
+    assert {row.doc_id: row.component_id for row in found} == {doc_id: doc_id % 1000 for doc_id in texts}
+    assert seats_by_pass[1] < len(texts)
+
+
+def test_a_pair_exactly_at_the_threshold_is_not_ruled_out(spark):
+    """Two texts share 34 shingles. With three more each that is 85%, and with three and four it falls short."""
+    rows = [
+        (doc_id, " ".join([*(f"s{doc_id // 2}-{n}" for n in range(38)), *(f"o{doc_id}-{n}" for n in range(own))]))
+        for doc_id, own in enumerate([3, 3, 3, 4])
+    ]
+    members = spark.createDataFrame(
+        [(doc_id // 2, doc_id, doc_id, len(text.split()) - 4) for doc_id, text in rows],
+        "bucket long, doc_id long, label long, n_shingles long",
+    )
+    texts = spark.createDataFrame([(doc_id, text.encode()) for doc_id, text in rows], "doc_id long, text binary")
+    assert dedup._unlinkable(members, texts, 85).collect() == [(1, 3)]
+
+
+def test_an_id_with_two_texts_joins_the_group_of_one(spark):
+    one, other = prose(5, 60), prose(6, 60)
+    rows = [(0, one), (1, one), (1, other), (2, other), (3, f"{other} more")]
+    found = {row.doc_id: row.component_id for row in dedup.find_near_copies(table_of(spark, rows)).collect()}
+    assert found in ({0: 0, 1: 0, 2: 2, 3: 2}, {0: 0, 1: 1, 2: 1, 3: 1})
+
+
 def test_exact_copies_need_no_python(spark, given_dir, capsys):
     dedup.exact_duplicates(spark, given_dir).explain()
     plan = capsys.readouterr().out
@@ -94,6 +134,11 @@ def test_dropping_exact_copies_keeps_all_columns_and_a_repeated_row_once(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == [(1, "a\nb"), (2, None), (5, "c")]
 
 
+def test_a_unique_text_stays_though_its_id_also_has_a_copy(spark):
+    kept = dedup.drop_exact_copies(table_of(spark, [(1, "a"), (1, "b"), (2, "a"), (2, "c"), (3, "b")]))
+    assert in_any_order(kept.select("doc_id", "text").collect()) == [(1, "a"), (1, "b"), (2, "c")]
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     hasher, agreeing, shares_a_band = dedup.MinHasher(85), [], []
     for seed in range(300):
