@@ -20,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,10 @@ CHUNK_BYTES = 8 * 1024 * 1024
 KNOWN_WORDS = 500_000
 # A shard's number is that of its partition times this, plus its rank within the partition.
 SHARDS_PER_PARTITION = 100_000
+# Wanted entries of an index file that lie no further apart than this are fetched in one read.
+READ_GAP_BYTES = 64 * 1024
 
+DISPLACEMENT = np.dtype("<i4")
 # Where a document lies: ``offset`` counts the ids before it in its shard, and ``start`` those in all shards.
 SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<i8"), ("start", "<i8"), ("n_tokens", "<i8")])
 PLACES = pa.schema(dict.fromkeys(["doc_id", "shard", "offset", "start", "n_tokens"], pa.int64()))
@@ -139,7 +143,7 @@ def build_perfect_hash(keys: np.ndarray) -> np.ndarray:
     count = len(keys)
     buckets = (_mixed(keys, 0) % count).astype(np.int64)
     bucket_sizes = np.bincount(buckets, minlength=count)
-    displacements, is_taken = np.zeros(count, "<i4"), np.zeros(count, bool)
+    displacements, is_taken = np.zeros(count, DISPLACEMENT), np.zeros(count, bool)
     by_bucket = np.argsort(buckets, kind="stable")
     for size in range(bucket_sizes.max(), 1, -1):
         waiting = by_bucket[bucket_sizes[buckets[by_bucket]] == size].reshape(-1, size)
@@ -156,10 +160,31 @@ def build_perfect_hash(keys: np.ndarray) -> np.ndarray:
     return displacements
 
 
+def _displaced(keys: np.ndarray, seeds: np.ndarray, count: int) -> np.ndarray:
+    """The slot, out of ``count``, that each key gets under the displacement of its bucket."""
+    return np.where(seeds < 0, -1 - seeds, (_mixed(keys, seeds) % count).astype(np.int64))
+
+
 def slots_of(keys: np.ndarray, displacements: np.ndarray) -> np.ndarray:
     """The slot of each key. Unknown keys get some slot too, and only its fingerprint tells them apart."""
-    seeds = displacements[_mixed(keys, 0) % len(displacements)]
-    return np.where(seeds < 0, -1 - seeds, (_mixed(keys, seeds) % len(displacements)).astype(np.int64))
+    return _displaced(keys, displacements[_mixed(keys, 0) % len(displacements)], len(displacements))
+
+
+def read_slots(index: pa.NativeFile, keys: np.ndarray) -> np.ndarray:
+    """Read the ``SLOT`` of each key from an index file. One key takes two small reads, however large the file is."""
+
+    def read_entries(first_byte: int, entry: np.dtype, positions: np.ndarray) -> np.ndarray:
+        entries, order = np.empty(len(positions), entry), np.argsort(positions)
+        gaps = np.flatnonzero(np.diff(positions[order]) * entry.itemsize > READ_GAP_BYTES)
+        for run in np.split(order, gaps + 1):
+            first, last = positions[run[[0, -1]]].tolist()
+            stored = index.read_at((last - first + 1) * entry.itemsize, first_byte + first * entry.itemsize)
+            entries[run] = np.frombuffer(stored, entry)[positions[run] - first]
+        return entries
+
+    count = index.size() // (DISPLACEMENT.itemsize + SLOT.itemsize)
+    seeds = read_entries(0, DISPLACEMENT, (_mixed(keys, 0) % count).astype(np.int64))
+    return read_entries(count * DISPLACEMENT.itemsize, SLOT, _displaced(keys, seeds, count))
 
 
 def write_token_shards(
@@ -178,14 +203,15 @@ def write_token_shards(
 
     A null text is an empty one and gets only the end id. Bytes that aren't UTF-8 are first replaced by U+FFFD. Rows
     without an id are left out, and of rows with the same id the first by text is written. Other columns are ignored.
-    An empty table gives a valid folder without shards. A folder that is already complete is refused.
+    An empty table gives a valid folder without shards. A folder with files of an earlier run is refused.
     """
     spark = documents.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     id_type = WordwiseEncoder(definition.value).id_type
     filesystem, root = task_filesystem(spark, folder)
-    if filesystem.get_file_info(f"{root}/layout.json").is_file:
+    present = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    if any(file.base_name.startswith(("tokens-", "index-", "layout.json")) for file in present):
         raise FileExistsError(f"{folder} already holds token shards.")
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, bytes]]:
@@ -277,11 +303,9 @@ def fetch_tokens(keys: DataFrame, folder: str) -> DataFrame:
         path = f"{root}/index-{key[0].as_py():06d}.mph"
         if not filesystem.get_file_info(path).is_file:
             return PLACES.empty_table()
-        with filesystem.open_input_file(path) as index:
-            displacements = np.frombuffer(index.read(index.size() // (4 + SLOT.itemsize) * 4), "<i4")
-            all_slots = np.frombuffer(index.read(), SLOT)
         doc_ids = wanted["doc_id"].to_numpy()
-        slots = all_slots[slots_of(doc_ids, displacements)]
+        with filesystem.open_input_file(path) as index:
+            slots = read_slots(index, doc_ids)
         places = pa.table([doc_ids, *(slots[name] for name in SLOT.names[1:])], schema=PLACES)
         return places.filter(slots["fingerprint"] == _mixed(doc_ids, -1))
 

@@ -5,8 +5,10 @@ import os
 import random
 import zlib
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -129,3 +131,23 @@ def test_empty_table(spark, model_path, tokenizer_path, tmp_path):
     assert sentence_pieces.encode_pieces(table_of(spark, []), model_path).collect() == []
     token_shards.write_token_shards(table_of(spark, []), str(tmp_path), tokenizer_path)
     assert token_shards.fetch_tokens(table_of(spark, [(1,)]), str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("count", [1, 200_000])
+def test_one_key_takes_two_small_reads_of_an_index_of_any_size(count):
+    keys = np.arange(count) * 7 - 50
+    displacements, slots = token_shards.build_perfect_hash(keys), np.zeros(count, token_shards.SLOT)
+    slots["offset"][token_shards.slots_of(keys, displacements)] = keys
+    index = Mock(wraps=pa.BufferReader(displacements.tobytes() + slots.tobytes()))
+
+    assert token_shards.read_slots(index, keys[-1:])["offset"] == keys[-1]
+    assert [call.args[0] for call in index.read_at.call_args_list] == [4, token_shards.SLOT.itemsize]
+    for wanted in (keys, keys[::-5000]):
+        assert (token_shards.read_slots(index, wanted)["offset"] == wanted).all()
+
+
+def test_shards_of_a_stopped_run_are_not_mixed_with_new_ones(spark, tmp_path):
+    (tmp_path / "tokens-000000900000.bin").touch()
+    tokenizer_path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    with pytest.raises(FileExistsError):
+        token_shards.write_token_shards(table_of(spark, [(1, "a")]), str(tmp_path), tokenizer_path)
