@@ -349,10 +349,12 @@ def apply_quality_rules(
     n_words, removed = F.col("measures.n_words"), F.coalesce("removed", F.array().cast("array<int>"))
     base_failed = (n_words < 20) | (100 * F.col("measures.n_repeat_words") > 30 * n_words)
     depleted = F.coalesce(1 - F.col("removed_chars") / F.col("all_chars") < min_left_share, F.lit(False))
-    lines_left = F.filter(F.split("text", "\n"), lambda _, line_no: ~F.array_contains(removed, line_no))
+    numbers_left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    lines_left = F.transform(numbers_left, lambda line_no: F.col("lines")[line_no])
     return (
         keyed.withColumn("measures", measures(F.col("text").cast("binary")))
         .join(removals, "document", "left")
+        .withColumn("lines", F.split("text", "\n"))
         .select(
             "doc_id",
             "measures.*",
