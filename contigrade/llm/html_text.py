@@ -108,8 +108,10 @@ def _open_element(parent: Element, tag: str, attribute_text: str) -> Element:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     # Names such as "has-sidebar" or "tag-social" describe what an element holds, not what it is.
     words = re.findall("[a-z]+", re.sub(r"\S*\b(?:has|with|no|tag|category)-\S*", "", names)) if attributes else []
+    # Some sites wrap the whole page in a form, or in a layout named after its sidebar. The main part escapes that.
+    is_main = tag == "main" or attributes.get("role") == "main"
     is_furniture = (
-        parent.is_furniture
+        (parent.is_furniture and not is_main)
         or tag in FURNITURE_TAGS
         or not FURNITURE_WORDS.isdisjoint(words)
         or (not parent.prominence and (tag == "header" or words in (["header"], ["site", "header"])))
@@ -117,7 +119,7 @@ def _open_element(parent: Element, tag: str, attribute_text: str) -> Element:
         or "display:none" in attributes.get("style", "").replace(" ", "")
     )
     path = _identity(parent.path, " ".join([tag, *words])) if tag in BLOCKS else parent.path
-    return Element(tag, path, is_furniture, max(parent.prominence, {"main": 1, "article": 2}.get(tag, 0)))
+    return Element(tag, path, is_furniture, max(parent.prominence, 2 if tag == "article" else int(is_main)))
 
 
 def tokenise(page: str) -> list[Token]:

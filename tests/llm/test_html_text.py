@@ -70,6 +70,8 @@ LONE_PAGES = {
         "<form><label>Name</label></form><section id=comments><article><p>First!</p></article></section></article>"
         f"</main><div>{sentence(1, 200)}</div>"
     ): "Head\nThe body of it all, linked.\nAgain\nAgain\n1\n2",
+    "<form><label>Search</label><main><p>Story<form>Rate it</form></main></form>": "Story",
+    "<div class=sidebar-left><div role=main><p>Story</div><div>Other stories of the day</div></div>": "Story",
     f"<h1>Head</h1><div>By line</div><div><p>{sentence(2, 50)}</div>": f"Head\n{sentence(2, 50)}",
     "<div>" * 5000 + f"<p>{sentence(3, 30_000)}": sentence(3, 30_000),
 }
