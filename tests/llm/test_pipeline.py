@@ -30,6 +30,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ]
     words_before, words_after = (sum(len(words_of(row["text"])) for row in rows) for rows in (stages[-1], mixed))
     assert abs(words_after - 1.5 * words_before) <= 2
+    assert all(row.ids_sha256 == hashlib.sha256(row.ids).hexdigest() for row in encoded)
     assert in_any_order((row.doc_id, row.decoded_sha256) for row in encoded) == in_any_order(
         (row["doc_id"], hashlib.sha256(row["text"].replace("▁", " ").encode()).hexdigest()) for row in mixed
     )
