@@ -97,12 +97,17 @@ def metrics_file_text() -> Column:
     return F.concat_ws("\n", F.concat(F.lit("Assembly\t"), "acc"), *lines, F.lit(""))
 
 
-def light_statistics(records: DataFrame) -> DataFrame:
-    """Sizes, N50 to N100, unknown bases and gaps of every accession, over all its contigs."""
+def light_statistics(records: DataFrame, *further: Column) -> DataFrame:
+    """Sizes, N50 to N100, unknown bases and gaps of every accession, over all its contigs.
+
+    ``further`` aggregates of the :func:`length_ladder` are computed in the same pass.
+    """
     return (
         length_ladder(records.where(F.col("length_bp") > 0), ["acc"], also_sum=["n_bases", "gaps"])
         .groupBy("acc")
         .agg(
+            # These come first, so that the names below don't hide the ladder's own columns from them.
+            *further,
             F.sum("contigs").alias("contigs"),
             F.sum("rung_bp").alias("total_bp"),
             (F.sum("rung_bp") / F.sum("contigs")).alias("mean_bp"),
@@ -124,11 +129,17 @@ def statistics_file_text() -> Column:
     )
 
 
-def _percent_marks(contigs: DataFrame, first_pct: int) -> DataFrame:
-    """Repeat each rung for every whole ``pct`` of the total that the running sum reaches on it."""
+def _percents_on_rung(first_pct: int) -> tuple[Column, Column]:
+    """The lowest and highest whole percent of the total that the running sum reaches on a rung."""
     reached_above = F.floor(F.col("bp_above") * 100 / F.col("total_bp"))
     lowest = F.when(F.col("bp_above") == 0, first_pct).otherwise(reached_above + 1)
     highest = F.floor((F.col("bp_above") + F.col("rung_bp")) * 100 / F.col("total_bp"))
+    return lowest, highest
+
+
+def _percent_marks(contigs: DataFrame, first_pct: int) -> DataFrame:
+    """Repeat each rung for every whole ``pct`` of the total that the running sum reaches on it."""
+    lowest, highest = _percents_on_rung(first_pct)
     return (
         length_ladder(contigs, ["acc"])
         .where(lowest <= highest)
@@ -136,17 +147,26 @@ def _percent_marks(contigs: DataFrame, first_pct: int) -> DataFrame:
     )
 
 
+def thinned_curve() -> Column:
+    """Aggregate a ladder into exact points of its cumulative length curve: the first, and one per whole percent."""
+
+    def point(pct: Column) -> Column:
+        on_rung = F.greatest(_contigs_to_reach(pct), F.lit(1))
+        return F.array(F.col("contigs_above") + on_rung, F.col("bp_above") + on_rung * F.col("length_bp"))
+
+    lowest, highest = _percents_on_rung(first_pct=0)
+    points = F.when(lowest <= highest, F.transform(F.sequence(lowest, highest), point))
+    return F.array_distinct(F.sort_array(F.flatten(F.collect_list(points))))
+
+
 def thinned_curves(records: DataFrame) -> DataFrame:
-    """At most 101 exact points of each cumulative length curve: the first, and one at every whole percent."""
-    on_rung = F.greatest(_contigs_to_reach(F.col("pct")), F.lit(1))
+    """The at most 101 points of each accession's :func:`thinned_curve`, one to a row."""
     return (
-        _percent_marks(records.where(F.col("length_bp") > 0), first_pct=0)
-        .select(
-            "acc",
-            (F.col("contigs_above") + on_rung).alias("contig_index"),
-            (F.col("bp_above") + on_rung * F.col("length_bp")).alias("cumulative_bp"),
-        )
-        .distinct()
+        length_ladder(records.where(F.col("length_bp") > 0), ["acc"])
+        .groupBy("acc")
+        .agg(thinned_curve().alias("points"))
+        .select("acc", F.explode("points").alias("point"))
+        .select("acc", F.col("point")[0].alias("contig_index"), F.col("point")[1].alias("cumulative_bp"))
     )
 
 

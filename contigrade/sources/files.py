@@ -186,10 +186,11 @@ def gzip_files(files: DataFrame, folder: str) -> None:
         _join_parts(parts, filesystem, root, staging)
 
 
-def write_small_files(files: DataFrame, folder: str) -> None:
+def write_small_files(files: DataFrame, folder: str, spread: bool = True) -> None:
     """Write rows of ``file_path`` and ``file_text``, one whole file each, spread over all cores.
 
     A null text gives an empty file. As in :func:`write_text_files`, a file appears only once complete.
+    Turn ``spread`` off for rows that are well partitioned already, which saves a shuffle.
     """
     spark = files.sparkSession
     filesystem, root = task_filesystem(spark, folder)
@@ -204,16 +205,18 @@ def write_small_files(files: DataFrame, folder: str) -> None:
                 filesystem.move(draft, target)
         return iter(())
 
+    files = files.select("file_path", "file_text")
+    if spread:
+        files = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
     with staging_folder(filesystem, root) as staging:
-        spread = files.select("file_path", "file_text").repartition(spark.sparkContext.defaultParallelism, "file_path")
-        spread.mapInPandas(write_files, "unused int").write.format("noop").mode("append").save()
+        files.mapInPandas(write_files, "unused int").write.format("noop").mode("append").save()
 
 
-def read_small_files(files: DataFrame, folder: str, only: Column | None = None) -> DataFrame:
+def read_small_files(files: DataFrame, folder: str, only: Column | None = None, spread: bool = True) -> DataFrame:
     """Add the ``file_text`` found at each ``file_path`` below ``folder``, null where there is no file.
 
     Unlike Spark's readers this tells an empty placeholder from an absent file and needs no central listing.
-    Files that don't meet the condition ``only`` aren't read.
+    Files that don't meet the condition ``only`` aren't read. ``spread`` is as in :func:`write_small_files`.
     """
     spark = files.sparkSession
     filesystem, root = task_filesystem(spark, folder)
@@ -229,9 +232,10 @@ def read_small_files(files: DataFrame, folder: str, only: Column | None = None)
 
         return file_paths.map(read, na_action="ignore")
 
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    if spread:
+        files = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
     wanted = F.col("file_path") if only is None else F.when(only, F.col("file_path"))
-    return spread.withColumn("file_text", file_text.asNondeterministic()(wanted))
+    return files.withColumn("file_text", file_text.asNondeterministic()(wanted))
 
 
 def file_states(files: DataFrame, folder: str) -> DataFrame:
