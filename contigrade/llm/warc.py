@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from contigrade.functions.skew import LOOKUP_ROWS, salted_join, salted_lookup
 from contigrade.llm.batches import iter_rows, to_batches
 from contigrade.scratch import checkpointed, new_work_folder
-from contigrade.sources.files import task_filesystem
+from contigrade.sources.files import staging_folder, task_filesystem
 
 # The magic number of the skippable frame that holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -86,8 +86,9 @@ def write_warc(
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id is stored as a
     response and the others as revisits of it. The dictionary is trained on at most ``dictionary_records`` of the
-    records, chosen by hash. A file is closed once it has ``file_bytes``. Every task attempt writes under names of
-    its own, and the table ``files.parquet`` lists the files of the attempts that Spark committed: only those count.
+    records, chosen by hash. A file is closed once it has ``file_bytes``. Tasks write into a staging folder, and
+    only the files of the attempts that succeeded are moved out of it and listed in the table ``files.parquet``.
+    So a tool that reads all ``*.warc.zst`` files finds no record twice, even if executors were lost.
 
     Null html is an empty payload. Without a URL the target is ``about:blank``, and white space in one is
     percent-encoded. Pages without an id are always responses. A repeated row is written as often as it occurs,
@@ -131,28 +132,39 @@ def write_warc(
     dictionary = zstandard.train_dictionary(dictionary_bytes, samples, k=1024, d=8, level=level).as_bytes()
 
     filesystem, root = task_filesystem(spark, folder)
-    filesystem.create_dir(root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
         frames = (compressor.compress(record) for (record,) in iter_rows(batches))
         for first_frame in frames:
             name = f"pages-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.zst"
-            with filesystem.open_output_stream(f"{root}/{name}.open", compression=None) as stream:
+            with filesystem.open_output_stream(f"{staging}/{name}", compression=None) as stream:
                 size = stream.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
                 count = 0
                 for frame in itertools.chain([first_frame], frames):
                     count, size = count + 1, size + stream.write(frame)
                     if size >= file_bytes:
                         break
-            filesystem.move(f"{root}/{name}.open", f"{root}/{name}")
             yield name, count, size
 
-    (
-        records.select("record")
-        .mapInArrow(lambda batches: to_batches(write_files(batches), FILE_LIST), from_arrow_schema(FILE_LIST))
-        .write.parquet(f"{folder}/files.parquet")
-    )
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                try:
+                    filesystem.move(f"{staging}/{name}", f"{root}/{name}")
+                except FileNotFoundError:
+                    # An earlier attempt of this task may have moved it already.
+                    if not filesystem.get_file_info(f"{root}/{name}").is_file:
+                        raise
+            yield batch
+
+    with staging_folder(filesystem, root) as staging:
+        staged = checkpointed(
+            records.select("record").mapInArrow(
+                lambda batches: to_batches(write_files(batches), FILE_LIST), from_arrow_schema(FILE_LIST)
+            )
+        )
+        staged.mapInArrow(publish, staged.schema).write.parquet(f"{folder}/files.parquet")
 
 
 def _parse_records(stream: BinaryIO) -> Iterator[tuple]:

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from contigrade.llm import warc
 from tests.helpers import table_rows
@@ -65,9 +66,27 @@ def test_files_hold_a_dictionary_and_then_a_frame_per_record(spark, tmp_path):
     (revisit,) = [record for record in records if b"WARC-Type: revisit" in record]
     assert b"WARC-Refers-To-Target-URI: http://example.org/1\r\n" in revisit and b"<nav>" not in revisit
 
-    # What a lost task left behind doesn't count, and a listed file that has lost its last record is noticed.
+    # A file that isn't listed doesn't count, and a listed one that has lost its last record is noticed.
     (tmp_path / "pages-00000-stray.warc.zst").write_bytes(content)
     assert warc.read_warc(spark, str(tmp_path)).count() == 120
     archives[-1].write_bytes(content[: -frame_bytes[-1]])
     with pytest.raises(Exception, match="lacks 1 of its records"):
         warc.read_warc(spark, str(tmp_path)).count()
+
+
+def test_a_failed_attempt_leaves_no_file_behind(spark, tmp_path, monkeypatch):
+    iter_rows = warc.iter_rows
+
+    def fail_once_at_the_end(batches):
+        yield from iter_rows(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for the test.")
+
+    pages = table_of(spark, [(n, f"http://example.org/{n}", prose(n, 100)) for n in range(40)], PAGES).coalesce(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(warc, "iter_rows", fail_once_at_the_end)
+        warc.write_warc(pages, str(tmp_path), dictionary_bytes=4096, file_bytes=8000)
+
+    listed = [row["file_name"] for row in table_rows(str(tmp_path), "files")]
+    assert len(listed) > 1 and {path.name for path in tmp_path.iterdir()} == {*listed, "files.parquet"}
+    assert sorted(row.page_id for row in warc.read_warc(spark, str(tmp_path)).collect()) == list(range(40))
