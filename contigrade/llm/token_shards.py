@@ -47,28 +47,46 @@ PLACES = pa.schema(dict.fromkeys(["doc_id", "shard", "offset", "start", "n_token
 FETCHED = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
-class WordwiseEncoder:
-    """Gives the ids of a byte-level BPE tokenizer, but hands it only the words that it hasn't met yet.
-
-    Such a tokenizer never merges across the end of a run of letters, or into a following space. Texts are cut at
-    those places, the library encodes the new cuttings, and the ids of all are put back together.
-    """
+class TextEncoder:
+    """Gives the ids of any tokenizer, by handing it whole texts."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
+
+    def is_plain_byte_level(self) -> bool:
+        """Whether the tokenizer takes the bytes of a text as they are and splits them by the usual pattern."""
         splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder()
-        if not (
+        return (
             self.tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
-        ):
-            raise ValueError("Only plain byte-level BPE tokenizers are supported.")
+        )
 
-        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of all ``texts`` in one array, and where those of each text end."""
+        encodings = (self.tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts)
+        ids = [np.array(encoding.ids, self.id_type) for encoding in encodings]
+        return np.concatenate(ids), np.cumsum([len(part) for part in ids])
+
+
+class WordwiseEncoder(TextEncoder):
+    """Gives the ids of a byte-level BPE tokenizer, but hands it only the words that it hasn't met yet.
+
+    Such a tokenizer never merges across the end of a run of letters, or into a following space. Texts are cut at
+    those places, the library encodes the new cuttings, and the ids of all are put back together.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        if not self.is_plain_byte_level():
+            raise ValueError("Only plain byte-level BPE tokenizers can encode word by word.")
+
+        added = self.tokenizer.get_added_tokens_decoder()
         self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int32)
         for token, token_id in self.tokenizer.get_vocab().items():
             self.token_bytes[token_id] = len(token.encode() if token_id in added else token)
@@ -199,7 +217,8 @@ def write_token_shards(
 
     A shard is closed after the chunk that takes it to ``shard_tokens``, and an index part has about ``index_keys``
     keys at most. A file's content follows from its partition alone and it is moved into place when complete, so
-    a repeated task leaves the same files. Only the submitting machine needs the tokenizer file.
+    a repeated task leaves the same files. The tokenizer may be any of the ``tokenizers`` library, and only the
+    submitting machine needs its file.
 
     A null text is an empty one and gets only the end id. Bytes that aren't UTF-8 are first replaced by U+FFFD. Rows
     without an id are left out, and of rows with the same id the first by text is written. Other columns are ignored.
@@ -208,7 +227,10 @@ def write_token_shards(
     spark = documents.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    id_type = WordwiseEncoder(definition.value).id_type
+    library = TextEncoder(definition.value)
+    id_type, encoder_class = library.id_type, WordwiseEncoder if library.is_plain_byte_level() else TextEncoder
+    if not 0 <= end_id <= np.iinfo(id_type).max:
+        raise ValueError(f"The end id {end_id} doesn't fit this vocabulary's ids of {id_type.itemsize} bytes.")
     filesystem, root = task_filesystem(spark, folder)
     present = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
     if any(file.base_name.startswith(("tokens-", "index-", "layout.json")) for file in present):
@@ -229,7 +251,7 @@ def write_token_shards(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         pending, encoder = chunks(batches), None
         for shard, first_chunk in enumerate(pending, TaskContext.get().partitionId() * SHARDS_PER_PARTITION):
-            encoder = encoder or WordwiseEncoder(definition.value)
+            encoder = encoder or encoder_class(definition.value)
             draft, written = f"{staging}/{uuid.uuid4().hex}", 0
             with filesystem.open_output_stream(draft) as stream:
                 for chunk in itertools.chain([first_chunk], pending):

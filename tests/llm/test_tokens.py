@@ -151,3 +151,20 @@ def test_shards_of_a_stopped_run_are_not_mixed_with_new_ones(spark, tmp_path):
     tokenizer_path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     with pytest.raises(FileExistsError):
         token_shards.write_token_shards(table_of(spark, [(1, "a")]), str(tmp_path), tokenizer_path)
+
+
+def test_shards_of_a_tokenizer_that_normalises(spark, tmp_path):
+    tokenizer_path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    documents, library = table_of(spark, list(enumerate(ODD_TEXTS))), Tokenizer.from_file(tokenizer_path)
+    library.no_truncation()
+    token_shards.write_token_shards(documents, str(tmp_path), tokenizer_path, end_id=49407)
+
+    fetched = sorted(token_shards.fetch_tokens(documents, str(tmp_path)).collect())
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in fetched] == [
+        library.encode(text or "", add_special_tokens=False).ids + [49407] for text in ODD_TEXTS
+    ]
+
+
+def test_an_end_id_that_cannot_be_stored_is_refused(spark, tokenizer_path, tmp_path):
+    with pytest.raises(ValueError, match="end id"):
+        token_shards.write_token_shards(table_of(spark, [(1, "a")]), str(tmp_path), tokenizer_path, end_id=2**16)
