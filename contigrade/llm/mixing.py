@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contigrade.functions.skew import salted_lookup
 from contigrade.scratch import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,35 +97,47 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """Return the rows of ``documents`` as often as ``plan`` takes them. ``seed`` is the one the plan was made with.
+    """Return the rows of ``documents`` as often as their ``plan`` takes them. ``seed`` is the plan's.
+
+    A source's plan comes down to its number of full epochs and the place in key order where the last epoch is cut.
+    Each row is compared with that place where it lies, so while the list of sources is small enough to be
+    broadcast, only the rows at the cuts are shuffled.
 
     All columns are kept, and repeats keep their ``doc_id``. The copy in which a source's budget ends is cut after
     its last taken word, and its ``n_chars``, if there is such a column, follows suit. Rows without words go.
     """
-    mix_key = F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("mix_key")
-    takings = (
-        plan.groupBy(F.struct("doc_id", "mix_key").alias("row_key"))
-        .agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
-        .where(F.col("taken") > 0)
+    origin = F.struct("source").alias("origin")
+    full_epochs = F.call_function("div", F.round("target").cast("long"), F.greatest("source_size", F.lit(1)))
+    cuts = (
+        plan.withColumn("full_epochs", full_epochs)
+        .groupBy(origin, "full_epochs", F.struct("mix_key", "doc_id").alias("place"), "size")
+        .agg(F.sum(F.col("taken") - F.col("full_epochs") * F.col("size")).alias("words"))
+        .groupBy("origin", "full_epochs")
+        .agg(F.max(F.when(F.col("words") > 0, F.struct("place", "size", "words"))).alias("cut"))
     )
-    # Repeated rows share a key. One of them stands in for all, and supplies the words taken of all.
-    rows = (
-        documents.select(F.struct("doc_id", mix_key).alias("row_key"), F.struct("*").alias("row"))
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
-        .where(F.col("repeat") == 1)
+    place = F.struct(F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("mix_key"), "doc_id")
+    placed = documents.select(origin, place.alias("place"), F.struct("*").alias("row"))
+    rows = salted_lookup(placed, cuts, ["origin"], salt_by="place")
+
+    epochs = F.col("full_epochs") + F.when(F.col("place") < F.col("cut.place"), 1).otherwise(0)
+    whole_rows = rows.where(F.col("row.text").rlike(WORD)).withColumn(
+        "copy", F.explode(F.array_repeat(F.lit(0), epochs.cast("int")))
     )
 
-    words_left = F.col("taken") - F.col("epoch") * F.col("size")
+    # Repeated rows share a place. At the cut, one of them supplies the words that the last epoch takes of all.
+    size = F.col("cut.size")
+    words_left = F.col("cut.words") - F.col("copy") * size
     cut_text = F.array_join(F.slice(F.split("row.text", END_OF_WORD), 1, words_left.cast("int")), "")
     cut_row = F.col("row").withField("text", cut_text)
     if "n_chars" in documents.columns:
         cut_row = cut_row.withField("n_chars", F.length(cut_text).cast(documents.schema["n_chars"].dataType))
-    return (
-        rows.join(takings, "row_key")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
-        .select(F.when(words_left < F.col("size"), cut_row).otherwise(F.col("row")).alias("row"))
-        .select("row.*")
+    last_rows = (
+        rows.where(F.col("place") == F.col("cut.place"))
+        .dropDuplicates(["origin"])
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("cut.words") / size) - 1)))
+        .select(F.when(words_left < size, cut_row).otherwise(F.col("row")).alias("row"))
     )
+    return whole_rows.select("row.*").union(last_rows.select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

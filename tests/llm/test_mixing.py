@@ -83,3 +83,12 @@ def test_nothing_to_mix(spark, wordless):
     plan = plan_mix(table_of(spark, wordless))
     assert [(row.target, row.taken) for row in plan.collect()] == [(0.0, 0)] * len(wordless)
     assert apply_mix(table_of(spark, wordless), plan).collect() == []
+
+
+@pytest.mark.usefixtures("tiny_sizes")
+class TestWithoutBroadcasts:
+    def test_a_budget_that_ends_among_repeated_rows(self, spark):
+        """Five equal rows of four words owe 30 words: seven whole copies and half of one."""
+        documents = table_of(spark, [(None, "one two\nthree four", None)] * 5 + [(1, " ", None)])
+        mixed = apply_mix(documents, plan_mix(documents)).collect()
+        assert Counter(row.text for row in mixed) == {"one two\nthree four": 7, "one two": 1}
