@@ -117,19 +117,28 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
 
     A repeated row stays once, and different texts under one id are judged each on its own.
     """
+    verdicts = checkpointed(find_exact_copies(documents).select("doc_id", "kept", "text_sha256"))
     contested = (
-        find_exact_copies(documents)
-        .where(F.col("group_size") > 1)
-        .groupBy("doc_id", F.xxhash64("text_sha256").alias("text_key"))
-        .agg(F.bool_or("kept").alias("kept"))
+        verdicts.groupBy("doc_id")
+        .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("some_stay"))
+        .where(~F.col("all_stay"))
+        .drop("all_stay")
     )
-    text_sha256 = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), UNEVEN_SPACE, " "), 256)
-    rows = documents.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.xxhash64(text_sha256).alias("text_key"), F.struct("*").alias("row")
+    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    kept = salted_lookup(rows, contested.select("doc_id"), ["doc_id"], salt_by="row.text", how="left_anti")
+
+    # The id alone decides, unless only some of its rows stay. Just those texts are hashed again to tell them apart.
+    split_ids = checkpointed(contested.where(F.col("some_stay")).select("doc_id"))
+    if split_ids.isEmpty():
+        return kept.select("row.*")
+    text_sha256 = F.sha2(F.regexp_replace(F.coalesce("row.text", F.lit("")), UNEVEN_SPACE, " "), 256)
+    kept_by_text = (
+        salted_lookup(rows, split_ids, ["doc_id"], salt_by="row.text")
+        .withColumn("text_sha256", text_sha256)
+        .dropDuplicates(["doc_id", "text_sha256"])
+        .join(verdicts.where(F.col("kept")), ["doc_id", "text_sha256"], "left_semi")
     )
-    judged = salted_lookup(rows, contested, ["doc_id", "text_key"], salt_by="row.text", how="left")
-    winners = judged.where(F.col("kept")).dropDuplicates(["doc_id", "text_key"])
-    return judged.where(F.col("kept").isNull()).unionByName(winners).select("row.*")
+    return kept.select("row.*").union(kept_by_text.select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
