@@ -29,6 +29,10 @@ HIDDEN_UNITS = 32
 TRAINING_STEPS = 1500
 BATCH_ROWS = 256
 
+# Unrelated documents can share a line by chance only if it stays within both of these lengths.
+SHORT_LINE_WORDS = 3
+SHORT_LINE_CHARS = 19
+
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 TEXT_MEASURES = pa.struct(
@@ -297,7 +301,8 @@ def apply_quality_rules(
     """Remove the lines that many documents of a host share, and reject short, repetitive and depleted documents.
 
     Lines are compared in lower case, with digits as 0 and white space evened out. A line is boilerplate if it occurs
-    in over ``max_documents`` of its host's documents, or in over ``max_share`` of them and over ``min_documents``.
+    in over ``min_documents`` of its host's documents, however large the host is. Only a very short line, such as
+    "Yes.", repeats by chance, so it must also occur in over ``max_share`` of them or in over ``max_documents``.
     Copies of one text count once, so they don't condemn each other's lines. A document is ``depleted`` if less than
     ``min_left_share`` of its characters are left, and ``base_failed`` if it has under 20 words or over 30% of its
     words lie in repeated windows of eight.
@@ -313,7 +318,12 @@ def apply_quality_rules(
     evened = F.regexp_replace(F.lower("text"), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
     plain_lines = F.transform(F.split(F.regexp_replace(evened, "[1-9]", "0"), "\n"), lambda line: F.trim(line))
     hashed_lines = F.transform(
-        plain_lines, lambda line: F.struct(F.xxhash64(line).alias("line_hash"), F.length(line).alias("chars"))
+        plain_lines,
+        lambda line: F.struct(
+            F.xxhash64(line).alias("line_hash"),
+            F.length(line).alias("chars"),
+            ((F.length(line) <= SHORT_LINE_CHARS) & (F.size(F.split(line, " ")) <= SHORT_LINE_WORDS)).alias("is_short"),
+        ),
     )
     outlines = checkpointed(keyed.select("document", hashed_lines.alias("lines")))
     lines = (
@@ -325,13 +335,14 @@ def apply_quality_rules(
 
     host_sizes = outlines.groupBy("document.host").agg(F.count_distinct("document.content").alias("host_documents"))
     repeated_lines = (
-        lines.groupBy("host", "line_hash")
+        lines.groupBy("host", "line_hash", "is_short")
         .agg(F.count_distinct("content").alias("documents"))
         .where(F.col("documents") > min(min_documents, max_documents))
     )
+    chance_limit = F.least(F.lit(max_documents), F.col("host_documents") * max_share)
     boilerplate = (
         salted_lookup(repeated_lines, host_sizes, ["host"], salt_by="line_hash")
-        .where(F.col("documents") > F.least(F.lit(max_documents), F.col("host_documents") * max_share))
+        .where(F.col("documents") > F.when(F.col("is_short"), chance_limit).otherwise(min_documents))
         .select("host", "line_hash")
     )
     removals = (
