@@ -379,5 +379,9 @@ def apply_quality_rules(
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure all ``documents`` and tell which pass the rules. Their ``source`` stands for the host."""
-    return apply_quality_rules(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("clean_text")
+    """Measure all ``documents`` and tell which pass the rules. Their ``source`` stands for the host.
+
+    Each text without its boilerplate is given as its digest, ``clean_sha256``.
+    """
+    verdicts = apply_quality_rules(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return verdicts.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("clean_text")
