@@ -263,12 +263,14 @@ def _main_text(tokens: list[Token], template: set[int], shares: dict[int, float]
     return "\n".join(token.text for token in slots), bool(by_template)
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_page_share: float = 0.05) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_pages: int = 4) -> tuple[DataFrame, DataFrame]:
     """Deduce the template of each ``host`` from all its pages (``page_key``, ``html``).
 
-    A class must occur on ``min_pages`` pages and on ``min_page_share`` of the host's. The share also bounds a
-    template's size, to that of so many average pages. Returns per host the ``template`` (the tokens of its valid
-    classes) and the ``shares`` of slot text that its containers hold. No task ever holds all pages of a host.
+    A class must occur on ``min_pages`` pages, however large the host is. Pages that show the same classes have one
+    layout, whose template is thus no larger than any of them. No task ever holds all pages or classes of a host.
+
+    Returns two tables: the ``layout`` of each ``page_key``, and per layout the ``template`` (the tokens of its valid
+    classes) and the ``shares`` of slot text that its containers hold on the host.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -296,13 +298,27 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_page_share: float
     )
     # Text that comes and goes without any markup of its own is shared content, such as a quotation.
     classes = checkpointed(
-        salted_lookup(vectors, outlines.groupBy("host").count(), ["host"], salt_by="token")
-        .where(F.col("pages") >= min_page_share * F.col("count"))
-        .groupBy("host", "class_id", "pages")
+        vectors.groupBy("host", "class_id", "pages")
         .agg(F.collect_list("token").alias("tokens"), F.bool_and("is_text").alias("only_text"))
         .where(~F.col("only_text"))
     )
-    host_classes = classes.groupBy("host").agg(F.to_json(F.collect_list(F.struct("class_id", "pages", "tokens"))))
+
+    # All tokens of a class occur on the same pages, so any one of them finds those pages.
+    markers = classes.select("host", F.array_min("tokens").alias("token"), "class_id")
+    page_tokens = outlines.select("host", "page_key", F.explode(F.array_distinct("tokens")).alias("token"))
+    page_classes = checkpointed(
+        salted_lookup(page_tokens, markers, ["host", "token"], salt_by="page_key")
+        .groupBy("host", "page_key")
+        .agg(F.sort_array(F.collect_list("class_id")).alias("class_ids"))
+        .withColumn("layout", F.xxhash64("host", "class_ids"))
+    )
+    page_layouts = page_classes.select("page_key", "layout")
+    layout_classes = page_classes.select("host", "layout", F.explode("class_ids").alias("class_id")).distinct()
+    listings = (
+        salted_lookup(layout_classes, classes, ["host", "class_id"], salt_by="layout")
+        .groupBy("layout")
+        .agg(F.to_json(F.collect_list(F.struct("class_id", "pages", "tokens"))).alias("classes"))
+    )
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for host, identities, kinds, weights, listing in iter_rows(batches):
@@ -317,7 +333,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_page_share: float
                     yield host, members[identity][0], None, identity, share
 
     evidence = (
-        salted_lookup(outlines, host_classes.toDF("host", "classes"), ["host"], salt_by="page_key")
+        salted_lookup(outlines.join(page_layouts, "page_key"), listings, ["layout"], salt_by="page_key")
         .select("host", "tokens", "kinds", "weights", "classes")
         .mapInArrow(lambda batches: to_batches(examine(batches), EVIDENCE), from_arrow_schema(EVIDENCE))
         .groupBy("host", "class_id", "order", "container")
@@ -328,12 +344,13 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_page_share: float
             F.collect_list(F.when(F.col("container").isNotNull(), F.struct("container", "share"))).alias("shares"),
         )
     )
-    return (
-        classes.join(evidence, ["host", "class_id"])
-        .where(F.col("agreeing") >= AGREEMENT * F.col("pages"))
-        .groupBy("host")
+    valid_classes = classes.join(evidence, ["host", "class_id"]).where(F.col("agreeing") >= AGREEMENT * F.col("pages"))
+    templates = (
+        salted_lookup(layout_classes, valid_classes, ["host", "class_id"], salt_by="layout")
+        .groupBy("layout")
         .agg(F.flatten(F.collect_list("tokens")).alias("template"), F.flatten(F.collect_list("shares")).alias("shares"))
     )
+    return page_layouts, templates
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 4, min_text_share: float = 0.75) -> DataFrame:
@@ -355,7 +372,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_text_share: floa
         F.nullif(host, F.lit("")).alias("host"),
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
     ).withColumn("page_key", F.xxhash64("host", "html"))
-    templates = deduce_templates(hosted, min_pages)
+    page_layouts, templates = deduce_templates(hosted, min_pages)
+    laid_out = salted_lookup(hosted, page_layouts, ["page_key"], salt_by="page_id", how="left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for page_id, url, page, template, shares in iter_rows(batches):
@@ -363,7 +381,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_text_share: floa
             yield page_id, url, *_main_text(tokenise(page), set(template or ()), shares, min_text_share)
 
     return (
-        salted_lookup(hosted, templates, ["host"], salt_by="page_id", how="left")
+        salted_lookup(laid_out, templates, ["layout"], salt_by="page_id", how="left")
         .select("page_id", "url", "html", "template", "shares")
         .mapInArrow(lambda batches: to_batches(extract(batches), TEXTS), from_arrow_schema(TEXTS))
     )

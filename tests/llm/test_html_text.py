@@ -54,6 +54,16 @@ class TestTemplates:
         assert {row.page_id: row.text for row in found} == expected
         assert all(row.templated for row in found if row.page_id in articles)
 
+    def test_a_small_section_of_a_large_host_loses_its_own_notice(self, spark):
+        stories = [sentence(n, 30) for n in range(200)]
+        pages = [f"<div class=recipe><p>{story}<p>Ovens vary, so check early.</div>" for story in stories[:5]]
+        pages += [f"<div class=news><p>{story}<p>Please tell your friends.</div>" for story in stories[5:]]
+        rows = [(n, f"http://site.example.org/{n}", page) for n, page in enumerate(pages)]
+
+        found = html_text.extract_main_text(table_of(spark, rows, PAGES)).collect()
+
+        assert {row.page_id: row.text for row in found} == dict(enumerate(stories))
+
 
 LONE_PAGES = {
     None: "",
