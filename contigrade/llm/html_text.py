@@ -85,12 +85,13 @@ class Element(NamedTuple):
     is_furniture: bool
     # 2 inside an article element, 1 inside a main element, else 0.
     prominence: int
+    is_main: bool = False
 
 
 class Token(NamedTuple):
     identity: int
     kind: int
-    # The text of a block, or the tag of a start token.
+    # The text of a block, or the tag of a start token ("main" for an element with that role).
     text: str = ""
     # The characters of a text block that speak for its place being the article's: those outside links.
     weight: int = 0
@@ -119,7 +120,8 @@ def _open_element(parent: Element, tag: str, attribute_text: str) -> Element:
         or "display:none" in attributes.get("style", "").replace(" ", "")
     )
     path = _identity(parent.path, " ".join([tag, *words])) if tag in BLOCKS else parent.path
-    return Element(tag, path, is_furniture, max(parent.prominence, 2 if tag == "article" else int(is_main)))
+    prominence = max(parent.prominence, 2 if tag == "article" else int(is_main))
+    return Element(tag, path, is_furniture, prominence, is_main and tag != "article")
 
 
 def tokenise(page: str) -> list[Token]:
@@ -172,7 +174,8 @@ def tokenise(page: str) -> list[Token]:
             element = _open_element(stack[-1], tag, match["attributes"])
             if tag in BLOCKS:
                 end_block()
-                tokens.append(Token(element.path, START if tag in CONTAINERS else TAG, tag))
+                kind = START if tag in CONTAINERS else TAG
+                tokens.append(Token(element.path, kind, "main" if element.is_main else tag))
                 open_blocks.append(tag)
             stack.append(element)
             open_tags[tag] += 1
@@ -232,11 +235,26 @@ def _class_orders(identities: list[int], classes: dict[int, tuple[int, int]]) ->
     return {key: _identity(0, repr(order)) if key in valid else None for key, order in orders.items()}
 
 
+def _widen(tokens: list[Token], containers: list[tuple[int, int, int, float]], start: int, end: int) -> tuple[int, int]:
+    """Widen a stretch of tokens to the whole that it is part of: an article, a main part, or a run of sections."""
+    around = [(first, last) for _, first, last, _ in containers if first <= start and end <= last]
+    tags = [tokens[first].text for first, _ in around]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return around[tags.index(tag)]
+    if "section" in tags:
+        parent_start, parent_end = around[max(depth for depth, tag in enumerate(tags) if tag == "section") + 1]
+        for _, first, last, share in containers:
+            if share and parent_start < first < parent_end and tokens[first].text == "section":
+                start, end = min(start, first), max(end, last)
+    return start, end
+
+
 def _main_text(tokens: list[Token], template: set[int], shares: dict[int, float], min_share: float) -> tuple[str, bool]:
     """Join the slot text of a page's article, and tell whether the template located it.
 
-    ``shares`` has the mean share of slot text that the template's containers hold on the host. A page without
-    text in one that reaches ``min_share`` goes by its own slot text alone.
+    ``shares`` has the mean share of slot text that the template's containers hold on the host. Where the one
+    that reaches ``min_share`` there falls short of it on this page, the page's own container is taken as well.
     """
     identities, kinds = [token.identity for token in tokens], bytes(token.kind for token in tokens)
     weights = _weights(tokens)
@@ -247,20 +265,22 @@ def _main_text(tokens: list[Token], template: set[int], shares: dict[int, float]
 
     containers = _containers(identities, kinds, weights)
     by_template = [found for found in containers if shares.get(found[0], 0) >= min_share and found[3] > 0]
-    by_page = [found for found in containers if found[3] >= min_share]
-    identity, start, end, _ = (by_template or by_page or containers[-1:])[0]
-    if by_template:
-        end = max(found[2] for found in by_template if found[0] == identity)
-
-    # An article element around the container belongs to it whole, with its headline and lead.
-    for _, outer_start, outer_end, _ in containers:
-        if outer_start <= start and end <= outer_end and tokens[outer_start].text == "article":
-            start, end = outer_start, outer_end
-            break
-    slots = [token for token in tokens[start:end] if token.kind == TEXT and token.identity not in template]
-    if tokens[start].text != "article" and not any(token.is_headline for token in slots):
-        slots[:0] = [token for token in tokens[:start] if token.is_headline and token.identity not in template][-1:]
-    return "\n".join(token.text for token in slots), bool(by_template)
+    instances = [found for found in by_template if found[0] == by_template[0][0]]
+    bounds = _widen(tokens, containers, instances[0][1], instances[-1][2]) if instances else ()
+    templated = bool(instances) and sum(found[3] for found in instances) >= min_share
+    if not templated:
+        _, start, end, _ = next((found for found in containers if found[3] >= min_share), containers[-1])
+        bounds += _widen(tokens, containers, start, end)
+    start, end = min(bounds), max(bounds)
+
+    slots = [place for place, token in enumerate(tokens) if token.kind == TEXT and token.identity not in template]
+    kept = [place for place in slots if start <= place < end]
+    headlines = [place for place in slots if place < end and tokens[place].is_headline]
+    if tokens[start].text != "article" and headlines and headlines[-1] < start:
+        # The headline stands before the container, and the paragraphs in between are the lead.
+        between = range(headlines[-1] + 1, start)
+        kept[:0] = [headlines[-1], *(place for place in between if weights[place] and tokens[place - 1].text == "p")]
+    return "\n".join(tokens[place].text for place in kept), templated
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -356,7 +376,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4) -> tuple[DataFrame, D
 def extract_main_text(pages: DataFrame, min_pages: int = 4, min_text_share: float = 0.75) -> DataFrame:
     """Extract the article of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    The article is the innermost container with ``min_text_share`` of the slot text. What the template itself says is
+    The article is the innermost container with ``min_text_share`` of the slot text, widened to the article element,
+    main part or run of sections that it lies in, and with its headline and lead. What the template itself says is
     dropped, and so are slots that are marked up as menus, adverts, forms, comments and the like. Character
     references are decoded, white space within a block becomes one space, and blocks are joined by line feeds.
 

@@ -94,6 +94,28 @@ def test_lone_and_broken_pages(spark):
     assert html_text.extract_main_text(table_of(spark, [], PAGES)).collect() == []
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><h1>Head</h1><p>{short}</p><div>{long}</div><p>End</main><div>Elsewhere</div>",
+        "<div role=main><h1>Head</h1><div>{short}</div><div>{long}</div>End</div><div>Elsewhere</div>",
+        "<h1>Head</h1><section>{short}</section><section><div>{long}</div></section><section>End</section>Elsewhere",
+        "<h1>Head</h1><p>{short}</p><div>{long}<p>End</div><div>Elsewhere</div>",
+    ],
+    ids=["main", "role", "sections", "lead"],
+)
+def test_the_smaller_parts_of_an_article_stay(page):
+    short, long = sentence(1, 15), sentence(2, 90)
+    tokens = html_text.tokenise(page.format(short=short, long=long))
+    assert html_text._main_text(tokens, set(), {}, 0.75) == (f"Head\n{short}\n{long}\nEnd", False)
+
+
+def test_an_untypical_page_keeps_the_text_outside_its_hosts_usual_container():
+    short, long = sentence(1, 10), sentence(2, 90)
+    tokens = html_text.tokenise(f"<div class=story>{short}</div><div class=feature>{long}</div><div>Elsewhere</div>")
+    assert html_text._main_text(tokens, set(), {tokens[1].identity: 0.9}, 0.75) == (f"{short}\n{long}", False)
+
+
 def test_classes_must_keep_their_order_and_nest():
     classes = {token: (token // 10, pages) for pages, pair in ((9, (10, 11)), (5, (20, 21))) for token in pair}
 
