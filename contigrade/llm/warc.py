@@ -30,6 +30,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The dictionary learns from this much of each sampled record, and its trainer needs some dozens of samples.
 SAMPLE_BYTES = 16 * 1024
 MIN_SAMPLES = 64
+# The pieces in which those bytes are drawn from a longer record.
+SAMPLE_PIECES = 8
 
 FILE_LIST = pa.schema({"file_name": pa.string(), "records": pa.int64(), "file_bytes": pa.int64()})
 RECORDS = pa.schema(
@@ -86,9 +88,11 @@ def write_warc(
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id is stored as a
     response and the others as revisits of it. The dictionary is trained on at most ``dictionary_records`` of the
-    records, chosen by hash. A file is closed once it has ``file_bytes``. Tasks write into a staging folder, and
-    only the files of the attempts that succeeded are moved out of it and listed in the table ``files.parquet``.
-    So a tool that reads all ``*.warc.zst`` files finds no record twice, even if executors were lost.
+    records, chosen by hash, and on at most ``SAMPLE_BYTES`` of each, drawn from its whole length.
+
+    A file is closed once it has ``file_bytes``. Tasks write into a staging folder, and only the files of the attempts
+    that succeeded are moved out of it and listed in the table ``files.parquet``. So a tool that reads all
+    ``*.warc.zst`` files finds no record twice, even if executors were lost.
 
     Null html is an empty payload. Without a URL the target is ``about:blank``, and white space in one is
     percent-encoded. Pages without an id are always responses. A repeated row is written as often as it occurs,
@@ -121,9 +125,14 @@ def write_warc(
     )
 
     draw = F.xxhash64("page_id", "uri")
+    # Each equal stretch of a record gives one piece, from a place chosen by hash. A short record is taken whole.
+    piece_bytes = SAMPLE_BYTES // SAMPLE_PIECES
+    stretch = F.greatest(F.ceil(F.octet_length("record") / SAMPLE_PIECES), F.lit(piece_bytes))
+    starts = [n * stretch + F.pmod(F.xxhash64(draw, F.lit(n)), stretch - piece_bytes + 1) for n in range(SAMPLE_PIECES)]
+    pieces = [F.substring("record", (start + 1).cast("int"), piece_bytes) for start in starts]
     sampled = (
         records.where(F.pmod(draw, F.lit(pages.count() // dictionary_records + 1)) == 0)
-        .select(draw.alias("draw"), F.substring("record", 1, SAMPLE_BYTES).alias("record"))
+        .select(draw.alias("draw"), F.concat(*pieces).alias("record"))
         .orderBy("draw")
         .limit(dictionary_records)
     )

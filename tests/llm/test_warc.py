@@ -43,6 +43,18 @@ class TestOddPages:
         assert in_any_order(warc.archive_pages(spark, str(tmp_path)).collect()) == plain_summary(rows)
 
 
+def test_the_dictionary_learns_markup_that_comes_late_in_long_pages(spark, tmp_path):
+    footer = f"<footer>{hashlib.shake_128(b'footer').hexdigest(1500)}</footer>"
+    rows = [(n, f"http://example.org/{n}", f"<p>{prose(n, 4000)}</p>{footer}") for n in range(100)]
+    assert all(html.index(footer) > warc.SAMPLE_BYTES for _, _, html in rows)
+    warc.write_warc(table_of(spark, rows, PAGES), str(tmp_path))
+
+    content = next(tmp_path.glob("*.warc.zst")).read_bytes()
+    _, size = struct.unpack_from("<II", content)
+    compressor = zstandard.ZstdCompressor(6, zstandard.ZstdCompressionDict(content[8 : 8 + size]))
+    assert len(compressor.compress(footer.encode())) < len(zstandard.compress(footer.encode(), 6)) / 4
+
+
 def test_files_hold_a_dictionary_and_then_a_frame_per_record(spark, tmp_path):
     rows = [(n, f"http://example.org/{n}", f"<nav>{prose(0, 200)}</nav><p>{prose(n, 20)}</p>") for n in range(1, 120)]
     pages = table_of(spark, [*rows, (200, "http://example.org/copy", rows[0][2])], PAGES).coalesce(1)
