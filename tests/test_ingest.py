@@ -6,6 +6,7 @@ import re
 import zipfile
 from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -179,6 +180,35 @@ def test_download_retries_carries_on_and_resumes(spark, tmp_path, mirror_url):
     assert not list(tmp_path.rglob("outside.fna")) and not list((tmp_path / "root").rglob("*.zip"))
 
 
+def test_download_reads_each_file_once_and_fetches_damaged_packages_again(spark, tmp_path, mirror_url, monkeypatch):
+    sound = (tmp_path / "mirror/GCA_1.1.zip").read_bytes()
+    # Damage made up for the test: one base changes, so that a file fails its checksum.
+    damaged = sound.replace(b">r\nA\n", b">r\nC\n")
+    damaged_once = damaged.replace(b"x.gff", b"y.gff")
+    write_files(tmp_path / "mirror", {"GCA_damaged.1.zip": damaged, "GCA_mended.1.zip": damaged_once})
+
+    class LoggingZipFile(zipfile.ZipFile):
+        def open(self, name, *args):
+            with (tmp_path / "reads.txt").open("a") as log:
+                log.write(f"{name}\n")
+            if name == "data/y.gff":
+                (tmp_path / "mirror/GCA_mended.1.zip").write_bytes(sound)
+            return super().open(name, *args)
+
+    logging_zipfile = SimpleNamespace(ZipFile=LoggingZipFile, BadZipFile=zipfile.BadZipFile)
+    monkeypatch.setattr("contigrade.sources.acquisition.zipfile", logging_zipfile)
+    accs = ["GCA_1.1", "GCA_damaged.1", "GCA_mended.1"]
+    manifest = spark.createDataFrame([(n, f"S\t{acc}") for n, acc in enumerate(accs)], "line_no long, line_text string")
+
+    rows = sorted(download_genomes(manifest, str(tmp_path / "root"), mirror_url, retries=1, retry_wait_s=0).collect())
+
+    assert written_lines(tmp_path / "reads.txt").count("data/a.fna") == sum(row.attempts for row in rows)
+    expected = [("downloaded", 1, 3), ("failed", 2, 0), ("downloaded", 2, 3)]
+    assert [(row.status, row.attempts, row.files) for row in rows] == expected
+    assert (tmp_path / "root/downloads/GCA_mended.1/data/rna.fna").read_text() == ">r\nA\n"
+    assert not (tmp_path / "root/downloads/GCA_damaged.1").exists()
+
+
 def test_the_documented_commands_from_manifest_to_reports(spark, tmp_path, mirror_url, capsys, monkeypatch):
     listing = "# species\taccession\nAb_c\tGCA_1.1\t5\tAc\nAb_c\tGCA_2.1\n"
     write_files(tmp_path, {"list.tsv": listing})
