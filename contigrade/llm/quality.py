@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
-from contigrade.functions.skew import LOOKUP_ROWS, salted_join, salted_lookup
+from contigrade.functions.skew import salted_lookup
 from contigrade.llm.batches import iter_rows
 from contigrade.scratch import checkpointed
 
@@ -346,7 +346,7 @@ def apply_quality_rules(
         .select("host", "line_hash")
     )
     removals = (
-        salted_join(lines, boilerplate, ["host", "line_hash"], "document", LOOKUP_ROWS)
+        salted_lookup(lines, boilerplate, ["host", "line_hash"], salt_by="document")
         .select("document", "all_chars", "line_no", "chars")
         .distinct()
         .groupBy("document", "all_chars")
