@@ -1,10 +1,16 @@
-"""The folder that all machines of the cluster share, for checkpoints and for outputs without a home."""
+"""The folder that all machines of the cluster share, for intermediate results and for outputs without a home."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The scratch folders made so far in the innermost open scope.
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return ``spark.checkpoint.dir`` and make sure that the session checkpoints into it.
@@ -23,12 +29,42 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the work folders and checkpoints that the enclosed code has made, and nothing else.
+
+    DataFrames that read them can't be used afterwards, so write what is to last to a folder of your own.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def new_work_folder(spark: SparkSession, job_name: str) -> str:
     """Name a folder inside the shared one that no other run uses."""
-    return f"{shared_folder(spark)}/{job_name}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{job_name}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
+
+
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as compressed Parquet: for bulky rows, or where readers need few columns."""
+    folder = new_work_folder(rows.sparkSession, name)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

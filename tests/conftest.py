@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
 
     Tasks get a second attempt, as they do on a cluster.
     """
-    jvm_options = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    jvm_options = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -56,6 +56,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def given_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
