@@ -4,10 +4,12 @@ Texts range from nothing to megabytes, and what a task makes of them is often se
 Cutting batches by bytes instead of rows keeps a task's memory level whatever the mix of lengths.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BATCH_BYTES = 2 * 1024 * 1024
 
@@ -20,6 +22,15 @@ def iter_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(first, step).columns))
 
 
+def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut ``batches`` so that all but the last row of a slice hold under ``limit`` bytes in a binary ``column``."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
+        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+        for first, end in itertools.pairwise([*firsts, len(batch)]):
+            yield batch[first:end]
+
+
 def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Gather tuples into Arrow batches of about ``BATCH_BYTES`` each."""
     rows = iter(rows)
