@@ -1,24 +1,23 @@
 """Document fingerprints from closed syncmers, in Spark's built-in functions alone.
 
-A k-mer, here ``k`` consecutive bytes of a text, is a closed syncmer if the smallest of its substrings of ``s`` bytes,
-by hash, is its first or its last (Edgar, "Syncmers are more sensitive than minimizers for selecting conserved k-mers
-in biological sequences", 2021). That depends on nothing outside the k-mer, so a passage has the same *anchors* in
-every text that holds it. Anchors are at most ``k - s`` bytes apart and thus overlap: every shared passage of
-``2 * k - s - 1`` bytes is found, and its matching anchors cover it without a gap.
+A text is a sequence of *symbols*, by default its words. A k-mer, ``k`` consecutive symbols, is a closed syncmer if the
+smallest of its substrings of ``s`` symbols, by hash, is its first or its last (Edgar, "Syncmers are more sensitive than
+minimizers for selecting conserved k-mers in biological sequences", 2021). That depends on nothing outside the k-mer,
+so a passage has the same *anchors* in every text that holds it. Anchors are at most ``k - s`` symbols apart and thus
+overlap: every shared passage of ``2 * k - s - 1`` symbols is found, and its matching anchors cover it without a gap.
 
 Everything is worked out within a row, in time that is linear in the length of its text apart from one sort.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The k-mers of a text whose hashes are held at a time.
-CHUNK_KMERS = 8192
-# An anchor is one number: the k-mer's hash in the upper 32 bits, then a spare bit, then its offset in bytes.
+# Thai and Lao, kana, and the common Chinese characters: scripts that leave no space between words.
+UNSPACED_SCRIPTS = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
+# An anchor is one number: the k-mer's hash in the upper 32 bits, then a spare bit, then its offset in symbols.
 OFFSET_BITS = 31
 
 
@@ -45,10 +44,15 @@ def _run_bounds(items: Column, goes_on: Callable[[Column, Column], Column]) -> C
 
 @dataclass(frozen=True)
 class ClosedSyncmers:
-    """Column expressions that choose anchors and match them. About 2 in ``k - s + 1`` positions are anchors."""
+    """Column expressions that choose anchors and match them. About 2 in ``k - s + 1`` positions are anchors.
 
-    k: int = 24
-    s: int = 7
+    Symbols are separated by white space, and each character that fits the pattern ``single`` is one by itself.
+    For sequences or code, where words say little, ``ClosedSyncmers(24, 7, "(?s).")`` takes k-mers of characters.
+    """
+
+    k: int = 5
+    s: int = 2
+    single: str = UNSPACED_SCRIPTS
 
     def __post_init__(self) -> None:
         if not 0 < self.s < self.k:
@@ -61,52 +65,40 @@ class ClosedSyncmers:
         """
         last = self.k - self.s
 
-        def of_chunk(chunk: Column, start: Column, hashes: Column) -> Column:
+        def hash_at(symbols: Column, place: Column, length: int) -> Column:
+            return F.xxhash64(F.array_join(F.slice(symbols, place + 1, length), " "))
+
+        def closed_places(inner: Column) -> Column:
             def is_closed(place: Column) -> Column:
-                # Nested to the right, most of these chains of comparisons end after their first or second link.
-                chains = [
-                    [hashes[place + edge] <= hashes[place + abs(edge - distance)] for distance in range(last, 0, -1)]
-                    for edge in (0, last)
-                ]
-                first_is_least, last_is_least = (reduce(lambda rest, link: link & rest, chain) for chain in chains)
-                return first_is_least | last_is_least
-
-            def anchor(place: Column) -> Column:
-                kmer_hash = F.xxhash64(F.substring(chunk, place + 1, self.k))
-                return F.shiftleft(kmer_hash, OFFSET_BITS + 1).bitwiseOR(start + place)
-
-            return F.transform(F.filter(F.sequence(F.lit(0), F.length(chunk) - self.k), is_closed), anchor)
-
-        def substring_hashes(chunk: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.length(chunk) - self.s + 1)
-            return F.transform(starts, lambda start: F.hash(F.substring(chunk, start, self.s)))
-
-        def of_text(data: Column) -> Column:
-            def from_start(start: Column) -> Column:
-                return _let(
-                    F.substring(data, start + 1, CHUNK_KMERS + self.k - 1),
-                    lambda chunk: _let(substring_hashes(chunk), lambda hashes: of_chunk(chunk, start, hashes)),
-                )
+                return F.least(inner[place], inner[place + last]) == F.array_min(F.slice(inner, place + 1, last + 1))
+
+            return F.filter(F.sequence(F.lit(0), F.array_size(inner) - last - 1), is_closed)
+
+        def of_symbols(symbols: Column) -> Column:
+            def anchor(place: Column, length: int = self.k) -> Column:
+                return F.shiftleft(hash_at(symbols, place, length), OFFSET_BITS + 1).bitwiseOR(place)
 
-            starts = F.sequence(F.lit(0), F.length(data) - self.k, F.lit(CHUNK_KMERS))
+            inner_places = F.sequence(F.lit(0), F.array_size(symbols) - self.s)
+            inner_hashes = F.transform(inner_places, lambda place: hash_at(symbols, place, self.s))
             return _let(
-                F.when(F.length(data) >= self.k, F.flatten(F.transform(starts, from_start))),
-                lambda found: F.when(F.array_size(found) > 0, found).otherwise(
-                    F.array(F.shiftleft(F.xxhash64(data), OFFSET_BITS + 1))
+                F.when(F.array_size(symbols) >= self.k, _let(inner_hashes, closed_places)),
+                lambda places: F.when(F.array_size(places) > 0, F.transform(places, lambda at: anchor(at))).otherwise(
+                    F.array(anchor(F.lit(0), length=2 * self.k))
                 ),
             )
 
-        return _let(F.coalesce(text, F.lit("")).cast("binary"), of_text)
+        spaced = F.regexp_replace(F.coalesce(text, F.lit("")), self.single, " $0 ")
+        return _let(F.array_remove(F.split(spaced, r"\s+"), ""), of_symbols)
 
     @staticmethod
     def as_text(anchors: Column) -> Column:
-        """A fingerprint to store or show: each anchor in base 36, with spaces between."""
-        return F.array_join(F.transform(anchors, lambda anchor: F.conv(anchor.cast("string"), 10, 36)), " ")
+        """A fingerprint to store or show: each anchor in hexadecimal, with spaces between."""
+        return F.array_join(F.transform(anchors, lambda anchor: F.hex(anchor)), " ")
 
     @staticmethod
     def from_text(fingerprint: Column) -> Column:
         """Undo :meth:`as_text`."""
-        return F.transform(F.split(fingerprint, " "), lambda digits: F.conv(digits, 36, -10).cast("long"))
+        return F.transform(F.split(fingerprint, " "), lambda digits: F.conv(digits, 16, -10).cast("long"))
 
     @staticmethod
     def matches(anchors: Column, others: Column) -> Column:
@@ -141,8 +133,8 @@ class ClosedSyncmers:
             lambda both: _let(_run_bounds(both, same_hash_and_text), lambda bounds: paired(both, bounds)),
         )
 
-    def _covered_bytes(self, starts: Column) -> Column:
-        """The number of bytes that the k-mers at ``starts`` cover together."""
+    def _covered(self, starts: Column) -> Column:
+        """The number of symbols that the k-mers at ``starts`` cover together."""
 
         def of_sorted(ordered: Column) -> Column:
             added = F.transform(ordered, lambda start, place: F.least(start - F.get(ordered, place - 1), F.lit(self.k)))
@@ -151,19 +143,20 @@ class ClosedSyncmers:
         return _let(F.sort_array(starts), of_sorted)
 
     def likeness(self, anchors: Column, others: Column) -> Column:
-        """The share of both texts' anchored bytes that matching anchors cover: 1 for equal texts, 0 for unrelated."""
+        """The share of both texts' anchored symbols that matching anchors cover: 1 for equal texts, 0 for unrelated."""
         shared = _let(
             self.matches(anchors, others),
-            lambda found: self._covered_bytes(found["start"]) + self._covered_bytes(found["other_start"]),
+            lambda found: self._covered(found["start"]) + self._covered(found["other_start"]),
         )
-        own, other = (self._covered_bytes(F.transform(side, _offset)) for side in (anchors, others))
-        return shared / (own + other)
+        own, other = (self._covered(F.transform(side, _offset)) for side in (anchors, others))
+        any_match = F.arrays_overlap(F.transform(anchors, _hash), F.transform(others, _hash))
+        return F.when(any_match, shared / (own + other)).otherwise(0.0)
 
     def shared_passages(self, anchors: Column, others: Column) -> Column:
-        """Where two texts agree: the ``start``, ``other_start`` and ``length`` of each passage, in bytes from 0.
+        """Where two texts agree: the ``start``, ``other_start`` and ``length`` of each passage, in symbols from 0.
 
         A passage is a chain of overlapping matches with the same shift between the texts. It may fall short of the
-        real one by less than ``k - s`` bytes at either end.
+        real one by less than ``k - s`` symbols at either end.
         """
         by_shift = F.transform(
             self.matches(anchors, others),
@@ -194,7 +187,7 @@ def fingerprint_documents(documents: DataFrame, syncmers: ClosedSyncmers = Close
     """Return each row as the struct ``document``, with the ``anchors`` and ``fingerprint`` of its whole ``text``.
 
     Nothing is shuffled. A null text counts as empty, and every row gives one row, also a repeated one or one without
-    an id; an empty table gives none. A very long text takes about five bytes of memory for each of its own.
+    an id; an empty table gives none. A very long text is held whole, at about 200 bytes for each symbol.
     """
     anchored = documents.select(F.struct("*").alias("document"), syncmers.anchors(F.col("text")).alias("anchors"))
     return anchored.withColumn("fingerprint", syncmers.as_text(F.col("anchors")))

@@ -2,40 +2,43 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from contigrade.llm import syncmers
 from contigrade.llm.syncmers import ClosedSyncmers, edit_likeness, fingerprint_documents
-from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table_of
+from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table_of, words_of
 
-SYNCMERS = ClosedSyncmers()
-K, S = SYNCMERS.k, SYNCMERS.s
+OF_WORDS, OF_CHARACTERS = ClosedSyncmers(), ClosedSyncmers(24, 7, single=r"\S")
 
 
-def brute_force_anchors(spark, texts: set[str]) -> dict[str, list[tuple[int, int]]]:
+def brute_force_anchors(spark, texts: set[str], syncmers=OF_WORDS) -> dict[str, list[tuple[int, int]]]:
     """The hash and offset of each text's anchors."""
-    encoded = {text: text.encode() for text in texts}
-    pieces = {data[start : start + size] for data in encoded.values() for size in (K, S) for start in range(len(data))}
-    table = spark.createDataFrame(pa.table({"piece": [*pieces, *encoded.values()]}))
-    hashed = table.select("piece", F.hash("piece"), F.xxhash64("piece")).toArrow()
-    inner_hash, kmer_hash = (dict(zip(hashed[0].to_pylist(), hashed[column].to_pylist())) for column in (1, 2))
-
-    anchors = {}
-    for text, data in encoded.items():
-        inner = [inner_hash[data[start : start + S]] for start in range(len(data) - S + 1)]
-        windows = {start: inner[start : start + K - S + 1] for start in range(len(data) - K + 1)}
-        closed = [start for start, window in windows.items() if min(window) in (window[0], window[-1])]
-        anchors[text] = [(kmer_hash[data[at : at + K]] % 2**32, at) for at in closed] or [(kmer_hash[data] % 2**32, 0)]
+
+    def substrings(text: str, length: int) -> list[str]:
+        symbols = words_of(re.sub(syncmers.single, r" \g<0> ", text, flags=re.ASCII))
+        return [" ".join(symbols[at : at + length]) for at in range(max(len(symbols) - length + 1, length > k))]
+
+    k, s = syncmers.k, syncmers.s
+    pieces = [*{piece for text in texts for length in (k, s, 10**9) for piece in substrings(text, length)}]
+    hashed = spark.createDataFrame(pa.table({"piece": pieces})).select("piece", F.xxhash64("piece")).toArrow()
+    hash_of, anchors = dict(zip(hashed[0].to_pylist(), hashed[1].to_pylist())), {}
+    for text in texts:
+        inner = [hash_of[piece] for piece in substrings(text, s)]
+        anchors[text] = [
+            (hash_of[kmer] % 2**32, at)
+            for at, kmer in enumerate(substrings(text, k))
+            if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])
+        ] or [(hash_of[substrings(text, 10**9)[0]] % 2**32, 0)]
     return anchors
 
 
 def brute_force_likeness(*sides: list[tuple[int, int]]) -> float:
     def covered(starts) -> int:
-        return len({start + offset for start in starts for offset in range(K)})
+        return len({start + offset for start in starts for offset in range(OF_WORDS.k)})
 
     starts = defaultdict(lambda: ([], []))
     for number, anchors in enumerate(sides):
@@ -46,38 +49,38 @@ def brute_force_likeness(*sides: list[tuple[int, int]]) -> float:
 
 
 def parsed(fingerprint: str) -> list[tuple[int, int]]:
-    return [divmod(int(digits, 36), 2**32) for digits in fingerprint.split()]
+    return [divmod(int(digits, 16), 2**32) for digits in fingerprint.split()]
 
 
-def test_anchors_equal_a_plain_loop_however_texts_are_chunked(spark, monkeypatch):
-    monkeypatch.setattr(syncmers, "CHUNK_KMERS", 50)
+@pytest.mark.parametrize("syncmers", [OF_WORDS, OF_CHARACTERS])
+def test_anchors_equal_a_plain_loop(spark, syncmers):
     rows = ODD_ROWS + [(100 + size, prose(size, 40)[:size], "a") for size in range(15, 130)]
-    expected = brute_force_anchors(spark, {text or "" for _, text, _ in rows})
+    expected = brute_force_anchors(spark, {text or "" for _, text, _ in rows}, syncmers)
 
-    fingerprints = fingerprint_documents(table_of(spark, rows).withColumn("anchors", F.lit("mine")))
-    found = fingerprints.withColumn("read_back", SYNCMERS.from_text(F.col("fingerprint"))).collect()
+    fingerprints = fingerprint_documents(table_of(spark, rows).withColumn("anchors", F.lit("mine")), syncmers)
+    found = fingerprints.withColumn("read_back", syncmers.from_text(F.col("fingerprint"))).collect()
 
     assert in_any_order(row.document[:3] for row in found) == in_any_order(rows)
     for row in found:
         assert parsed(row.fingerprint) == expected[row.document.text or ""] and row.read_back == row.anchors
         starts = [start for _, start in parsed(row.fingerprint)]
-        assert all(later - start <= K - S for start, later in zip(starts, starts[1:]))
+        assert all(later - start <= syncmers.k - syncmers.s for start, later in zip(starts, starts[1:]))
 
 
 def test_a_shared_passage_is_located_whatever_surrounds_it(spark):
-    rng, cases = random.Random(4), []
-    for size in [0, *[2 * K - S - 1] * 60, *range(50, 900, 50)]:
-        passage = "".join(rng.choices("abcd ", k=size))
+    rng, cases, k, s = random.Random(4), [], OF_CHARACTERS.k, OF_CHARACTERS.s
+    for size in [0, *[2 * k - s - 1] * 60, *range(50, 900, 50)]:
+        passage = "".join(rng.choices("ACGT", k=size))
         before, other_before = ("".join(rng.choices(letters, k=rng.randrange(99))) for letters in ("XYZ", "123"))
         cases.append((before + passage + before, other_before + passage + "4", len(before), len(other_before), size))
     table = spark.createDataFrame(cases, "text string, other string, start int, other_start int, size int")
-    anchored = table.withColumns({name: SYNCMERS.anchors(F.col(name)) for name in ("text", "other")})
+    anchored = table.withColumns({name: OF_CHARACTERS.anchors(F.col(name)) for name in ("text", "other")})
 
-    for row in anchored.withColumn("found", SYNCMERS.shared_passages(F.col("text"), F.col("other"))).collect():
+    for row in anchored.withColumn("found", OF_CHARACTERS.shared_passages(F.col("text"), F.col("other"))).collect():
         assert len(row.found) == (row.size > 0)
         for start, other_start, length in row.found:
-            assert 0 <= start - row.start == other_start - row.other_start < K - S
-            assert 0 <= row.start + row.size - start - length < K - S
+            assert 0 <= start - row.start == other_start - row.other_start < k - s
+            assert 0 <= row.start + row.size - start - length < k - s
 
 
 @pytest.mark.parametrize("size", [0, 1, 60])
