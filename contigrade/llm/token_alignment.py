@@ -15,7 +15,6 @@ import pickle
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +53,12 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(_offsets(values)[offsets])
 
 
+def _joined(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``values`` in one array, and their offsets in it."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")[0].as_buffer()
+    return np.frombuffer(joined, np.uint8), _offsets(pc.binary_length(values).to_numpy())
+
+
 def _byte_level_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -77,9 +82,8 @@ class Vocabulary:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), ids.values.buffers()[1]])
 
     def unpack(self, packed: pa.BinaryArray) -> pa.ListArray:
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed), b"")[0].as_buffer()
-        offsets = _offsets(pc.binary_length(packed).to_numpy()) // self.id_type.byte_width
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(joined, self.id_type.to_pandas_dtype()))
+        data, offsets = _joined(packed)
+        return pa.ListArray.from_arrays(offsets // self.id_type.byte_width, data.view(self.id_type.to_pandas_dtype()))
 
 
 class TokenizerPair:
@@ -122,31 +126,54 @@ class TokenizerPair:
         a.no_padding()
         return a, self._load_pieces()
 
+    def _may_cut(self, data: np.ndarray, spaces: np.ndarray) -> np.ndarray:
+        """Whether a text can be cut before each of the ``spaces``, which it can unless they follow white space."""
+        last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+        # Beyond ASCII, white space and the space mark begin with the byte C2, E1, E2 or E3.
+        may_be_blank = (last <= ord(" ")) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+        return ~may_be_blank & self.by_word
+
     def words(self, texts: pa.BinaryArray) -> pa.ListArray:
-        """Put a space before each text and cut it into words that begin with one, without copying them."""
+        """Put a space before each text and cut it into words that begin with one."""
         spaced = pc.binary_join_element_wise(b" ", texts, b"")
-        text_offsets = _offsets(pc.binary_length(spaced).to_numpy())
-        data = np.frombuffer(spaced.buffers()[2], np.uint8, text_offsets[-1])
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.by_word:
-            spaces = np.flatnonzero(data == ord(" "))
-            last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-            # Beyond ASCII, white space and the space mark begin with the byte C2, E1, E2 or E3.
-            may_be_blank = (last <= ord(" ")) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-            is_cut[spaces[~may_be_blank]] = True
-            is_cut[text_offsets[1:] - 1] = False
+        data, text_offsets = _joined(spaced)
+        spaces, is_cut = np.flatnonzero(data == ord(" ")), np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = self._may_cut(data, spaces)
+        # On its own, a last space would be an empty text to B.
+        is_cut[text_offsets[1:] - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), spaced.buffers()[2]])
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), words)
 
-    def encode_words(self, words: pa.BinaryArray) -> pa.RecordBatch:
-        """The ``a_ids`` and ``b_ids`` of each ``word``, and whether either is ``lossy`` and spells something else."""
-        (a, b), texts = self._libraries, words.cast(pa.string()).to_pylist()
-        a_ids = pa.array([a.encode(text, add_special_tokens=False).ids for text in texts], pa.list_(self.a.id_type))
+    def encode_words(self, words: pa.BinaryArray, joined_words: int = 128) -> pa.RecordBatch:
+        """The ``a_ids`` and ``b_ids`` of each ``word``. It has none if it is ``lossy``: if either spells another.
+
+        To save calls, the libraries get runs of words, joined wherever a cut is allowed.
+        """
+        (a, b), (data, bounds) = self._libraries, _joined(words)
+        is_odd = (np.diff(bounds) == 1) | pc.match_substring(words, SPACE_MARK).to_numpy(zero_copy_only=False)
+        starts_run = ~self._may_cut(data, bounds[:-1]) | is_odd | np.roll(is_odd, 1)
+        starts_run[::joined_words] = True
+        first_words = np.append(np.flatnonzero(starts_run), len(words))
+        runs = pc.binary_join(pa.ListArray.from_arrays(first_words, words), b"")
+
+        texts = runs.cast(pa.string()).to_pylist()
+        a_encodings = (a.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        a_ids = pa.array([encoding.ids for encoding in a_encodings], pa.list_(self.a.id_type))
         b_ids = pa.array(b.encode([text[1:] for text in texts], num_threads=1), pa.list_(self.b.id_type))
-        lossy = pc.or_(pc.not_equal(self.a.spell(a_ids), words), pc.not_equal(self.b.spell(b_ids), words))
-        return pa.record_batch({"word": words, "a_ids": a_ids, "b_ids": b_ids, "lossy": lossy})
+        is_exact = pc.and_(pc.equal(self.a.spell(a_ids), runs), pc.equal(self.b.spell(b_ids), runs))
+        lossy = ~np.repeat(is_exact.to_numpy(zero_copy_only=False), np.diff(first_words))
+        if not starts_run[lossy].all():
+            return self.encode_words(words, joined_words=1)
+
+        # The ids of a word end where its bytes do.
+        encoded, word_ends = {"word": words, "lossy": lossy}, _offsets(np.diff(bounds) * ~lossy)
+        for name, vocabulary, run_ids in (("a_ids", self.a, a_ids), ("b_ids", self.b, b_ids)):
+            ids = run_ids.filter(is_exact).flatten()
+            token_ends = vocabulary.lengths.take(ids).to_numpy().cumsum()
+            encoded[name] = pa.ListArray.from_arrays(np.searchsorted(token_ends, word_ends, side="right"), ids)
+        return pa.record_batch(encoded)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each row's ``text`` by its packed ``a_ids`` and ``b_ids``. Only new words reach the libraries."""
@@ -180,60 +207,66 @@ class _WithItsCode:
         return pickle.loads, (self.pickled,)
 
 
-class Alignment(NamedTuple):
-    """The groups and links of a batch of documents. Places count through the tokens of the whole batch."""
+class Tokens:
+    """One side's tokens of a batch of documents. A token's *place* counts through the whole batch."""
 
-    a_ids: pa.ListArray
-    b_ids: pa.ListArray
-    # ``document``, and the ``a_place`` and ``b_place`` of the last tokens of each group, in order.
-    groups: pa.Table
-    # ``document`` and ``pair``, which is the A id times 2**32 plus the B id, in order.
-    links: pa.Table
+    def __init__(self, packed_ids: pa.BinaryArray, vocabulary: Vocabulary):
+        self.lists = vocabulary.unpack(packed_ids)
+        self.ids, self.documents = pc.list_flatten(self.lists), pc.list_parent_indices(self.lists)
+        # Where each token ends in the bytes of all documents together.
+        self.batch_ends = pc.cumulative_sum(vocabulary.lengths.take(self.ids)).to_numpy()
 
+    def by_document_end(self, place_name: str) -> pa.Table:
+        """Each token's place under one key: its document times 2**32, plus the offset at which it ends there."""
+        documents, bytes_before = self.documents.to_numpy(), np.append(0, self.batch_ends)[self.lists.offsets]
+        document_ends = documents << 32 | self.batch_ends - bytes_before[documents]
+        return pa.table({"document_end": document_ends, place_name: np.arange(len(self.ids), dtype=np.int32)})
 
-def _token_ends(ids: pa.ListArray, vocabulary: Vocabulary) -> np.ndarray:
-    """A rising key for each token: its document times 2**32, plus the byte offset at which it ends there."""
-    documents = pc.list_parent_indices(ids).to_numpy()
-    ends = pc.cumulative_sum(vocabulary.lengths.take(pc.list_flatten(ids))).to_numpy()
-    bytes_before = np.append(0, ends)[ids.offsets.to_numpy()[:-1]]
-    return documents << 32 | ends - bytes_before[documents]
 
+def find_groups(a: Tokens, b: Tokens) -> pa.Table:
+    """The ``document`` of each group, in order, and the ``a_place`` and ``b_place`` of its last tokens."""
+    a_ends, b_ends = a.by_document_end("a_place"), b.by_document_end("b_place")
+    shared = a_ends.join(b_ends, "document_end", join_type="inner", use_threads=False)
+    # Both places rise with the key, so each can be put in order on its own.
+    a_place, b_place = (np.sort(shared[name].to_numpy()) for name in ("a_place", "b_place"))
+    return pa.table({"document": a.documents.take(a_place), "a_place": a_place, "b_place": b_place})
 
-def align_batch(batch: pa.RecordBatch, a: Vocabulary, b: Vocabulary) -> Alignment:
-    """Find the groups and links of rows with packed ``a_ids`` and ``b_ids``."""
-    a_ids, b_ids = a.unpack(batch["a_ids"]), b.unpack(batch["b_ids"])
-    a_ends, b_ends = _token_ends(a_ids, a), _token_ends(b_ids, b)
-    shared = pa.table({"end": a_ends, "a_place": np.arange(len(a_ends))}).join(
-        pa.table({"end": b_ends, "b_place": np.arange(len(b_ends))}), "end", join_type="inner", use_threads=False
-    )
-    # Both places rise with the end, so each can be put in order on its own.
-    a_last, b_last = (np.sort(shared[name].to_numpy()) for name in ("a_place", "b_place"))
-    groups = pa.table({"document": a_ends[a_last] >> 32, "a_place": a_last, "b_place": b_last})
 
-    # Every distinct end closes one link, between the first tokens of both sides that don't end before it.
-    ends = np.concatenate([a_ends, np.delete(b_ends, b_last)])
-    closes_b = np.arange(len(ends)) >= len(a_ends)
-    closes_b[a_last] = True
-    order = np.argsort(ends, kind="stable")
-    a_place, b_place = _offsets(order < len(a_ends))[:-1], _offsets(closes_b[order])[:-1]
-    pairs = a_ids.values.to_numpy()[a_place].astype(np.int64) << 32 | b_ids.values.to_numpy()[b_place]
-    return Alignment(a_ids, b_ids, groups, pa.table({"document": ends[order] >> 32, "pair": pairs}))
+def find_links(a: Tokens, b: Tokens) -> pa.Table:
+    """The ``document`` of each link, in order, and its ``pair``: the A id times 2**32 plus the B id.
+
+    Every distinct end closes one link, between the first tokens of both sides that don't end before it.
+    """
+    sides_ending = np.zeros(a.batch_ends.max(initial=0) + 1, np.uint8)
+    sides_ending[a.batch_ends] = 1
+    sides_ending[b.batch_ends] |= 2
+    sides_ending = sides_ending[np.flatnonzero(sides_ending > 0)]
+    a_place, b_place = (np.cumsum(ending, dtype=np.int32) - ending for ending in (sides_ending & 1, sides_ending >> 1))
+    pairs = a.ids.take(a_place).to_numpy().astype(np.int64) << 32 | b.ids.take(b_place).to_numpy()
+    return pa.table({"document": a.documents.take(a_place), "pair": pairs})
 
 
 def _document_offsets(table: pa.Table, documents: int) -> np.ndarray:
     return np.searchsorted(table["document"].to_numpy(), np.arange(documents + 1))
 
 
-def _groups_text(alignment: Alignment, id_texts: pa.StringArray) -> pa.StringArray:
+def _groups_text(groups: pa.Table, a: Tokens, b: Tokens, id_texts: pa.StringArray) -> pa.StringArray:
     """Write each document's groups as ``a1,a2|b1;a3|b2,b3``."""
     sides = []
-    for ids, last_places in ((alignment.a_ids, "a_place"), (alignment.b_ids, "b_place")):
-        offsets = np.append(0, alignment.groups[last_places].to_numpy() + 1)
-        sides.append(pc.binary_join(pa.ListArray.from_arrays(offsets, id_texts.take(ids.values)), ","))
-    offsets = _document_offsets(alignment.groups, len(alignment.a_ids))
+    for tokens, last_places in ((a, groups["a_place"]), (b, groups["b_place"])):
+        offsets = np.append(0, last_places.to_numpy() + 1)
+        sides.append(pc.binary_join(pa.ListArray.from_arrays(offsets, id_texts.take(tokens.ids)), ","))
+    offsets = _document_offsets(groups, len(a.lists))
     return pc.binary_join(pa.ListArray.from_arrays(offsets, pc.binary_join_element_wise(*sides, "|")), ";")
 
 
+def _with_tokens(
+    batches: Iterable[pa.RecordBatch], tokenizers: TokenizerPair
+) -> Iterator[tuple[pa.RecordBatch, Tokens, Tokens]]:
+    for batch in slices_by_size(batches, "a_ids", ALIGNED_BYTES):
+        yield batch, Tokens(batch["a_ids"], tokenizers.a), Tokens(batch["b_ids"], tokenizers.b)
+
+
 class TokenAligner:
     """Encodes ``documents`` (``doc_id``, ``text``) with both tokenizers, once, and aligns the stored ids.
 
@@ -264,9 +297,8 @@ class TokenAligner:
                 return pa.table({"pair": total["pair"], "links": total["count_all_sum"]}).to_batches()
 
             gathered = []
-            for batch in slices_by_size(batches, "a_ids", ALIGNED_BYTES):
-                links = align_batch(batch, shared.value.a, shared.value.b).links
-                gathered.append(links.group_by("pair", use_threads=False).aggregate([([], "count_all")]))
+            for _, a, b in _with_tokens(batches, shared.value):
+                gathered.append(find_links(a, b).group_by("pair", use_threads=False).aggregate([([], "count_all")]))
                 if sum(map(len, gathered)) >= GATHERED_PAIRS:
                     yield from added_up(gathered)
                     gathered = []
@@ -306,29 +338,29 @@ class TokenAligner:
             return np.where(listed[entries] == distinct, entries, -1)[numbered.indices.to_numpy()]
 
         def rare_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices_by_size(batches, "a_ids", ALIGNED_BYTES):
-                links = align_batch(batch, shared.value.a, shared.value.b).links
+            for batch, a, b in _with_tokens(batches, shared.value):
+                links = find_links(a, b)
                 rare = links.filter(entries_of(links) < 0).group_by(["document", "pair"], use_threads=False)
                 for held in rare.aggregate([([], "count_all")]).to_batches():
                     row_keys = batch["row_key"].take(held["document"])
                     yield pa.record_batch({"row_key": row_keys, "pair": held["pair"], "held": held["count_all"]})
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            a, b, listed = shared.value.a, shared.value.b, frequent.value
-            id_texts = pa.array(np.arange(max(len(a.lengths), len(b.lengths)))).cast(pa.string())
-            for batch in slices_by_size(batches, "a_ids", ALIGNED_BYTES):
-                alignment = align_batch(batch, a, b)
-                entries, link_offsets = entries_of(alignment.links), _document_offsets(alignment.links, len(batch))
+            tokenizers, listed = shared.value, frequent.value
+            id_texts = pa.array(np.arange(max(len(tokenizers.a.lengths), len(tokenizers.b.lengths)))).cast(pa.string())
+            for batch, a, b in _with_tokens(batches, tokenizers):
+                groups, links = find_groups(a, b), find_links(a, b)
+                entries, link_offsets = entries_of(links), _document_offsets(links, len(batch))
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
-                        "n_a": pc.list_value_length(alignment.a_ids).cast(pa.int64()),
-                        "n_b": pc.list_value_length(alignment.b_ids).cast(pa.int64()),
-                        "n_groups": np.diff(_document_offsets(alignment.groups, len(batch))),
+                        "n_a": pc.list_value_length(a.lists).cast(pa.int64()),
+                        "n_b": pc.list_value_length(b.lists).cast(pa.int64()),
+                        "n_groups": np.diff(_document_offsets(groups, len(batch))),
                         "n_links": np.diff(link_offsets),
                         "n_best": _sums(listed["is_best"][entries], link_offsets) + batch["n_best"].to_numpy(),
                         "count_sum": _sums(listed["links"][entries], link_offsets) + batch["count_sum"].to_numpy(),
-                        "groups": _groups_text(alignment, id_texts),
+                        "groups": _groups_text(groups, a, b, id_texts),
                     }
                 )
 
