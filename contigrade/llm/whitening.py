@@ -6,7 +6,7 @@ single precision and then corrected in double precision by nothing but matrix pr
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from contigrade.scratch import as_table
 ROUNDING = np.finfo(np.float64).eps
 MAX_REFINEMENTS = 20
 # The most tasks that merge the moments of all others, and so the most matrices that are collected.
-MERGING_TASKS = 16
+MERGING_TASKS = 8
 MOMENTS = "count long, totals array<double>, scatter binary"
 
 
@@ -65,28 +65,36 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
 
 
-def distributed_moments(vectors: DataFrame, column: str, width: int) -> Moments:
-    """The moments of all usable vectors, from one scan. Each task sends on one matrix, whatever it has read."""
-    no_rows = Moments.of(np.zeros((0, width)))
+def distributed_moments(
+    vectors: DataFrame, column: str, width: int, mapping: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> Moments:
+    """The moments of all usable vectors, after ``mapping`` them. Each task sends on one matrix, whatever it reads."""
+
+    def merge(parts: Iterable[Moments]) -> Moments:
+        return reduce(Moments.merged, parts, Moments.of(mapping(np.zeros((0, width)))))
+
+    def measure(batch: pa.RecordBatch) -> Moments:
+        rows = _as_matrix(batch[0].drop_null(), width)
+        return Moments.of(mapping(rows[np.isfinite(rows).all(axis=1)]))
 
     def as_batches(parts: Iterable[Moments]) -> Iterator[pa.RecordBatch]:
-        count, totals, scatter = reduce(Moments.merged, parts, Moments.of(np.zeros((0, width))))
+        count, totals, scatter = merge(parts)
         if count:
             yield pa.record_batch({"count": [count], "totals": [totals], "scatter": [scatter.tobytes()]})
 
     def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Moments]:
         for batch in batches:
             for count, totals, scatter in zip(*batch.columns):
-                matrix = np.frombuffer(scatter.as_buffer()).reshape(width, width)
+                matrix = np.frombuffer(scatter.as_buffer()).reshape(len(totals), len(totals))
                 yield Moments(count.as_py(), totals.values.to_numpy(), matrix)
 
     merged = (
-        vectors.select(F.col(column).cast("array<double>"))
-        .mapInArrow(lambda batches: as_batches(Moments.of(_as_matrix(batch[0], width)) for batch in batches), MOMENTS)
-        .repartition(min(MERGING_TASKS, vectors.sparkSession.sparkContext.defaultParallelism // 4 + 1))
+        vectors.select(column)
+        .mapInArrow(lambda batches: as_batches(map(measure, batches)), MOMENTS)
+        .repartition(min(MERGING_TASKS, vectors.sparkSession.sparkContext.defaultParallelism))
         .mapInArrow(lambda batches: as_batches(from_batches(batches)), MOMENTS)
     )
-    return reduce(Moments.merged, from_batches(merged.toArrow().to_batches()), no_rows)
+    return merge(from_batches(merged.toArrow().to_batches()))
 
 
 def refinement_step(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
@@ -154,27 +162,18 @@ class Whitening:
         """Each component's share of the whole variance, or 0 if there is none."""
         return self.variances / (np.trace(self.moments.covariance) or 1)
 
-    def apply(self, vector: Column) -> Column:
-        """The whitened coordinates of usable vectors. A component without variance gives 0."""
+    def apply(self, rows: np.ndarray) -> np.ndarray:
+        """The whitened coordinates of each row. A component without variance gives 0."""
         scales = np.divide(1, np.sqrt(self.variances), out=np.zeros_like(self.variances), where=self.variances > 0)
-        mean, projection = self.moments.mean, self.components * scales
-
-        @F.arrow_udf("array<double>")
-        def whitened(vectors: pa.Array) -> pa.Array:
-            coordinates = (_as_matrix(vectors, len(mean)) - mean) @ projection
-            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * projection.shape[1], coordinates.ravel())
-
-        return whitened(vector.cast("array<double>"))
+        return (rows - self.moments.mean) @ (self.components * scales)
 
     def identity_error(self, vectors: DataFrame, column: str = "embedding") -> float:
         """Whiten the usable ``vectors`` and measure the largest entry of their covariance minus the identity.
 
-        Components without variance are left out, since nothing can give them a variance of one.
+        A component without variance is held against 0, since nothing can give it a variance of one.
         """
-        varying = np.count_nonzero(self.variances)
-        whitened = vectors.where(is_usable(F.col(column))).select(self.apply(F.col(column)).alias("whitened"))
-        covariance = distributed_moments(whitened, "whitened", varying).covariance
-        return float(np.abs(covariance - np.eye(varying)).max(initial=0))
+        covariance = distributed_moments(vectors, column, len(self.components), self.apply).covariance
+        return float(np.abs(covariance - np.diag(self.variances > 0)).max(initial=0))
 
 
 def fit_whitening(
@@ -187,10 +186,9 @@ def fit_whitening(
     ``width`` saves a scan. A task needs memory for a few matrices of width by width. Variance at the level of rounding
     errors counts as none, and an empty table gives no components.
     """
-    usable = vectors.where(is_usable(F.col(column)))
     if width is None:
-        width = usable.agg(F.max(F.size(column))).first()[0] or 0
-    moments = distributed_moments(usable, column, width)
+        width = vectors.where(is_usable(F.col(column))).agg(F.max(F.size(column))).first()[0] or 0
+    moments = distributed_moments(vectors, column, width)
     variances, directions = refined_eigenvectors(moments.covariance)
     noise = width * ROUNDING * (8 * variances.max(initial=0) + ROUNDING * moments.mean @ moments.mean)
     return Whitening(moments, directions[:, :components], np.where(variances > noise, variances, 0)[:components])
@@ -198,9 +196,14 @@ def fit_whitening(
 
 def whiten(vectors: DataFrame, whitening: Whitening, column: str = "embedding") -> DataFrame:
     """Return each row with a usable vector as the struct ``row``, with its ``whitened`` coordinates. No shuffle."""
-    return vectors.where(is_usable(F.col(column))).select(
-        F.struct("*").alias("row"), whitening.apply(F.col(column)).alias("whitened")
-    )
+
+    @F.arrow_udf("array<double>")
+    def whitened(batch: pa.Array) -> pa.Array:
+        coordinates = whitening.apply(_as_matrix(batch, len(whitening.components)))
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * coordinates.shape[1], coordinates.ravel())
+
+    usable = vectors.where(is_usable(F.col(column)))
+    return usable.select(F.struct("*").alias("row"), whitened(column).alias("whitened"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4, grid_steps: int = 256) -> DataFrame:
