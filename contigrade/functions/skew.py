@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from contigrade.functions.bloom import bloom_capacity, screen_by_keys
 from contigrade.scratch import checkpointed
 
 # Lines of one file, and positions of one sequence, that make up a block.
@@ -117,11 +118,22 @@ def salted_lookup(
     """Match many ``rows`` per key with the few rows that ``lookup`` has for it.
 
     Lookup tables grow with the data, so this one is measured while it is computed. If it is small it is
-    broadcast, and ``rows`` isn't shuffled at all. If not, the two meet in a :func:`salted_join`.
+    broadcast, and ``rows`` isn't shuffled at all. If not, a Bloom filter of its keys picks the rows that may match,
+    and only those meet it in a :func:`salted_join`. With more keys than the filter can tell apart, all rows do.
     """
     measured = Observation()
     size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
-    lookup = checkpointed(lookup.observe(measured, size.alias("bytes")))
+    lookup = checkpointed(lookup.observe(measured, size.alias("bytes"), F.count("*").alias("rows")))
     if measured.get["bytes"] <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, salt_by, LOOKUP_ROWS, how)
+    if measured.get["rows"] > bloom_capacity():
+        return salted_join(rows, lookup, keys, salt_by, LOOKUP_ROWS, how)
+
+    candidates, unmatched = screen_by_keys(rows, lookup, keys)
+    if how == "left_anti":
+        # Spark would move a plain anti join ahead of the filter.
+        marked = lookup.select(*keys, F.lit(True).alias("_found"))
+        joined = salted_join(candidates, marked, keys, salt_by, LOOKUP_ROWS, "left")
+        return joined.where(F.col("_found").isNull()).drop("_found").unionByName(unmatched)
+    joined = salted_join(candidates, lookup, keys, salt_by, LOOKUP_ROWS, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
