@@ -9,6 +9,7 @@ from contigrade.functions.skew import BLOCK_BP, running_aggregate, salted_join,
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.sources.fasta import fasta_records, named_contigs
 from contigrade.sources.gff import first_per_id, gff_features, parse_gff_lines, transcript_pieces
+from contigrade.sources.store import read_table
 
 # Widths of the position bins that genes are filed in. The last exceeds any position a GFF3 line may hold.
 GENE_BIN_WIDTHS = tuple(8**power for power in range(3, 15))
@@ -18,7 +19,7 @@ CROWDED_BIN = 256
 
 def feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each annotation's features by type, with the sequences they lie on and their lengths."""
-    features = gff_features(spark.read.parquet(f"{data_dir}/gff_lines.parquet"))
+    features = gff_features(read_table(spark, data_dir, "gff_lines"))
     length = F.col("end") - F.col("start") + 1
     return features.groupBy("acc", F.col("type").alias("feature_type")).agg(
         F.count("*").alias("features"),
@@ -34,7 +35,7 @@ def gene_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts are rolled up from pieces to transcripts, to genes and to distinct gene lengths. The exact
     median is read off that histogram, so no task holds all genes of an annotation.
     """
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
+    gff_lines = read_table(spark, data_dir, "gff_lines")
     length = F.col("end") - F.col("start") + 1
     piece_type = F.col("type")
 
@@ -111,7 +112,7 @@ def transcript_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Many files state no introns or UTRs, so deriving them is the only way to compare annotations.
     """
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
+    gff_lines = read_table(spark, data_dir, "gff_lines")
     is_exon, is_cds = F.col("type") == "exon", F.col("type") == "CDS"
 
     transcript = Window.partitionBy("acc", "transcript_id")
@@ -173,7 +174,7 @@ def longest_isoforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The longest coding sequence wins, then the longest exons, then the smallest ID.
     """
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
+    gff_lines = read_table(spark, data_dir, "gff_lines")
     length = F.col("end") - F.col("start") + 1
     lengths = (
         transcript_pieces(gff_lines, "exon", "CDS")
@@ -201,9 +202,9 @@ def longest_isoforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every annotation against itself and its assembly: one row per faulty line and problem."""
-    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    records = fasta_records(read_table(spark, data_dir, "fasta_lines"))
     lines = checkpointed(
-        parse_gff_lines(spark.read.parquet(f"{data_dir}/gff_lines.parquet"))
+        parse_gff_lines(read_table(spark, data_dir, "gff_lines"))
         .where(F.col("is_feature") | F.col("flaw").isNotNull())
         .select("acc", "line_no", "is_feature", "seqid", "type", "start", "end", "strand", "phase", "id", "parents")
     )
@@ -269,7 +270,7 @@ def overlapping_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     or two bins it touches at the narrowest width that fits it, and each start is looked up at every width
     in use. A pair therefore meets once, and a chromosome-long gene costs no more rows than a short one.
     """
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
+    gff_lines = read_table(spark, data_dir, "gff_lines")
     length = F.col("end") - F.col("start") + 1
     bin_width = F.coalesce(*[F.when(length <= width, F.lit(width).cast("long")) for width in GENE_BIN_WIDTHS])
     genes = checkpointed(
@@ -307,8 +308,8 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     In order of start, a feature adds the positions beyond the furthest end of the features before it.
     """
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
-    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    gff_lines = read_table(spark, data_dir, "gff_lines")
+    records = fasta_records(read_table(spark, data_dir, "fasta_lines"))
     contigs = checkpointed(records.where(F.col("length_bp") > 0).select("acc", "record_no", "seq_id", "length_bp"))
     covered_by = {"gene_bp": "gene", "exon_bp": "exon", "cds_bp": "CDS"}
 
@@ -355,7 +356,7 @@ def feature_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     parent or a cycle, gets one row with an empty ``root_id``.
     """
     folder = new_work_folder(spark, "feature_roots")
-    features = gff_features(spark.read.parquet(f"{data_dir}/gff_lines.parquet"))
+    features = gff_features(read_table(spark, data_dir, "gff_lines"))
     links = checkpointed(
         features.where(F.col("id").isNotNull())
         .select("acc", F.col("id").alias("feature_id"), F.explode_outer("parents").alias("ancestor"))

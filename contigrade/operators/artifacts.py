@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from contigrade.functions.layout import LAYOUTS, SOURCE_KINDS, classify_paths, expected_files, layout_path, listed_files
 from contigrade.settings import LINEAGES
 from contigrade.sources.manifest import manifest_entries
+from contigrade.sources.store import read_table
 
 # The files that are made from each raw download.
 SOURCE_PRODUCTS = {"source_fasta": ("fasta", "id_map"), "source_gff": ("gff",)}
@@ -21,7 +22,7 @@ SWITCHED_ON = ("true", "1", "yes")
 
 def expected_artifacts(spark: SparkSession, data_dir: str, lineages: Sequence[str] = LINEAGES) -> DataFrame:
     """Expand the manifest into every file that a finished run must have, with its path in both layouts."""
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
     names = [F.col(name) for name in ("file_kind", "species", "acc", "lineage")]
     return expected_files(entries.select("species", "acc").distinct(), lineages).withColumns(
         {f"{layout}_path": layout_path(layout, *names) for layout in LAYOUTS}
@@ -31,15 +32,15 @@ def expected_artifacts(spark: SparkSession, data_dir: str, lineages: Sequence[st
 def artifact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read layout, sample, kind and lineage from every path, and tell whether the file is fit to use."""
     usable = (F.coalesce("size_bytes", F.lit(0)) > 0) & ~F.col("incomplete")
-    return classify_paths(spark.read.parquet(f"{data_dir}/artifacts.parquet")).select(
+    return classify_paths(read_table(spark, data_dir, "artifacts")).select(
         "file_path", "layout", "species", "acc", "file_kind", "lineage", usable.alias("usable")
     )
 
 
 def artifact_gaps(spark: SparkSession, data_dir: str, lineages: Sequence[str] = LINEAGES) -> DataFrame:
     """Find the expected outputs that are absent, half-written or empty, and so are missing from the reports."""
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    listed = listed_files(spark.read.parquet(f"{data_dir}/artifacts.parquet"))
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
+    listed = listed_files(read_table(spark, data_dir, "artifacts"))
     key = ["species", "acc", "file_kind", "lineage"]
     problem = (
         F.when(F.col("file_path").isNull(), "absent")
@@ -56,7 +57,7 @@ def artifact_gaps(spark: SparkSession, data_dir: str, lineages: Sequence[str] =
 
 def disk_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the files and bytes of each sample and species, of everything outside their folders, and overall."""
-    files = classify_paths(spark.read.parquet(f"{data_dir}/artifacts.parquet"))
+    files = classify_paths(read_table(spark, data_dir, "artifacts"))
     # A row that is no file keeps the 'outside' and 'total' rows there when they have nothing to count.
     no_file = spark.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("file_path"))
     scope = (
@@ -85,8 +86,8 @@ def source_cleanup(spark: SparkSession, data_dir: str, keep_source: bool | str =
 
     With ``keep_source`` on, given as a boolean or as text from a settings file, nothing is listed.
     """
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    files = classify_paths(spark.read.parquet(f"{data_dir}/artifacts.parquet"))
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
+    files = classify_paths(read_table(spark, data_dir, "artifacts"))
 
     source = F.struct("file_path", "file_kind", "modified_at", F.coalesce("size_bytes", F.lit(0)).alias("freed_bytes"))
     folders = (
@@ -118,7 +119,7 @@ def layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A whole target of the same size is skipped, so the plan resumes a copy that was interrupted.
     """
-    artifacts = spark.read.parquet(f"{data_dir}/artifacts.parquet")
+    artifacts = read_table(spark, data_dir, "artifacts")
     names = [F.col(name) for name in ("file_kind", "species", "acc", "lineage")]
     sources = (
         classify_paths(artifacts.where(F.col("file_path").startswith(LAYOUTS["flat"]["top"]) & ~F.col("incomplete")))

@@ -19,6 +19,7 @@ from contigrade.sources.fasta import fasta_records, locate_gaps, measured_parts,
 from contigrade.sources.files import write_small_files
 from contigrade.sources.manifest import manifest_entries
 from contigrade.sources.results import REPORT_METRICS
+from contigrade.sources.store import read_table
 
 LIGHT_STATS_PCTS = (50, 60, 70, 80, 90, 100)
 # Must divide the length of a sequence tile, so that no window straddles two.
@@ -89,9 +90,12 @@ def report_metrics(records: DataFrame, min_contig_bp: int = MIN_CONTIG_BP) -> Da
     )
 
 
-def metrics_file_text() -> Column:
-    """A row of :func:`report_metrics` as lines of name, TAB and value. Undefined metrics are left out."""
-    values = {name: F.col(column) for column, name, _ in REPORT_METRICS}
+def metrics_file_text(*further: str) -> Column:
+    """A row of :func:`report_metrics` as lines of name, TAB and value. Undefined metrics are left out.
+
+    The ``further`` columns are counts that follow under their own names.
+    """
+    values = {name: F.col(column) for column, name, _ in REPORT_METRICS} | {name: F.zeroifnull(name) for name in further}
     values["GC (%)"] = F.col("gc_pct").cast("decimal(5,2)")
     lines = [F.concat(F.lit(f"{name}\t"), value.cast("string")) for name, value in values.items()]
     return F.concat_ws("\n", F.concat(F.lit("Assembly\t"), "acc"), *lines, F.lit(""))
@@ -178,7 +182,7 @@ def assembly_metrics(
     Writes the table ``assembly_metrics`` and a ``metrics/<accession>.tsv`` for each assembly.
     """
     output_dir = output_dir or new_work_folder(spark, "assembly_metrics")
-    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    records = fasta_records(read_table(spark, data_dir, "fasta_lines"))
 
     report_metrics(records, min_contig_bp).write.parquet(f"{output_dir}/assembly_metrics")
     metrics = spark.read.parquet(f"{output_dir}/assembly_metrics")
@@ -197,7 +201,7 @@ def light_assembly_stats(spark: SparkSession, data_dir: str, output_dir: str | N
     Writes the table ``assembly_stats`` and a ``stats/<accession>.txt`` for each assembly.
     """
     output_dir = output_dir or new_work_folder(spark, "light_assembly_stats")
-    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    records = fasta_records(read_table(spark, data_dir, "fasta_lines"))
 
     light_statistics(records).write.parquet(f"{output_dir}/assembly_stats")
     statistics = spark.read.parquet(f"{output_dir}/assembly_stats")
@@ -212,7 +216,7 @@ def light_assembly_stats(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def nx_curve(spark: SparkSession, data_dir: str, min_contig_bp: int = MIN_CONTIG_BP) -> DataFrame:
     """Give every assembly's whole contiguity curve, N1 to N100, which shows what one N50 can hide."""
-    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    records = fasta_records(read_table(spark, data_dir, "fasta_lines"))
     return _percent_marks(records.where(F.col("length_bp") >= max(min_contig_bp, 1)), first_pct=1).select(
         "acc",
         "pct",
@@ -227,8 +231,8 @@ def cumulative_length_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     Contigs of equal length are interchangeable, so the points are spelled out from the ladder without
     sorting any contigs. A crowded rung is cut into blocks that are dealt out before they are expanded.
     """
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
+    records = fasta_records(read_table(spark, data_dir, "fasta_lines"))
 
     last_of_block = F.least(F.col("first_of_block") + BLOCK_LINES - 1, F.col("contigs"))
     return (
@@ -253,14 +257,14 @@ def thinned_length_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No omitted point lies more than 1% of the assembly's length above the kept point before it.
     """
-    return thinned_curves(fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet")))
+    return thinned_curves(fasta_records(read_table(spark, data_dir, "fasta_lines")))
 
 
 def contig_length_quantiles(
     spark: SparkSession, data_dir: str, pcts: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimate quantiles of each assembly's contig lengths with a mergeable sketch, to 0.01% in rank."""
-    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    records = fasta_records(read_table(spark, data_dir, "fasta_lines"))
     return (
         records.where(F.col("length_bp") > 0)
         .groupBy("acc")
@@ -282,7 +286,7 @@ def assembly_length_classes(
     ``aun_bp`` is the area under the Nx curve: the contig length that an average base finds itself in. Unlike
     N50 it doesn't jump when one contig crosses the middle.
     """
-    records = fasta_records(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    records = fasta_records(read_table(spark, data_dir, "fasta_lines"))
     is_kept = F.col("length_bp") >= F.col("min_contig_bp")
     kept_bp = F.when(is_kept, F.col("length_bp")).otherwise(0)
     return (
@@ -300,7 +304,7 @@ def assembly_length_classes(
 
 def assembly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every run of unknown bases, and tell which ones lie at the edge of their contig."""
-    gaps = locate_gaps(measured_parts(spark.read.parquet(f"{data_dir}/fasta_lines.parquet")))
+    gaps = locate_gaps(measured_parts(read_table(spark, data_dir, "fasta_lines")))
     gap_start = F.col("gap_end") - F.col("gap_bp") + 1
     return gaps.select(
         "acc",
@@ -320,7 +324,7 @@ def broken_scaffold_stats(
 
     A large drop in N50 shows that the assembly owes its contiguity to scaffolding and not to sequence.
     """
-    fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
+    fasta_lines = read_table(spark, data_dir, "fasta_lines")
     long_enough = max(min_contig_bp, 1)
     parts = checkpointed(measured_parts(fasta_lines).where(F.col("contig_bp") >= long_enough))
 
@@ -366,7 +370,7 @@ def gc_window_histogram(spark: SparkSession, data_dir: str, min_contig_bp: int =
 
     A contig's shorter last window is left out, as is any window in which fewer than half the bases are known.
     """
-    tiles = sequence_tiles(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+    tiles = sequence_tiles(read_table(spark, data_dir, "fasta_lines"))
     known_bases = F.col("gc_bases") + F.col("at_bases")
     gc_pct = F.when(known_bases * 2 >= GC_WINDOW_BP, F.floor(100 * F.col("gc_bases") / known_bases).cast("int"))
     return (

@@ -15,6 +15,8 @@ from contigrade.functions.skew import salted_lookup
 from contigrade.operators.proteins import coding_sequences, transcript_verdicts
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.settings import MIN_CODING_SCORE
+from contigrade.sources.sequence_index import open_genomes
+from contigrade.sources.store import DataFolder, read_table
 
 log = logging.getLogger(__name__)
 
@@ -106,12 +108,12 @@ def coding_potential_model(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the tables ``scores`` and ``quality``.
     """
     output_dir = output_dir or new_work_folder(spark, "coding_potential_model")
-    fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
-    verdicts = transcript_verdicts(spark.read.parquet(f"{data_dir}/transcript_calls.parquet"))
+    genomes = open_genomes(DataFolder(spark, data_dir))
+    gff_lines = read_table(spark, data_dir, "gff_lines")
+    verdicts = transcript_verdicts(read_table(spark, data_dir, "transcript_calls"))
 
     examples = (
-        coding_sequences(fasta_lines, gff_lines)
+        coding_sequences(genomes, gff_lines)
         .where(F.length("coding") >= 3)
         .join(verdicts, ["acc", "transcript_id"], "left")
         .select(
@@ -134,7 +136,7 @@ def transposon_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = output_dir or new_work_folder(spark, "transposon_classifier")
     examples = (
-        spark.read.parquet(f"{data_dir}/transcript_calls.parquet")
+        read_table(spark, data_dir, "transcript_calls")
         .withColumn("domain", F.explode_outer("domains"))
         .groupBy("acc", "transcript_id")
         .agg(F.bool_or("transposon").alias("label"), F.collect_set("domain").alias("tokens"))

@@ -19,6 +19,7 @@ from contigrade.functions.text import count_letters, reverse_complement
 from contigrade.scratch import checkpointed
 from contigrade.settings import MIN_CONTIG_BP
 from contigrade.sources.fasta import TILE_BP, sequence_tiles
+from contigrade.sources.store import read_table
 
 WORD_BP = 21
 # So many bins count distinct words to within 0.8% (one standard error).
@@ -139,7 +140,7 @@ def word_sketches(fasta_lines: DataFrame, bins: int) -> DataFrame:
 def duplicate_contigs(spark: SparkSession, data_dir: str, min_contig_bp: int = MIN_CONTIG_BP) -> DataFrame:
     """Find the contigs whose sequence occurs more than once, in any assembly and on either strand."""
     contigs = checkpointed(
-        contig_fingerprints(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"))
+        contig_fingerprints(read_table(spark, data_dir, "fasta_lines"))
         .where(F.col("length_bp") >= min_contig_bp)
         .select("acc", "record_no", "length_bp", "either_strand")
     )
@@ -161,7 +162,7 @@ def duplicate_contigs(spark: SparkSession, data_dir: str, min_contig_bp: int = M
 def assembly_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each version of an assembly with the one before: sequences kept, added and removed."""
     versioned_acc = r"(?s)\A(.*)\.(\d{1,9})\z"
-    fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
+    fasta_lines = read_table(spark, data_dir, "fasta_lines")
     sequences = checkpointed(
         contig_fingerprints(fasta_lines)
         .groupBy("acc", "sequence")
@@ -205,7 +206,7 @@ def redundant_assembly_groups(spark: SparkSession, data_dir: str, min_known_bp:
 
     One member of each group is enough to assess. Contigs that are mostly N say nothing about kinship.
     """
-    fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
+    fasta_lines = read_table(spark, data_dir, "fasta_lines")
     holders = checkpointed(
         contig_fingerprints(fasta_lines)
         .where(F.col("length_bp") - F.col("n_bases") >= min_known_bp)
@@ -239,7 +240,7 @@ def sequence_redundancy_estimate(spark: SparkSession, data_dir: str) -> DataFram
     The more distinct words fall into a bin, the lower its minimum. The number of filled bins over the mean
     minimum is the maximum-likelihood count.
     """
-    sketches = word_sketches(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"), COUNTING_BINS)
+    sketches = word_sketches(read_table(spark, data_dir, "fasta_lines"), COUNTING_BINS)
     filled_bins = F.size(F.array_remove("minima", F.lit(1).cast("float")))
     mean_minimum = F.reduce("minima", F.lit(0.0), lambda total, minimum: total + minimum) / COUNTING_BINS
     estimate = F.round(filled_bins / mean_minimum).cast("long")
@@ -270,7 +271,7 @@ def similar_assemblies(spark: SparkSession, data_dir: str, min_similarity: float
             if found:
                 yield pd.DataFrame(found, columns=["acc", "other_acc", "similarity"])
 
-    sketches = checkpointed(word_sketches(spark.read.parquet(f"{data_dir}/fasta_lines.parquet"), SKETCH_BINS))
+    sketches = checkpointed(word_sketches(read_table(spark, data_dir, "fasta_lines"), SKETCH_BINS))
 
     first_bins = F.sequence(F.lit(1), F.size("minima"), F.lit(BINS_PER_BAND))
     band = F.slice("minima", F.col("first_bin"), BINS_PER_BAND)

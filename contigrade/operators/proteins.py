@@ -21,11 +21,12 @@ from contigrade.operators.completeness import annotated_scores, score_line
 from contigrade.operators.taxonomy import kingdoms_of
 from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.settings import ANALYSES, DB_TAGS, LINEAGES, MAX_EVALUE, MIN_CODING_SCORE
-from contigrade.sources.fasta import spliced_bases
 from contigrade.sources.files import write_small_files, write_text_files
 from contigrade.sources.gff import first_per_id, gff_features, transcript_pieces
 from contigrade.sources.manifest import manifest_entries, resolve_accessions
 from contigrade.sources.results import lineage_labels
+from contigrade.sources.sequence_index import SequenceIndex, open_genomes, spliced_bases
+from contigrade.sources.store import DataFolder, read_table
 
 # The standard genetic code, with the codons in the usual order TTT, TTC, TTA, TTG, TCT and so on.
 GENETIC_CODE = dict(
@@ -39,7 +40,7 @@ STOP_CODONS = [codon for codon, residue in GENETIC_CODE.items() if residue == "*
 SPLICE_MOTIFS = ("GT-AG", "GC-AG", "AT-AC")
 
 
-def coding_sequences(fasta_lines: DataFrame, gff_lines: DataFrame) -> DataFrame:
+def coding_sequences(genomes: DataFrame | SequenceIndex, gff_lines: DataFrame) -> DataFrame:
     """Splice every transcript that has CDS pieces.
 
     Columns: ``acc``, ``transcript_id``, ``line_no``, the ``coding`` sequence in reading direction from its
@@ -61,7 +62,7 @@ def coding_sequences(fasta_lines: DataFrame, gff_lines: DataFrame) -> DataFrame:
     in_reading_direction = F.when(on_minus, reverse_complement(F.col("bases"))).otherwise(F.col("bases"))
     residue_of = F.str_to_map(F.lit(",".join(f"{codon}:{residue}" for codon, residue in GENETIC_CODE.items())))
     return (
-        spliced_bases(fasta_lines, spans)
+        spliced_bases(genomes, spans)
         .select("acc", "transcript_id", "line_no", F.substr(in_reading_direction, F.col("phase") + 1).alias("coding"))
         .withColumn("codons", F.regexp_extract_all("coding", F.lit("(?s)..."), 0))
         .withColumn("residues", F.array_join(F.transform("codons", lambda codon: residue_of[codon]), "", "X"))
@@ -74,11 +75,11 @@ def protein_extraction(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes the table ``proteins`` and a ``fasta/<accession>.faa`` in the order of the annotation.
     """
     output_dir = output_dir or new_work_folder(spark, "protein_extraction")
-    fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
+    genomes = open_genomes(DataFolder(spark, data_dir))
+    gff_lines = read_table(spark, data_dir, "gff_lines")
 
     translated = (
-        coding_sequences(fasta_lines, gff_lines)
+        coding_sequences(genomes, gff_lines)
         .where(F.col("coding").isNotNull())
         .select(
             "acc",
@@ -102,11 +103,11 @@ def protein_extraction(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def coding_model_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each annotation's coding models that lack a start or stop codon or hold an early stop."""
-    fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
+    genomes = open_genomes(DataFolder(spark, data_dir))
+    gff_lines = read_table(spark, data_dir, "gff_lines")
 
     inner_codons = F.slice("codons", 1, F.greatest(F.array_size("codons") - 1, F.lit(0)))
-    models = coding_sequences(fasta_lines, gff_lines).select(
+    models = coding_sequences(genomes, gff_lines).select(
         "acc",
         F.col("coding").startswith("ATG").alias("has_start"),
         F.coalesce(F.try_element_at("codons", F.lit(-1)).isin(STOP_CODONS), F.lit(False)).alias("has_stop"),
@@ -134,8 +135,8 @@ def splice_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Many unusual motifs point to wrong models or to an annotation of another assembly version. Only the
     two bases at either end of an intron are fetched, however long it is.
     """
-    fasta_lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
+    genomes = open_genomes(DataFolder(spark, data_dir))
+    gff_lines = read_table(spark, data_dir, "gff_lines")
 
     earlier_exons = (
         Window.partitionBy("acc", "transcript_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -156,7 +157,7 @@ def splice_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = F.when(F.col("strand") == "-", reverse_complement(F.col("bases"))).otherwise(F.col("bases"))
     motif = F.concat_ws("-", F.substring(ends, 1, 2), F.substring(ends, 3, 2))
     return (
-        spliced_bases(fasta_lines, intron_ends)
+        spliced_bases(genomes, intron_ends)
         .where(F.col("bases").isNotNull())
         .groupBy("acc", F.when(motif.isin(*SPLICE_MOTIFS), motif).otherwise("other").alias("motif"))
         .agg(F.count("*").alias("introns"), F.avg("intron_bp").alias("mean_intron_bp"))
@@ -181,15 +182,15 @@ def evidence_tables(analyses: Sequence[str], lineages: Sequence[str]) -> list[st
 
 def annotation_statistics(
     annotations: DataFrame,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame | SequenceIndex],
     analyses: Sequence[str],
     db_tags: Sequence[str],
     lineages: Sequence[str],
 ) -> DataFrame:
     """Run the chosen analyses on each ``acc`` of ``annotations``: a row for each, with its TSV in ``file_text``.
 
-    ``tables`` holds ``fasta_lines``, ``gff_lines`` and the :func:`evidence_tables`. A ``taxid`` column of
-    ``annotations`` goes into the TSV, and the taxonomy analysis needs it.
+    ``tables`` holds ``fasta_lines`` (or their index), ``gff_lines`` and the :func:`evidence_tables`. A ``taxid`` column
+    of ``annotations`` goes into the TSV, and the taxonomy analysis needs it.
     """
     gff_lines, transcript = tables["gff_lines"], ["acc", "transcript_id"]
     headings = {"acc": "Accession"} | ({"taxid": "NCBI_TaxID"} if "taxid" in annotations.columns else {})
@@ -242,9 +243,11 @@ def annotation_statistics(
     if "coding" in analyses:
         is_coding = (F.col("coding_score") >= MIN_CODING_SCORE) & ~F.isnan("coding_score")
         findings.append(tables["transcript_calls"].select(*transcript, is_coding.alias("coding_pct")))
-        headings["coding_pct"] = "PSAURON Coding (%)"
+        headings["coding_pct"] = "PSAURON SCORE"
     if "transposons" in analyses:
-        findings.append(tables["transcript_calls"].select(*transcript, F.col("transposon").alias("transposon_pct")))
+        verdicts = [F.col("transposon").alias(name) for name in ("transposons", "transposon_pct")]
+        findings.append(tables["transcript_calls"].select(*transcript, *verdicts))
+        headings["transposons"] = "DETENGA_FPV"
         headings["transposon_pct"] = "DETENGA_FP%"
 
     if "taxonomy" in analyses:
@@ -310,13 +313,13 @@ def annotation_qc(
     ``skipped`` with the samples that lack a genome or an annotation.
     """
     output_dir = output_dir or new_work_folder(spark, "annotation_qc")
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
     table_names = ["fasta_lines", "gff_lines", *evidence_tables(analyses, lineages)]
-    tables = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in table_names}
+    tables = {name: read_table(spark, data_dir, name) for name in table_names}
     genomes = tables["fasta_lines"].select("acc").distinct()
     annotations = tables["gff_lines"].select("acc").distinct()
     if "taxonomy" in analyses:
-        accessions = resolve_accessions(entries, spark.read.parquet(f"{data_dir}/taxonomy_files.parquet"))
+        accessions = resolve_accessions(entries, read_table(spark, data_dir, "taxonomy_files"))
         annotations = annotations.join(accessions.select("acc", "taxid"), "acc")
 
     statistics = annotation_statistics(annotations, tables, analyses, db_tags, lineages)
@@ -335,14 +338,14 @@ def annotation_qc(
     evaluated = samples.where(F.col("lacks").isNull()).drop("lacks")
     file_path = F.format_string("%s/%s.tsv", to_path_name(F.col("species")), to_path_name(F.col("acc")))
     write_small_files(evaluated.withColumn("file_path", file_path), f"{output_dir}/stats")
-    evaluated.drop("file_text").write.parquet(f"{output_dir}/annotation_qc")
+    evaluated.drop("file_text", "transposons").write.parquet(f"{output_dir}/annotation_qc")
     return spark.read.parquet(f"{output_dir}/annotation_qc")
 
 
 def protein_hit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each annotation's share of proteins with a hit, for every database that anything was searched in."""
-    gff_lines = spark.read.parquet(f"{data_dir}/gff_lines.parquet")
-    protein_hits = spark.read.parquet(f"{data_dir}/protein_hits.parquet")
+    gff_lines = read_table(spark, data_dir, "gff_lines")
+    protein_hits = read_table(spark, data_dir, "protein_hits")
     protein = ["acc", "transcript_id"]
 
     proteins = checkpointed(
@@ -373,8 +376,8 @@ def protein_hit_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transposon_evidence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross transposon verdicts with coding scores, to show how many transcripts are likely false genes."""
-    transcripts = first_per_id(spark.read.parquet(f"{data_dir}/gff_lines.parquet"), "mRNA", "transcript_id")
-    verdicts = transcript_verdicts(spark.read.parquet(f"{data_dir}/transcript_calls.parquet"))
+    transcripts = first_per_id(read_table(spark, data_dir, "gff_lines"), "mRNA", "transcript_id")
+    verdicts = transcript_verdicts(read_table(spark, data_dir, "transcript_calls"))
     is_coding, is_transposon = F.col("coding_score") >= MIN_CODING_SCORE, F.col("transposon")
     transposon_state = F.when(is_transposon, "flagged").when(~is_transposon, "clear").otherwise("unscreened")
     coding_state = F.when(is_coding, "coding").when(~is_coding, "doubtful").otherwise("unscored")
@@ -392,7 +395,7 @@ def best_protein_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     The highest bit score wins, then the lowest e-value, the smallest subject and the highest identity.
     """
     hits = (
-        spark.read.parquet(f"{data_dir}/protein_hits.parquet")
+        read_table(spark, data_dir, "protein_hits")
         .where(F.col("evalue") <= MAX_EVALUE)
         .replace(float("nan"), None, subset=["bitscore", "identity_pct"])
     )
@@ -414,8 +417,8 @@ def distinct_hit_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     The hits are reduced to HyperLogLog sketches (standard error 0.8%) per accession before they meet
     the manifest, and the sketches are then merged per species.
     """
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    protein_hits = spark.read.parquet(f"{data_dir}/protein_hits.parquet")
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
+    protein_hits = read_table(spark, data_dir, "protein_hits")
     return (
         protein_hits.where(F.col("evalue") <= MAX_EVALUE)
         .groupBy("acc", "db_tag")
@@ -443,7 +446,7 @@ def protein_families(spark: SparkSession, data_dir: str, min_identity_pct: float
     protein = ["acc", "transcript_id"]
     identity = F.col("identity_pct")
     links = (
-        spark.read.parquet(f"{data_dir}/protein_hits.parquet")
+        read_table(spark, data_dir, "protein_hits")
         .where((F.col("evalue") <= MAX_EVALUE) & (identity >= min_identity_pct) & ~F.isnan(identity))
         .select(*protein, F.col("subject_id").alias("other"))
     )

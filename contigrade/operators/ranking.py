@@ -13,6 +13,7 @@ from contigrade.scratch import checkpointed
 from contigrade.settings import LINEAGES
 from contigrade.sources.manifest import manifest_entries
 from contigrade.sources.results import completeness_score, current_versions, metric_text
+from contigrade.sources.store import read_table
 
 
 def _sample_figures(entries: DataFrame, qc_files: DataFrame, lineage: str) -> DataFrame:
@@ -30,8 +31,8 @@ def _sample_figures(entries: DataFrame, qc_files: DataFrame, lineage: str) -> Da
 
 def best_assembly_per_species(spark: SparkSession, data_dir: str, lineage: str = LINEAGES[0]) -> DataFrame:
     """Choose the assembly to use for each species: the most complete, then the most contiguous, then the first."""
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    qc_files = spark.read.parquet(f"{data_dir}/qc_files.parquet")
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
+    qc_files = read_table(spark, data_dir, "qc_files")
     complete, n50 = F.col("complete_pct"), F.col("n50_bp")
     merit = F.struct(complete.isNull(), -complete, n50.isNull(), -n50, "acc")
     return (
@@ -68,8 +69,8 @@ def metric_outliers(
     Uses the modified z-score of Iglewicz and Hoaglin, which rests on the median and the median absolute
     deviation (``mad``), so that an outlier can't hide by inflating the spread.
     """
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    qc_files = spark.read.parquet(f"{data_dir}/qc_files.parquet")
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
+    qc_files = read_table(spark, data_dir, "qc_files")
     group = ["species", "metric_name"]
 
     numbers = F.array(*[parse_number(metric_text(F.col("file_text"), name)) for name in metric_names])
@@ -100,8 +101,8 @@ def assembly_quality_tiers(spark: SparkSession, data_dir: str, lineage: str = LI
 
     Tier 1 has the highest mean N50. Samples that lack one of the three figures are left out.
     """
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    qc_files = spark.read.parquet(f"{data_dir}/qc_files.parquet")
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
+    qc_files = read_table(spark, data_dir, "qc_files")
     figures = ["log_n50", "log_contigs", "complete_pct"]
 
     # Sorting makes the seeded starts, and with them the tiers, independent of the order of the input.

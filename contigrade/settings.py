@@ -40,7 +40,9 @@ class RunSettings:
     default_prefix: str = DEFAULT_PREFIX
     min_contig_bp: int = MIN_CONTIG_BP
     annotation_qc: bool = True
-    # Counting complete models splices every transcript, which shuffles the genomes a second time, so it is asked for.
+    # Whether each sample's folder also gets its FASTA and GFF3 with their original ids.
+    keep_source: bool = False
+    # Counting complete models splices every transcript, which reads the genomes a second time, so it is asked for.
     analyses: tuple[str, ...] = ("gene_models", "utrs", "markers")
     db_tags: tuple[str, ...] = DB_TAGS
     # Absolute, or relative to the output root. By default each layout has its own.

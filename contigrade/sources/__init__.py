@@ -1 +1,8 @@
-"""Readers and writers of manifests, FASTA, GFF3 and result files, and the jobs that ingest them."""
+"""Reading the input formats, storing them as tables, and writing files."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs inside tasks travels with them, so the executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import BLOCK_BP, BLOCK_LINES, salted_lookup
+from contigrade.functions.skew import BLOCK_LINES
 from contigrade.functions.text import BLANKS
-from contigrade.scratch import checkpointed, new_work_folder
-from contigrade.sources.files import scan_genome_files
+from contigrade.metering import on_the_meter
+from contigrade.scratch import new_work_folder
+from contigrade.sources.genome_scan import scan_genome_files
 
 TILE_BP = 10_000
 # Neighbouring tiles, and neighbouring contigs, that are kept in one task.
@@ -33,39 +34,43 @@ HEADER = r"(?s)\A>([^ \t]*)[ \t\r\n]*(.*)"
 # The accession in the path of a FASTA file.
 FASTA_FILE = r"([^/]+)\.(?:fna|fasta|fa)(?:\.gz)?\z"
 
+RUN_COLUMNS = "acc string not null, block long not null, line_no long, header string"
 BASE_COUNTS = ("gc_bases", "at_bases", "n_bases", "masked_bases")
 
 
-def _line_runs(fasta_lines: DataFrame, describe: Callable[[pa.Array], list], described: str) -> DataFrame:
-    """Fold each run of consecutively numbered lines into one row, in the scanning task, before any shuffle.
+def fold_runs(lines: pa.RecordBatch) -> tuple[dict[str, pa.Array], pa.Array]:
+    """Fold each run of consecutively numbered lines into one row: its ``RUN_COLUMNS``, and its joined bases.
 
-    A run may start with a ``header`` but holds no other, and stays within one ``block`` of lines. ``describe``
-    turns the runs' joined bases into the columns declared in ``described``. Lines stored in file order leave
-    about one row per contig; any other order gives the same results from more rows.
+    A run may start with a ``header`` but holds no other, and stays within one ``block`` of lines. Lines stored in
+    file order leave about one row per contig; any other order gives the same results from more rows.
     """
+    acc, line_no = lines["acc"], lines["line_no"].to_numpy()
+    text = pc.ascii_trim(lines["line_text"], BLANKS)
+    is_header = pc.starts_with(text, ">").to_numpy(zero_copy_only=False)
+    block = line_no // BLOCK_LINES
+
+    same_acc = pc.equal(acc[1:], acc[:-1]).to_numpy(zero_copy_only=False)
+    follows = same_acc & (np.diff(block) == 0) & (np.diff(line_no) == 1)
+    firsts = np.flatnonzero(is_header | ~np.append(False, follows))
+    run_lines = pa.ListArray.from_arrays(np.append(firsts, len(lines)), pc.if_else(is_header, "", text))
+    header = pc.if_else(is_header[firsts], text.take(firsts), None)
+    runs = {"acc": acc.take(firsts), "block": block[firsts], "line_no": line_no[firsts], "header": header}
+    return runs, pc.binary_join(run_lines, "")
+
+
+def _line_runs(fasta_lines: DataFrame, describe: Callable[[pa.Array], list], described: str) -> DataFrame:
+    """Fold the runs in the scanning task, before any shuffle. ``describe`` turns their bases into ``described``."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in batches:
-            acc, line_no = lines["acc"], lines["line_no"].to_numpy()
-            text = pc.ascii_trim(lines["line_text"], BLANKS)
-            is_header = pc.starts_with(text, ">").to_numpy(zero_copy_only=False)
-            block = line_no // BLOCK_LINES
-
-            same_acc = pc.equal(acc[1:], acc[:-1]).to_numpy(zero_copy_only=False)
-            follows = same_acc & (np.diff(block) == 0) & (np.diff(line_no) == 1)
-            firsts = np.flatnonzero(is_header | ~np.append(False, follows))
-            run_lines = pa.ListArray.from_arrays(np.append(firsts, len(lines)), pc.if_else(is_header, "", text))
-            header = pc.if_else(is_header[firsts], text.take(firsts), None)
-
-            columns = [acc.take(firsts), block[firsts], line_no[firsts], header]
-            yield pa.record_batch(columns + describe(pc.binary_join(run_lines, "")), names)
-
-    schema = f"acc string not null, block long not null, line_no long, header string, {described}"
+        for runs, bases in map(fold_runs, batches):
+            yield pa.record_batch([*runs.values(), *describe(bases)], names)
+
+    schema = f"{RUN_COLUMNS}, {described}"
     names = [field.split()[0] for field in schema.split(", ")]
-    return fasta_lines.select("acc", F.col("line_no").cast("long"), "line_text").mapInArrow(fold, schema)
+    return fasta_lines.select("acc", F.col("line_no").cast("long"), "line_text").mapInArrow(on_the_meter(fold), schema)
 
 
-def _placed_in_block(runs: DataFrame) -> DataFrame:
+def placed_in_block(runs: DataFrame) -> DataFrame:
     """Add to each run the headers (``place``) up to it and the bases before it, both within its block."""
     in_block = Window.partitionBy("acc", "block").orderBy("line_no")
     up_to_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -78,7 +83,7 @@ def _placed_in_block(runs: DataFrame) -> DataFrame:
     )
 
 
-def _record_parts(placed_runs: DataFrame, *aggregates: Column) -> DataFrame:
+def record_parts(placed_runs: DataFrame, *aggregates: Column) -> DataFrame:
     """Total the runs into the part that each record has in each block, and place the parts in their file.
 
     Every part gets its ``record_no``, its record's ``header`` and ``contig_bp``, and the ``shift`` that turns a
@@ -150,8 +155,8 @@ def measured_parts(fasta_lines: DataFrame) -> DataFrame:
     earlier_parts = Window.partitionBy("acc", "record_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     last_close = F.max(F.array_max("gap_closes")).over(earlier_parts)
     return (
-        _record_parts(
-            _placed_in_block(runs),
+        record_parts(
+            placed_in_block(runs),
             *[F.sum(name).alias(name) for name in BASE_COUNTS],
             F.array_except(opens, closes).alias("gap_opens"),
             F.array_except(closes, opens).alias("gap_closes"),
@@ -235,7 +240,7 @@ def _sliced_runs(fasta_lines: DataFrame) -> DataFrame:
 
     # With the lengths taken after the shuffle, all users of the runs share that shuffle and one scan of the input.
     length_bp = (F.size("slices") - 1) * TILE_BP + F.length(F.try_element_at("slices", F.lit(-1)))
-    return _placed_in_block(
+    return placed_in_block(
         _line_runs(fasta_lines, cut_into_slices, "slices array<string>")
         .repartition(int(fasta_lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "acc", "block")
         .withColumn("length_bp", F.zeroifnull(length_bp))
@@ -253,7 +258,7 @@ def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0) -> DataFrame:
     # A block's directory has one entry per part, so at most one per line of the block. The directories together
     # grow with the data, and the runs are already partitioned for them, hence the merge join.
     directories = (
-        _record_parts(runs)
+        record_parts(runs)
         .groupBy("acc", "block")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "record_no", "contig_bp", "shift"))).alias("parts"),
@@ -292,91 +297,6 @@ def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0) -> DataFrame:
     )
 
 
-def spliced_bases(fasta_lines: DataFrame, spans: DataFrame) -> DataFrame:
-    """Fetch the upper-cased bases of spans (``acc``, ``seqid``, ``start``, ``end``) and join them up.
-
-    Spans that agree in every column but ``start`` and ``end`` give one row, whose ``bases`` are theirs in
-    position order. ``bases`` is null if the contig is unknown or one of the spans ends beyond it.
-
-    A first scan takes only lengths, which translate the spans into positions in blocks of lines. The genomes that
-    have spans are then shuffled once, into these blocks, and just the pieces that the spans cut out move on.
-    """
-    owner = [name for name in spans.columns if name not in ("start", "end")]
-    spans = checkpointed(spans.select(F.struct(*owner).alias("owner"), "acc", "seqid", "start", "end"))
-    block = F.floor(F.col("line_no") / BLOCK_LINES)
-    fasta_lines = salted_lookup(fasta_lines, spans.select("acc").distinct(), ["acc"], salt_by=block)
-    run_lengths = _line_runs(fasta_lines, lambda bases: [pc.utf8_length(bases)], "length_bp int")
-
-    # Contigs and their parts are listed once per region of positions, so the spans of a chromosome don't share a task.
-    parts = checkpointed(
-        _record_parts(_placed_in_block(run_lengths)).select(
-            "acc",
-            "record_no",
-            "block",
-            "shift",
-            F.regexp_extract("header", HEADER, 1).alias("seq_id"),
-            F.col("contig_bp").alias("length_bp"),
-            (F.col("shift") + F.col("start_in_block") + 1).alias("part_start"),
-            (F.col("shift") + F.col("start_in_block") + F.col("length_bp")).alias("part_end"),
-        )
-    ).where(F.col("part_start") <= F.col("part_end"))
-
-    def stretches(first: Column, last: Column, size: int) -> Column:
-        """The numbers of the stretches of ``size`` positions that ``first`` to ``last`` touch."""
-        return F.sequence(F.floor((first - 1) / size), F.floor((last - 1) / size))
-
-    start, end, region = F.col("start"), F.col("end"), F.col("region")
-    contigs = named_contigs(parts).withColumn("region", F.explode(stretches(F.lit(1), F.col("contig_bp"), BLOCK_BP)))
-    part_regions = parts.withColumn("region", F.explode(stretches(F.col("part_start"), F.col("part_end"), BLOCK_BP)))
-    # Spans that don't fit must stay, to mark their owners. They scatter over places that don't exist.
-    fits, nowhere = end <= F.col("contig_bp"), -1 - F.shiftrightunsigned(F.xxhash64("seqid", "start"), 32)
-    first, last = F.col("first"), F.col("last")
-    requests = (
-        spans.withColumn("region", F.floor((end - 1) / BLOCK_BP))
-        .join(contigs, ["acc", "seqid", "region"], "left")
-        .withColumn("region", F.explode(F.when(fits, stretches(start, end, BLOCK_BP)).otherwise(F.array(nowhere))))
-        .join(part_regions, ["acc", "record_no", "region"], "left")
-        .withColumn("first", F.greatest(start, "part_start", region * BLOCK_BP + 1) - F.col("shift"))
-        .withColumn("last", F.least(end, "part_end", (region + 1) * BLOCK_BP) - F.col("shift"))
-        .where(first.isNull() | (first <= last))
-        .select(
-            "acc",
-            F.coalesce("block", nowhere).alias("block"),
-            F.explode_outer(stretches(first, last, TILE_BP)).alias("tile_no"),
-            F.struct("owner", "start", "end", "first", "last").alias("request"),
-        )
-        .repartition(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), "acc", "block")
-    )
-
-    # Here a tile is a range of positions of a block. Its slices are joined, and may jut out at both ends.
-    slices = (
-        _sliced_runs(fasta_lines)
-        .select("acc", "block", "block_bp_before", F.posexplode_outer("slices").alias("slice_no", "bases"))
-        .withColumn("first", F.col("block_bp_before") + F.col("slice_no") * TILE_BP + 1)
-        .withColumn("tile_no", F.explode(stretches(first, first + F.length("bases") - 1, TILE_BP)))
-        .select("acc", "block", "tile_no", F.struct("first", "bases").alias("slice"))
-    )
-    cut_first = F.greatest("request.first", F.col("tile_no") * TILE_BP + 1)
-    cut_last = F.least("request.last", (F.col("tile_no") + 1) * TILE_BP)
-    cut = F.substr("bases", (cut_first - first + 1).cast("int"), (cut_last - cut_first + 1).cast("int"))
-    piece = F.struct("request.start", "request.end", "block", cut_first, cut.alias("bases"))
-    joined_pieces = F.array_join(F.sort_array(F.collect_list("piece"))["bases"], "")
-    return (
-        slices.unionByName(requests, allowMissingColumns=True)
-        .groupBy("acc", "block", "tile_no")
-        .agg(
-            F.min("slice.first").alias("first"),
-            F.nullif(F.array_join(F.sort_array(F.collect_list("slice"))["bases"], ""), F.lit("")).alias("bases"),
-            F.collect_list("request").alias("requests"),
-        )
-        .withColumn("request", F.explode("requests"))
-        .select("request.owner", piece.alias("piece"))
-        .groupBy("owner")
-        .agg(F.when(F.count("piece.bases") == F.count("*"), joined_pieces).alias("bases"))
-        .select("owner.*", "bases")
-    )
-
-
 def ingest_fasta(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, acc_pattern: str = FASTA_FILE
 ) -> DataFrame:
@@ -385,11 +305,11 @@ def ingest_fasta(
     Writes ``contigs`` (lengths and base counts) and ``warnings``, which names each file left out.
     """
     output_dir = output_dir or new_work_folder(spark, "fasta_ingest")
-    lines, warnings = scan_genome_files(spark, source_dir, FASTA_FILE, acc_pattern)
-    warnings.write.text(f"{output_dir}/warnings")
+    scan = scan_genome_files(spark, source_dir, FASTA_FILE, acc_pattern)
+    scan.warnings.write.text(f"{output_dir}/warnings")
 
     contigs = (
-        fasta_records(lines)
+        fasta_records(scan.lines())
         .where(F.col("length_bp") > 0)
         .select("acc", "record_no", "seq_id", "description", "length_bp", *BASE_COUNTS)
     )

@@ -7,11 +7,10 @@ regular file, old or new, whatever its size and whichever task is lost.
 """
 
 import codecs
-import gzip
 import itertools
+import os
 import uuid
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from operator import itemgetter
 
@@ -20,38 +19,44 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from contigrade.functions.layout import from_path_name
+from contigrade.functions.skew import running_aggregate
+from contigrade.metering import on_the_meter
 from contigrade.scratch import checkpointed
+from contigrade.sources.bgzf import Inflater, index_entries, write_blocks, write_index
 
 # The line numbers that one task sorts and writes of a file, about 20 MB of FASTA.
 PART_LINES = 250_000
-# The bytes of a plain file that one task reads, and how many of them it holds at a time.
+# The bytes of a file that one task reads or places, and how many of them it holds at a time.
 RANGE_BYTES = 32 * 1024 * 1024
 BUFFER_BYTES = 4 * 1024 * 1024
 GZIP_LEVEL = 6
-STAGED_PARTS = "file_path string, part long, draft string, draft_offset long, size long, lines long"
+# A part is ``size`` bytes at ``draft_offset`` of a ``draft``. ``blocks`` has the block sizes of a gzipped one.
+STAGED_PARTS = "file_path string, part long, draft string, draft_offset long, size long, lines long, blocks binary"
+PLACED_PARTS = "file_path string, start long, size long, lines_before long, draft string, draft_offset long, whole string"
 
 
-def task_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """Return a PyArrow filesystem that can be sent to tasks, and the folder's path in it.
+def filesystem_address(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Return the address of a folder's filesystem as PyArrow knows it, and the folder's path below that.
 
     As in Spark, a folder without a scheme is on the cluster's default filesystem, not on a local disk.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
     scheme = {"s3a": "s3"}.get(uri.getScheme(), uri.getScheme())
-    filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{uri.getRawAuthority() or ''}/")
-    return filesystem, base.rstrip("/") + uri.getPath()
+    return f"{scheme}://{uri.getRawAuthority() or ''}/", uri.getPath()
+
 
+def open_filesystem(address: str, path: str) -> tuple[fs.FileSystem, str]:
+    filesystem, base = fs.FileSystem.from_uri(address)
+    return filesystem, base.rstrip("/") + path
 
-def stored_tables(spark: SparkSession, data_dir: str) -> set[str]:
-    """The names of the Parquet tables that a data folder holds."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/*.parquet")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return {status.getPath().getName().removesuffix(".parquet") for status in found}
+
+def task_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """Return a PyArrow filesystem that can be sent to tasks, and the folder's path in it."""
+    return open_filesystem(*filesystem_address(spark, folder))
 
 
 @contextmanager
@@ -65,55 +70,143 @@ def staging_folder(filesystem: fs.FileSystem, root: str) -> Iterator[str]:
         filesystem.delete_dir(staging)
 
 
+def read_bytes(filesystem: fs.FileSystem, path: str, start: int, size: int) -> Iterator[bytes]:
+    """Yield a range of a file in bounded chunks. A file that ends before the range does is an error."""
+    with filesystem.open_input_file(path) as file:
+        if file.size() < start + size:
+            raise OSError(f"{path} has become shorter since it was listed.")
+        for offset in range(start, start + size, BUFFER_BYTES):
+            yield file.read_at(min(BUFFER_BYTES, start + size - offset), offset)
+
+
+def byte_ranges(files: DataFrame) -> DataFrame:
+    """Repeat each file of ``size_bytes`` for every range (``start``, ``size``) that one task should take."""
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    return files.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(RANGE_BYTES)))).withColumn(
+        "size", F.least(F.col("size_bytes") - F.col("start"), F.lit(RANGE_BYTES))
+    )
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _as_batches(rows: list[tuple], schema: str) -> list[pa.RecordBatch]:
+    return [pa.record_batch(list(zip(*rows)), [field.split()[0] for field in schema.split(", ")])] if rows else []
+
+
+def _in_tasks(rows: DataFrame, work: Callable[[Iterator[dict]], None]) -> None:
+    """Hand each partition's rows to ``work``, for what it does to files."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work(rows_of(batches))
+        yield from ()
+
+    rows.mapInArrow(on_the_meter(run), "unused int").write.format("noop").mode("append").save()
+
+
+def _move_into_place(filesystem: fs.FileSystem, draft: str, target: str, size: int) -> None:
+    filesystem.create_dir(target.rsplit("/", 1)[0])
+    try:
+        filesystem.move(draft, target)
+    except FileNotFoundError:
+        # An earlier attempt of this task has moved it already.
+        if filesystem.get_file_info(target).size != size:
+            raise
+
+
+def _fill_side_by_side(parts: DataFrame, filesystem: fs.LocalFileSystem, root: str) -> None:
+    """Have many tasks write the parts into their ``whole`` draft, each at its ``start``, and then move that.
+
+    Each stripe of a file belongs to one task, so machines never share a page of it. A repeated attempt writes the
+    same bytes to the same place.
+    """
+    tasks = parts.sparkSession.sparkContext.defaultParallelism
+    start, end, stripe = F.col("start"), F.col("start") + F.col("size"), F.col("stripe")
+    first, stop = F.greatest(start, stripe * RANGE_BYTES), F.least(end, (stripe + 1) * RANGE_BYTES)
+    cuts = (
+        parts.where(F.col("size") > 0)
+        .withColumn("stripe", F.explode(F.sequence(F.floor(start / RANGE_BYTES), F.floor((end - 1) / RANGE_BYTES))))
+        .withColumns({"start": first, "size": stop - first, "draft_offset": F.col("draft_offset") + first - start})
+    )
+
+    def fill(rows: Iterator[dict]) -> None:
+        for whole, its_cuts in itertools.groupby(rows, key=itemgetter("whole")):
+            with open(whole, "r+b") as file:
+                for cut in its_cuts:
+                    file.seek(cut["start"])
+                    file.writelines(read_bytes(filesystem, cut["draft"], cut["draft_offset"], cut["size"]))
+
+    def move(rows: Iterator[dict]) -> None:
+        for file in rows:
+            _move_into_place(filesystem, file["whole"], f"{root}/{file['file_path']}", file["size"])
+
+    _in_tasks(cuts.repartition(tasks, "whole", stripe).sortWithinPartitions("whole", "start"), fill)
+    _in_tasks(parts.groupBy("file_path", "whole").agg(F.sum("size").alias("size")), move)
+
+
 def _join_parts(parts: DataFrame, filesystem: fs.FileSystem, root: str, staging: str) -> DataFrame:
-    """Join the staged parts of each file in order and move it into place. Only bytes are copied here.
+    """Join the staged parts of each file in order and move it into place. Returns where each part ended up.
 
-    A part is ``size`` bytes at ``draft_offset`` of a ``draft``. Returns where each one ended up in its file.
+    One task per file adds up the sizes of its parts. If the file is longer than a range, many tasks then place its
+    bytes. That takes a mounted filesystem; on any other, the one task copies them.
     """
+    writes_anywhere = isinstance(filesystem, fs.LocalFileSystem)
+
+    def index_blocks(its_parts: list[dict], index_path: str) -> None:
+        entries, draft = index_entries(part["blocks"] for part in its_parts), f"{staging}/{uuid.uuid4().hex}"
+        # A single block needs no index, unless there is an outdated one to replace.
+        if len(entries) or filesystem.get_file_info(index_path).is_file:
+            with filesystem.open_output_stream(draft) as stream:
+                write_index(entries, stream)
+                size = stream.tell()
+            _move_into_place(filesystem, draft, index_path, size)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         placed = []
-        all_parts = (part for batch in batches for part in batch.to_pylist())
-        for file_path, group in itertools.groupby(all_parts, key=itemgetter("file_path")):
+        for file_path, group in itertools.groupby(rows_of(batches), key=itemgetter("file_path")):
             its_parts, target = list(group), f"{root}/{file_path}"
-            whole = its_parts[0]["draft"]
-            if any(part["draft"] != whole for part in its_parts):
-                whole = f"{staging}/{uuid.uuid4().hex}"
+            *starts, size = itertools.accumulate((part["size"] for part in its_parts), initial=0)
+            lines_before = itertools.accumulate((part["lines"] for part in its_parts), initial=0)
+            if file_path.endswith(".gz"):
+                index_blocks(its_parts, f"{target}.gzi")
+
+            whole, left_to_fill = f"{staging}/{uuid.uuid4().hex}", ""
+            if len({part["draft"] for part in its_parts}) == 1:
+                _move_into_place(filesystem, its_parts[0]["draft"], target, size)
+            elif writes_anywhere and size > RANGE_BYTES:
+                filesystem.open_output_stream(whole).close()
+                os.truncate(whole, size)
+                left_to_fill = whole
+            else:
                 with filesystem.open_output_stream(whole) as stream:
                     for part in its_parts:
-                        with filesystem.open_input_file(part["draft"]) as draft:
-                            end = part["draft_offset"] + part["size"]
-                            for offset in range(part["draft_offset"], end, BUFFER_BYTES):
-                                stream.write(draft.read_at(min(BUFFER_BYTES, end - offset), offset))
-
-            size = lines = 0
-            for part in its_parts:
-                placed.append({"file_path": file_path, "start": size, "size": part["size"], "lines_before": lines})
-                size, lines = size + part["size"], lines + part["lines"]
-
-            filesystem.create_dir(target.rsplit("/", 1)[0])
-            try:
-                filesystem.move(whole, target)
-            except FileNotFoundError:
-                # An earlier attempt of this task has moved the only draft already.
-                if filesystem.get_file_info(target).size != size:
-                    raise
-        if placed:
-            yield pa.RecordBatch.from_pylist(placed)
-
-    return checkpointed(
+                        stream.writelines(read_bytes(filesystem, part["draft"], part["draft_offset"], part["size"]))
+                _move_into_place(filesystem, whole, target, size)
+            for part, start, lines in zip(its_parts, starts, lines_before):
+                placed.append((file_path, start, part["size"], lines, part["draft"], part["draft_offset"], left_to_fill))
+        yield from _as_batches(placed, PLACED_PARTS)
+
+    measured, is_unfilled = Observation(), F.col("whole") != ""
+    placed = checkpointed(
         parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_path")
         .sortWithinPartitions("file_path", "part")
-        .mapInArrow(join, "file_path string, start long, size long, lines_before long")
+        .mapInArrow(on_the_meter(join), PLACED_PARTS)
+        .observe(measured, F.count_if(is_unfilled).alias("unfilled"))
     )
+    if measured.get["unfilled"]:
+        _fill_side_by_side(placed.where(is_unfilled), filesystem, root)
+    return placed.select("file_path", "start", "size", "lines_before")
 
 
 def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write rows of ``file_path``, ``line_no`` and ``line_text`` as files below ``folder``, replacing older ones.
 
-    Paths ending in ``.gz`` are gzipped. A null text adds no line, which is how to ask for a file of size 0.
-    ``lines`` is computed and shuffled once. Returns the ``start`` and ``size`` in bytes of every part of each
-    ``file_path``, and the ``lines_before`` it. Even in a gzip file, each part can be read on its own.
+    Paths ending in ``.gz`` get blocked gzip, with a ``.gzi`` index if there are several blocks. A null text adds no
+    line, which is how to ask for a file of size 0. ``lines`` is computed and shuffled once.
+
+    Returns the ``start`` and ``size`` in bytes of every part of each ``file_path``, and the ``lines_before`` it. Even
+    in a gzip file, each part can be read on its own.
     """
     filesystem, root = task_filesystem(lines.sparkSession, folder)
 
@@ -124,23 +217,24 @@ def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
             for first, end in itertools.pairwise([0, *np.flatnonzero(~goes_on) + 1, len(batch)]):
                 yield paths[first].as_py(), int(parts[first]), batch["line_text"][first:end].drop_null()
 
+    def joined_texts(of_part: Iterable[tuple[str, int, pa.Array]], counts: list[int]) -> Iterator[pa.Buffer]:
+        for _, _, texts in of_part:
+            counts.append(len(texts))
+            yield pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
+
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         staged = []
         for file_path, of_file in itertools.groupby(stretches(batches), key=itemgetter(0)):
             draft = f"{staging}/{uuid.uuid4().hex}"
             with filesystem.open_output_stream(draft) as stream:
                 for part, of_part in itertools.groupby(of_file, key=itemgetter(1)):
-                    zipper = zlib.compressobj(GZIP_LEVEL, wbits=31) if file_path.endswith(".gz") else None
-                    offset, count = stream.tell(), 0
-                    for _, _, texts in of_part:
-                        text = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
-                        stream.write(zipper.compress(text) if zipper and len(texts) else text)
-                        count += len(texts)
-                    if zipper and count:
-                        stream.write(zipper.flush())
-                    staged.append((file_path, part, draft, offset, stream.tell() - offset, count))
-        if staged:
-            yield pa.record_batch(list(zip(*staged)), [field.split()[0] for field in STAGED_PARTS.split(", ")])
+                    offset, counts, blocks = stream.tell(), [], b""
+                    if file_path.endswith(".gz"):
+                        blocks = write_blocks(joined_texts(of_part, counts), stream, GZIP_LEVEL)
+                    else:
+                        stream.writelines(joined_texts(of_part, counts))
+                    staged.append((file_path, part, draft, offset, stream.tell() - offset, sum(counts), blocks))
+        yield from _as_batches(staged, STAGED_PARTS)
 
     with staging_folder(filesystem, root) as staging:
         parts = (
@@ -148,7 +242,7 @@ def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
             .repartition("file_path", "part")
             .sortWithinPartitions("file_path", "part", "line_no")
             .select("file_path", "part", F.concat("line_text", F.lit("\n")).alias("line_text"))
-            .mapInArrow(write_parts, STAGED_PARTS)
+            .mapInArrow(on_the_meter(write_parts), STAGED_PARTS)
         )
         return _join_parts(parts, filesystem, root, staging)
 
@@ -156,32 +250,26 @@ def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
 def gzip_files(files: DataFrame, folder: str) -> None:
     """Put a ``.gz`` copy next to each ``file_path`` below ``folder``. The copy of an empty file is empty too.
 
-    Tasks compress ranges of the files' bytes, so no content is shuffled.
+    Tasks compress ranges of the files' bytes, so no content is shuffled. The copies are blocked and indexed like
+    those of :func:`write_text_files`.
     """
     spark = files.sparkSession
     filesystem, root = task_filesystem(spark, folder)
 
-    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            staged = []
-            for file_path, start, size in batch.itertuples(index=False):
-                draft = f"{staging}/{uuid.uuid4().hex}"
-                with filesystem.open_input_file(f"{root}/{file_path}") as source:
-                    zipped = gzip.compress(source.read_at(size, start), GZIP_LEVEL, mtime=0) if size else b""
-                with filesystem.open_output_stream(draft) as stream:
-                    stream.write(zipped)
-                staged.append((f"{file_path}.gz", start, draft, 0, len(zipped), 0))
-            yield pd.DataFrame(staged)
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        staged = []
+        for file_path, start, size in map(itemgetter("file_path", "start", "size"), rows_of(batches)):
+            draft = f"{staging}/{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(draft) as stream:
+                blocks = write_blocks(read_bytes(filesystem, f"{root}/{file_path}", start, size), stream, GZIP_LEVEL)
+                staged.append((f"{file_path}.gz", start, draft, 0, stream.tell(), 0, blocks))
+        yield from _as_batches(staged, STAGED_PARTS)
 
     with staging_folder(filesystem, root) as staging:
-        last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
         parts = (
-            file_states(files, folder)
-            .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(RANGE_BYTES))))
-            .select("file_path", "start", F.least(F.col("size_bytes") - F.col("start"), F.lit(RANGE_BYTES)))
-            .toDF("file_path", "start", "size")
+            byte_ranges(file_states(files, folder))
             .repartition(spark.sparkContext.defaultParallelism, "file_path", "start")
-            .mapInPandas(compress, STAGED_PARTS)
+            .mapInArrow(on_the_meter(compress), STAGED_PARTS)
         )
         _join_parts(parts, filesystem, root, staging)
 
@@ -195,21 +283,18 @@ def write_small_files(files: DataFrame, folder: str, spread: bool = True) -> Non
     spark = files.sparkSession
     filesystem, root = task_filesystem(spark, folder)
 
-    def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file_path, file_text in zip(batch["file_path"], batch["file_text"].fillna("")):
-                draft, target = f"{staging}/{uuid.uuid4().hex}", f"{root}/{file_path}"
-                with filesystem.open_output_stream(draft) as stream:
-                    stream.write(file_text.encode())
-                filesystem.create_dir(target.rsplit("/", 1)[0])
-                filesystem.move(draft, target)
-        return iter(())
+    def write_files(rows: Iterator[dict]) -> None:
+        for file in rows:
+            draft = f"{staging}/{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(draft) as stream:
+                size = stream.write((file["file_text"] or "").encode())
+            _move_into_place(filesystem, draft, f"{root}/{file['file_path']}", size)
 
     files = files.select("file_path", "file_text")
     if spread:
         files = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
     with staging_folder(filesystem, root) as staging:
-        files.mapInPandas(write_files, "unused int").write.format("noop").mode("append").save()
+        _in_tasks(files, write_files)
 
 
 def read_small_files(files: DataFrame, folder: str, only: Column | None = None, spread: bool = True) -> DataFrame:
@@ -297,119 +382,58 @@ def list_files(spark: SparkSession, folder: str, subfolders: list[str], spread_l
     return entries.where(~F.col("is_folder")).drop("is_folder").withColumn("incomplete", F.lit(False))
 
 
-def read_lines(ranges: DataFrame, folder: str, key: str) -> DataFrame:
-    """Read the lines that begin in byte ranges (``file_path``, ``start``, ``size``) of files below ``folder``.
+def read_text_file(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
+    """Read one text file with Spark's own reader, as ``line_no`` (from 1) and ``line_text``."""
+    lines = spark.read.text(path, lineSep=line_separator).select(
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("scan_order"), "value"
+    )
+    numbered = running_aggregate(
+        checkpointed(lines), keys=[], block=F.col("split"), order=["scan_order"], values={"line_no": F.lit(1)}
+    )
+    return numbered.select("line_no", F.col("value").alias("line_text"))
 
-    A range of a ``.gz`` file must consist of whole gzip members. Returns the range's ``key`` column, ``line_text``,
-    and ``line_no`` counted on from the range's ``lines_before``. Any read error fails the task, as does a file that
-    ends before its range does.
-    """
-    spark = ranges.sparkSession
-    filesystem, root = task_filesystem(spark, folder)
 
-    def chunks(file_path: str, start: int, size: int) -> Iterator[bytes]:
-        """The bytes from the first line that begins in the range to the end of the last."""
-        with filesystem.open_input_file(f"{root}/{file_path}") as file:
-            if file.size() < start + size:
-                raise OSError(f"{file_path} has become shorter since it was listed.")
-            if file_path.endswith(".gz"):
-                unzipped = gzip.GzipFile(fileobj=file.get_stream(start, size), mode="rb")
-                yield from iter(lambda: unzipped.read(BUFFER_BYTES), b"")
-                return
-
-            def line_start(position: int, limit: int) -> int:
-                while 0 < position < limit:
-                    ahead = file.read_at(64 * 1024, position - 1)
-                    if b"\n" in ahead:
-                        return position + ahead.index(b"\n")
-                    position += 64 * 1024
-                return min(position, limit)
-
-            first = line_start(start, start + size)
-            end = line_start(start + size, file.size()) if first < start + size else first
-            for offset in range(first, end, BUFFER_BYTES):
-                yield file.read_at(min(BUFFER_BYTES, end - offset), offset)
-
-    def whole_lines(pieces: Iterator[bytes]) -> Iterator[bytes]:
-        pending = []
-        for piece in pieces:
-            ended, line_feed, rest = piece.rpartition(b"\n")
-            if line_feed:
-                yield b"".join([*pending, ended])
-                pending = []
-            pending.append(rest)
-        if any(pending):
-            yield b"".join(pending)
+def split_lines(chunks: Iterable[bytes], starts_file: bool) -> Iterator[pa.StringArray]:
+    """Cut consecutive chunks of UTF-8 into lines at each LF, dropping the byte order mark at the start of a file."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            line_no = row["lines_before"] + 1
-            for text in whole_lines(chunks(row["file_path"], row["start"], row["size"])):
-                text = text.removeprefix(codecs.BOM_UTF8) if line_no == 1 else text
-                lines = pc.split_pattern(pa.array([text.decode(errors="replace")]), "\n").values
-                numbers = np.arange(line_no, line_no + len(lines))
-                yield pa.record_batch({key: pa.repeat(row["key"], len(lines)), "line_no": numbers, "line_text": lines})
-                line_no += len(lines)
-
-    return (
-        ranges.select(F.col(key).alias("key"), "file_path", "start", "size", "lines_before")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path", "start")
-        .mapInArrow(read, f"{key} string, line_no long, line_text string")
-    )
+    def ended_texts() -> Iterator[bytes]:
+        pending, pending_bytes = [], 0
+        for chunk in chunks:
+            pending.append(chunk)
+            pending_bytes += len(chunk)
+            if pending_bytes >= BUFFER_BYTES and b"\n" in chunk:
+                ended, _, rest = b"".join(pending).rpartition(b"\n")
+                pending, pending_bytes = [rest], len(rest)
+                yield ended
+        if pending_bytes:
+            yield b"".join(pending).removesuffix(b"\n")
+
+    for number, text in enumerate(ended_texts()):
+        text = text.removeprefix(codecs.BOM_UTF8) if starts_file and number == 0 else text
+        yield pc.split_pattern(pa.array([text.decode(errors="replace")]), "\n").values
 
 
-def scan_genome_files(
-    spark: SparkSession, folder: str, name_pattern: str, acc_pattern: str, known: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Read the lines of one file per accession, from the non-empty files below ``folder`` that fit ``name_pattern``.
+def numbered_lines(chunks: Iterable[bytes], key: str, value: str, lines_before: int) -> Iterator[pa.RecordBatch]:
+    """The lines of consecutive chunks as ``line_no`` and ``line_text``, with one ``value`` in the column ``key``."""
+    for lines in split_lines(chunks, starts_file=lines_before == 0):
+        numbers = lines_before + 1 + np.arange(len(lines))
+        yield pa.record_batch({key: pa.repeat(value, len(lines)), "line_no": numbers, "line_text": lines})
+        lines_before += len(lines)
 
-    The accession is the first group of ``acc_pattern`` in the file's path, and of several sound files the first
-    path is used. Accessions in ``known`` are passed over. Plain files are read in ranges by many tasks. A gzip file
-    can only be read from its start, and is test-read beforehand, so that a damaged one is left out as a whole.
 
-    Returns the lines (``acc``, ``line_no``, ``line_text``) and a ``warning`` for each file left out. Each range
-    numbers its lines from its byte offset, so the numbers follow the file but have gaps.
+def read_lines(parts: DataFrame, folder: str) -> DataFrame:
+    """Read back the gzipped parts that :func:`write_text_files` returned, as ``file_path``, ``line_no``, ``line_text``.
+
+    Any damage or read error fails the task.
     """
+    spark = parts.sparkSession
     filesystem, root = task_filesystem(spark, folder)
 
-    @F.pandas_udf("string")
-    def gzip_problem(file_paths: pd.Series) -> pd.Series:
-        def test_read(file_path: str) -> str | None:
-            if not file_path.endswith(".gz"):
-                return None
-            with filesystem.open_input_file(f"{root}/{file_path}") as file:
-                unzipped = gzip.GzipFile(fileobj=file, mode="rb")
-                try:
-                    while unzipped.read(BUFFER_BYTES):
-                        continue
-                except (gzip.BadGzipFile, EOFError, zlib.error) as error:
-                    return f"unreadable: {error}"
-            return None
-
-        return file_paths.map(test_read)
-
-    path, full_path = F.col("file_path"), F.concat(F.lit(f"{root}/"), "file_path")
-    candidates = (
-        list_files(spark, folder, [""], spread_levels=3)
-        .where(path.rlike(name_pattern) & ~path.rlike(r"(?:\A|/)[._]") & (F.col("size_bytes") > 0))
-        .withColumn("acc", from_path_name(F.regexp_extract(full_path, acc_pattern, 1)))
-    )
-    if known is not None:
-        candidates = candidates.join(known, "acc", "left_anti")
-    first_sound = F.min(F.when(F.col("problem").isNull(), path)).over(Window.partitionBy("acc"))
-    files = checkpointed(
-        candidates.repartition(spark.sparkContext.defaultParallelism, path)
-        .withColumn("problem", gzip_problem(path))
-        .withColumn("problem", F.when(full_path.rlike(acc_pattern), F.col("problem")).otherwise("no accession in path"))
-        .withColumn("problem", F.coalesce("problem", F.when(path != first_sound, "second copy")))
-    )
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in rows_of(batches):
+            with filesystem.open_input_file(f"{root}/{part['file_path']}") as file:
+                texts = Inflater(file, part["start"], part["start"] + part["size"], min(BUFFER_BYTES, 4 * part["size"]))
+                yield from numbered_lines(texts, "file_path", part["file_path"], part["lines_before"])
 
-    range_bytes = F.when(path.endswith(".gz"), F.col("size_bytes")).otherwise(RANGE_BYTES)
-    ranges = (
-        files.where(F.col("problem").isNull())
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, range_bytes)))
-        .withColumn("size", F.least(range_bytes, F.col("size_bytes") - F.col("start")))
-        .withColumn("lines_before", F.col("start"))
-    )
-    left_out = files.where(F.col("problem").isNotNull())
-    return read_lines(ranges, folder, "acc"), left_out.select(F.concat_ws(": ", full_path, "problem").alias("warning"))
+    spread = parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path", "start")
+    return spread.mapInArrow(on_the_meter(read), "file_path string, line_no long, line_text string")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from contigrade.functions.skew import BLOCK_LINES, running_aggregate
 from contigrade.functions.text import parse_number, percent_decoded, trimmed
 from contigrade.scratch import checkpointed, new_work_folder
-from contigrade.sources.files import scan_genome_files
+from contigrade.sources.genome_scan import scan_genome_files
 
 FIELDS = ("seqid", "source", "type", "start", "end", "score", "strand", "phase", "attributes")
 # One pair of the attributes, after its semicolon and without the blanks around it: key and value.
@@ -110,10 +110,10 @@ def ingest_gff3(
     ``warnings`` (files left out). Returns the features without the map.
     """
     output_dir = output_dir or new_work_folder(spark, "gff3_ingest")
-    lines, warnings = scan_genome_files(spark, source_dir, GFF_FILE, acc_pattern)
-    warnings.write.text(f"{output_dir}/warnings")
+    scan = scan_genome_files(spark, source_dir, GFF_FILE, acc_pattern)
+    scan.warnings.write.text(f"{output_dir}/warnings")
 
-    parsed = parse_gff_lines(checkpointed(lines))
+    parsed = parse_gff_lines(checkpointed(scan.lines()))
     malformed = parsed.where(F.col("flaw").isNotNull())
     malformed.select("acc", "line_text", F.col("flaw").alias("reason")).write.parquet(f"{output_dir}/quarantine")
 

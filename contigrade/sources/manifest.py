@@ -15,11 +15,18 @@ from contigrade.functions.skew import salted_lookup
 from contigrade.functions.text import trimmed
 from contigrade.scratch import new_work_folder
 from contigrade.settings import DEFAULT_PREFIX
+from contigrade.sources.files import read_text_file
+from contigrade.sources.store import read_table
 
 # How a manifest says that a field is not given.
 NOT_GIVEN = r"(?i)\A[ \t\r\n]*NA[ \t\r\n]*\z"
 
 
+def read_manifest(spark: SparkSession, manifest_file: str) -> DataFrame:
+    """Read an accession list from a text file, as ``line_no`` (from 1) and ``line_text``."""
+    return read_text_file(spark, manifest_file)
+
+
 def _data_lines(manifest_lines: DataFrame) -> DataFrame:
     """Split the lines that are neither blank nor comments. ``acc`` is null if a line has just one field."""
     taxid = trimmed(F.get("fields", 2))
@@ -150,8 +157,8 @@ def manifest_resolve(
     because spaces stand where TABs should. With ``strict`` such a line fails the job.
     """
     output_dir = output_dir or new_work_folder(spark, "manifest_resolve")
-    manifest_lines = spark.read.parquet(f"{data_dir}/manifest_lines.parquet")
-    taxonomy_files = spark.read.parquet(f"{data_dir}/taxonomy_files.parquet")
+    manifest_lines = read_table(spark, data_dir, "manifest_lines")
+    taxonomy_files = read_table(spark, data_dir, "taxonomy_files")
 
     one_field = _data_lines(manifest_lines).where(F.col("acc").isNull())
     warnings = one_field.select(F.format_string("line %d has only one field: %s", "line_no", "species"))
@@ -169,13 +176,13 @@ def manifest_resolve(
 
 def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every manifest line that would fail in a run or silently override another."""
-    return manifest_problems(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
+    return manifest_problems(read_table(spark, data_dir, "manifest_lines"))
 
 
 def taxonomy_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each species of the manifest whether its taxonomy file yields a taxid, and if not, why."""
-    entries = manifest_entries(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"))
-    taxonomy_files = spark.read.parquet(f"{data_dir}/taxonomy_files.parquet")
+    entries = manifest_entries(read_table(spark, data_dir, "manifest_lines"))
+    taxonomy_files = read_table(spark, data_dir, "taxonomy_files")
     return (
         entries.groupBy("species")
         .agg(F.count_distinct("acc").alias("samples"))

@@ -47,6 +47,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.useIdInClassName", False)
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

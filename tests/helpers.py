@@ -1,4 +1,4 @@
-"""Comparing results, and reading tables and written files without Spark."""
+"""Comparing results, and reading and writing tables and files."""
 
 import gzip
 from collections import defaultdict
@@ -8,14 +8,22 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
+from contigrade.sources.store import read_table
 from tests.awkward_tables import SCHEMAS
 
 BLANKS = " \t\r\n"
 
 
 def _sorted_rows(rows) -> list[tuple]:
-    return sorted(map(tuple, rows), key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
+    """Sort by the exact values first, so that rounding errors can only affect the order of otherwise equal rows."""
+
+    def key(row: tuple) -> tuple[list[str], list[str]]:
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [f"{value:.6g}" if isinstance(value, float) else "" for value in row]
+
+    return sorted(map(tuple, rows), key=key)
 
 
 def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
@@ -71,3 +79,23 @@ def written_lines(path: Path) -> list[str]:
     text = (gzip.decompress(content) if path.suffix == ".gz" else content).decode()
     assert text == "" or text.endswith("\n")
     return text.split("\n")[:-1]
+
+
+def write_files(folder, files: dict[str, str | bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def contents(root: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
+def loaded_lines(spark: SparkSession, data_dir: str, name: str = "fasta_lines") -> dict[str, list[str]]:
+    """Each accession's lines in a data folder, which must be numbered from 1 without a gap."""
+    files = defaultdict(list)
+    for acc, line_no, line_text in sorted(read_table(spark, data_dir, name).collect()):
+        files[acc].append(line_text)
+        assert line_no == len(files[acc])
+    return dict(files)

@@ -3,6 +3,7 @@
 import random
 import re
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,11 +11,12 @@ from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
-from contigrade.functions import skew
+from contigrade.functions import bloom, skew
 from contigrade.functions.graph import connected_components
+from contigrade.metering import metered
 from contigrade.operators.assembly import gc_window_histogram, light_statistics
 from contigrade.operators.proteins import splice_site_counts
-from contigrade.scratch import shared_folder
+from contigrade.scratch import as_table, checkpointed, scratch_scope, shared_folder
 from contigrade.sources import files
 from contigrade.sources.fasta import fasta_records
 from tests.helpers import written_lines
@@ -77,6 +79,44 @@ class TestOneKeyHoldingEverything:
         assert largest_task_share(matched) < 0.25
 
 
+@pytest.mark.usefixtures("unmerged_partitions")
+class TestLookupsPastTheBroadcastLimit:
+    @pytest.fixture(autouse=True)
+    def no_broadcasts(self, monkeypatch):
+        monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
+
+    @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+    def test_rows_that_cannot_match_are_not_shuffled(self, spark, how):
+        rows = spark.range(100_000).withColumn("key", F.nullif("id", F.lit(5)))
+        lookup = spark.range(0, 100_000, 500).select(F.col("id").cast("int").alias("key"), F.lit("x").alias("found"))
+        with metered(spark) as usage:
+            matched = skew.salted_lookup(rows, lookup, ["key"], salt_by="id", how=how).toArrow()
+        assert matched.sort_by("id").to_pydict() == rows.join(lookup, "key", how).toArrow().sort_by("id").to_pydict()
+        assert usage.shuffled_rows < 1500
+
+    @pytest.mark.parametrize("keys", [0, 150, 1000])
+    def test_an_empty_a_crowded_or_an_overfull_filter_changes_no_result(self, spark, monkeypatch, keys):
+        monkeypatch.setattr(bloom, "FILTER_BLOCKS", 2)
+        lookup = spark.range(keys).withColumn("found", F.lit(True))
+        matched = skew.salted_lookup(spark.range(2000), lookup, ["id"], salt_by="id", how="left")
+        assert sorted(matched.collect()) == [(number, number < keys or None) for number in range(2000)]
+
+    def test_few_other_keys_pass_a_filter_with_twenty_keys_a_block(self, spark, monkeypatch):
+        monkeypatch.setattr(bloom, "FILTER_BLOCKS", 1024)
+        passed, _ = bloom.screen_by_keys(spark.range(-100_000, 0), spark.range(20_000), ["id"])
+        assert passed.count() < 1000
+
+
+def test_a_scope_frees_its_own_scratch_data_and_no_other(spark):
+    earlier = checkpointed(spark.range(3))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    with pytest.raises(KeyError), scratch_scope(spark):
+        assert as_table(checkpointed(spark.range(5)), "numbers").count() == 5 and set(shared.rglob("*")) > before
+        raise KeyError
+    assert set(shared.rglob("*")) == before and earlier.count() == 3
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(2).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *[(900, leaf) for leaf in range(400, 500)], (600, 601), (601, 602), (602, 600)]
@@ -111,7 +151,7 @@ def test_a_path_holds_one_regular_file_whatever_was_there_before(spark, tmp_path
         )
         parts = files.write_text_files(lines, str(tmp_path))
         assert parts.count() == count // files.PART_LINES + 1
-        assert list(tmp_path.rglob("*")) == [tmp_path / name] and (tmp_path / name).is_file()
+        assert {*tmp_path.rglob("*")} - {tmp_path / f"{name}.gzi"} == {tmp_path / name} and (tmp_path / name).is_file()
         assert written_lines(tmp_path / name) == [str(number) for number in range(count)]
 
 
@@ -146,7 +186,8 @@ class TestWriters:
         files.write_text_files(lines, str(tmp_path))
         files.gzip_files(lines.select("file_path").distinct(), str(tmp_path))
 
-        assert sorted(path.name for path in tmp_path.rglob("*")) == ["a", "long", "long.gz", "short", "short.gz"]
+        names = sorted(path.name for path in tmp_path.rglob("*"))
+        assert names == ["a", "long", "long.gz", "long.gz.gzi", "short", "short.gz"]
         joined = written_lines(tmp_path / "a/short.gz") + written_lines(tmp_path / "a/long.gz")
         assert joined == [str(number) for number in range(3000)]
 
