@@ -15,19 +15,15 @@ from pyspark import TaskContext
 
 from contigrade.__main__ import main
 from contigrade.sources import files as file_layer
-from contigrade.sources.acquisition import download_genomes, load_run_folder
+from contigrade.sources import genome_scan
+from contigrade.sources.acquisition import download_genomes
 from contigrade.sources.fasta import ingest_fasta
 from contigrade.sources.files import list_files, write_text_files
 from contigrade.sources.gff import ingest_gff3
+from contigrade.sources.loaders import load_sources
+from contigrade.sources.store import read_table
 from tests.awkward_tables import random_bases
-from tests.helpers import lines_by_accession, parse_fasta, table_rows, written_lines
-
-
-def write_files(folder, files: dict[str, str | bytes]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(folder)
+from tests.helpers import contents, lines_by_accession, loaded_lines, parse_fasta, write_files, written_lines
 
 
 @pytest.mark.usefixtures("tiny_sizes")
@@ -104,7 +100,7 @@ class TestGenomeFiles:
         texts = {f"g{number}": "".join(rng.choices("AAé\r\n\n", k=rng.randint(1, 20))) for number in range(200)}
         source_dir = write_files(tmp_path, {f"{acc}.fna": text for acc, text in texts.items()})
 
-        lines, _ = file_layer.scan_genome_files(spark, source_dir, "fna", r"(\w+)\.fna")
+        lines = genome_scan.scan_genome_files(spark, source_dir, "fna", r"(\w+)\.fna").lines()
 
         expected = [(acc, line) for acc in sorted(texts) for line in texts[acc].removesuffix("\n").split("\n")]
         assert [(row.acc, row.line_text) for row in sorted(lines.collect())] == expected
@@ -139,10 +135,14 @@ class TestGenomeFiles:
         copies = {f"copy{number}/g.fna": ">x\nA" for number in range(left_out)}
         source_dir = write_files(tmp_path / "in", {"a/g.fna": ">x\n" + ("ACGT" * 15 + "\n") * 1000, **copies})
 
-        monkeypatch.setattr(file_layer, "task_filesystem", lambda _, folder: (Flaky(1), folder))
+        def fail_reads(attempts: int) -> None:
+            sources = {source_dir: Flaky(attempts)}
+            monkeypatch.setattr(genome_scan, "task_filesystem", lambda _, at: (sources.get(at, fs.LocalFileSystem()), at))
+
+        fail_reads(1)
         assert [row.length_bp for row in ingest_fasta(spark, source_dir, str(tmp_path / "out")).collect()] == [60_000]
         assert len(written_lines(tmp_path / "out/warnings")) == left_out
-        monkeypatch.setattr(file_layer, "task_filesystem", lambda _, folder: (Flaky(99), folder))
+        fail_reads(99)
         with pytest.raises(Exception, match="made-up read error"):
             ingest_fasta(spark, source_dir)
 
@@ -214,14 +214,14 @@ def test_the_documented_commands_from_manifest_to_reports(spark, tmp_path, mirro
     write_files(tmp_path, {"list.tsv": listing})
     monkeypatch.setattr("contigrade.__main__.PACKAGE_URL", mirror_url)
     readme = (Path(__file__).parents[1] / "README.md").read_text()
-    download, load, dry_run, run, *reporting = [
+    _, download, load, dry_run, run, _, _, _, *reporting, leftovers = [
         command.replace("/qc", f"{tmp_path}/qc").replace("list.tsv", f"{tmp_path}/list.tsv").split()
-        for command in re.findall(r"(?m)^python -m contigrade (.*)", readme)
+        for command in re.findall(r"(?m)^python -m contigrade (.*)", readme.replace("\\\n", " "))
     ]
 
     main(download)
     main(load)
-    assert capsys.readouterr().out == "downloaded\t2\n"
+    assert capsys.readouterr().out == "downloaded\t2\nfasta_lines\tadded\t1\ngff_lines\tadded\t1\n"
     main(dry_run)
     assert capsys.readouterr().out.count("missing") == 12
     with pytest.raises(FileNotFoundError, match="marker_hits"):
@@ -233,7 +233,7 @@ def test_the_documented_commands_from_manifest_to_reports(spark, tmp_path, mirro
     write_files(tmp_path, {"mirror/GCA_3.1.zip": (tmp_path / "mirror/GCA_1.1.zip").read_bytes()})
     main(download)
     main(load)
-    genomes = lines_by_accession(f"{tmp_path}/qc/tables", "fasta_lines")
+    genomes = loaded_lines(spark, f"{tmp_path}/qc/tables")
     assert {acc: len(lines) for acc, lines in genomes.items()} == {"GCA_1.1": 2, "GCA_3.1": 2}
     capsys.readouterr()
     main(run)
@@ -241,20 +241,73 @@ def test_the_documented_commands_from_manifest_to_reports(spark, tmp_path, mirro
 
     for command in reporting:
         main(command)
-    assert lines_by_accession(f"{tmp_path}/qc/earlier", "fasta_lines")["GCA_1.1"][0] == ">Ac_C001 chromosome 1"
+    assert loaded_lines(spark, f"{tmp_path}/qc/earlier")["GCA_1.1"][0] == ">Ac_C001 chromosome 1"
     report = written_lines(tmp_path / "qc/run/results/report/AssemblyQC.tsv")
     assert report[1].startswith("Ab_c\tGCA_1.1\t600\t1\t")
-    assert [line.split("\t")[:12] for line in written_lines(tmp_path / "qc/summary/assembly/AssemblyQC.tsv")] == [
+    assert [line.split("\t")[:12] for line in written_lines(tmp_path / "qc/summary/AssemblyQC.tsv")] == [
         line.split("\t") for line in report
     ]
     own_log, later_log = [
         written_lines(tmp_path / f"qc/{folder}/computer_usage.log") for folder in ("run/results/report", "summary")
     ]
-    assert own_log[4:8] == later_log[4:8] and own_log[5].split() == ["jobs:", "18"] and "(0.0 s)" not in own_log[6]
+    assert own_log[4:8] == later_log[4:8] and own_log[5].split() == ["jobs:", "21"] and "(0.0 s)" not in own_log[6]
+    capsys.readouterr()
+    main(leftovers)
+    assert "-manifest_lines\n" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main([*run, "--accession", "GCA_1.1"])
 
 
+def test_one_command_from_packages_to_scores_and_again_after_a_genome_changes(spark, tmp_path, mirror_url, capsys):
+    annotation = "s1\t.\tgene\t1\t9\t.\t+\t.\tID=g\ns1\t.\tmRNA\t1\t9\t.\t+\t.\tID=t;Parent=g\n"
+    with zipfile.ZipFile(tmp_path / "mirror/GCA_4.1.zip", "w") as package:
+        package.writestr("a.fna", f">s1\n{'A' * 600}\n")
+        package.writestr("a.gff", annotation)
+    markers = "".join(f"{number}\tembryophyta_odb10\t1\t1\n" for number in range(3))
+    files = {
+        "list.tsv": "".join(f"S\tGCA_{name}.1\n" for name in (4, 1, 2, "broken")),
+        "hits/markers.tsv": f"marker_id\tlineage\tscore_cutoff\tlength_cutoff\n{markers}",
+        "hits/marker_hits/GCA_4.1.tsv": "marker_id\tseq_id\thit_start\thit_end\tscore\taligned_length\n1\ts1\t1\t9\t5\t5\n",
+        "hits/calls/GCA_4.1.tsv": "transcript_id\tcoding_score\ttransposon\nt\t0.9\tyes\n",
+    }
+    write_files(tmp_path, files)
+    readme = (Path(__file__).parents[1] / "README.md").read_text().replace("\\\n", " ")
+    assess, *_, run, load_genomes, load_evidence, index = [
+        re.sub(r" /?(qc|hits|genomes(?= --data)|list)\b", rf" {tmp_path}/\1", command).split()
+        for command in re.findall(r"(?m)^python -m contigrade (.*)", readme)[:8]
+    ]
+    results = tmp_path / "qc/run/results"
+
+    def first_row(report: str) -> dict[str, str]:
+        return dict(zip(*[line.split("\t") for line in written_lines(results / "report" / report)[:2]]))
+
+    main([*assess, "--package-url", mirror_url, "--retry-wait", "0"])
+    assert sorted(capsys.readouterr().out.splitlines()) == ["done\t2", "failed\t1", "no_fasta\t1"]
+    assert first_row("AssemblyQC.tsv")["BUSCO_embryophyta_C%"] == "33.3"
+    assert first_row("AnnotationQC.tsv").items() >= {("PSAURON SCORE", "100.00"), ("DETENGA_FPV", "1")}
+    assert "# genomic features\t2" in written_lines(results / "S/GCA_4.1/AssemblyQC/quast/report.tsv")
+    assert (results / "S/GCA_4.1/genome/GCA_4.1.gff3").read_text() == annotation
+    assert re.search(r"Version \S+, generated \d{4}-", (results / "report/report.html").read_text())
+    assert "\tfailed\t" in (tmp_path / "qc/run/benchmarks/download/S/GCA_broken.1.tsv").read_text()
+    assert "jobs:      40\n" in (results / "report/computer_usage.log").read_text()
+    assert not list((tmp_path / "qc").rglob("a.fna"))
+
+    write_files(tmp_path, {"genomes/GCA_4.1.fna": f">s1\n{'A' * 900}\n"})
+    written_at = {path: path.stat().st_mtime_ns for path in contents(results / "S")}
+    for command in (load_genomes, load_evidence, index, run):
+        main(command)
+    assert capsys.readouterr().out.startswith("fasta_lines\treplaced\t1\n")
+    assert first_row("AssemblyQC.tsv")["Total_length_bp"] == "900"
+    rewritten = [path for path, time in written_at.items() if path.stat().st_mtime_ns != time]
+    assert {path.relative_to(results).parts[1] for path in rewritten} == {"GCA_4.1"}
+
+    # With the stored lines made unreadable, a run without work can only succeed if it reads none of them.
+    for part in (tmp_path / "qc/tables").glob("loads/*/*_lines/bucket=*/*.parquet"):
+        part.write_bytes(b"made-up damage")
+    main(run)
+    assert first_row("AssemblyQC.tsv")["Total_length_bp"] == "900"
+
+
 def test_run_folders_of_both_layouts_load_into_tables(spark, tmp_path):
     tree = "BySpecies/Bé/01_Genomes/A2/"
     files = {
@@ -267,10 +320,13 @@ def test_run_folders_of_both_layouts_load_into_tables(spark, tmp_path):
         "BySpecies/Bé/00_Taxonomy/taxonomy.json": "{}",
     }
     data_dir = str(tmp_path / "data")
-    load_run_folder(spark, write_files(tmp_path / "root", files), data_dir)
+    for _ in range(2):
+        load_sources(spark, data_dir, results_root=write_files(tmp_path / "root", files))
 
     def loaded(table: str, *columns: str) -> set[tuple]:
-        return {tuple(row[name] for name in columns) for row in table_rows(data_dir, table)}
+        rows = read_table(spark, data_dir, table).select(*columns).collect()
+        assert len(set(rows)) == len(rows)
+        return set(map(tuple, rows))
 
     assert loaded("artifacts", "file_path", "size_bytes") == {(path, len(text)) for path, text in files.items()}
     assert loaded("taxonomy_files", "species", "file_text") == {("Bé", "{}")}
