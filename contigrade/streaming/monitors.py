@@ -3,10 +3,11 @@
 Each job reads a landing folder of Parquet files as a stream, works through whatever is new, and returns its
 stored table. Call it again, on a schedule or after a crash, with the same ``store_dir`` and it resumes where
 it stopped. Files come days late and more than once, and none may be dropped, so there are no watermarks.
-The state is kept small instead: texts are parsed into a few figures before they reach it.
+The state is kept small instead: texts are parsed into a few figures before they reach it. It lies in
+RocksDB, so it can outgrow the executors' memory.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from contigrade.functions.text import count_letters, trimmed
 from contigrade.settings import CO2_G_PER_KWH, LINEAGES, WATTS_PER_CORE
 from contigrade.sources.files import task_filesystem
 from contigrade.sources.results import completeness_score, lineage_labels, metric_text, parse_benchmarks
+from contigrade.streaming.upsert_log import UpsertLog
 
 FASTA_LINES = "acc string, line_no long, line_text string"
 QC_FILES = (
@@ -30,43 +32,6 @@ FILES_PER_BATCH = 1000
 RULE_OF_KIND = {"metrics": "quast", "annotation": "gaqet", "completeness": "busco"}
 
 
-def _upsert_all_available(
-    aggregate: DataFrame, keys: list[str], store_dir: str, on_change: Callable[[DataFrame], None] | None = None
-) -> DataFrame:
-    """Run a streaming aggregate over all new input, upsert its rows into a table, and return that table.
-
-    Plain Parquet can't update a row, so each batch appends the rows that changed along with its number,
-    and the table is the latest row of each key. A batch costs what it changes, and one that is replayed
-    after a crash appends the same rows again, which changes nothing.
-    """
-    spark = aggregate.sparkSession
-    table_dir = f"{store_dir}/table"
-    filesystem, table_path = task_filesystem(spark, table_dir)
-    filesystem.create_dir(table_path)
-
-    def append_changes(changed: DataFrame, batch_id: int) -> None:
-        batch_dir = f"{table_dir}/batch_id={batch_id}"
-        changed.write.mode("append").parquet(batch_dir)
-        if on_change:
-            on_change(spark.read.schema(changed.schema).parquet(batch_dir))
-
-    (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(append_changes)
-        .option("checkpointLocation", f"{store_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return (
-        spark.read.schema(f"{aggregate.schema.toNullable().toDDL()}, batch_id long")
-        .parquet(table_dir)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*aggregate.columns), "batch_id").alias("latest"))
-        .select("latest.*")
-    )
-
-
 def stream_base_composition(
     spark: SparkSession, landing_dir: str, store_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -89,7 +54,7 @@ def stream_base_composition(
             F.try_divide(100 * gc_bases, gc_bases + at_bases).alias("gc_pct"),
         )
     )
-    return _upsert_all_available(composition, ["acc"], store_dir)
+    return UpsertLog(composition, ["acc"], store_dir).catch_up()
 
 
 def stream_report_board(
@@ -122,7 +87,7 @@ def stream_report_board(
         ],
         F.max("written_at").alias("last_written_at"),
     )
-    return _upsert_all_available(board, ["species", "acc"], store_dir)
+    return UpsertLog(board, ["species", "acc"], store_dir).catch_up()
 
 
 def stream_sample_readiness(
@@ -158,7 +123,7 @@ def stream_sample_readiness(
         newly_ready = changed.where(F.col("ready_at").isNotNull()).join(sent, ["species", "acc"], "left_anti")
         newly_ready.select("species", "acc", "ready_at").write.mode("append").parquet(notices_dir)
 
-    return _upsert_all_available(readiness, ["species", "acc"], store_dir, on_change=send_notices)
+    return UpsertLog(readiness, ["species", "acc"], store_dir).catch_up(on_change=send_notices)
 
 
 def stream_unconfirmed_results(
@@ -205,20 +170,9 @@ def stream_unconfirmed_results(
     result = ["file_id", "species", "acc", "kind"]
     confirmations = matches.select(*result, "benchmark_file_id")
     findings = confirmations.unionByName(results.select(*result), allowMissingColumns=True)
-    (
-        findings.writeStream.format("parquet")
-        .option("checkpointLocation", f"{store_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{store_dir}/table")
-        .awaitTermination()
-    )
-    return (
-        spark.read.schema(findings.schema)
-        .parquet(f"{store_dir}/table")
-        .groupBy(*result)
-        .agg(F.min("benchmark_file_id").alias("benchmark_file_id"))
-        .withColumn("confirmed", F.col("benchmark_file_id").isNotNull())
-    )
+    first_match = F.struct(F.bitwise_not("benchmark_file_id"))
+    table = UpsertLog(findings, result, store_dir, rank=first_match).catch_up(mode="append")
+    return table.withColumn("confirmed", F.col("benchmark_file_id").isNotNull())
 
 
 def stream_usage_daily(
@@ -240,7 +194,7 @@ def stream_usage_daily(
         .agg(F.count("*").alias("files"), *[F.sum(name).alias(name) for name in ("jobs", "cpu_s", "wall_s")])
         .withColumn("co2_g", F.col("cpu_s") / 3600 * watts_per_core / 1000 * co2_g_per_kwh)
     )
-    return _upsert_all_available(daily, ["run_date", "rule_name"], store_dir)
+    return UpsertLog(daily, ["run_date", "rule_name"], store_dir).catch_up()
 
 
 def stream_work_sessions(
@@ -267,7 +221,7 @@ def stream_work_sessions(
             F.sum("cpu_s").alias("cpu_s"),
         )
     )
-    stored_slots = _upsert_all_available(slots, ["species", "acc", "slot"], store_dir)
+    stored_slots = UpsertLog(slots, ["species", "acc", "slot"], store_dir).catch_up()
 
     in_time = Window.partitionBy("species", "acc").orderBy("slot")
     pause = F.col("first_written_at") - F.lag("last_written_at").over(in_time)
