@@ -297,3 +297,31 @@ SELECT s.*, CASE strand WHEN '-' THEN {other_strand("c.bases[start_pos:end_pos]"
     AS bases, count(*) OVER (PARTITION BY marker_id) AS assemblies
 FROM stretches s JOIN named_contigs c ON c.acc = s.acc AND c.seqid = s.seq_id
 WHERE start_pos >= 1 AND end_pos <= length_bp"""
+
+ANNOTATION_TRANSFER_SQL = rf"""
+WITH {FASTA}, {GFF},
+stems AS (
+    SELECT DISTINCT acc, regexp_replace(regexp_replace(acc, '^GC[AF]_', ''), '\.[0-9]+$', '') AS stem,
+        acc IN (SELECT acc FROM gff_lines) AS annotated
+    FROM (SELECT acc FROM fasta_lines UNION SELECT acc FROM gff_lines)),
+offers AS (
+    SELECT t.acc, f.acc AS donor_acc, f.line_no, f.lo, f.hi, f.strand, c.bases, c.length_bp
+    FROM stems t JOIN stems d USING (stem) JOIN features f ON f.acc = d.acc
+        LEFT JOIN named_contigs c ON c.acc = f.acc AND c.seqid = f.seqid AND f.hi <= c.length_bp
+    WHERE NOT t.annotated),
+strands AS (
+    SELECT acc, seqid, bases, false AS flipped FROM named_contigs WHERE seqid <> ''
+    UNION ALL SELECT acc, seqid, {other_strand("bases")} AS reversed, true FROM named_contigs
+    WHERE seqid <> '' AND reversed <> bases),
+judged AS (
+    SELECT acc, donor_acc, line_no, lo, hi, strand, length_bp, min(seqid) AS seqid, bool_or(flipped) AS flipped,
+        CASE WHEN length_bp IS NULL THEN 'unplaced' WHEN count(seqid) = 0 THEN 'unmatched'
+            WHEN count(seqid) = 1 THEN 'moved' ELSE 'ambiguous' END AS outcome
+    FROM offers LEFT JOIN strands USING (acc, bases) GROUP BY acc, donor_acc, line_no, lo, hi, strand, length_bp),
+moved AS (
+    SELECT acc, donor_acc, line_no, seqid AS seq_id, if(flipped, length_bp + 1 - hi, lo) AS start_pos,
+        if(flipped, length_bp + 1 - lo, hi) AS end_pos,
+        CASE WHEN flipped AND strand = '+' THEN '-' WHEN flipped AND strand = '-' THEN '+' ELSE strand END AS strand
+    FROM judged WHERE outcome = 'moved')
+SELECT acc, donor_acc, line_no, outcome, seq_id, start_pos, end_pos, moved.strand
+FROM judged LEFT JOIN moved USING (acc, donor_acc, line_no)"""

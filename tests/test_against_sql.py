@@ -18,6 +18,7 @@ from contigrade.operators import (
     reports_sql,
     sequence_sql,
     taxonomy,
+    transfer,
     usage,
 )
 from contigrade.plans import plans_sql, workflow
@@ -62,6 +63,7 @@ SQL_OF_JOB = {
     annotation.overlapping_genes: annotation_sql.OVERLAPPING_GENES_SQL,
     annotation.feature_coverage: annotation_sql.FEATURE_COVERAGE_SQL,
     annotation.feature_roots: annotation_sql.FEATURE_ROOTS_SQL,
+    transfer.annotation_transfer: annotation_sql.ANNOTATION_TRANSFER_SQL,
     proteins.protein_extraction: annotation_sql.PROTEIN_EXTRACTION_SQL,
     proteins.coding_model_completeness: annotation_sql.CODING_MODEL_COMPLETENESS_SQL,
     proteins.splice_site_counts: annotation_sql.SPLICE_SITE_COUNTS_SQL,
