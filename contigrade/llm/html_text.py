@@ -4,206 +4,127 @@ The method follows Arasu and Garcia-Molina, "Extracting Structured Data from Web
 of tokens: the start and end of its block elements and its blocks of text, each told apart by its path in the page.
 Tokens that one part of a template emits occur equally often on every page of the host, so equal occurrence vectors
 form a class. Classes that keep one order and nest within each other are the template, and the text left in
-between fills its slots. The article is the innermost element of the template that holds most of that text.
+between fills its slots. How the host fills each slot then tells the article from adverts and notices.
+
+Each page is read once. The scanning task parks it in the shared folder, and only tokens and classes are shuffled.
+What the host's pages say about a page is then sent to where that page lies.
 """
 
-import html
-import json
-import re
+import itertools
+import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
 
 from contigrade.functions.skew import salted_lookup
-from contigrade.llm.batches import iter_rows, to_batches
-from contigrade.scratch import checkpointed
-
-# Kinds of HTML elements. The containers are the blocks that can hold a whole article.
-CONTAINERS = frozenset("body main article section div td center".split())
-BLOCKS = CONTAINERS | set(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
-    "h6 header hgroup legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# The open elements that a start tag ends by itself, besides a paragraph.
-IMPLIED_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Tags, and words in a class, id or role, that mark a slot as something other than the article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
-)
-
-MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)
-      | (?P<raw>script|style|title|textarea|noscript|iframe)(?![^\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-      | (?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
-      | [!?/][^>]*+(?:>|\Z))""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# A numeric character reference so long that Python would refuse to convert it.
-OVERLONG_NUMBER = re.compile("&#[0-9]{100,};?")
+from contigrade.llm.batches import iter_rows, slices_by_size, to_batches
+from contigrade.llm.html_pages import Page, SlotUse, article_text, identity, tokenise
+from contigrade.scratch import as_table, checkpointed, new_work_folder
+from contigrade.sources.files import task_filesystem
 
-# What a token is: the start or end of a container, of another block element, or a block of text.
-START, END, TAG, TEXT = range(4)
 # A class is valid if at least this share of its pages show it in the same order and properly nested.
 AGREEMENT = 0.9
-
-OUTLINES = pa.schema(
-    {
-        "host": pa.string(),
-        "page_key": pa.int64(),
-        "tokens": pa.list_(pa.int64()),
-        "kinds": pa.binary(),
-        "weights": pa.list_(pa.int32()),
-    }
-)
-EVIDENCE = pa.schema(
-    {"host": pa.string(), "class_id": pa.int64(), "order": pa.int64(), "container": pa.int64(), "share": pa.float64()}
+# The bytes of html that are parked, and later visited, together.
+LOT_BYTES = 512 * 1024
+
+LONGS, INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
+PARKED = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string()}
+    | dict.fromkeys(Page._fields, INTS)
+    | {"tokens": LONGS, "slots": LONGS, "texts": pa.list_(pa.string())}
 )
+# A text token has the ``slot`` that it fills and its ``chars``.
+OCCURRENCE = pa.struct({"token": pa.int64(), "count": pa.int32(), "slot": pa.int64(), "chars": pa.int32()})
+ADDRESS = {"file": pa.int64(), "lot": pa.int32(), "place": pa.int32()}
+OUTLINES = pa.schema(ADDRESS | {"page_key": pa.int64(), "occurrences": pa.list_(OCCURRENCE)})
+ORDERS = pa.schema({"class_id": pa.int64(), "order": pa.int64()})
 TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "templated": pa.bool_()})
 
 
-class Element(NamedTuple):
-    tag: str
-    path: int
-    is_furniture: bool
-    # 2 inside an article element, 1 inside a main element, else 0.
-    prominence: int
-    is_main: bool = False
-
-
-class Token(NamedTuple):
-    identity: int
-    kind: int
-    # The text of a block, or the tag of a start token ("main" for an element with that role).
-    text: str = ""
-    # The characters of a text block that speak for its place being the article's: those outside links.
-    weight: int = 0
-    prominence: int = 0
-    is_headline: bool = False
-
-
-def _identity(parent: int, name: str) -> int:
-    return xxh3_64_intdigest(name.encode(), parent) >> 1
-
-
-def _open_element(parent: Element, tag: str, attribute_text: str) -> Element:
-    """Place a start tag below its parent. Its path has its class and id without digits, which vary by page."""
-    attributes = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text.lower())}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    # Names such as "has-sidebar" or "tag-social" describe what an element holds, not what it is.
-    words = re.findall("[a-z]+", re.sub(r"\S*\b(?:has|with|no|tag|category)-\S*", "", names)) if attributes else []
-    # Some sites wrap the whole page in a form, or in a layout named after its sidebar. The main part escapes that.
-    is_main = tag == "main" or attributes.get("role") == "main"
-    is_furniture = (
-        (parent.is_furniture and not is_main)
-        or tag in FURNITURE_TAGS
-        or not FURNITURE_WORDS.isdisjoint(words)
-        or (not parent.prominence and (tag == "header" or words in (["header"], ["site", "header"])))
-        or "hidden" in attributes
-        or "display:none" in attributes.get("style", "").replace(" ", "")
-    )
-    path = _identity(parent.path, " ".join([tag, *words])) if tag in BLOCKS else parent.path
-    prominence = max(parent.prominence, 2 if tag == "article" else int(is_main))
-    return Element(tag, path, is_furniture, prominence, is_main and tag != "article")
-
-
-def tokenise(page: str) -> list[Token]:
-    """Cut a page into tokens, supplying the end tags that it leaves out. Text inside furniture makes no token."""
-    stack = [Element("body", 0, False, 0)]
-    tokens, open_blocks, open_tags = [Token(0, START)], ["body"], Counter()
-    pieces, weight = [], 0
-
-    def add_text(raw: str) -> None:
-        nonlocal weight
-        if raw and not stack[-1].is_furniture:
-            pieces.append(html.unescape(raw))
-            weight += 0 if open_tags["a"] else len(pieces[-1].strip())
-
-    def end_block() -> None:
-        nonlocal weight
-        if pieces:
-            if text := " ".join("".join(pieces).split()):
-                place = stack[-1]
-                identity = _identity(place.path, f">{text}")
-                tokens.append(Token(identity, TEXT, text, weight, place.prominence, open_tags["h1"] > 0))
-            pieces.clear()
-            weight = 0
-
-    def close(tag: str) -> None:
-        while True:
-            element = stack[-1]
-            if element.tag in BLOCKS:
-                end_block()
-                tokens.append(Token(~element.path, END if open_blocks.pop() in CONTAINERS else TAG))
-            stack.pop()
-            open_tags[element.tag] -= 1
-            if element.tag == tag:
-                return
-
-    page, position = OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", page), 0
-    for match in MARKUP.finditer(page):
-        add_text(page[position : match.start()])
-        position, tag = match.end(), (match["tag"] or "").lower()
-        if tag in ("br", "hr"):
-            end_block()
-        elif tag in VOID or tag in ("", "html", "head", "body"):
-            continue
-        elif match["end"]:
-            if open_tags[tag]:
-                close(tag)
-        elif tag in BLOCKS or not match["attributes"].endswith("/"):
-            while tag in BLOCKS and (open_blocks[-1] == "p" or open_blocks[-1] in IMPLIED_ENDS.get(tag, ())):
-                close(open_blocks[-1])
-            element = _open_element(stack[-1], tag, match["attributes"])
-            if tag in BLOCKS:
-                end_block()
-                kind = START if tag in CONTAINERS else TAG
-                tokens.append(Token(element.path, kind, "main" if element.is_main else tag))
-                open_blocks.append(tag)
-            stack.append(element)
-            open_tags[tag] += 1
-    add_text(page[position:])
-    close("body")
-    return tokens
-
-
-def _weights(tokens: list[Token]) -> list[int]:
-    """Weigh the text blocks. Where the page marks up an article or a main part, only text in there counts."""
-    best = max((token.prominence for token in tokens if token.weight), default=0)
-    return [token.weight if token.prominence == best else 0 for token in tokens]
-
-
-def _containers(identities: list[int], kinds: bytes, weights: list[int]) -> list[tuple[int, int, int, float]]:
-    """List identity, start, end and share of the page's weight for each container, inner ones before outer ones."""
-    found, started, so_far, total = [], [], 0, sum(weights) or 1
-    for position, kind in enumerate(kinds):
-        so_far += weights[position]
-        if kind == START:
-            started.append((position, so_far))
-        elif kind == END:
-            start, before = started.pop()
-            found.append((identities[start], start, position, (so_far - before) / total))
-    return found
-
-
-def _class_orders(identities: list[int], classes: dict[int, tuple[int, int]]) -> dict[int, int | None]:
+def _occurrences(page: Page) -> list[tuple]:
+    texts = {}
+    for owner, place, weight in zip(page.owners, page.places, page.weights):
+        texts.setdefault(page.tokens[place], (page.slots[owner], weight))
+    return [(token, count, *texts.get(token, (None, 0))) for token, count in Counter(page.tokens).items()]
+
+
+class ParkedPages:
+    """Tokenises ``pages`` (``page_id``, ``url``, ``html``) into compressed Arrow files, one for each task.
+
+    ``outlines`` has each page's address there, its ``occurrences`` of tokens, and whether it ``is_repeat`` of another
+    page of its host. Hosts share no token, and a page without a host lists none.
+    """
+
+    def __init__(self, pages: DataFrame):
+        spark = pages.sparkSession
+        self._filesystem, self._folder = filesystem, folder = task_filesystem(spark, new_work_folder(spark, "pages"))
+        filesystem.create_dir(folder)
+
+        def park(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Every attempt of a task has its own file, so an address never leads into another attempt's pages.
+            file, options = uuid.uuid4().int % 2**62, pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with (
+                filesystem.open_output_stream(f"{folder}/{file}") as stream,
+                pa.ipc.new_file(stream, PARKED, options=options) as writer,
+            ):
+                for lot, batch in enumerate(slices_by_size(batches, "html", LOT_BYTES)):
+                    parked, outlines = [], []
+                    for place, (page_id, url, host, source, page_key) in enumerate(iter_rows([batch])):
+                        page = tokenise(source, identity(0, host))
+                        parked.append((page_id, url, *page))
+                        outlines.append((file, lot, place, page_key, _occurrences(page) if host else []))
+                    writer.write(pa.record_batch(list(zip(*parked)), PARKED))
+                    yield pa.record_batch(list(zip(*outlines)), OUTLINES)
+
+        url = F.make_valid_utf8("url")
+        host = F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1))
+        hosted = pages.select(
+            F.col("page_id").cast("long"),
+            url.alias("url"),
+            F.coalesce(host, F.lit("")).alias("host"),
+            F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
+        ).withColumn("page_key", F.xxhash64("host", "html"))
+        outlines = as_table(hosted.mapInArrow(park, from_arrow_schema(OUTLINES)), "outlines")
+
+        address = F.struct(*ADDRESS)
+        originals = outlines.groupBy("page_key").agg(F.when(F.count("*") > 1, F.min(address)).alias("original"))
+        self._addresses = outlines.select(*ADDRESS)
+        self.outlines = salted_lookup(outlines, originals.dropna(), ["page_key"], address, how="left").withColumn(
+            "is_repeat", address != F.coalesce("original", address)
+        )
+
+    def visit(self, notes: DataFrame, work: Callable, schema: pa.Schema, *columns: str) -> DataFrame:
+        """Bring ``notes``, rows with a page's address, to the pages, and gather the rows that ``work`` makes of each.
+
+        ``work`` gets the list of a page's notes without the address, and then the page's parked ``columns``.
+        """
+        filesystem, folder = self._filesystem, self._folder
+        fields = [PARKED.get_field_index(name) for name in columns]
+
+        def visit_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            options = pa.ipc.IpcReadOptions(included_fields=fields, use_threads=False)
+            for (file, lot), of_lot in itertools.groupby(iter_rows(batches), key=itemgetter(0, 1)):
+                with filesystem.open_input_file(f"{folder}/{file}") as stream:
+                    parked = list(iter_rows([pa.ipc.open_file(stream, options=options).get_batch(lot).select(columns)]))
+                for place, of_page in itertools.groupby(of_lot, key=itemgetter(2)):
+                    yield from work([row[3:] for row in of_page if row[3] is not None], *parked[place])
+
+        # The rows are far smaller than the work that they stand for, so Spark mustn't merge their partitions.
+        partitions = int(notes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (
+            self._addresses.unionByName(notes, allowMissingColumns=True)
+            .repartition(partitions, "file", "lot")
+            .sortWithinPartitions(*ADDRESS)
+            .mapInArrow(lambda batches: to_batches(visit_lots(batches), schema), from_arrow_schema(schema))
+        )
+
+
+def _class_orders(tokens: list[int], classes: dict[int, tuple[int, int]]) -> dict[int, int | None]:
     """Hash the order in which each class shows its tokens on a page, or give None where it is invalid there.
 
     ``classes`` maps tokens to their class and its number of pages. A valid class repeats one sequence of its tokens,
@@ -211,201 +132,128 @@ def _class_orders(identities: list[int], classes: dict[int, tuple[int, int]]) ->
     that cross, the one with fewer pages, or else fewer tokens, is at fault.
     """
     sequences, pages = defaultdict(list), {}
-    for identity in identities:
-        if identity in classes:
-            class_id, class_pages = classes[identity]
-            sequences[class_id].append(identity)
+    for token in tokens:
+        if token in classes:
+            class_id, class_pages = classes[token]
+            sequences[class_id].append(token)
             pages[class_id] = class_pages
     orders = {class_id: list(dict.fromkeys(sequence)) for class_id, sequence in sequences.items()}
     valid = {key for key, order in orders.items() if order * (len(sequences[key]) // len(order)) == sequences[key]}
 
     nesting = []
-    for identity in identities:
-        class_id = classes[identity][0] if identity in classes else None
+    for token in tokens:
+        class_id = classes[token][0] if token in classes else None
         if class_id not in valid:
             continue
-        if identity == orders[class_id][0]:
+        if token == orders[class_id][0]:
             nesting.append(class_id)
         while class_id in valid and nesting[-1] != class_id:
             weaker = min(nesting[-1], class_id, key=lambda key: (pages[key], len(orders[key]), key))
             nesting.remove(weaker)
             valid.remove(weaker)
-        if class_id in valid and identity == orders[class_id][-1]:
+        if class_id in valid and token == orders[class_id][-1]:
             nesting.pop()
-    return {key: _identity(0, repr(order)) if key in valid else None for key, order in orders.items()}
+    return {key: identity(0, repr(order)) if key in valid else None for key, order in orders.items()}
 
 
-def _widen(tokens: list[Token], containers: list[tuple[int, int, int, float]], start: int, end: int) -> tuple[int, int]:
-    """Widen a stretch of tokens to the whole that it is part of: an article, a main part, or a run of sections."""
-    around = [(first, last) for _, first, last, _ in containers if first <= start and end <= last]
-    tags = [tokens[first].text for first, _ in around]
-    for tag in ("article", "main"):
-        if tag in tags:
-            return around[tags.index(tag)]
-    if "section" in tags:
-        parent_start, parent_end = around[max(depth for depth, tag in enumerate(tags) if tag == "section") + 1]
-        for _, first, last, share in containers:
-            if share and parent_start < first < parent_end and tokens[first].text == "section":
-                start, end = min(start, first), max(end, last)
-    return start, end
+def deduce_templates(pages: ParkedPages, min_pages: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Deduce the template of each host from all its different pages.
 
+    A class must occur on ``min_pages`` pages, however large the host is. All its tokens occur on each of them, so it
+    is never larger than a page, and no task ever holds all pages or classes of a host.
 
-def _main_text(tokens: list[Token], template: set[int], shares: dict[int, float], min_share: float) -> tuple[str, bool]:
-    """Join the slot text of a page's article, and tell whether the template located it.
-
-    ``shares`` has the mean share of slot text that the template's containers hold on the host. Where the one
-    that reaches ``min_share`` there falls short of it on this page, the page's own container is taken as well.
-    """
-    identities, kinds = [token.identity for token in tokens], bytes(token.kind for token in tokens)
-    weights = _weights(tokens)
-    if not any(weight and identity not in template for identity, weight in zip(identities, weights)):
-        # Where all pages of a host show the same article, it can't be told from the template.
-        template = set()
-    weights = [0 if identity in template else weight for identity, weight in zip(identities, weights)]
-
-    containers = _containers(identities, kinds, weights)
-    by_template = [found for found in containers if shares.get(found[0], 0) >= min_share and found[3] > 0]
-    instances = [found for found in by_template if found[0] == by_template[0][0]]
-    bounds = _widen(tokens, containers, instances[0][1], instances[-1][2]) if instances else ()
-    templated = bool(instances) and sum(found[3] for found in instances) >= min_share
-    if not templated:
-        _, start, end, _ = next((found for found in containers if found[3] >= min_share), containers[-1])
-        bounds += _widen(tokens, containers, start, end)
-    start, end = min(bounds), max(bounds)
-
-    slots = [place for place, token in enumerate(tokens) if token.kind == TEXT and token.identity not in template]
-    kept = [place for place in slots if start <= place < end]
-    headlines = [place for place in slots if place < end and tokens[place].is_headline]
-    if tokens[start].text != "article" and headlines and headlines[-1] < start:
-        # The headline stands before the container, and the paragraphs in between are the lead.
-        between = range(headlines[-1] + 1, start)
-        kept[:0] = [headlines[-1], *(place for place in between if weights[place] and tokens[place - 1].text == "p")]
-    return "\n".join(tokens[place].text for place in kept), templated
-
-
-def deduce_templates(pages: DataFrame, min_pages: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Deduce the template of each ``host`` from all its pages (``page_key``, ``html``).
-
-    A class must occur on ``min_pages`` pages, however large the host is. Pages that show the same classes have one
-    layout, whose template is thus no larger than any of them. No task ever holds all pages or classes of a host.
-
-    Returns two tables: the ``layout`` of each ``page_key``, and per layout the ``template`` (the tokens of its valid
-    classes) and the ``shares`` of slot text that its containers hold on the host.
+    Returns two tables. One has a page's address for each ``class_id`` that it shows. The other has the valid
+    classes with their ``members``: each token, and the :class:`SlotUse` of the slot that it opens, if any.
     """
-
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for host, page_key, page in iter_rows(batches):
-            tokens = tokenise(page)
-            identities, kinds = [token.identity for token in tokens], bytes(token.kind for token in tokens)
-            yield host, page_key, identities, kinds, _weights(tokens)
-
-    outlines = checkpointed(
-        pages.where(F.col("host").isNotNull())
-        .select("host", "page_key", "html")
-        .mapInArrow(lambda batches: to_batches(outline(batches), OUTLINES), from_arrow_schema(OUTLINES))
-        .dropDuplicates(["page_key"])
-    )
-
     # An occurrence vector is as long as its host is large, so tokens are grouped by a hash of it that can be summed.
-    vectors = (
-        outlines.select("host", "page_key", "kinds", F.posexplode("tokens").alias("position", "token"))
-        .withColumn("is_text", F.substring("kinds", F.col("position") + 1, 1) == F.lit(bytes([TEXT])))
-        .groupBy("page_key", "host", "token", "is_text")
-        .count()
-        .groupBy("host", "token", "is_text")
-        .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_key", "count")).alias("class_id"))
-        .where(F.col("pages") >= min_pages)
-    )
-    # Text that comes and goes without any markup of its own is shared content, such as a quotation.
-    classes = checkpointed(
-        vectors.groupBy("host", "class_id", "pages")
-        .agg(F.collect_list("token").alias("tokens"), F.bool_and("is_text").alias("only_text"))
-        .where(~F.col("only_text"))
+    # The tokens that are too rare for a class only add to the novel text of their slots.
+    is_frequent = F.col("pages") >= min_pages
+    groups = checkpointed(
+        pages.outlines.where(~F.col("is_repeat"))
+        .select("page_key", F.inline("occurrences"))
+        .groupBy("token", "slot")
+        .agg(
+            F.count("*").alias("pages"),
+            F.bit_xor(F.xxhash64("page_key", "count")).alias("vector"),
+            F.sum("chars").alias("chars"),
+        )
+        .groupBy("slot", F.when(is_frequent, F.col("vector")).alias("class_id"))
+        .agg(
+            F.max("pages").alias("pages"),
+            F.sum("chars").alias("chars"),
+            F.collect_list(F.when(is_frequent, F.col("token"))).alias("tokens"),
+        )
     )
-
-    # All tokens of a class occur on the same pages, so any one of them finds those pages.
-    markers = classes.select("host", F.array_min("tokens").alias("token"), "class_id")
-    page_tokens = outlines.select("host", "page_key", F.explode(F.array_distinct("tokens")).alias("token"))
-    page_classes = checkpointed(
-        salted_lookup(page_tokens, markers, ["host", "token"], salt_by="page_key")
-        .groupBy("host", "page_key")
-        .agg(F.sort_array(F.collect_list("class_id")).alias("class_ids"))
-        .withColumn("layout", F.xxhash64("host", "class_ids"))
+    all_classes = (
+        groups.where(F.col("class_id").isNotNull())
+        .groupBy("class_id", "pages")
+        .agg(
+            F.flatten(F.collect_list("tokens")).alias("tokens"),
+            F.bool_or(F.col("slot").isNull()).alias("has_markup"),
+            F.collect_list(F.struct("slot", F.col("chars").alias("recycled"))).alias("texts"),
+        )
     )
-    page_layouts = page_classes.select("page_key", "layout")
-    layout_classes = page_classes.select("host", "layout", F.explode("class_ids").alias("class_id")).distinct()
-    listings = (
-        salted_lookup(layout_classes, classes, ["host", "class_id"], salt_by="layout")
-        .groupBy("layout")
-        .agg(F.to_json(F.collect_list(F.struct("class_id", "pages", "tokens"))).alias("classes"))
+    # Text that comes and goes without any markup of its own is recycled content, such as a quotation or an advert.
+    classes = checkpointed(all_classes.where(F.col("has_markup")).select("class_id", "pages", "tokens"))
+    slot_uses = (
+        groups.where(F.col("class_id").isNull())
+        .select("slot", F.col("chars").alias("novel"))
+        .unionByName(all_classes.where(~F.col("has_markup")).select(F.inline("texts")), allowMissingColumns=True)
+        .groupBy(F.col("slot").alias("token"))
+        .agg(*[F.sum(name).alias(name) for name in SlotUse._fields])
     )
 
-    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for host, identities, kinds, weights, listing in iter_rows(batches):
-            members = {
-                token: (entry["class_id"], entry["pages"]) for entry in json.loads(listing) for token in entry["tokens"]
-            }
-            for class_id, order in _class_orders(identities, members).items():
-                yield host, class_id, order, None, None
-            slot_weights = [0 if identity in members else weight for identity, weight in zip(identities, weights)]
-            for identity, _, _, share in _containers(identities, kinds, slot_weights):
-                if share and identity in members:
-                    yield host, members[identity][0], None, identity, share
-
-    evidence = (
-        salted_lookup(outlines.join(page_layouts, "page_key"), listings, ["layout"], salt_by="page_key")
-        .select("host", "tokens", "kinds", "weights", "classes")
-        .mapInArrow(lambda batches: to_batches(examine(batches), EVIDENCE), from_arrow_schema(EVIDENCE))
-        .groupBy("host", "class_id", "order", "container")
-        .agg(F.count("order").alias("agreeing"), F.avg("share").alias("share"))
-        .groupBy("host", "class_id")
-        .agg(
-            F.max("agreeing").alias("agreeing"),
-            F.collect_list(F.when(F.col("container").isNotNull(), F.struct("container", "share"))).alias("shares"),
-        )
+    # Any one token of a class finds all its pages.
+    markers = classes.select(F.array_min("tokens").alias("token"), "class_id")
+    page_tokens = pages.outlines.select(*ADDRESS, "is_repeat", F.explode("occurrences.token").alias("token"))
+    address = F.struct(*ADDRESS)
+    shown = as_table(salted_lookup(page_tokens, markers, ["token"], salt_by=address).drop("token"), "shown_classes")
+
+    def orders(its_classes: list[tuple], tokens: list[int]) -> Iterable[tuple]:
+        members = {token: (class_id, count) for class_id, count, its_tokens in its_classes for token in its_tokens}
+        return _class_orders(tokens, members).items()
+
+    to_examine = salted_lookup(shown.where(~F.col("is_repeat")).drop("is_repeat"), classes, ["class_id"], address)
+    agreement = (
+        pages.visit(to_examine, orders, ORDERS, "tokens")
+        .groupBy("class_id", "order")
+        .agg(F.count("order").alias("agreeing"))
+        .groupBy("class_id")
+        .agg(F.max("agreeing").alias("agreeing"))
     )
-    valid_classes = classes.join(evidence, ["host", "class_id"]).where(F.col("agreeing") >= AGREEMENT * F.col("pages"))
-    templates = (
-        salted_lookup(layout_classes, valid_classes, ["host", "class_id"], salt_by="layout")
-        .groupBy("layout")
-        .agg(F.flatten(F.collect_list("tokens")).alias("template"), F.flatten(F.collect_list("shares")).alias("shares"))
+    valid_classes = (
+        classes.join(agreement, "class_id")
+        .where(F.col("agreeing") >= AGREEMENT * F.col("pages"))
+        .select("class_id", F.explode("tokens").alias("token"))
+        .join(slot_uses, "token", "left")
+        .fillna(0)
+        .groupBy("class_id")
+        .agg(F.collect_list(F.array("token", *SlotUse._fields)).alias("members"))
     )
-    return page_layouts, templates
+    return shown.drop("is_repeat"), valid_classes
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 4, min_text_share: float = 0.75) -> DataFrame:
-    """Extract the article of every row of ``pages`` (``page_id``, ``url``, ``html``).
+def extract_main_text(pages: DataFrame, min_pages: int = 4) -> DataFrame:
+    """Extract the article of every row of ``pages`` (``page_id``, ``url``, ``html``), as :func:`article_text` has it.
 
-    The article is the innermost container with ``min_text_share`` of the slot text, widened to the article element,
-    main part or run of sections that it lies in, and with its headline and lead. What the template itself says is
-    dropped, and so are slots that are marked up as menus, adverts, forms, comments and the like. Character
-    references are decoded, white space within a block becomes one space, and blocks are joined by line feeds.
+    Character references are decoded, white space within a block becomes one space, and blocks are joined by line
+    feeds. Returns one row per input row: ``page_id``, ``url``, ``text`` and ``templated``. That is false for pages
+    without a host, of hosts with under ``min_pages`` different pages, and for those that don't fit their host's
+    template; they are judged on their own.
 
-    Returns one row per input row: ``page_id``, ``url``, ``text`` and ``templated``. That is false for pages without
-    a host, of hosts with under ``min_pages`` different pages, and for those that don't fit their host's template;
-    they are judged on their own. Null or empty html gives an empty text, and broken markup is read as far as it
-    goes. Repeated pages count once towards a template. Other columns are ignored.
+    Null or empty html gives an empty text, and broken markup is read as far as it goes. A very long page is held
+    whole by one task and takes time in proportion. Repeated pages count once towards a template. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1))
-    hosted = pages.select(
-        "page_id",
-        F.make_valid_utf8("url").alias("url"),
-        F.nullif(host, F.lit("")).alias("host"),
-        F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
-    ).withColumn("page_key", F.xxhash64("host", "html"))
-    page_layouts, templates = deduce_templates(hosted, min_pages)
-    laid_out = salted_lookup(hosted, page_layouts, ["page_key"], salt_by="page_id", how="left")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for page_id, url, page, template, shares in iter_rows(batches):
-            shares = {entry["container"]: entry["share"] for entry in shares or ()}
-            yield page_id, url, *_main_text(tokenise(page), set(template or ()), shares, min_text_share)
-
-    return (
-        salted_lookup(laid_out, templates, ["layout"], salt_by="page_id", how="left")
-        .select("page_id", "url", "html", "template", "shares")
-        .mapInArrow(lambda batches: to_batches(extract(batches), TEXTS), from_arrow_schema(TEXTS))
-    )
+    parked = ParkedPages(pages)
+    shown, valid_classes = deduce_templates(parked, min_pages)
+
+    def extract(its_classes: list[tuple], page_id: int, url: str, *page: list) -> Iterable[tuple]:
+        template = {token: SlotUse(*use) for (members,) in its_classes for token, *use in members}
+        return [(page_id, url, *article_text(Page(*page), template))]
+
+    templates = salted_lookup(shown, valid_classes, ["class_id"], salt_by=F.struct(*ADDRESS)).drop("class_id")
+    return parked.visit(templates, extract, TEXTS, *PARKED.names)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ import html
 import random
 import re
 import time
+from collections import Counter, defaultdict
 
 import pytest
 
 from contigrade.llm import html_text
+from contigrade.llm.html_pages import SlotUse, article_text, identity, tokenise
+from contigrade.metering import metered
 from tests.helpers import table_rows
 from tests.llm.corpus import PAGES, prose, table_of, words_of
 
@@ -82,7 +85,7 @@ LONE_PAGES = {
     ): "Head\nThe body of it all, linked.\nAgain\nAgain\n1\n2",
     "<form><label>Search</label><main><p>Story<form>Rate it</form></main></form>": "Story",
     "<div class=sidebar-left><div role=main><p>Story</div><div>Other stories of the day</div></div>": "Story",
-    f"<h1>Head</h1><div>By line</div><div><p>{sentence(2, 50)}</div>": f"Head\n{sentence(2, 50)}",
+    f"<h1>Head</h1><div>By line</div><div><p>{sentence(2, 50)}</div>": f"Head\nBy line\n{sentence(2, 50)}",
     "<div>" * 5000 + f"<p>{sentence(3, 30_000)}": sentence(3, 30_000),
 }
 
@@ -94,26 +97,90 @@ def test_lone_and_broken_pages(spark):
     assert html_text.extract_main_text(table_of(spark, [], PAGES)).collect() == []
 
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        "<main><h1>Head</h1><p>{short}</p><div>{long}</div><p>End</main><div>Elsewhere</div>",
-        "<div role=main><h1>Head</h1><div>{short}</div><div>{long}</div>End</div><div>Elsewhere</div>",
-        "<h1>Head</h1><section>{short}</section><section><div>{long}</div></section><section>End</section>Elsewhere",
-        "<h1>Head</h1><p>{short}</p><div>{long}<p>End</div><div>Elsewhere</div>",
-    ],
-    ids=["main", "role", "sections", "lead"],
-)
-def test_the_smaller_parts_of_an_article_stay(page):
-    short, long = sentence(1, 15), sentence(2, 90)
-    tokens = html_text.tokenise(page.format(short=short, long=long))
-    assert html_text._main_text(tokens, set(), {}, 0.75) == (f"Head\n{short}\n{long}\nEnd", False)
+STORY = "<h1>{head}</h1><p>{short}</p><div>{long}</div><p>{end}</p>"
+# Pages whose markup could be taken against the article or a part of it.
+TRICKY_LAYOUTS = [
+    f'<div class="content-sidebar-wrap"><article>{STORY}</article><div class=sidebar><p>{{other}}</div></div>',
+    f'<main class="site-main sidebar-right">{STORY}</main><div>{{other}}</div>',
+    f'<article class="post comments-open">{STORY}</article><div id=comments><article><p>{{other}}</article></div>',
+    f'<form id="aspnetForm"><div><article>{STORY}</article></div></form><p>{{other}}',
+    f"<form><nav>{{other}}</nav><div>{STORY}</div></form><div>Elsewhere</div>",
+    f"<div class=masthead><h1>{{other}}</h1></div><div class=has-sidebar>{STORY}</div>",
+    f"<div id=content>{STORY}</div><div>{{other}}</div>",
+    f"{STORY}<ul><li><a href=x>{{other}}</a></ul><div class=ad-slot>{{other}}</div>",
+    '<article><h1>{head}</h1><section id="related-work"><p>{short}</section><p>{long}<h2 id="market-share">{end}</h2>',
+    '<article><h1>{head}</h1><p id="3ad7">{short}<p>{long}<h2 id=comments>{end}</h2><div class=inline-ad><p>{other}',
+    "<div role=main><h1>{head}</h1><div>{short}</div><div>{long}</div>{end}</div><div>Elsewhere</div>",
+    "<h1>{head}</h1><section>{short}</section><section><div>{long}</div></section><section>{end}</section>",
+    "<h1>{head}</h1><div>{other}</div><article><p>{short}<p>{long}<p>{end}</article>",
+]
+
+
+def filled_in(layout: str, seed: int) -> tuple[str, str]:
+    """A page and its article."""
+    sizes = {"head": 4, "short": 12, "long": 200, "end": 3, "other": 20}
+    texts = {name: sentence(10 * seed + place, words) for place, (name, words) in enumerate(sizes.items())}
+    return layout.format(**texts), "{head}\n{short}\n{long}\n{end}".format(**texts)
+
+
+@pytest.mark.parametrize("layout", TRICKY_LAYOUTS)
+def test_markup_never_costs_a_lone_page_its_article(layout):
+    page, article = filled_in(layout, 1)
+    assert article_text(tokenise(page), {}) == (article, False)
+
+
+def test_markup_never_costs_a_host_its_articles_and_no_text_is_shuffled(spark):
+    cases = [(host, *filled_in(layout, seed)) for host, layout in enumerate(TRICKY_LAYOUTS) for seed in range(30)]
+    cases += [(99, f"<p>{sentence(seed, 50_000)}", sentence(seed, 50_000)) for seed in range(8)]
+    rows = [(number, f"//{host}.example.org/", page) for number, (host, page, _) in enumerate(cases)]
+    with metered(spark) as usage:
+        found = sorted(html_text.extract_main_text(table_of(spark, rows, PAGES)).collect())
+    assert [row[2:] for row in found] == [(article, True) for _, _, article in cases]
+    assert usage.shuffled_bytes < sum(len(row.text) for row in found) / 10
 
 
 def test_an_untypical_page_keeps_the_text_outside_its_hosts_usual_container():
     short, long = sentence(1, 10), sentence(2, 90)
-    tokens = html_text.tokenise(f"<div class=story>{short}</div><div class=feature>{long}</div><div>Elsewhere</div>")
-    assert html_text._main_text(tokens, set(), {tokens[1].identity: 0.9}, 0.75) == (f"{short}\n{long}", False)
+    page = tokenise(f"<div><div class=story>{short}</div><div class=feature>{long}</div></div><div>Elsewhere</div>")
+    assert article_text(page, {page.tokens[2]: SlotUse(novel=9000)}) == (f"{short}\n{long}", True)
+
+
+def test_only_the_host_shows_which_slot_is_the_story_and_which_rotates(spark):
+    def page(number: int) -> str:
+        story, teaser = sentence(number, 5 if number == 0 else 80), sentence(100 + number, 20)
+        return f"<div class=a>{story}<div class=b><p>{sentence(200 + number % 3, 9)}</div></div><div>{teaser}</div>"
+
+    found = html_text.extract_main_text(table_of(spark, [(n, "//example.org", page(n)) for n in range(15)], PAGES))
+    assert [row.text for row in sorted(found.collect())] == [sentence(n, 5 if n == 0 else 80) for n in range(15)]
+    assert all(article_text(tokenise(page(n)), {})[0].count("\n") for n in range(15))
+
+
+def test_classes_are_those_of_real_occurrence_vectors(spark):
+    rng, hosts = random.Random(9), defaultdict(set)
+    for number in range(90):
+        items = "".join(f"<li>Price<p>{sentence(rng.randrange(999), 3)}</li>" for _ in range(rng.randrange(4)))
+        optional = "<table><td>Offer</table>" * (rng.random() < 0.3) + "<p>A shared quotation" * (rng.random() < 0.3)
+        # These two always come together, but in either order, so their class isn't valid.
+        unordered = "".join(["<h2>One</h2>", "<h3>Two</h3>"][:: (-1) ** (number // 6)]) * (number % 2)
+        hosts[f"h{number % 3}"].add(f"<div>Top</div><ul>{items}</ul>{unordered}<p>{sentence(number, 9)}{optional}")
+
+    expected = []
+    for host, pages in hosts.items():
+        tokenised, by_vector = [tokenise(page, identity(0, host)) for page in pages], defaultdict(set)
+        texts = {page.tokens[place] for page in tokenised for place in page.places}
+        for token in {token for page in tokenised for token in page.tokens}:
+            by_vector[tuple(page.tokens.count(token) for page in tokenised)].add(token)
+        for vector, members in by_vector.items():
+            orders = Counter(tuple(dict.fromkeys(t for t in page.tokens if t in members)) for page in tokenised)
+            shown_on = len(vector) - orders.pop((), 0)
+            if shown_on >= 4 and not members <= texts and max(orders.values()) >= 0.9 * shown_on:
+                expected.append((sorted(members), shown_on))
+
+    rows = [(0, f"//{host}/", page) for host, pages in hosts.items() for page in pages]
+    shown, classes = html_text.deduce_templates(html_text.ParkedPages(table_of(spark, rows, PAGES).repartition(3)))
+    found = classes.join(shown.groupBy("class_id").count(), "class_id").collect()
+    assert sorted((sorted(member[0] for member in row.members), row["count"]) for row in found) == sorted(expected)
+    assert len(expected) == 12
 
 
 def test_classes_must_keep_their_order_and_nest():
@@ -129,11 +196,14 @@ def test_classes_must_keep_their_order_and_nest():
 def test_any_tag_soup_gives_balanced_tokens_in_linear_time():
     rng = random.Random(8)
     bits = [f"<{end}{tag}>" for tag in ("p", "div", "b", "a", "li", "td", "tr", "nav") for end in ("", "/")]
-    bits += 'x<>"='
+    bits += [*'xxxx<>"=', "<article>", "<main>", "<h1>", "<form>", "<i class=ad>", "<div class=ad-x>", "</article>"]
     for _ in range(3000):
-        kinds = [token.kind for token in html_text.tokenise("".join(rng.choices(bits, k=20)))]
-        assert kinds.count(html_text.START) == kinds.count(html_text.END)
+        page = tokenise("".join(rng.choices(bits, k=20)))
+        markup = [token for place, token in enumerate(page.tokens) if place not in page.places]
+        assert sorted(markup) == sorted(~token for token in markup)
+        for known in ([], rng.choices(page.tokens, k=5)):
+            article_text(page, {token: SlotUse(rng.randrange(3), rng.randrange(9)) for token in known})
     started = time.process_time()
-    for run in ("<a ", '<a b="', "<!--", "<script>", "<b>", "</b>", "<"):
-        html_text.tokenise(run * 50_000)
+    for run in ("<a ", '<a b="', "<!--", "<script>", "<b>", "</b>", "<", "<div>x", "<p>x"):
+        article_text(tokenise(run * 50_000), {})
     assert time.process_time() - started < 20
