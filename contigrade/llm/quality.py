@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest
 
 from contigrade.functions.skew import salted_lookup
 from contigrade.llm.batches import iter_rows
-from contigrade.scratch import checkpointed
+from contigrade.scratch import as_table
 
 # Words are hashed into a fixed number of slots, so the model has the same size for any corpus.
 WORD_SLOTS = 2**15
@@ -29,10 +29,6 @@ HIDDEN_UNITS = 32
 TRAINING_STEPS = 1500
 BATCH_ROWS = 256
 
-# Unrelated documents can share a line by chance only if it stays within both of these lengths.
-SHORT_LINE_WORDS = 3
-SHORT_LINE_CHARS = 19
-
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 TEXT_MEASURES = pa.struct(
@@ -245,7 +241,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Return each input row as the struct ``document``, with the ``score`` of its whole text, without a shuffle.
 
     The score is the probability of label 1 and depends on nothing but the text. A null text is scored as an empty
-    one, and every row gives one row, also with a null or repeated id.
+    one, and every row gives one row, also with a null or repeated id; an empty table gives none. A very long text
+    takes about 300 bytes of memory for each word.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.word_vectors)
     network = model.network
@@ -291,18 +288,12 @@ def measure_text(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def apply_quality_rules(
-    documents: DataFrame,
-    host_column: str = "source",
-    min_documents: int = 4,
-    max_documents: int = 1000,
-    max_share: float = 0.005,
-    min_left_share: float = 0.3,
+    documents: DataFrame, host_column: str = "source", max_documents: int = 4, min_left_share: float = 0.3
 ) -> DataFrame:
     """Remove the lines that many documents of a host share, and reject short, repetitive and depleted documents.
 
     Lines are compared in lower case, with digits as 0 and white space evened out. A line is boilerplate if it occurs
-    in over ``min_documents`` of its host's documents, however large the host is. Only a very short line, such as
-    "Yes.", repeats by chance, so it must also occur in over ``max_share`` of them or in over ``max_documents``.
+    in over ``max_documents`` of its host's documents, however short the line and however large the host.
     Copies of one text count once, so they don't condemn each other's lines. A document is ``depleted`` if less than
     ``min_left_share`` of its characters are left, and ``base_failed`` if it has under 20 words or over 30% of its
     words lie in repeated windows of eight.
@@ -310,6 +301,9 @@ def apply_quality_rules(
     Returns one row per input row: ``doc_id``, the ``TEXT_MEASURES`` of the original text, ``base_failed``, ``kept``,
     ``depleted``, ``n_removed_lines`` and ``clean_text``. A null text is an empty one and fails. A null host is a
     host of its own. Null ids and repeated rows are judged like any other row, and other columns are ignored.
+    An empty table gives no rows. A very long text is held whole by one task and takes time in proportion.
+
+    Only hashes of lines are shuffled. If the removals are too many to broadcast, so are the texts that lose a line.
     """
     keyed = documents.select(
         "doc_id", F.xxhash64(host_column).alias("host"), F.coalesce("text", F.lit("")).alias("text")
@@ -318,35 +312,24 @@ def apply_quality_rules(
     evened = F.regexp_replace(F.lower("text"), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
     plain_lines = F.transform(F.split(F.regexp_replace(evened, "[1-9]", "0"), "\n"), lambda line: F.trim(line))
     hashed_lines = F.transform(
-        plain_lines,
-        lambda line: F.struct(
-            F.xxhash64(line).alias("line_hash"),
-            F.length(line).alias("chars"),
-            ((F.length(line) <= SHORT_LINE_CHARS) & (F.size(F.split(line, " ")) <= SHORT_LINE_WORDS)).alias("is_short"),
-        ),
+        plain_lines, lambda line: F.struct(F.xxhash64("host", line).alias("line_hash"), F.length(line).alias("chars"))
     )
-    outlines = checkpointed(keyed.select("document", hashed_lines.alias("lines")))
+    outlines = as_table(keyed.select("document", hashed_lines.alias("lines")), "line_hashes")
     lines = (
         outlines.withColumn("all_chars", F.aggregate("lines.chars", F.lit(0), lambda total, chars: total + chars))
         .select("document", "all_chars", F.posexplode("lines").alias("line_no", "line"))
-        .select("document", "document.host", "document.content", "all_chars", "line_no", "line.*")
+        .select("document", "document.content", "all_chars", "line_no", "line.*")
         .where(F.col("chars") > 0)
     )
 
-    host_sizes = outlines.groupBy("document.host").agg(F.count_distinct("document.content").alias("host_documents"))
-    repeated_lines = (
-        lines.groupBy("host", "line_hash", "is_short")
-        .agg(F.count_distinct("content").alias("documents"))
-        .where(F.col("documents") > min(min_documents, max_documents))
-    )
-    chance_limit = F.least(F.lit(max_documents), F.col("host_documents") * max_share)
     boilerplate = (
-        salted_lookup(repeated_lines, host_sizes, ["host"], salt_by="line_hash")
-        .where(F.col("documents") > F.when(F.col("is_short"), chance_limit).otherwise(min_documents))
-        .select("host", "line_hash")
+        lines.groupBy("line_hash")
+        .agg(F.count_distinct("content").alias("documents"))
+        .where(F.col("documents") > max_documents)
+        .select("line_hash")
     )
     removals = (
-        salted_lookup(lines, boilerplate, ["host", "line_hash"], salt_by="document")
+        salted_lookup(lines, boilerplate, ["line_hash"], salt_by="document")
         .select("document", "all_chars", "line_no", "chars")
         .distinct()
         .groupBy("document", "all_chars")
@@ -363,8 +346,8 @@ def apply_quality_rules(
     numbers_left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
     lines_left = F.transform(numbers_left, lambda line_no: F.col("lines")[line_no])
     return (
-        keyed.withColumn("measures", measures(F.col("text").cast("binary")))
-        .join(removals, "document", "left")
+        salted_lookup(keyed, removals, ["document"], salt_by="doc_id", how="left")
+        .withColumn("measures", measures(F.col("text").cast("binary")))
         .withColumn("lines", F.split("text", "\n"))
         .select(
             "doc_id",
