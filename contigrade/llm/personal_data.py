@@ -1,14 +1,15 @@
 """Finding e-mail addresses, IP addresses, card and phone numbers in text, also where they are disguised.
 
 Each text is searched as written. A chain of transducers then undoes look-alike characters, "at" and "dot" written
-out, and spelled digits, while tracking which source characters each resulting character stands for. The result
-is searched again, and what turns up there is mapped back to the source.
+out, and spelled digits, while tracking which source characters each resulting character stands for. The output
+of each is searched again, and what turns up there is mapped back to the source.
 """
 
+import itertools
 import re
 import string
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,9 +41,9 @@ _LABEL = r"[A-Za-z0-9-]{1,63}"
 _WRITTEN_AT = (
     r" ?[(\[{<] ?(?i:at|@) ?[)\]}>] ?"
     # A bare "at" is ordinary English, as in "look at example.com". It needs a second sign: a written dot in the
-    # domain, capitals, or a mailbox that ends in a digit.
+    # domain, capitals, or a mailbox that ends in a digit but isn't just a number.
     rf"| (?i:at) (?=(?:{_LABEL}\.){{0,8}}(?:{_LABEL}(?:{_WRITTEN_DOT})){{1,8}}(?!{_DIGIT_WORD}\b)[A-Za-z]{{2}})"
-    rf"| (?:AT|@|(?<=[0-9] )at) (?=(?:{_LABEL}\.){{1,8}}[a-z]{{2}})"
+    rf"| (?:AT|@|(?P<after_digit>(?<=[0-9] )at)) (?=(?:{_LABEL}\.){{1,8}}[a-z]{{2}})"
 )
 
 
@@ -57,10 +58,15 @@ def _plain_character(match: re.Match) -> str:
     return folded if folded.isascii() else character
 
 
+def _at_sign(match: re.Match) -> str:
+    mailbox = match.string[max(match.start() - 64, 0) : match.start()].rsplit(maxsplit=1)[-1:]
+    return match[0] if match["after_digit"] and not re.search("[A-Za-z]", mailbox[0]) else "@"
+
+
 # Each transducer copies its input, except that it rewrites the matches of its pattern. They run in this order.
 TRANSDUCERS = (
     (re.compile(r"[^\x00-\x7F\xC0-\xFF]"), _plain_character),
-    (re.compile(rf"(?=[ (\[{{<])(?:{_WRITTEN_AT})", re.ASCII), lambda match: "@"),
+    (re.compile(rf"(?=[ (\[{{<])(?:{_WRITTEN_AT})", re.ASCII), _at_sign),
     (re.compile(rf"(?=[ (\[{{<])(?:{_WRITTEN_DOT})", re.ASCII), lambda match: "."),
     (
         re.compile(rf"\b({_DIGIT_WORD})\b(?:[ -](?={_DIGIT_WORD}\b))?", re.ASCII),
@@ -70,8 +76,8 @@ TRANSDUCERS = (
 )
 
 
-def deobfuscate(text: str) -> tuple[str, np.ndarray]:
-    """Run the transducers. Returns their output and, for each of its characters, its start and end in ``text``."""
+def deobfuscate(text: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Run the transducers. Yields each output that is new and, for its characters, their start and end in ``text``."""
     sources = np.arange(len(text), dtype=np.int32)[:, None] + np.array([0, 1], np.int32)
     for pattern, rewrite in TRANSDUCERS:
         parts, part_sources, copied = [], [], 0
@@ -85,11 +91,43 @@ def deobfuscate(text: str) -> tuple[str, np.ndarray]:
                 copied = end
         if parts:
             text, sources = "".join([*parts, text[copied:]]), np.concatenate([*part_sources, sources[copied:]])
-    return text, sources
+            yield text, sources
+
+
+def _is_ip_address(number: str) -> bool:
+    parts = [part.lstrip("0") for part in number.split(".")]
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+
+
+def _is_card_number(number: str) -> bool:
+    digits = [int(character) for character in reversed(number) if character.isdigit()]
+    luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
+
 
+# The pattern and the test of each kind of number.
+NUMBERS = {
+    "ip": (IP_ADDRESS, _is_ip_address),
+    "card": (CARD_NUMBER, _is_card_number),
+    "phone": (PHONE_NUMBER, lambda number: 9 <= sum(map(str.isdigit, number)) <= 15),
+}
 
-def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
-    """Yield kind, start and end of the leftmost non-overlapping matches of each kind that pass its test."""
+
+def _without_number_words(text: str, start: int, end: int, was_word: Sequence[bool]) -> Iterator[tuple[int, int]]:
+    """A match, and then what is left of it without up to two spelled digits at either end, as in "... one day"."""
+    starts, ends = [start], [end]
+    while len(was_word) and len(starts) <= 2 and starts[-1] + 2 < end and was_word[starts[-1]]:
+        starts.append(starts[-1] + 1 + (text[starts[-1] + 1] == " "))
+    while len(was_word) and len(ends) <= 2 and start < ends[-1] - 2 and was_word[ends[-1] - 1]:
+        ends.append(ends[-1] - 1 - (text[ends[-1] - 2] == " "))
+    return itertools.product(starts, ends)
+
+
+def _identifiers(text: str, was_word: Sequence[bool] = ()) -> Iterator[tuple[str, int, int]]:
+    """Yield kind, start and end of the leftmost non-overlapping matches of each kind that pass its test.
+
+    ``was_word`` marks the characters that stand for a whole word, which may belong to the sentence around a number.
+    """
     free_from = 0
     for match in AT_DOMAIN.finditer(text):
         start = free_from + len(text[free_from : match.start()].rstrip(MAILBOX_CHARACTERS))
@@ -101,28 +139,28 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
 
     if not any(digit in text for digit in string.digits):
         return
-    for match in IP_ADDRESS.finditer(text):
-        parts = [part.lstrip("0") for part in match[0].split(".")]
-        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
-            yield "ip", *match.span()
-    for match in CARD_NUMBER.finditer(text):
-        digits = [int(character) for character in reversed(match[0]) if character.isdigit()]
-        luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-        if 12 <= len(digits) <= 19 and luhn_sum % 10 == 0:
-            yield "card", *match.span()
-    for match in PHONE_NUMBER.finditer(text):
-        if 9 <= sum(map(str.isdigit, match[0])) <= 15:
-            yield "phone", *match.span()
+    for kind, (pattern, passes) in NUMBERS.items():
+        for match in pattern.finditer(text):
+            for start, end in _without_number_words(text, *match.span(), was_word):
+                if pattern.fullmatch(text[start:end]) and passes(text[start:end]):
+                    yield kind, start, end
+                    break
 
 
 def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """List kind, start, end and whether it was disguised for each identifier, by start and then by kind."""
     written = set(_identifiers(text))
-    plain_text, sources = deobfuscate(text)
-    uncovered = {
-        (kind, int(sources[start, 0]), int(sources[end - 1, 1]))
-        for kind, start, end in (_identifiers(plain_text) if plain_text != text else ())
+    found = {
+        (kind, int(sources[start, 0]), int(sources[end - 1, 1] - (text[sources[end - 1, 1] - 1] in " -")))
+        for plain_text, sources in deobfuscate(text)
+        for kind, start, end in _identifiers(plain_text, was_word=sources[:, 1] - sources[:, 0] >= len("one"))
     }
+    # An early transducer may uncover only a part of what a later one does.
+    uncovered, reach = set(), dict.fromkeys(KINDS, 0)
+    for kind, start, end in sorted(written | found, key=lambda span: (span[1], -span[2])):
+        if end > reach[kind]:
+            uncovered.add((kind, start, end))
+            reach[kind] = end
     spans = sorted(written | uncovered, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [(*span, span not in written) for span in spans]
 
@@ -135,7 +173,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     run of overlapping spans is replaced by the kind of its first, as in ``<EMAIL>``.
 
     A null text is an empty one and has no spans. Bytes that aren't UTF-8 count as U+FFFD. Every row gives one row,
-    also with a null or repeated id. Other columns are ignored.
+    also with a null or repeated id, and an empty table gives none. Other columns are ignored. A very long text takes
+    time in proportion, and about 30 bytes of memory for each character.
     """
 
     @F.arrow_udf(from_arrow_type(SPANS))

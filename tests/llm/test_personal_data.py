@@ -7,7 +7,7 @@ import time
 
 import pytest
 
-from contigrade.llm.personal_data import KINDS, find_personal_data, personal_data_report, personal_spans
+from contigrade.llm.personal_data import DIGIT_WORDS, KINDS, find_personal_data, personal_data_report, personal_spans
 from tests.helpers import table_rows
 from tests.llm.corpus import ODD_ROWS, table_of
 
@@ -77,8 +77,36 @@ def test_disguises_map_back_to_their_source(kind, disguise):
     assert [span for span in spans if span[3]] == [(kind, len(before), len(before) + len(disguise), True)]
 
 
+def test_random_disguises_are_found_whatever_word_follows():
+    rng = random.Random(10)
+    identifiers = {"email": "jane.doe@example.org", "ip": "192.0.2.255", "card": "4111111111111111"}
+    identifiers["phone"] = "+120255501431234"
+    written_out = {"@": " [at] ", ".": " (dot) "}
+    for _ in range(3000):
+        kind, style = rng.choice(KINDS), rng.randrange(3)
+        disguise = "".join(
+            rng.choice([character, chr(ord(character) + 0xFEE0), written_out.get(character, character)][: 2 + style])
+            for character in identifiers[kind]
+        )
+        if style == 2 and kind != "email":
+            words = [{".": "dot", "+": "plus"}.get(sign) or DIGIT_WORDS[int(sign)] for sign in identifiers[kind]]
+            disguise = " ".join(words)
+        before, after = rng.choice(["", "ﬁ: ", "Two\u200b, "]), rng.choice([" today", " one day", " two one", "."])
+        spans = personal_spans(before + disguise + after)
+        own_span = (kind, len(before), len(before) + len(disguise), disguise != identifiers[kind])
+        assert own_span in spans, before + disguise + after
+        assert all(span == own_span for span in spans if span[0] == kind and span[3]), before + disguise + after
+
+
 @pytest.mark.parametrize(
-    "text", ["look at example.org", "meet at nine dot five", "one or two at the dot. Три 漢字", "someone plus 1 guest"]
+    "text",
+    [
+        "look at example.org",
+        "Released 2019 at example.org",
+        "meet at nine dot five",
+        "one or two at the dot. Три 漢字",
+        "someone plus 1 guest",
+    ],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert personal_spans(text) == []
