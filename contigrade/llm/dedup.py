@@ -54,7 +54,8 @@ def find_exact_copies(documents: DataFrame, hash_digits: int = 32) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the smallest id with that text), ``group_size``,
     ``kept`` and ``text_sha256``. Null texts equal empty ones. Each occurrence of a repeated row counts, and only
-    one is ``kept``. Rows without an id are left out, and other columns are ignored.
+    one is ``kept``. Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
+    A very long text is hashed in place, and shuffled only if it has a copy.
     """
     texts = (
         documents.where(F.col("doc_id").isNotNull())
@@ -235,13 +236,16 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, hasher: MinHasher) -> D
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span several components, with the blocks filled by the largest and by the strays outside it."""
+    """The buckets with several parties, with the blocks filled by the largest and by the strays outside it.
+
+    The members of one ``party`` needn't be compared with each other.
+    """
     return (
-        members.groupBy("bucket", "label")
+        members.groupBy("bucket", "party")
         .agg(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("weight", "label"))["label"].alias("main_label"),
+            F.max(F.struct("weight", "party"))["party"].alias("main_party"),
             F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("main_blocks"),
             F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("stray_blocks"),
         )
@@ -249,43 +253,45 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _unlinkable(members: DataFrame, texts: DataFrame, threshold_pct: int) -> DataFrame:
-    """The ``bucket`` and ``doc_id`` of the members that provably link to no other component in their bucket.
+def _prefix_buckets(crowd: DataFrame, texts: DataFrame, threshold_pct: int) -> DataFrame:
+    """Put documents (``doc_id``, ``label``) into buckets by their rarest shingles, so that any linked pair shares one.
 
-    Documents that share a long passage crowd into the same buckets without being copies. A shingle that only one
-    component has is private: it adds to the union of any pair across components, but not to its intersection.
-    Counting private shingles thus bounds a member's similarity with all others at once, without forming a pair.
+    Documents that share a long passage crowd into the same bands without being copies. Here each lists its shingles
+    from the rarest on. The first that two linked sets share lies so early in both that the rest can still make up
+    their intersection, and earlier yet in the smaller set (Xiao et al., "Efficient similarity joins for near
+    duplicate detection", 2008). The passage comes last, so it forms no bucket. Members that hold a bucket's shingle
+    too late to be the smaller set form one ``party``.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for doc_id, label, text in iter_rows(batches):
             yield doc_id, label, shingle_set(text).view(np.int64)
 
-    # Only a shingle's first and last holder are credited with it. That needs no list, and counting too few is safe.
-    private_counts = (
-        members.select("doc_id", "label")
-        .distinct()
-        .join(texts, "doc_id")
+    shingle_lists = checkpointed(
+        crowd.join(texts, "doc_id")
+        .dropDuplicates(["doc_id"])
         .mapInArrow(lambda batches: to_batches(list_shingles(batches), SHINGLE_LISTS), from_arrow_schema(SHINGLE_LISTS))
-        .select("doc_id", "label", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(
-            (F.min("label") == F.max("label")).alias("is_private"),
-            F.array_distinct(F.array(F.min("doc_id"), F.max("doc_id"))).alias("holders"),
-        )
-        .where(F.col("is_private"))
-        .select(F.explode("holders").alias("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("private"))
     )
-    counted = checkpointed(members.join(private_counts, "doc_id", "left").fillna({"private": 0}))
-    fewest = counted.groupBy("bucket").agg(F.min("private").alias("fewest_private"))
-    most_shared, least_union = F.col("n_shingles") - F.col("private"), F.col("n_shingles") + F.col("fewest_private")
-    return (
-        salted_join(counted, fewest, ["bucket"], "doc_id", LOOKUP_ROWS)
-        .where(100 * most_shared < threshold_pct * least_union)
-        .select("bucket", "doc_id")
+    shingles = shingle_lists.select(
+        "doc_id", "label", F.size("shingles").cast("long").alias("n_shingles"), F.explode("shingles").alias("bucket")
+    )
+    size, from_rarest = F.col("n_shingles"), Window.partitionBy("doc_id").orderBy("count", "bucket")
+    may_be_smaller = (100 + threshold_pct) * F.col("left") >= 2 * threshold_pct * size
+    prefixes = checkpointed(
+        salted_join(shingles, shingles.groupBy("bucket").count(), ["bucket"], "doc_id", LOOKUP_ROWS)
+        .withColumn("left", size + 1 - F.row_number().over(from_rarest))
+        .where((100 * F.col("left") >= threshold_pct * size) & (F.col("count") > 1))
+        .select("bucket", "doc_id", "n_shingles", "label", F.when(may_be_smaller, F.col("label")).alias("party"))
+    )
+    # The shingles of one phrase have the same members, and one of them is enough.
+    distinct_buckets = (
+        prefixes.groupBy("bucket")
+        .agg(F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "doc_id", "party")) for seed in (1, 2)]).alias("members"))
+        .groupBy("members")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.lit(0).alias("band"))
     )
+    return salted_join(prefixes, distinct_buckets, ["bucket"], "doc_id", LOOKUP_ROWS)
 
 
 def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame:
@@ -294,13 +300,14 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
 
     Documents that agree in a band of their MinHash signatures share a bucket. Each is first compared with the
     bucket's leader alone, which connects most copies at linear cost. Buckets that still span several components
-    are then searched in full, block against block. Crowded ones first lose the members that an exact bound rules
-    out, so no bucket is capped and no link within one is lost. Every link is confirmed on the full sets. A pair is
-    only missed if it shares no band, at ``MISS_RATE`` or less.
+    are then searched in full, block against block. The members of crowded ones are first regrouped by their rarest
+    shingles, which is exact, so no bucket is capped and no link within one is lost. Every link is confirmed on the
+    full sets. A pair is only missed if it shares no band, at ``MISS_RATE`` or less.
 
     Returns one row per id: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group) and
     ``kept``. A null or wordless text has no shingles and is linked with nothing. Rows without an id are left out.
-    Rows with the same id are one document, whose text is the one with the smallest hash. Other columns are ignored.
+    Rows with the same id are one document, whose text is the one with the smallest hash. Other columns are ignored,
+    and an empty table gives no rows. A very long text takes about 100 bytes of memory for each word.
     """
     hasher = MinHasher(threshold_pct)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -371,17 +378,25 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
         members.where((F.col("bucket_size") > 2) & (F.col("doc_id") != F.col("leader")))
         .join(first_components, "doc_id", "left")
         .select("bucket", "band", "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label"))
-    )
+    ).withColumn("party", F.col("label"))
     open_buckets = checkpointed(_open_buckets(labelled))
-    crowded = open_buckets.where(F.col("stray_blocks") > CROWDED_BLOCKS).select("bucket")
+    crowded = open_buckets.where(F.col("stray_blocks") > CROWDED_BLOCKS)
+    crowded = crowded.select("bucket", F.lit(True).alias("is_crowded"))
     if not crowded.isEmpty():
-        crowds = checkpointed(salted_join(labelled, crowded, ["bucket"], "doc_id", LOOKUP_ROWS))
-        ruled_out = _unlinkable(crowds, texts, threshold_pct)
-        labelled = checkpointed(labelled.join(ruled_out, ["bucket", "doc_id"], "left_anti"))
+        sorted_out = checkpointed(salted_join(labelled, crowded, ["bucket"], "doc_id", LOOKUP_ROWS, how="left"))
+        crowd = sorted_out.where(F.col("is_crowded")).select("doc_id", "label").distinct()
+        # The whole crowd meets in the new buckets, so in its other ones it is a single party.
+        others = (
+            sorted_out.where(F.col("is_crowded").isNull())
+            .join(crowd.select("doc_id", F.lit(True).alias("in_crowd")), "doc_id", "left")
+            .withColumn("party", F.when(F.col("in_crowd").isNull(), F.col("label")))
+            .select(*labelled.columns)
+        )
+        labelled = checkpointed(others.unionByName(_prefix_buckets(crowd, texts, threshold_pct)))
         open_buckets = _open_buckets(labelled)
 
     # The blocks of strays are numbered first. A tile holds one of them and is probed by the same or a later block.
-    is_stray, stray_blocks = F.col("label") != F.col("main_label"), F.col("stray_blocks")
+    is_stray, stray_blocks = ~F.col("party").eqNullSafe(F.col("main_party")), F.col("stray_blocks")
     block = F.when(is_stray, F.pmod(F.xxhash64("doc_id"), stray_blocks)).otherwise(
         stray_blocks + F.pmod(F.xxhash64("doc_id"), "main_blocks")
     )

@@ -6,6 +6,7 @@ import random
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contigrade.llm import corpus_sql, dedup
 from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table_of, words_of
@@ -101,17 +102,39 @@ def test_documents_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
 
 
 def test_a_pair_exactly_at_the_threshold_is_not_ruled_out(spark):
-    """Two texts share 34 shingles. With three more each that is 85%, and with three and four it falls short."""
+    """Two texts share 34 shingles. With three more each that is 85%, and with four more each it falls short."""
     rows = [
         (doc_id, " ".join([*(f"s{doc_id // 2}-{n}" for n in range(38)), *(f"o{doc_id}-{n}" for n in range(own))]))
-        for doc_id, own in enumerate([3, 3, 3, 4])
+        for doc_id, own in enumerate([3, 3, 4, 4])
     ]
-    members = spark.createDataFrame(
-        [(doc_id // 2, doc_id, doc_id, len(text.split()) - 4) for doc_id, text in rows],
-        "bucket long, doc_id long, label long, n_shingles long",
-    )
+    crowd = spark.range(4).select(F.col("id").alias("doc_id"), F.col("id").alias("label"))
     texts = spark.createDataFrame([(doc_id, text.encode()) for doc_id, text in rows], "doc_id long, text binary")
-    assert dedup._unlinkable(members, texts, 85).collect() == [(1, 3)]
+    members = dedup._prefix_buckets(crowd, texts, 85)
+    meeting = members.join(dedup._open_buckets(members), "bucket")
+    assert sorted(row.doc_id for row in meeting.collect()) == [0, 1]
+
+
+def test_form_letters_equal_all_pairs_and_take_seats_in_proportion(spark, monkeypatch):
+    """A letter is a shared passage of 100 words with three slots, each filled from 30 stock phrases."""
+    monkeypatch.setattr(dedup, "BLOCK_SHINGLES", 25_000)
+    rng, passage = random.Random(11), [f"p{number}" for number in range(100)]
+
+    def letter() -> str:
+        phrases = [[f"s{slot}-{choice}-{n}" for n in range(6)] for slot, choice in enumerate(rng.sample(range(30), 3))]
+        return " ".join(word for slot in range(4) for word in passage[25 * slot : 25 * slot + 25] + [*phrases, []][slot])
+
+    letters, seats_by_pass, confirm = [letter() for _ in range(1600)], [], dedup._confirmed_links
+
+    def count_seats(seats, *arguments):
+        seats_by_pass.append(seats.count())
+        return confirm(seats, *arguments)
+
+    monkeypatch.setattr(dedup, "_confirmed_links", count_seats)
+    for count in (800, 1600):
+        texts = dict(enumerate(letters[:count]))
+        found = dedup.find_near_copies(table_of(spark, list(texts.items())), threshold_pct=85).collect()
+        assert in_any_order(found) == all_pairs_components(texts, 85)
+    assert sum(seats_by_pass[2:]) < 2.3 * sum(seats_by_pass[:2])
 
 
 def test_an_id_with_two_texts_joins_the_group_of_one(spark):
