@@ -34,7 +34,9 @@ def plan_mix(
     rounded target, so at most one of its documents is taken in part. The same ``seed`` gives the same mix.
 
     A null source is a source of its own and sorts last. Null and empty texts have size 0 and are never taken.
-    Null ids and repeated rows take their turn like any other row, and other columns are ignored.
+    Null ids and repeated rows take their turn like any other row, and other columns are ignored. Only repeated
+    rows tie, and then it doesn't matter which is cut. A very long text is only counted, and an empty table gives no
+    rows.
     """
     ranges_per_source = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Keys are uniform, so equal ranges of them are balanced without sampling, however large one source is.

@@ -153,7 +153,8 @@ def encode_pieces(documents: DataFrame, model_path: str, with_decoded: bool = Fa
     several pieces the last one gets it. ``with_decoded`` fills ``decoded`` with what the ids decode to.
 
     A null text is an empty one and gets only the begin and end ids. Bytes that aren't UTF-8 are first replaced by
-    U+FFFD. Every row gives one row, also with a null or repeated id. Other columns are ignored.
+    U+FFFD. Every row gives one row, also with a null or repeated id. Other columns are ignored, and an empty
+    table gives no rows. A very long text is encoded whole, at about 100 bytes of memory for each of its bytes.
     Only the submitting machine needs the model file.
     """
     model = Path(model_path).read_bytes()
@@ -207,7 +208,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def piece_digests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Encode and decode all ``documents``, and give each one's token count and digests of its ids and decoded text.
+    """Encode and decode all ``documents``, and give each one's token count and digests of its ids, text and spans.
 
     The model defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
@@ -218,4 +219,5 @@ def piece_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.xxhash64("piece_bounds").alias("piece_bounds_hash"),
     )

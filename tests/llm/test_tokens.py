@@ -48,7 +48,9 @@ def test_piece_digests_of_the_given_documents(spark, given_dir, model_path):
         ids = library.encode(row["text"] or "", add_bos=True, add_eos=True)
         contents = np.array(ids, "<u4").tobytes(), library.decode(ids).encode()
         expected.append((row["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
-    assert in_any_order(sentence_pieces.piece_digests(spark, given_dir).collect()) == in_any_order(expected)
+    found = sentence_pieces.piece_digests(spark, given_dir).collect()
+    assert in_any_order(row[:4] for row in found) == in_any_order(expected)
+    assert len({row.piece_bounds_hash for row in found}) > 0.95 * len({row.ids_sha256 for row in found})
 
 
 @pytest.mark.parametrize("adapt", [bytes, with_character_map], ids=["as published", "with a character map"])
