@@ -3,6 +3,7 @@
 The stages drop documents of low quality, then exact copies, then near copies, mix what is left to the sources'
 target weights, and encode it. Each stage's result is written as Parquet and read again by the next, so a lost
 executor never sets the run back by more than part of one stage. All but the last return the columns they get.
+Each takes a very long text whole, in one task, and turns an empty table into an empty one.
 """
 
 import os
@@ -15,6 +16,7 @@ from contigrade.llm.mixing import apply_mix, plan_mix
 from contigrade.llm.quality import score_quality, train_quality_model
 from contigrade.llm.sentence_pieces import encode_pieces
 from contigrade.scratch import new_work_folder
+from contigrade.sources.store import DataFolder, loading, read_table
 
 MIN_QUALITY_SCORE = 0.3
 NEAR_COPY_PCT = 80
@@ -70,11 +72,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each leaves a table of its name in ``output_dir``."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to the ``documents`` table. Each leaves a table of its name in the data folder ``output_dir``.
+
+    A second run into that folder replaces these tables. With ``resume``, it keeps those that are there, and so goes
+    on where a stopped run left off. A stage's scratch data is freed as soon as its table is stored.
+    """
     folder = output_dir or new_work_folder(spark, "corpus")
+    finished = DataFolder(spark, folder).tables if resume else set()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = spark.read.parquet(f"{folder}/{name}.parquet")
+        if name not in finished:
+            with loading(spark, folder) as load:
+                load.replace_table(name, stage(spark, docs, sf_dir))
+        docs = read_table(spark, folder, name)
     return docs
