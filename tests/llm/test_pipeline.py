@@ -3,7 +3,7 @@
 import hashlib
 
 import corpus_pipeline
-from tests.helpers import table_rows
+from contigrade.sources.store import DataFolder
 from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table_of, words_of
 
 LABELS = "doc_id long, quality int"
@@ -13,14 +13,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     good = [(100 + n, prose(n, 200), "abc"[n % 3]) for n in range(1, 46)]
     junk = [(200 + n, prose(n, 200).upper().replace(" ", "!! "), "a") for n in range(60, 80)]
     exact_copy, near_copy = (300, good[0][1].replace(" ", "  "), "b"), (301, good[1][1] + " one more", "c")
-    documents = table_of(spark, [*good, *junk, exact_copy, near_copy, good[2], *ODD_ROWS[:10], ODD_ROWS[-1]])
+    documents = table_of(spark, [*good, *junk, exact_copy, near_copy, good[2], *ODD_ROWS])
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(row[0], 1) for row in good[:30]] + [(row[0], 0) for row in junk[:12]]
     spark.createDataFrame(labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
 
     encoded = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").collect()
 
-    *stages, mixed = [table_rows(f"{tmp_path}/stages", name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stored = DataFolder(spark, f"{tmp_path}/stages")
+    *stages, mixed = [stored.read(name).toArrow().to_pylist() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(list(rows[0]) == documents.columns for rows in (*stages, mixed))
     good_ids = [row[0] for row in good]
     assert [sorted(row["doc_id"] for row in rows if (row["doc_id"] or 0) > 100) for rows in stages] == [
@@ -36,7 +37,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     )
 
 
-def test_empty_tables(spark, tmp_path):
+def test_copies_of_a_very_long_text_go(spark):
+    long_text = prose(0, 30_000)
+    documents = table_of(spark, [(1, long_text), (2, long_text.replace(" ", "  ")), (3, f"{long_text} more")])
+    distinct = corpus_pipeline.remove_exact_copies(spark, documents, "")
+    assert sorted(row.doc_id for row in distinct.collect()) == [1, 3]
+    assert [row.text for row in corpus_pipeline.remove_near_copies(spark, distinct, "").collect()] == [long_text]
+
+
+def test_empty_tables_run_again_into_the_same_folder(spark, tmp_path, monkeypatch):
     table_of(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").collect() == []
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    for resume, loads in ((True, 5), (False, 6)):
+        assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages", resume).collect() == []
+        assert DataFolder(spark, f"{tmp_path}/stages").load_no == loads
