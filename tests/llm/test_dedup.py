@@ -121,7 +121,8 @@ def test_form_letters_equal_all_pairs_and_take_seats_in_proportion(spark, monkey
 
     def letter() -> str:
         phrases = [[f"s{slot}-{choice}-{n}" for n in range(6)] for slot, choice in enumerate(rng.sample(range(30), 3))]
-        return " ".join(word for slot in range(4) for word in passage[25 * slot : 25 * slot + 25] + [*phrases, []][slot])
+        parts = [passage[25 * slot : 25 * slot + 25] + phrase for slot, phrase in enumerate([*phrases, []])]
+        return " ".join(itertools.chain(*parts))
 
     letters, seats_by_pass, confirm = [letter() for _ in range(1600)], [], dedup._confirmed_links
 
