@@ -15,7 +15,7 @@ from contigrade.scratch import checkpointed, new_work_folder
 from contigrade.sources.fasta import fasta_records
 from contigrade.sources.files import write_text_files
 from contigrade.sources.gff import FIELDS, gff_features
-from contigrade.sources.store import read_table, row_salt
+from contigrade.sources.store import bucket_of, loading, read_table, row_fingerprint, row_salt
 
 
 def accession_stem(acc: Column) -> Column:
@@ -126,3 +126,18 @@ def annotation_transfer(spark: SparkSession, data_dir: str, output_dir: str | No
     unserved = targets.join(moved.select("acc").distinct(), "acc", "left_anti")
     unserved.select(F.format_string("%s gets no feature", "acc")).write.text(f"{output_dir}/skipped")
     return transfers.drop("line_text")
+
+
+def borrow_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the :func:`borrowed_annotations` to a data folder's ``gff_lines``, so that the next run assesses them.
+
+    An annotation of the assembly's own replaces the borrowed one when it is loaded. Returns the load's changes.
+    """
+    with loading(spark, data_dir) as load:
+        folder = new_work_folder(spark, "annotation_transfer")
+        annotation_transfer(spark, data_dir, folder)
+        lines = borrowed_annotations(spark.read.parquet(f"{folder}/transfers"))
+        fingerprint = row_fingerprint(F.xxhash64(*lines.columns)).alias("fingerprint")
+        targets = checkpointed(lines.groupBy("acc").agg(fingerprint, F.count("*").alias("rows")))
+        load.replace_accessions("gff_lines", lines.repartitionByRange(bucket_of(F.col("acc")), "line_no"), targets)
+    return load.changes()
