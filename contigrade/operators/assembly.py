@@ -95,7 +95,8 @@ def metrics_file_text(*further: str) -> Column:
 
     The ``further`` columns are counts that follow under their own names.
     """
-    values = {name: F.col(column) for column, name, _ in REPORT_METRICS} | {name: F.zeroifnull(name) for name in further}
+    values = {name: F.col(column) for column, name, _ in REPORT_METRICS}
+    values |= {name: F.zeroifnull(name) for name in further}
     values["GC (%)"] = F.col("gc_pct").cast("decimal(5,2)")
     lines = [F.concat(F.lit(f"{name}\t"), value.cast("string")) for name, value in values.items()]
     return F.concat_ws("\n", F.concat(F.lit("Assembly\t"), "acc"), *lines, F.lit(""))

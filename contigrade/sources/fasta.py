@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from contigrade.functions.skew import BLOCK_LINES
 from contigrade.functions.text import BLANKS
 from contigrade.metering import on_the_meter
-from contigrade.scratch import new_work_folder
+from contigrade.scratch import new_work_folder, scratch_scope
 from contigrade.sources.genome_scan import scan_genome_files
 
 TILE_BP = 10_000
@@ -305,13 +305,13 @@ def ingest_fasta(
     Writes ``contigs`` (lengths and base counts) and ``warnings``, which names each file left out.
     """
     output_dir = output_dir or new_work_folder(spark, "fasta_ingest")
-    scan = scan_genome_files(spark, source_dir, FASTA_FILE, acc_pattern)
-    scan.warnings.write.text(f"{output_dir}/warnings")
-
-    contigs = (
-        fasta_records(scan.lines())
-        .where(F.col("length_bp") > 0)
-        .select("acc", "record_no", "seq_id", "description", "length_bp", *BASE_COUNTS)
-    )
-    contigs.write.parquet(f"{output_dir}/contigs")
+    with scratch_scope(spark):
+        scan = scan_genome_files(spark, source_dir, FASTA_FILE, acc_pattern)
+        scan.warnings.write.text(f"{output_dir}/warnings")
+        (
+            fasta_records(scan.lines())
+            .where(F.col("length_bp") > 0)
+            .select("acc", "record_no", "seq_id", "description", "length_bp", *BASE_COUNTS)
+            .write.parquet(f"{output_dir}/contigs")
+        )
     return spark.read.parquet(f"{output_dir}/contigs")

@@ -35,7 +35,9 @@ BUFFER_BYTES = 4 * 1024 * 1024
 GZIP_LEVEL = 6
 # A part is ``size`` bytes at ``draft_offset`` of a ``draft``. ``blocks`` has the block sizes of a gzipped one.
 STAGED_PARTS = "file_path string, part long, draft string, draft_offset long, size long, lines long, blocks binary"
-PLACED_PARTS = "file_path string, start long, size long, lines_before long, draft string, draft_offset long, whole string"
+PLACED_PARTS = (
+    "file_path string, start long, size long, lines_before long, draft string, draft_offset long, whole string"
+)
 
 
 def filesystem_address(spark: SparkSession, folder: str) -> tuple[str, str]:
@@ -171,20 +173,20 @@ def _join_parts(parts: DataFrame, filesystem: fs.FileSystem, root: str, staging:
             if file_path.endswith(".gz"):
                 index_blocks(its_parts, f"{target}.gzi")
 
-            whole, left_to_fill = f"{staging}/{uuid.uuid4().hex}", ""
+            whole, unfilled = f"{staging}/{uuid.uuid4().hex}", ""
             if len({part["draft"] for part in its_parts}) == 1:
                 _move_into_place(filesystem, its_parts[0]["draft"], target, size)
             elif writes_anywhere and size > RANGE_BYTES:
                 filesystem.open_output_stream(whole).close()
                 os.truncate(whole, size)
-                left_to_fill = whole
+                unfilled = whole
             else:
                 with filesystem.open_output_stream(whole) as stream:
                     for part in its_parts:
                         stream.writelines(read_bytes(filesystem, part["draft"], part["draft_offset"], part["size"]))
                 _move_into_place(filesystem, whole, target, size)
             for part, start, lines in zip(its_parts, starts, lines_before):
-                placed.append((file_path, start, part["size"], lines, part["draft"], part["draft_offset"], left_to_fill))
+                placed.append((file_path, start, part["size"], lines, part["draft"], part["draft_offset"], unfilled))
         yield from _as_batches(placed, PLACED_PARTS)
 
     measured, is_unfilled = Observation(), F.col("whole") != ""

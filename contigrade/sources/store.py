@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,21 +70,32 @@ class DataFolder:
 
     def __init__(self, spark: SparkSession, path: str, load_no: int | None = None):
         self.spark, self.path = spark, path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._filesystem = self._at("commits").getFileSystem(spark._jsc.hadoopConfiguration())
-        if load_no is None:
-            load_no = max((int(name[:-5]) for name in self._names_in("commits") if name.endswith(".json")), default=0)
-        self.load_no, self._loaded = load_no, {}
-        if load_no:
-            stream = self._filesystem.open(self._at(f"commits/{load_no:06}.json"))
+        self.load_no, self._loaded = self._last_load_no() if load_no is None else load_no, {}
+        if self.load_no:
+            stream = self._filesystem.open(self._record(self.load_no))
             try:
                 self._loaded = json.loads(stream.readAllBytes())
             finally:
                 stream.close()
 
-    def _at(self, relative_path: str):
+    def _at(self, relative_path: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{relative_path}")
 
+    def _record(self, load_no: int) -> JavaObject:
+        return self._at(f"commits/{load_no:06}.json")
+
+    def _last_load_no(self) -> int:
+        """Loads are numbered without gaps, so a few probes find the last one however many there are."""
+        last, step = 0, 1
+        while step:
+            if self._filesystem.exists(self._record(last + step)):
+                last, step = last + step, 2 * step
+            else:
+                step //= 2
+        return last
+
     def _names_in(self, folder: str) -> list[str]:
         if not self._filesystem.exists(self._at(folder)):
             return []
@@ -132,7 +144,8 @@ class DataFolder:
     def quarantine(self, name: str) -> DataFrame:
         """The lines of a table's files that were set aside: ``acc``, ``file_path``, ``line_text`` and ``reason``."""
         rows = self._stored_rows(name).where(F.col(f"{SET_ASIDE}.reason").isNotNull())
-        return rows.select("acc" if "acc" in rows.columns else F.lit(None).cast("string").alias("acc"), f"{SET_ASIDE}.*")
+        acc = "acc" if "acc" in rows.columns else F.lit(None).cast("string").alias("acc")
+        return rows.select(acc, f"{SET_ASIDE}.*")
 
     def catalog(self, name: str) -> DataFrame:
         """A row per loaded accession: its ``fingerprint``, ``rows``, source file, ``first_load`` and ``last_load``."""
@@ -156,7 +169,8 @@ class DataFolder:
     def derived_folder(self, name: str) -> str | None:
         """The folder that :meth:`Load.derive` handed out, unless there is none or its source has changed since."""
         entry = self._loaded.get(name)
-        return f"{self.path}/{entry['folder']}" if entry and entry["version"] == self._version(entry["source"]) else None
+        is_current = entry and entry["version"] == self._version(entry["source"])
+        return f"{self.path}/{entry['folder']}" if is_current else None
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier states of the tables need, or that killed loads left.
@@ -247,7 +261,8 @@ class Load(DataFolder):
 
         entries = (
             accessions.join(catalog.select("acc", "first_load"), "acc", "left")
-            .withColumns({"first_load": F.coalesce("first_load", F.lit(self.load_no)), "last_load": F.lit(self.load_no)})
+            .withColumn("last_load", F.lit(self.load_no))
+            .withColumn("first_load", F.coalesce("first_load", "last_load"))
             .unionByName(catalog.join(accessions, "acc", "left_anti"), allowMissingColumns=True)
         )
         own_bucket = bucket_of(F.col("acc"), F.col("buckets"))
@@ -271,7 +286,7 @@ class Load(DataFolder):
         self.replace_accessions(name, rows, accessions)
 
     def _commit(self) -> None:
-        draft, record = self._at(f"{self._own_folder}/commit"), self._at(f"commits/{self.load_no:06}.json")
+        draft, record = self._at(f"{self._own_folder}/commit"), self._record(self.load_no)
         stream = self._filesystem.create(draft)
         try:
             stream.write(json.dumps(self._loaded).encode())

@@ -13,6 +13,8 @@ from contigrade.sources.files import task_filesystem
 
 # After so many batches, the table is written out whole.
 BATCHES_PER_SNAPSHOT = 16
+# The name of a batch's or a snapshot's folder starts with the last batch that it holds.
+NUMBERED_FOLDER = r"(?:batch_id=|snapshot-)(\d+)"
 # RocksDB keeps a stream's state on disk instead of the heap, and uploads only what each batch has changed.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,10 +43,10 @@ class UpsertLog:
         """The folders that make up the table, and those that a snapshot has superseded."""
         entries = self._filesystem.get_file_info(fs.FileSelector(self._root, allow_not_found=True))
         names = [entry.base_name for entry in entries]
-        numbers = {name: int(found[1]) for name in names if (found := re.match(r"(?:batch_id=|snapshot-)(\d+)", name))}
+        numbers = {name: int(found[1]) for name in names if (found := re.match(NUMBERED_FOLDER, name))}
         snapshots = sorted((name for name in numbers if name.startswith("snapshot")), key=numbers.get, reverse=True)
-        complete = (name for name in snapshots if self._filesystem.get_file_info(f"{self._root}/{name}/_SUCCESS").is_file)
-        snapshot = next(complete, None)
+        marks = (self._filesystem.get_file_info(f"{self._root}/{name}/_SUCCESS") for name in snapshots)
+        snapshot = next((name for name, mark in zip(snapshots, marks) if mark.is_file), None)
         later = [name for name in numbers if name.startswith("batch_id") and numbers[name] > numbers.get(snapshot, -1)]
         live = [snapshot, *later] if snapshot else later
         return live, sorted(numbers.keys() - live)
@@ -56,7 +58,7 @@ class UpsertLog:
     def read(self) -> DataFrame:
         """The table as it is now."""
         folders = [f"{self.store_dir}/table/{name}" for name in self._folders()[0]]
-        batch_id = F.regexp_extract("_metadata.file_path", r"/(?:batch_id=|snapshot-)(\d+)[^/]*/[^/]*\z", 1).cast("long")
+        batch_id = F.regexp_extract("_metadata.file_path", rf"/{NUMBERED_FOLDER}[^/]*/[^/]*\z", 1).cast("long")
         return (
             self.stream.sparkSession.read.schema(self.stream.schema)
             .parquet(*folders)
@@ -75,7 +77,7 @@ class UpsertLog:
         return changed.sparkSession.read.schema(changed.schema).parquet(batch_dir)
 
     def catch_up(self, mode: str = "update", on_change: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Run the stream over all new input and return the table. Its state is in RocksDB, unless the session says."""
+        """Run the stream over all new input and return the table. A session may choose another state store."""
 
         def store(changed: DataFrame, batch_id: int) -> None:
             stored = self.append(changed, batch_id)

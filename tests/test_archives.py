@@ -72,7 +72,8 @@ def test_several_tasks_place_the_bytes_of_a_long_file(spark, tmp_path, monkeypat
 
     monkeypatch.setattr(files, "read_bytes", noted_read)
     if not mounted:
-        monkeypatch.setattr(files, "task_filesystem", lambda _, at: (fs.SubTreeFileSystem("/", fs.LocalFileSystem()), at))
+        unmounted = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+        monkeypatch.setattr(files, "task_filesystem", lambda _, folder: (unmounted, folder))
     write_genome(spark, tmp_path / "out", "g.fna")
 
     assert [path.read_bytes() for path in (tmp_path / "out").iterdir()] == [TEXT]

@@ -136,8 +136,8 @@ class TestGenomeFiles:
         source_dir = write_files(tmp_path / "in", {"a/g.fna": ">x\n" + ("ACGT" * 15 + "\n") * 1000, **copies})
 
         def fail_reads(attempts: int) -> None:
-            sources = {source_dir: Flaky(attempts)}
-            monkeypatch.setattr(genome_scan, "task_filesystem", lambda _, at: (sources.get(at, fs.LocalFileSystem()), at))
+            sources, local = {source_dir: Flaky(attempts)}, fs.LocalFileSystem()
+            monkeypatch.setattr(genome_scan, "task_filesystem", lambda _, folder: (sources.get(folder, local), folder))
 
         fail_reads(1)
         assert [row.length_bp for row in ingest_fasta(spark, source_dir, str(tmp_path / "out")).collect()] == [60_000]
@@ -263,11 +263,12 @@ def test_one_command_from_packages_to_scores_and_again_after_a_genome_changes(sp
     with zipfile.ZipFile(tmp_path / "mirror/GCA_4.1.zip", "w") as package:
         package.writestr("a.fna", f">s1\n{'A' * 600}\n")
         package.writestr("a.gff", annotation)
+    hit_columns = "marker_id\tseq_id\thit_start\thit_end\tscore\taligned_length"
     markers = "".join(f"{number}\tembryophyta_odb10\t1\t1\n" for number in range(3))
     files = {
         "list.tsv": "".join(f"S\tGCA_{name}.1\n" for name in (4, 1, 2, "broken")),
         "hits/markers.tsv": f"marker_id\tlineage\tscore_cutoff\tlength_cutoff\n{markers}",
-        "hits/marker_hits/GCA_4.1.tsv": "marker_id\tseq_id\thit_start\thit_end\tscore\taligned_length\n1\ts1\t1\t9\t5\t5\n",
+        "hits/marker_hits/GCA_4.1.tsv": f"{hit_columns}\n1\ts1\t1\t9\t5\t5\n",
         "hits/calls/GCA_4.1.tsv": "transcript_id\tcoding_score\ttransposon\nt\t0.9\tyes\n",
     }
     write_files(tmp_path, files)

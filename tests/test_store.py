@@ -72,7 +72,8 @@ def test_the_latest_manifest_entry_wins_even_if_it_repeats_an_earlier_one(spark,
         write_files(tmp_path, {"list.tsv": text})
         load_sources(spark, f"{tmp_path}/data", f"{tmp_path}/list.tsv")
     entries = manifest_entries(read_table(spark, f"{tmp_path}/data", "manifest_lines"))
-    assert entries.count() == 2 and dict(last_entries(entries).select("acc", "prefix").collect()) == {"a": "A", "b": "Own"}
+    assert entries.count() == 2
+    assert dict(last_entries(entries).select("acc", "prefix").collect()) == {"a": "A", "b": "Own"}
 
 
 def test_a_stopped_killed_or_overtaken_load_changes_nothing(spark, tmp_path):

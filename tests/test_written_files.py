@@ -89,7 +89,7 @@ class TestArchives:
 
         ready = [sample for sample in SAMPLES[1:] if sample[1] in originals["fasta_gz"]]
         assert sorted(row[:3] for row in rows) == sorted((*sample, kind) for sample in ready for kind in originals)
-        assert len(list(tmp_path.glob("archives/*/*"))) == len(rows)
+        assert len({str(path).removesuffix(".gzi") for path in tmp_path.glob("archives/*/*")}) == len(rows)
         for row in rows:
             lines = originals[row.file_kind].get(row.acc, [])
             checksums = [zlib.crc32(f"{place}:{line.strip(BLANKS)}".encode()) for place, line in enumerate(lines, 1)]
