@@ -238,16 +238,19 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, hasher: MinHasher) -> D
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several parties, with the blocks filled by the largest and by the strays outside it.
 
-    The members of one ``party`` needn't be compared with each other.
+    The members of one ``party`` needn't be compared with each other. The strays are copied to every block of the
+    largest, so the fewer they are, the finer it can be cut.
     """
+    stray_weight = F.sum("weight") - F.max("weight")
+    main_block_weight = F.least(F.greatest(stray_weight, F.lit(BLOCK_SHINGLES // 16)), F.lit(BLOCK_SHINGLES))
     return (
         members.groupBy("bucket", "party")
         .agg(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("weight", "party"))["party"].alias("main_party"),
-            F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("main_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("stray_blocks"),
+            F.ceil(F.max("weight") / main_block_weight).alias("main_blocks"),
+            F.ceil(stray_weight / BLOCK_SHINGLES).alias("stray_blocks"),
         )
         .where(F.col("stray_blocks") > 0)
     )
