@@ -239,20 +239,35 @@ def _pieces_outside(page: Page, pieces: Iterable[int], elements: set[int]) -> li
 
 def _site_parts(page: Page, filled: _Tally) -> set[int]:
     """The marked elements, except for those that turn out to be wrapped around the article."""
-    marked = {element for element, traits in enumerate(page.traits) if traits & MARKED}
-    unmarked = _Tally(page, _pieces_outside(page, filled.pieces, marked))
+    # Each piece belongs to the nearest marked element around it, or else to the page, which is element 0.
+    nearest = [0] * len(page.parents)
+    for element, parent in enumerate(page.parents):
+        nearest[element] = element if page.traits[element] & MARKED else nearest[parent]
+    own_weight, own_traits = Counter(), Counter()
+    for piece in filled.pieces:
+        own_weight[nearest[page.owners[piece]]] += page.weights[piece]
+        own_traits[nearest[page.owners[piece]]] |= filled.within[page.owners[piece]]
 
     def wraps_article(element: int) -> bool:
-        holds, traits = filled.holds[element], page.traits[element]
+        holds, traits, rivals = filled.holds[element], page.traits[element], own_traits[0] & (MAIN | ARTICLE | HEADING)
         if holds & MAIN or traits & APART:
             return bool(holds & MAIN)
-        if holds & ARTICLE and not unmarked.holds[0] & ARTICLE and (holds & TITLE or traits & (ARTICLE | FORM)):
+        is_headed = holds & TITLE or (traits & FORM and holds & HEADING and not rivals & (MAIN | ARTICLE))
+        if holds & ARTICLE and not rivals & ARTICLE and (is_headed or traits & (ARTICLE | FORM) or not rivals):
             return True
-        has_no_rival = holds & TITLE or traits & FORM or not unmarked.holds[0] & (HEADING | ARTICLE)
-        has_most_text = filled.weight[element] - filled.headings[element] > unmarked.weight[0]
-        return bool(has_no_rival and has_most_text and (holds & (PROSE | ARTICLE) or traits & (FORM | HINTED)))
+        has_most_text = filled.weight[element] - filled.headings[element] > own_weight[0]
+        could_be_story = holds & (PROSE | ARTICLE) or traits & (FORM | HINTED)
+        return bool(has_most_text and could_be_story and (is_headed or not rivals))
 
-    return set(itertools.filterfalse(wraps_article, marked))
+    # The likeliest go first, and outer ones before inner ones. A wrapper's text then counts as the page's own.
+    parts = set(nearest) - {0}
+    chances = {at: (filled.holds[at] & MAIN, filled.holds[at] & (TITLE | ARTICLE), filled.weight[at]) for at in parts}
+    for element in sorted(parts, key=lambda at: (chances[at], -at), reverse=True):
+        if nearest[page.parents[element]] not in parts and wraps_article(element):
+            parts.remove(element)
+            own_weight[0] += own_weight[element]
+            own_traits[0] |= own_traits[element]
+    return parts
 
 
 def _common_ancestor(page: Page, elements: set[int]) -> int:
@@ -267,9 +282,9 @@ def article_text(page: Page, template: Mapping[int, SlotUse]) -> tuple[str, bool
     """Join the blocks of a page's article, and tell whether the ``template``, given by its tokens, located it.
 
     The template's own text goes first. Of the slots, the *core* is the one that the host fills with most new text,
-    and those that it fills almost only with recycled text go too. The article is the ``article`` or ``main``
-    element around the core, or else the least element with the core and all prose. Within it, only menus and marked
-    parts of the site are left out, and no text is ever dropped for being short.
+    and those that it fills almost only with recycled text go too. The article is the outermost ``article`` or
+    ``main`` element around the core, or else the least element with the core and all prose. Within it, only menus
+    and marked parts of the site are left out, and no text is ever dropped for being short.
     """
     pieces = [piece for piece, place in enumerate(page.places) if page.tokens[place] not in template]
     filled = _Tally(page, pieces)
@@ -296,16 +311,13 @@ def article_text(page: Page, template: Mapping[int, SlotUse]) -> tuple[str, bool
     bulk = {core, *[slot for slot, _ in weights.most_common(1) if slot not in template]}
     story = [piece for piece in candidates if page.weights[piece] and page.slots[page.owners[piece]] not in rotating]
 
-    in_core = (piece for piece in story if page.slots[page.owners[piece]] == core)
-    article = page.owners[max(in_core, key=page.weights.__getitem__)]
-    if enclosing := rank(core)[0] & filled.within[article]:
-        while not page.traits[article] & enclosing:
-            article = page.parents[article]
+    owners, enclosing = {page.owners[piece] for piece in story}, rank(core)[0]
+    if enclosing:
+        article = _common_ancestor(page, {at for at in owners if page.slots[at] == core})
     else:
-        owners = {page.owners[piece] for piece in story}
         article = _common_ancestor(page, {at for at in owners if page.slots[at] in bulk or page.traits[at] & PROSE})
-        while not page.traits[article] & CONTAINER:
-            article = page.parents[article]
+    while not page.traits[article] & CONTAINER or filled.within[page.parents[article]] & enclosing:
+        article = page.parents[article]
 
     def is_left_out(element: int) -> bool:
         traits, weight = page.traits[element], filled.weight[element]
@@ -322,8 +334,11 @@ def article_text(page: Page, template: Mapping[int, SlotUse]) -> tuple[str, bool
         for piece in _pieces_outside(page, pieces, left_out)
         if piece not in elsewhere and page.slots[page.owners[piece]] not in rotating
     ]
-    if not filled.holds[article] & TITLE and not filled.within[page.owners[kept[0]]] & HEADING:
-        kept[:0] = [piece for piece in candidates if piece < kept[0] and page.traits[page.owners[piece]] & TITLE][-1:]
+    is_title = [bool(filled.within[owner] & TITLE and not filled.within[owner] & APART) for owner in page.owners]
+    if not any(is_title[piece] for piece in kept) and not filled.within[page.owners[kept[0]]] & HEADING:
+        # The headline may stand before the article, or in a header within it.
+        nearby = {*candidates, *(set(pieces) - elsewhere if article else ())}
+        kept[:0] = sorted(piece for piece in nearby if piece < kept[0] and is_title[piece])[-1:]
     return _joined(page, kept), core in template
 
 

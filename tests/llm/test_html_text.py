@@ -86,6 +86,11 @@ LONE_PAGES = {
     "<form><label>Search</label><main><p>Story<form>Rate it</form></main></form>": "Story",
     "<div class=sidebar-left><div role=main><p>Story</div><div>Other stories of the day</div></div>": "Story",
     f"<h1>Head</h1><div>By line</div><div><p>{sentence(2, 50)}</div>": f"Head\nBy line\n{sentence(2, 50)}",
+    '<div class="content-sidebar-wrap"><article><p>Story</article></div><div>A longer line elsewhere</div>': "Story",
+    "<form><div><h1>Head</h1><p>Story</div></form><div class=comments><p>A much longer comment</div>": "Head\nStory",
+    "<main><article><h1>One</h1></article><article><h1>Two</h1><p>More</article></main>": "One\nTwo\nMore",
+    "<article><p>Lead<article><p>A longer inner part</article><p>End</article>": "Lead\nA longer inner part\nEnd",
+    "<header><h1>Site</h1></header><div><header><h1>Head</h1></header><p>Story</div>": "Head\nStory",
     "<div>" * 5000 + f"<p>{sentence(3, 30_000)}": sentence(3, 30_000),
 }
 
@@ -106,6 +111,7 @@ TRICKY_LAYOUTS = [
     f'<form id="aspnetForm"><div><article>{STORY}</article></div></form><p>{{other}}',
     f"<form><nav>{{other}}</nav><div>{STORY}</div></form><div>Elsewhere</div>",
     f"<div class=masthead><h1>{{other}}</h1></div><div class=has-sidebar>{STORY}</div>",
+    f"<form><div class=sidebar><p>{{other}}</div><div>{STORY}<div class=comments><p>{{other}}</div></div></form>",
     f"<div id=content>{STORY}</div><div>{{other}}</div>",
     f"{STORY}<ul><li><a href=x>{{other}}</a></ul><div class=ad-slot>{{other}}</div>",
     '<article><h1>{head}</h1><section id="related-work"><p>{short}</section><p>{long}<h2 id="market-share">{end}</h2>',
