@@ -7,12 +7,12 @@ gathers a whole group in a task or lists all of its pairs.
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -33,15 +33,19 @@ BAND_ROWS = 6
 MISS_RATE = 2e-5
 # A pair goes on to the exact test unless its signatures fall this many standard deviations short of the threshold.
 SIGNATURE_MARGIN = 5.0
-# About how many shingles a task holds at once when it searches a bucket. Each document counts for some more.
+# The bins over which a set's shingles are spread to note only whether each bin's count is odd.
+PARITY_BINS = 1024
+# A bucket is searched in blocks of about so many shingles or documents, whichever is reached first.
 BLOCK_SHINGLES = 250_000
-DOCUMENT_WEIGHT = 250
+BLOCK_DOCUMENTS = 250
 # A bucket is crowded if the documents outside its largest component fill more blocks than this.
 CROWDED_BLOCKS = 2
 
 SKETCHES = pa.schema(
-    dict.fromkeys(["doc_id", "text_key", "n_shingles"], pa.int64()) | {"set_hash": pa.binary(), "minima": pa.binary()}
+    dict.fromkeys(["doc_id", "text_key", "n_shingles"], pa.int64())
+    | dict.fromkeys(["set_hash", "minima", "parities"], pa.binary())
 )
+CANDIDATES = pa.schema(dict.fromkeys(["tile", "doc_id", "label", "place"], pa.int64()) | {"partners": pa.binary()})
 SHINGLE_LISTS = pa.schema({"doc_id": pa.int64(), "label": pa.int64(), "shingles": pa.list_(pa.int64())})
 LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
 
@@ -185,54 +189,108 @@ class MinHasher:
         return (lowest ^ lowest >> 16).astype("<u2")
 
 
-def _search_tile(members: Iterator[tuple], hasher: MinHasher) -> Iterator[tuple[int, int]]:
-    """Compare each probing member of a tile with the held ones before it, and yield the links that join components.
+def set_parities(shingles: np.ndarray) -> bytes:
+    """A bit for each bin that holds an odd number of the shingles.
+
+    Shared shingles cancel out, so two sets differ in at least as many shingles as bits (Sandes et al., "Bitmap
+    filter: speeding up exact set similarity joins with bitwise operations", 2020).
+    """
+    counts = np.bincount(shingles.view(np.int64) % PARITY_BINS, minlength=PARITY_BINS)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
+def may_reach_threshold(others: np.ndarray, own: np.void, threshold_pct: int) -> np.ndarray:
+    """Whether the ``size`` and ``parities`` of each of the ``others`` still allow a link. No link is ever ruled out."""
+    differing_bits = np.bitwise_count(others["parities"] ^ own["parities"]).sum(axis=1, dtype=np.int64)
+    fewest_differing = np.maximum(differing_bits, np.abs(others["size"] - own["size"]))
+    return (100 + threshold_pct) * fewest_differing <= (100 - threshold_pct) * (others["size"] + own["size"])
+
+
+def _screen_tile(members: Iterator[tuple], hasher: MinHasher) -> Iterator[tuple]:
+    """Compare the signature of each probing member of a tile with the held ones before it, and yield ``CANDIDATES``.
 
     A pair is passed over if it is connected already, if it shares a band before ``band`` (it is then another
-    tile's), or if its signatures rule it out. All others are decided on their full sets.
+    tile's), or if its sizes, parities or minima rule it out. Only members of a remaining pair are yielded, and each
+    once: a held one with its ``place``, a probing one with a bit for the place of each of its ``partners``.
     """
-    held_sets = []
-    held_minima, held_labels = np.empty((16, hasher.size), np.uint16), np.empty(16, np.int64)
-    for _, band, label, is_held, probes, text in members:
-        shingles = shingle_set(text)
-        own_set, minima = set(shingles.tolist()), hasher.minima(shingles)
-        labels = held_labels[: len(held_sets)]
-        if probes:
-            agrees = held_minima[: len(held_sets)] == minima
-            met_before = agrees.reshape(-1, hasher.bands, BAND_ROWS)[:, :band].all(axis=2).any(axis=1)
-            for index in np.flatnonzero(~met_before & (agrees.sum(axis=1) >= hasher.min_agreeing)).tolist():
-                if labels[index] == label:
-                    continue
-                shared = len(own_set & held_sets[index])
-                if 100 * shared >= hasher.threshold_pct * (len(own_set) + len(held_sets[index]) - shared):
-                    yield label, int(labels[index])
-                    labels[labels == labels[index]] = label
+    fields = [("label", "i8"), ("size", "i8"), ("minima", "<u2", hasher.size), ("parities", "u8", PARITY_BINS // 64)]
+    held, waiting, needed = np.empty(2, np.dtype(fields, align=True)), [], set()
+    for tile, doc_id, band, label, is_held, probes, size, minima, parities in members:
+        place, partners = len(waiting), b""
+        if place == len(held):
+            held = np.concatenate([held, held])
+        held[place] = label, size, np.frombuffer(minima, "<u2"), np.frombuffer(parities, "u8")
+        if probes and place:
+            own, earlier = held[place], held[:place]
+            is_likely = (earlier["label"] != label) & may_reach_threshold(earlier, own, hasher.threshold_pct)
+            if is_likely.any():
+                agrees = earlier["minima"][is_likely] == own["minima"]
+                met_before = agrees.reshape(-1, hasher.bands, BAND_ROWS)[:, :band].all(axis=2).any(axis=1)
+                is_likely[np.flatnonzero(is_likely)] = ~met_before & (agrees.sum(axis=1) >= hasher.min_agreeing)
+            if is_likely.any():
+                partners = np.packbits(is_likely).tobytes()
+                needed.update(np.flatnonzero(is_likely).tolist())
         if is_held:
-            if len(held_sets) == len(held_labels):
-                held_minima, held_labels = np.vstack([held_minima] * 2), np.hstack([held_labels] * 2)
-            held_minima[len(held_sets)], held_labels[len(held_sets)] = minima, label
-            held_sets.append(own_set)
+            waiting.append((tile, doc_id, label, place, partners))
+        elif partners:
+            yield tile, doc_id, label, None, partners
+    yield from (row for place, row in enumerate(waiting) if row[-1] or place in needed)
+
+
+def _confirm_tile(candidates: Iterator[tuple], hasher: MinHasher) -> Iterator[tuple[int, int]]:
+    """Decide the pairs that :func:`_screen_tile` has left on their full sets, and yield those that join components."""
+    held_sets, labels = {}, np.zeros(0, np.int64)
+    for _, label, place, partners, text in candidates:
+        own_set = set(shingle_set(text).tolist())
+        for partner in np.flatnonzero(np.unpackbits(np.frombuffer(partners, np.uint8))).tolist():
+            if labels[partner] == label:
+                continue
+            shared = len(own_set & held_sets[partner])
+            if 100 * shared >= hasher.threshold_pct * (len(own_set) + len(held_sets[partner]) - shared):
+                yield label, int(labels[partner])
+                labels[labels == labels[partner]] = label
+        # A repeated row comes several times with the same place.
+        if place is not None and place not in held_sets:
+            held_sets[place], labels = own_set, np.append(labels, np.full(place + 1 - len(labels), label))
+
+
+def _tile(group: str, number: Column) -> Column:
+    """The tiles of one group have consecutive ids, so that a large group is dealt evenly to the partitions."""
+    return F.shiftright(F.xxhash64(group), 1) + number
+
+
+def _by_tile(rows: DataFrame, order: list, search: Callable, hasher: MinHasher, schema: pa.Schema) -> DataFrame:
+    """Hand the ``rows`` of each ``tile``, which is their first column, to ``search`` in the given order."""
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, members in itertools.groupby(iter_rows(batches), key=itemgetter(0)):
+            yield from search(members, hasher)
 
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.repartitionById(partitions, F.pmod("tile", F.lit(partitions)).cast("int"))
+        .sortWithinPartitions("tile", *order)
+        .mapInArrow(lambda batches: to_batches(search_all(batches), schema), from_arrow_schema(schema))
+    )
 
-def _confirmed_links(seats: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Bring the texts to their seats and search each tile, a tile being the documents that one task compares.
+
+def _candidates(seats: DataFrame, signatures: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Bring the signatures to their seats and screen each tile, a tile being the documents that one task compares.
 
     A seat has ``doc_id``, ``tile``, the ``band`` of its bucket, the ``label`` of the document's component so far,
     and whether it is ``held`` in memory, ``probes`` the held ones, or both. Those that only probe come last and
     stream past, so they may be any number.
     """
+    seat = ["tile", "doc_id", "band", "label", "held", "probes"]
+    signed = seats.select(*seat).join(signatures, "doc_id").select(*seat, "n_shingles", "minima", "parities")
+    return _by_tile(signed, ["probes", "doc_id"], _screen_tile, hasher, CANDIDATES)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for _, members in itertools.groupby(iter_rows(batches), key=itemgetter(0)):
-            yield from _search_tile(members, hasher)
 
-    return (
-        seats.join(texts, "doc_id")
-        .repartition(int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile")
-        .sortWithinPartitions("tile", "probes", "doc_id")
-        .select("tile", "band", "label", "held", "probes", "text")
-        .mapInArrow(lambda batches: to_batches(search(batches), LINKS), from_arrow_schema(LINKS))
-    )
+def _confirmed_links(seats: DataFrame, signatures: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Search the tiles by their signatures, and fetch a text only for the seats that are left with a partner."""
+    with_texts = salted_lookup(texts, _candidates(seats, signatures, hasher), ["doc_id"], salt_by="text")
+    candidates = with_texts.select("tile", "label", "place", "partners", "text")
+    return _by_tile(candidates, [F.col("place").asc_nulls_last()], _confirm_tile, hasher, LINKS)
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
@@ -245,7 +303,7 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     main_block_weight = F.least(F.greatest(stray_weight, F.lit(BLOCK_SHINGLES // 16)), F.lit(BLOCK_SHINGLES))
     return (
         members.groupBy("bucket", "party")
-        .agg(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
+        .agg(F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))).alias("weight"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("weight", "party"))["party"].alias("main_party"),
@@ -263,7 +321,7 @@ def _prefix_buckets(crowd: DataFrame, texts: DataFrame, threshold_pct: int) -> D
     from the rarest on. The first that two linked sets share lies so early in both that the rest can still make up
     their intersection, and earlier yet in the smaller set (Xiao et al., "Efficient similarity joins for near
     duplicate detection", 2008). The passage comes last, so it forms no bucket. Members that hold a bucket's shingle
-    too late to be the smaller set form one ``party``.
+    too late to be the smaller set form one ``party``, or leave if it is too late even for the shortest partner there.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -284,17 +342,24 @@ def _prefix_buckets(crowd: DataFrame, texts: DataFrame, threshold_pct: int) -> D
         salted_join(shingles, shingles.groupBy("bucket").count(), ["bucket"], "doc_id", LOOKUP_ROWS)
         .withColumn("left", size + 1 - F.row_number().over(from_rarest))
         .where((100 * F.col("left") >= threshold_pct * size) & (F.col("count") > 1))
-        .select("bucket", "doc_id", "n_shingles", "label", F.when(may_be_smaller, F.col("label")).alias("party"))
+        .withColumn("party", F.when(may_be_smaller, F.col("label")))
     )
-    # The shingles of one phrase have the same members, and one of them is enough.
+    # The shingles of one phrase have the same members, and the first of them is enough.
     distinct_buckets = (
-        prefixes.groupBy("bucket")
-        .agg(F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "doc_id", "party")) for seed in (1, 2)]).alias("members"))
-        .groupBy("members")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.lit(0).alias("band"))
+        prefixes.groupBy("count", "bucket")
+        .agg(
+            F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "doc_id", "party")) for seed in (1, 2)]).alias("members"),
+            F.min(F.when(F.col("party").isNotNull(), size)).alias("shortest"),
+        )
+        .groupBy("members", "shortest")
+        .agg(F.min(F.struct("count", "bucket"))["bucket"].alias("bucket"))
+        .select("bucket", "shortest", F.lit(0).alias("band"))
+    )
+    return (
+        salted_join(prefixes, distinct_buckets, ["bucket"], "doc_id", LOOKUP_ROWS)
+        .where((100 + threshold_pct) * F.col("left") >= threshold_pct * (size + F.col("shortest")))
+        .select("bucket", "band", "doc_id", "n_shingles", "label", "party")
     )
-    return salted_join(prefixes, distinct_buckets, ["bucket"], "doc_id", LOOKUP_ROWS)
 
 
 def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame:
@@ -304,8 +369,9 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
     Documents that agree in a band of their MinHash signatures share a bucket. Each is first compared with the
     bucket's leader alone, which connects most copies at linear cost. Buckets that still span several components
     are then searched in full, block against block. The members of crowded ones are first regrouped by their rarest
-    shingles, which is exact, so no bucket is capped and no link within one is lost. Every link is confirmed on the
-    full sets. A pair is only missed if it shares no band, at ``MISS_RATE`` or less.
+    shingles, which is exact, so no bucket is capped and no link within one is lost. Both searches compare
+    signatures; a text moves only to confirm, on the full sets, the pairs that these leave. A pair is only missed if
+    it shares no band, at ``MISS_RATE`` or less.
 
     Returns one row per id: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group) and
     ``kept``. A null or wordless text has no shingles and is linked with nothing. Rows without an id are left out.
@@ -322,7 +388,7 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
         for doc_id, text_key, text in iter_rows(batches):
             shingles = shingle_set(text)
             set_hash = xxh3_128_digest(shingles.tobytes())
-            yield doc_id, text_key, len(shingles), set_hash, hasher.minima(shingles).tobytes()
+            yield doc_id, text_key, len(shingles), set_hash, hasher.minima(shingles).tobytes(), set_parities(shingles)
 
     all_sketches = checkpointed(
         all_texts.mapInArrow(lambda batches: to_batches(sketch(batches), SKETCHES), from_arrow_schema(SKETCHES))
@@ -344,7 +410,7 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
     # Of the documents with one and the same set, only the first takes part in the search.
     distinct_sets = checkpointed(
         sketches.where(F.col("n_shingles") > 0)
-        .groupBy("set_hash", "n_shingles", "minima")
+        .groupBy("set_hash", "n_shingles", "minima", "parities")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
 
@@ -359,14 +425,14 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
         .where(F.col("bucket_size") > 1)
     )
     members = checkpointed(salted_join(banded, buckets, ["bucket"], "doc_id", LOOKUP_ROWS))
-    candidates = salted_lookup(all_texts, members.select("doc_id").distinct(), ["doc_id"], salt_by="text_key")
-    texts = checkpointed(one_text_per_id(candidates))
+    signatures = checkpointed(salted_lookup(distinct_sets, members.select("doc_id").distinct(), ["doc_id"], "set_hash"))
+    texts = checkpointed(one_text_per_id(salted_lookup(all_texts, signatures.select("doc_id"), ["doc_id"], "text_key")))
 
     # First pass. The followers of one leader are spread over the partitions, and the leader joins them in each.
     followers = (
         members.where(F.col("doc_id") != F.col("leader"))
         .select("doc_id", "leader")
-        .withColumn("tile", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.lit(partitions))))
+        .withColumn("tile", _tile("leader", F.pmod(F.xxhash64("doc_id"), F.lit(partitions))))
     )
     seats = (
         followers.select("tile", F.posexplode(F.array("leader", "doc_id")).alias("side", "doc_id"))
@@ -374,7 +440,7 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
         .withColumns({"held": F.col("side") == 0, "probes": F.col("side") == 1})
         .withColumns({"band": F.lit(0), "label": F.col("doc_id")})
     )
-    first_components = connected_components(_confirmed_links(seats, texts, hasher)).toDF("doc_id", "label")
+    first_components = connected_components(_confirmed_links(seats, signatures, texts, hasher)).toDF("doc_id", "label")
 
     # Second pass. Members of a bucket's largest component needn't meet each other, and the leader has met everyone.
     labelled = checkpointed(
@@ -403,15 +469,15 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
     block = F.when(is_stray, F.pmod(F.xxhash64("doc_id"), stray_blocks)).otherwise(
         stray_blocks + F.pmod(F.xxhash64("doc_id"), "main_blocks")
     )
-    last_partner = stray_blocks - 1 + F.when(is_stray, F.col("main_blocks")).otherwise(0)
+    last_partner, pair = stray_blocks - 1 + F.when(is_stray, F.col("main_blocks")).otherwise(0), ("block", "partner")
     seats = (
         salted_join(labelled, open_buckets, ["bucket"], "doc_id", LOOKUP_ROWS)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-        .withColumn("tile", F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
+        .withColumn("tile", _tile("bucket", F.least(*pair) + stray_blocks * F.greatest(*pair)))
         .withColumns({"held": F.col("block") <= F.col("partner"), "probes": F.col("block") >= F.col("partner")})
     )
-    merged = connected_components(_confirmed_links(seats, texts, hasher)).toDF("label", "merged_label")
+    merged = connected_components(_confirmed_links(seats, signatures, texts, hasher)).toDF("label", "merged_label")
 
     labelled_sets = distinct_sets.join(first_components, "doc_id", "left").select(
         "set_hash", "doc_id", "copies", F.coalesce("label", "doc_id").alias("label")
@@ -423,7 +489,7 @@ def find_near_copies(documents: DataFrame, threshold_pct: int = 80) -> DataFrame
         .select("set_hash", "component_id")
     )
     return (
-        salted_lookup(sketches.drop("minima"), components, ["set_hash"], salt_by="doc_id", how="left")
+        salted_lookup(sketches.drop("minima", "parities"), components, ["set_hash"], salt_by="doc_id", how="left")
         .groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min(F.least("component_id", "doc_id")).alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))

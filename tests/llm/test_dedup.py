@@ -65,6 +65,7 @@ class TestWithoutBroadcastsInTinyBlocks:
     def test_near_copies_match_comparing_all_pairs(self, spark, monkeypatch):
         """Many pairs lie close to the threshold, and in the chain only neighbours are linked."""
         monkeypatch.setattr(dedup, "BLOCK_SHINGLES", 4000)
+        monkeypatch.setattr(dedup, "BLOCK_DOCUMENTS", 12)
         rng = random.Random(3)
         base, long_text = words_of(prose(1, 75)), words_of(prose(2, 300))
         texts = [" ".join(long_text[start : start + 100]) for start in range(0, 90, 6)]
@@ -85,20 +86,50 @@ class TestWithoutBroadcastsInTinyBlocks:
 def test_documents_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
     """Any two share 71% of their shingles, so hundreds meet in a bucket. Five of them have a near copy."""
     monkeypatch.setattr(dedup, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(dedup, "BLOCK_DOCUMENTS", 5)
     passage = prose(4, 100)
     texts = {doc_id: " ".join([passage, *(f"w{doc_id}-{place}" for place in range(20))]) for doc_id in range(1000)}
     texts |= {1000 + doc_id: f"{texts[doc_id]} more" for doc_id in range(100, 105)}
-    seats_by_pass, confirm = [], dedup._confirmed_links
+    seats_by_pass, fetched, screen = [], set(), dedup._candidates
 
     def count_seats(seats, *arguments):
         seats_by_pass.append(seats.count())
-        return confirm(seats, *arguments)
+        candidates = screen(seats, *arguments)
+        fetched.update(row.doc_id for row in candidates.collect())
+        return candidates
 
-    monkeypatch.setattr(dedup, "_confirmed_links", count_seats)
+    monkeypatch.setattr(dedup, "_candidates", count_seats)
     found = dedup.find_near_copies(table_of(spark, list(texts.items())), threshold_pct=80).collect()
 
     assert {row.doc_id: row.component_id for row in found} == {doc_id: doc_id % 1000 for doc_id in texts}
     assert seats_by_pass[1] < len(texts)
+    assert {doc_id for doc_id in texts if 100 <= doc_id % 1000 < 105} <= fetched and len(fetched) < len(texts) / 20
+
+
+def test_sizes_and_parities_rule_out_no_link_but_most_near_misses():
+    rng, near_misses = np.random.default_rng(8), []
+    kind = np.dtype([("size", "i8"), ("parities", "u8", dedup.PARITY_BINS // 64)])
+    for size in [1, 2, 17, 20, 5000, 50_000, *rng.integers(20, 600, 600)]:
+        shingles = rng.integers(2**64, size=size, dtype=np.uint64)
+        only_here, only_there = rng.integers(size * 0.2 + 1, size=2)
+        sets = [shingles[only_there:], shingles[: size - only_here]]
+        both = np.array([(len(one), np.frombuffer(dedup.set_parities(one), "u8")) for one in sets], kind)
+        (allowed,), shared = dedup.may_reach_threshold(both[:1], both[1], 85), size - only_here - only_there
+        assert allowed or 100 * shared < 85 * size
+        if 100 * shared < 82 * size:
+            near_misses.append(allowed)
+    assert len(near_misses) > 200 and np.mean(near_misses) < 0.02
+
+
+def test_members_leave_a_prefix_bucket_that_has_no_partner_short_enough(spark):
+    """All share 90 shingles. With 14 of its own, a text is linked with the bare passage but with no longer one."""
+    passage = [f"s{number}" for number in range(94)]
+    own_words = {0: ["a"] * 5 + ["b"], 1: ["a"] * 5 + ["c"], 2: [f"o{number}" for number in range(14)], 3: []}
+    rows = [(doc_id, " ".join(passage + own).encode()) for doc_id, own in own_words.items()]
+    for count, expected in ((3, {0, 1}), (4, {0, 1, 2, 3})):
+        crowd = spark.range(count).select(F.col("id").alias("doc_id"), F.col("id").alias("label"))
+        members = dedup._prefix_buckets(crowd, spark.createDataFrame(rows, "doc_id long, text binary"), 85)
+        assert {row.doc_id for row in members.collect()} == expected
 
 
 def test_a_pair_exactly_at_the_threshold_is_not_ruled_out(spark):
@@ -117,6 +148,7 @@ def test_a_pair_exactly_at_the_threshold_is_not_ruled_out(spark):
 def test_form_letters_equal_all_pairs_and_take_seats_in_proportion(spark, monkeypatch):
     """A letter is a shared passage of 100 words with three slots, each filled from 30 stock phrases."""
     monkeypatch.setattr(dedup, "BLOCK_SHINGLES", 25_000)
+    monkeypatch.setattr(dedup, "BLOCK_DOCUMENTS", 68)
     rng, passage = random.Random(11), [f"p{number}" for number in range(100)]
 
     def letter() -> str:
