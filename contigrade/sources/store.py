@@ -12,7 +12,7 @@ a few accessions opens only their partitions, and telling what has changed reads
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
@@ -65,6 +65,12 @@ def row_fingerprint(row_hash: Column) -> Column:
     return F.concat_ws("-", F.count(row_hash), F.hex(F.bit_xor(row_hash)), F.hex(F.sum(F.shiftright(row_hash, 36))))
 
 
+def _described(rows: DataFrame) -> DataFrame:
+    """Each ``acc`` with the ``fingerprint`` and the number of its ``rows``."""
+    fingerprint = row_fingerprint(F.xxhash64(*rows.columns)).alias("fingerprint")
+    return rows.groupBy("acc").agg(fingerprint, F.count("*").alias("rows"))
+
+
 class DataFolder:
     """The tables of a data folder as they stood after the load ``load_no``, by default the last."""
 
@@ -172,6 +178,12 @@ class DataFolder:
         is_current = entry and entry["version"] == self._version(entry["source"])
         return f"{self.path}/{entry['folder']}" if is_current else None
 
+    def derived_segments(self, name: str) -> list[str]:
+        """All folders of a derived item, oldest first, whether or not its source has changed since."""
+        entry = self._loaded.get(name, {})
+        folders = [*entry["earlier"], entry["folder"]] if "earlier" in entry else []
+        return [f"{self.path}/{folder}" for folder in folders]
+
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier states of the tables need, or that killed loads left.
 
@@ -179,6 +191,7 @@ class DataFolder:
         """
         needed = {table.get("catalog") or table["folder"] for table in self._loaded.values()}
         needed.update(partition.path for name in self._loaded for partition in self._partitions(name))
+        needed.update(folder for entry in self._loaded.values() for folder in entry.get("earlier", ()))
         parents = {path.rsplit("/", depth)[0] for path in needed for depth in range(1, path.count("/") + 1)}
 
         def below(folder: str) -> Iterator[str]:
@@ -212,10 +225,14 @@ class Load(DataFolder):
         rows.write.parquet(f"{self.path}/{folder}")
         self._loaded[name] = {"schema": rows.schema.toNullable().toDDL(), "folder": folder}
 
-    def derive(self, name: str, source: str) -> str:
-        """Hand out a folder to fill with something made from the table ``source``, such as an index."""
-        self._loaded[name] = {"folder": self._new_folder(name), "source": source, "version": self._version(source)}
-        return f"{self.path}/{self._loaded[name]['folder']}"
+    def derive(self, name: str, source: str, keep: Sequence[str] = ()) -> str:
+        """Hand out a folder to fill with something made from the table ``source``, such as an index.
+
+        It replaces the item's :meth:`derived_segments`, except for those to ``keep``, which it adds to.
+        """
+        folder, earlier = self._new_folder(name), [segment.removeprefix(f"{self.path}/") for segment in keep]
+        self._loaded[name] = {"folder": folder, "earlier": earlier, "source": source, "version": self._version(source)}
+        return f"{self.path}/{folder}"
 
     def new_or_changed(self, name: str, offered: DataFrame) -> DataFrame:
         """The ``offered`` accessions that the table doesn't hold with the same ``fingerprint``."""
@@ -276,11 +293,20 @@ class Load(DataFolder):
         partitions = sorted(filled.groupBy("folder", "buckets", own_bucket).agg(F.sum("rows")).collect())
         self._loaded[name] = {"schema": schema, "catalog": catalog_folder, "partitions": partitions}
 
+    def update_accessions(self, name: str, rows: DataFrame) -> None:
+        """Replace the accessions whose ``rows`` differ from those last stored this way, and add the new ones.
+
+        This is the load for rows that are in a table already, and not in files. ``rows`` is read twice.
+        """
+        changed = self.new_or_changed(name, _described(rows))
+        due = salted_lookup(rows, changed.select("acc"), ["acc"], row_salt(rows))
+        order = [F.col("acc"), *[F.col("line_no")] * ("line_no" in rows.columns)]
+        self.replace_accessions(name, due.repartitionByRange(bucket_of(F.col("acc")), *order), changed)
+
     def _add_catalog(self, name: str, like: DataFrame) -> None:
         """Take over the accessions of a plain table, which the loaded one is about to hide."""
         rows = like.limit(0).unionByName(self._stored_rows(name), allowMissingColumns=True).select(*like.columns)
-        fingerprint = row_fingerprint(F.xxhash64(*rows.columns)).alias("fingerprint")
-        accessions = checkpointed(rows.groupBy("acc").agg(fingerprint, F.count("*").alias("rows")))
+        accessions = checkpointed(_described(rows))
         self.replace_table(name, self.catalog(name))
         self._loaded[name] = {"catalog": self._loaded[name]["folder"], "schema": rows.schema.toNullable().toDDL()}
         self.replace_accessions(name, rows, accessions)
