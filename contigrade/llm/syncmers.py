@@ -12,7 +12,7 @@ Everything is worked out within a row, in time that is linear in the length of i
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # Thai and Lao, kana, and the common Chinese characters: scripts that leave no space between words.
@@ -193,62 +193,28 @@ def fingerprint_documents(documents: DataFrame, syncmers: ClosedSyncmers = Close
     return anchored.withColumn("fingerprint", syncmers.as_text(F.col("anchors")))
 
 
-def _in_id_ranges(documents: DataFrame) -> DataFrame:
-    """Deal the rows out to blocks by ranges of their ``rank``, and each block's top row to the next block too.
+def compare_revisions(
+    documents: DataFrame, order: WindowSpec, syncmers: ClosedSyncmers = ClosedSyncmers()
+) -> DataFrame:
+    """Tell how much of each ``text`` survives in its ``revised`` text, and in the text of the next row in ``order``.
 
-    That copy, the ``guest``, follows the block's own rows in falling order. The last block's top row goes to the first.
+    Adds ``fingerprint`` and ``revised_fingerprint``, and the likeness of the first to the second (``near_revised``)
+    and to the next row's (``near_next``, 0 if there is none). Columns of these names are replaced and others are kept.
+    A text is fingerprinted once, though it is compared three times. One task takes a partition of ``order``, so choose
+    small ones, such as the crawls of one address; rows that tie in it follow each other in any order. Null texts count
+    as empty, every row gives one row, and a very long text costs what it does in :func:`fingerprint_documents`.
     """
-    spark = documents.sparkSession
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    ranges = documents.select("rank").repartitionByRange(blocks, "rank").groupBy(F.spark_partition_id())
-    tops = sorted(top for _, top in ranges.agg(F.max("rank")).collect()) or [0]
-    top_of_block, rank = F.split(F.lit(",".join(map(str, tops))), ",").cast("array<long>"), F.col("rank")
-
-    # A binary search counts the blocks that end below the row.
-    steps = F.lit([2**power for power in reversed(range(len(tops).bit_length()))])
-    own_block = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(top_of_block, below + step - 1) < rank, below + step).otherwise(below),
-    )
-    is_top = rank == top_of_block[F.col("block")]
+    own, revised, following = map(F.col, ["_anchors", "_revised_anchors", "_next_anchors"])
+    compared = {
+        "fingerprint": syncmers.as_text(own),
+        "revised_fingerprint": syncmers.as_text(revised),
+        "near_revised": syncmers.likeness(own, revised),
+        "near_next": syncmers.likeness(own, following),
+    }
     return (
-        documents.withColumn("block", own_block)
-        .withColumn("guest", F.explode(F.sequence(F.lit(0), is_top.cast("int"))))
-        .withColumn("block", (F.col("block") + F.col("guest")) % len(tops))
-        .repartitionById(len(tops), "block")
-    )
-
-
-def edit_likeness(spark: SparkSession, data_dir: str, syncmers: ClosedSyncmers = ClosedSyncmers()) -> DataFrame:
-    """Show how well fingerprints tell a half-rewritten text from another one, for all ``documents``.
-
-    A document's edited text has its last half, rounded down, replaced by as much of the start of the next document.
-    That is the one with the next smaller id, and after the smallest the greatest. Rows without an id come last, and
-    rows with the same id follow each other in the order of their texts' hashes. Returns both fingerprints, and the
-    likeness to the edited text (``near_edited``) and to the next document (``near_next``). Texts are shuffled once.
-    """
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select(
-        "doc_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("rank"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    order = ["guest", F.col("rank").desc(), "text_hash"]
-    in_block = Window.partitionBy("block").orderBy(*order)
-    half, anchors = F.shiftright("n_chars", 1), F.col("anchors")
-    edited = F.concat(F.left("text", F.col("n_chars") - half), F.left(F.lead("text").over(in_block), half))
-    return (
-        _in_id_ranges(documents.withColumn("text_hash", F.xxhash64("text")))
-        .sortWithinPartitions("block", *order)
-        .withColumns({"n_chars": F.length("text"), "anchors": syncmers.anchors(F.col("text"))})
-        .withColumns({"edited": edited, "next_anchors": F.lead(anchors).over(in_block)})
-        .where(F.col("guest") == 0)
-        .withColumn("edited_anchors", syncmers.anchors(F.col("edited")))
-        .select(
-            "doc_id",
-            F.col("n_chars").cast("long"),
-            F.sha2("edited", 256).alias("edited_sha256"),
-            syncmers.as_text(anchors).alias("fingerprint"),
-            syncmers.as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
-            syncmers.likeness(anchors, F.col("edited_anchors")).alias("near_edited"),
-            syncmers.likeness(anchors, F.col("next_anchors")).alias("near_next"),
-        )
+        documents.withColumn("_anchors", syncmers.anchors(F.col("text")))
+        .withColumn("_next_anchors", F.lead(own).over(order))
+        .withColumn("_revised_anchors", syncmers.anchors(F.col("revised")))
+        .withColumns(compared)
+        .drop("_anchors", "_revised_anchors", "_next_anchors")
     )

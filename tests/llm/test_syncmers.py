@@ -1,15 +1,15 @@
 """Closed syncmers, against a plain loop over hashes that Spark supplies one substring at a time."""
 
-import hashlib
 import random
 import re
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from contigrade.llm.syncmers import ClosedSyncmers, edit_likeness, fingerprint_documents
+from contigrade.llm.syncmers import ClosedSyncmers, compare_revisions, fingerprint_documents
 from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table_of, words_of
 
 OF_WORDS, OF_CHARACTERS = ClosedSyncmers(), ClosedSyncmers(24, 7, single=r"\S")
@@ -83,26 +83,27 @@ def test_a_shared_passage_is_located_whatever_surrounds_it(spark):
             assert 0 <= row.start + row.size - start - length < k - s
 
 
-@pytest.mark.parametrize("size", [0, 1, 60])
-def test_the_job_edits_each_text_with_the_next_and_compares_them(spark, tmp_path, size):
-    more = [((-1) ** seed * (2**62 + seed), prose(seed % 30, 50) * (1 + seed % 3), "a") for seed in range(46)]
-    rows = (more + ODD_ROWS)[:size]
-    table_of(spark, rows).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0]), reverse=True)
-    texts = [text or "" for _, text, _ in ordered]
-    nexts = texts[1:] + texts[:1]
-    edits = [text[: len(text) - len(text) // 2] + after[: len(text) // 2] for text, after in zip(texts, nexts)]
-    anchors = brute_force_anchors(spark, {"", *texts, *edits})
-    expected = [
-        (row[0], len(text), hashlib.sha256(edit.encode()).hexdigest(), anchors[text], anchors[edit])
-        + tuple(brute_force_likeness(anchors[text], anchors[other]) for other in (edit, after))
-        for row, text, edit, after in zip(ordered, texts, edits, nexts)
-    ]
+@pytest.mark.parametrize("size", [0, 20])
+def test_texts_are_compared_with_their_revisions_and_the_next_of_their_source(spark, size):
+    rows = ([(100 + words, prose(7, words), "c") for words in (30, 60, 60, 90)] + ODD_ROWS)[:size]
+    documents = table_of(spark, rows).withColumns({"revised": F.substring("text", 40, 300), "near_next": F.lit("mine")})
+    anchors = brute_force_anchors(spark, {"", *(part for _, text, _ in rows if text for part in (text, text[39:339]))})
+
+    expected = []
+    for source in {source for *_, source in rows}:
+        ordered = sorted((row for row in rows if row[2] == source), key=lambda row: (row[0] is not None, row[0]))
+        texts = [text or "" for _, text, _ in ordered]
+        for row, text, after in zip(ordered, texts, [*texts[1:], None]):
+            own, revised = anchors[text], anchors[text[39:339]]
+            near_next = 0.0 if after is None else brute_force_likeness(own, anchors[after])
+            expected.append((row[0], own, revised, brute_force_likeness(own, revised), near_next, "extra"))
 
-    result = edit_likeness(spark, str(tmp_path))
+    result = compare_revisions(documents, Window.partitionBy("source").orderBy("doc_id"))
 
-    found = [(*row[:3], parsed(row[3]), parsed(row[4]), *row[5:]) for row in result.collect()]
+    found = [
+        (row.doc_id, parsed(row.fingerprint), parsed(row.revised_fingerprint), row.near_revised, row.near_next, row.row)
+        for row in result.collect()
+    ]
     assert in_any_order(found) == in_any_order(expected)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
-    assert ("SinglePartition" in plan) == (size <= 1)
+    assert not any(word in plan for word in ("Python", "Pandas", "ArrowEval"))
