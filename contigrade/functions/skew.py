@@ -6,11 +6,11 @@ would hand all of them to one task, so each algorithm here cuts the key's rows i
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.bloom import bloom_capacity, screen_by_keys
-from contigrade.scratch import checkpointed
+from contigrade.scratch import checkpointed, checkpointed_with
 
 # Lines of one file, and positions of one sequence, that make up a block.
 BLOCK_LINES = 8192
@@ -112,21 +112,35 @@ def salted_join(
     )
 
 
+def row_bytes(*columns: str) -> Column:
+    """The size of a row's ``columns``, as it counts towards the broadcast limit."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
+
+
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str | Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: str | Column,
+    how: str = "inner",
+    at_most_bytes: int | None = None,
 ) -> DataFrame:
     """Match many ``rows`` per key with the few rows that ``lookup`` has for it.
 
     Lookup tables grow with the data, so this one is measured while it is computed. If it is small it is
     broadcast, and ``rows`` isn't shuffled at all. If not, a Bloom filter of its keys picks the rows that may match,
     and only those meet it in a :func:`salted_join`. With more keys than the filter can tell apart, all rows do.
+
+    For a part of a stored table whose :func:`row_bytes` have been summed, pass that sum as ``at_most_bytes``. If
+    even the whole is small, the part isn't measured again.
     """
-    measured = Observation()
-    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
-    lookup = checkpointed(lookup.observe(measured, size.alias("bytes"), F.count("*").alias("rows")))
-    if measured.get["bytes"] <= BROADCAST_LIMIT_BYTES:
+    if at_most_bytes is not None and at_most_bytes <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    size = F.zeroifnull(F.sum(row_bytes(*lookup.columns)))
+    lookup, measured = checkpointed_with(lookup, bytes=size, keys=F.count("*"))
+    if measured["bytes"] <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if measured.get["rows"] > bloom_capacity():
+    if measured["keys"] > bloom_capacity():
         return salted_join(rows, lookup, keys, salt_by, LOOKUP_ROWS, how)
 
     candidates, unmatched = screen_by_keys(rows, lookup, keys)
@@ -137,3 +151,10 @@ def salted_lookup(
         return joined.where(F.col("_found").isNull()).drop("_found").unionByName(unmatched)
     joined = salted_join(candidates, lookup, keys, salt_by, LOOKUP_ROWS, how)
     return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
+
+
+def rows_among(rows: DataFrame, wanted: DataFrame, salt_by: str | Column, at_most_bytes: int) -> DataFrame:
+    """The ``rows`` whose keys occur in ``wanted``, however often. The arguments are as in :func:`salted_lookup`."""
+    if at_most_bytes <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return salted_lookup(rows, wanted.distinct(), wanted.columns, salt_by)

@@ -209,7 +209,7 @@ def annotation_statistics(
             .groupBy("acc")
             .agg(F.count("*").alias("genes"), F.avg(F.col("end") - F.col("start") + 1).alias("mean_gene_bp"))
         )
-        statistics = statistics.join(genes, "acc", "left").fillna({"genes": 0})
+        statistics = statistics.join(genes.hint("merge"), "acc", "left").fillna({"genes": 0})
         headings["genes"] = "Gene_Models (N)"
         headings["transcripts"] = "Transcript_Models (N)"
         headings["mean_gene_bp"] = "Mean Gene Length (bp)"
@@ -238,7 +238,7 @@ def annotation_statistics(
             score_lines.append(F.max(F.when(F.col("lineage") == lineage, score_line())).alias(f"{label}_scores"))
             headings[f"{label}_scores"] = f"Annotation_BUSCO_{lineage}"
         scores = annotated_scores(gff_lines, tables["markers"], tables["marker_hits"], lineages)
-        statistics = statistics.join(scores.groupBy("acc").agg(*score_lines), "acc", "left")
+        statistics = statistics.join(scores.groupBy("acc").agg(*score_lines).hint("merge"), "acc", "left")
 
     if "coding" in analyses:
         is_coding = (F.col("coding_score") >= MIN_CODING_SCORE) & ~F.isnan("coding_score")
@@ -291,7 +291,7 @@ def annotation_statistics(
     row = F.array_join(F.array(*cells), "\t", null_replacement="NA")
     file_text = F.concat(F.lit("\t".join(headings.values()) + "\n"), row, F.lit("\n"))
     return (
-        statistics.join(transcript_figures, "acc", "left")
+        statistics.join(transcript_figures.hint("merge"), "acc", "left")
         .fillna(0, subset=counts)
         .select(*headings, file_text.alias("file_text"))
     )

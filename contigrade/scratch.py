@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # The scratch folders made so far in the innermost open scope.
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
@@ -63,6 +63,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`checkpointed`, along with ``aggregates`` of all rows, which are taken in the same pass."""
+    measured = Observation()
+    stored = checkpointed(rows.observe(measured, *[figure.alias(name) for name, figure in aggregates.items()]))
+    return stored, measured.get
+
+
 def as_table(rows: DataFrame, name: str) -> DataFrame:
     """Like :func:`checkpointed`, but as compressed Parquet: for bulky rows, or where readers need few columns."""
     folder = new_work_folder(rows.sparkSession, name)

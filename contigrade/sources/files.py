@@ -10,7 +10,7 @@ import codecs
 import itertools
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from operator import itemgetter
 
@@ -325,8 +325,11 @@ def read_small_files(files: DataFrame, folder: str, only: Column | None = None,
     return files.withColumn("file_text", file_text.asNondeterministic()(wanted))
 
 
-def file_states(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``size_bytes`` and ``modified_ns`` of each ``file_path`` below ``folder``, null where there is none."""
+def file_states(files: DataFrame, folder: str, spread_by: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Add the ``size_bytes`` and ``modified_ns`` of each ``file_path`` below ``folder``, null where there is none.
+
+    The rows are dealt out to all cores by the columns ``spread_by``, and stay so.
+    """
     spark = files.sparkSession
     filesystem, root = task_filesystem(spark, folder)
     state_type = pa.struct({"size_bytes": pa.int64(), "modified_ns": pa.int64()})
@@ -336,7 +339,7 @@ def file_states(files: DataFrame, folder: str) -> DataFrame:
         found = filesystem.get_file_info([f"{root}/{file_path}" for file_path in file_paths.to_pylist()])
         return pa.array([(file.size, file.mtime_ns) if file.is_file else None for file in found], state_type)
 
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    spread = files.repartition(spark.sparkContext.defaultParallelism, *spread_by)
     return spread.withColumn("_state", state.asNondeterministic()("file_path")).select(*files.columns, "_state.*")
 
 
