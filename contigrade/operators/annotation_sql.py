@@ -1,6 +1,6 @@
 """The jobs on annotations, proteins and markers restated in plain DuckDB SQL, which the tests compare Spark against."""
 
-from contigrade.sources.sources_sql import FASTA, GFF, LINEAGES, MANIFEST, other_strand
+from contigrade.sources.sources_sql import FASTA, GFF, LINEAGES, MANIFEST, letters, other_strand
 
 # An intron starts after an exon's end that no exon continues, and stops before the next exon's start.
 INTRONS = """
@@ -298,6 +298,24 @@ SELECT s.*, CASE strand WHEN '-' THEN {other_strand("c.bases[start_pos:end_pos]"
 FROM stretches s JOIN named_contigs c ON c.acc = s.acc AND c.seqid = s.seq_id
 WHERE start_pos >= 1 AND end_pos <= length_bp"""
 
+GENE_FLANKS_SQL = f"""
+WITH {FASTA}, {GFF},
+stranded AS (SELECT acc, id, seqid, lo, hi, CASE strand WHEN '-' THEN '-' ELSE '+' END AS strand FROM genes),
+flanks AS (
+    SELECT acc, id, seqid, strand, strand = '+' AS is_upstream, lo - 300 AS first_pos, lo - 1 AS last_pos FROM stranded
+    UNION ALL SELECT acc, id, seqid, strand, strand = '-', hi + 1, hi + 300 FROM stranded),
+cuts AS (
+    SELECT *, CASE WHEN last_pos >= 1 AND first_pos <= length_bp
+        THEN bases[greatest(first_pos, 1):least(last_pos, length_bp)] END AS cut
+    FROM flanks LEFT JOIN named_contigs USING (acc, seqid))
+SELECT acc, id AS gene_id, CASE WHEN is_upstream THEN 'upstream' ELSE 'downstream' END AS side,
+    CASE WHEN bases IS NULL THEN 'unplaced' WHEN coalesce(length(cut), 0) < 300 THEN 'contig_end'
+        WHEN contains(cut, 'N') THEN 'gap' ELSE 'whole' END AS state,
+    seqid AS seq_id, CASE WHEN cut IS NOT NULL THEN greatest(first_pos, 1) END AS start_pos,
+    start_pos + length(cut) - 1 AS end_pos, strand, coalesce(length(cut), 0) AS length_bp,
+    coalesce({letters("cut", "GC")}, 0) AS gc_bases, coalesce({letters("cut", "N")}, 0) AS n_bases
+FROM cuts"""
+
 ANNOTATION_TRANSFER_SQL = rf"""
 WITH {FASTA}, {GFF},
 stems AS (

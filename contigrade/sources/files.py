@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contigrade.functions.skew import running_aggregate
+from contigrade.functions.text import percent_decoded
 from contigrade.metering import on_the_meter
 from contigrade.scratch import checkpointed
 from contigrade.sources.bgzf import Inflater, index_entries, write_blocks, write_index
@@ -387,15 +388,27 @@ def list_files(spark: SparkSession, folder: str, subfolders: list[str], spread_l
     return entries.where(~F.col("is_folder")).drop("is_folder").withColumn("incomplete", F.lit(False))
 
 
+def _in_file_order(texts: DataFrame, **keys: Column) -> DataFrame:
+    """Number what Spark's text reader has read, from 1 for each of the ``keys``."""
+    lines = texts.select(
+        *[key.alias(name) for name, key in keys.items()],
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("scan_order"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = running_aggregate(checkpointed(lines), list(keys), F.col("split"), ["scan_order"], {"line_no": F.lit(1)})
+    return numbered.select(*keys, "line_no", "line_text")
+
+
 def read_text_file(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
     """Read one text file with Spark's own reader, as ``line_no`` (from 1) and ``line_text``."""
-    lines = spark.read.text(path, lineSep=line_separator).select(
-        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("scan_order"), "value"
-    )
-    numbered = running_aggregate(
-        checkpointed(lines), keys=[], block=F.col("split"), order=["scan_order"], values={"line_no": F.lit(1)}
-    )
-    return numbered.select("line_no", F.col("value").alias("line_text"))
+    return _in_file_order(spark.read.text(path, lineSep=line_separator))
+
+
+def read_text_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
+    """Likewise read the files of a folder whose names match a glob pattern, each with its ``file_name``."""
+    file_name = percent_decoded(F.regexp_extract("_metadata.file_path", r"([^/]+)\z", 1))
+    return _in_file_order(spark.read.text(path, pathGlobFilter=name_pattern), file_name=file_name)
 
 
 def split_lines(chunks: Iterable[bytes], starts_file: bool) -> Iterator[pa.StringArray]:

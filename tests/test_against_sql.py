@@ -14,6 +14,7 @@ from contigrade.operators import (
     genome_files,
     proteins,
     ranking,
+    regions,
     reports,
     reports_sql,
     sequence_sql,
@@ -64,6 +65,7 @@ SQL_OF_JOB = {
     annotation.feature_coverage: annotation_sql.FEATURE_COVERAGE_SQL,
     annotation.feature_roots: annotation_sql.FEATURE_ROOTS_SQL,
     transfer.annotation_transfer: annotation_sql.ANNOTATION_TRANSFER_SQL,
+    regions.gene_flanks: annotation_sql.GENE_FLANKS_SQL,
     proteins.protein_extraction: annotation_sql.PROTEIN_EXTRACTION_SQL,
     proteins.coding_model_completeness: annotation_sql.CODING_MODEL_COMPLETENESS_SQL,
     proteins.splice_site_counts: annotation_sql.SPLICE_SITE_COUNTS_SQL,
