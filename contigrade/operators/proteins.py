@@ -237,7 +237,8 @@ def annotation_statistics(
         for lineage, label in lineage_labels(lineages).items():
             score_lines.append(F.max(F.when(F.col("lineage") == lineage, score_line())).alias(f"{label}_scores"))
             headings[f"{label}_scores"] = f"Annotation_BUSCO_{lineage}"
-        scores = annotated_scores(gff_lines, tables["markers"], tables["marker_hits"], lineages)
+        accessions = annotations.select("acc")
+        scores = annotated_scores(accessions, gff_lines, tables["markers"], tables["marker_hits"], lineages)
         statistics = statistics.join(scores.groupBy("acc").agg(*score_lines).hint("merge"), "acc", "left")
 
     if "coding" in analyses:

@@ -16,7 +16,7 @@ from contigrade.functions.graph import connected_components
 from contigrade.metering import metered
 from contigrade.operators.assembly import gc_window_histogram, light_statistics
 from contigrade.operators.proteins import splice_site_counts
-from contigrade.scratch import as_table, checkpointed, scratch_scope, shared_folder
+from contigrade.scratch import as_table, checkpointed, checkpointed_with, scratch_scope, shared_folder
 from contigrade.sources import files
 from contigrade.sources.fasta import fasta_records
 from tests.helpers import written_lines
@@ -107,6 +107,20 @@ class TestLookupsPastTheBroadcastLimit:
         assert passed.count() < 1000
 
 
+@pytest.mark.parametrize("limit", [-1, 10_000])
+def test_a_table_measured_once_serves_its_parts_as_lookups(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", limit)
+    rows, keys = spark.range(50), spark.range(40).select((F.col("id") % 10).alias("id"))
+    wanted, measured = checkpointed_with(keys, size=F.sum(skew.row_bytes("id")))
+    assert measured == {"size": 40 * len('{"id":0}')}
+
+    with metered(spark) as planning:
+        among = skew.rows_among(rows, wanted.where("id < 3"), "id", measured["size"])
+        matched = skew.salted_lookup(rows, wanted.where("id = 7"), ["id"], "id", at_most_bytes=measured["size"])
+    assert (planning.jobs == 0) == (limit > 0)
+    assert (sorted(among.collect()), matched.collect()) == ([(0,), (1,), (2,)], [(7,)] * 4)
+
+
 def test_a_scope_frees_its_own_scratch_data_and_no_other(spark):
     earlier = checkpointed(spark.range(3))
     shared = Path(shared_folder(spark).removeprefix("file:"))

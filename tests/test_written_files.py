@@ -11,6 +11,7 @@ from contigrade.operators.completeness import completeness_scores
 from contigrade.operators.genome_files import compress_genomes, rename_fasta, rename_gff3
 from contigrade.operators.proteins import annotation_qc, protein_extraction
 from contigrade.operators.report_page import qc_report_page
+from contigrade.operators.report_set import publish_reports
 from contigrade.operators.reports import annotation_report, assembly_report, merge_annotation_stats
 from contigrade.operators.usage import usage_report
 from contigrade.sources.manifest import manifest_resolve, taxonomy_scan
@@ -164,6 +165,14 @@ def test_annotation_tables_match_cells_by_column_name(spark, data_dir, tmp_path)
     assert written_lines(tmp_path / "merged/warnings") == ["the annotation statistics of Ab<b>/GCA_3.1 are unreadable"]
 
 
+def test_a_published_set_has_the_tables_of_the_single_jobs(spark, data_dir, tmp_path):
+    publish_reports(spark, data_dir, str(tmp_path / "set"))
+    annotation_report(spark, data_dir, str(tmp_path / "report"))
+    merge_annotation_stats(spark, data_dir, str(tmp_path / "merged"))
+    for folder, name in (("report", "AnnotationQC.tsv"), ("merged", "all_species_GAQET.stats.tsv")):
+        assert written_lines(tmp_path / "set" / name) == written_lines(tmp_path / folder / name)
+
+
 def test_annotation_tables_without_input(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data")
     annotation_report(spark, data_dir, str(tmp_path / "report"))
