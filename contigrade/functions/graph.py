@@ -5,8 +5,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contigrade.functions.skew import salted_lookup
-from contigrade.scratch import new_work_folder
+from contigrade.functions.skew import LOOKUP_ROWS, salted_join
+from contigrade.scratch import checkpointed, new_work_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is the alternating large-star/small-star algorithm (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014). Long chains halve with every pass, the number of links never grows, and
-    a hub only ever meets its neighbours through a pre-aggregated minimum.
+    a hub only ever meets its neighbours through a pre-aggregated minimum. The minima are as many as the nodes
+    and change with every pass, so they are joined by shuffle and never sent through the driver.
     """
     spark = links.sparkSession
     folder = new_work_folder(spark, "components")
@@ -37,11 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("other", "component")
 
         # Large star: every node hands its greater neighbours over to the smallest node it knows.
-        upward = salted_lookup(edges.toDF("other", "node"), neighbours.drop("degree"), ["node"], salt_by="other")
-        edges = upward.select(F.col("other").alias("node"), F.col("smallest").alias("other"))
+        upward = salted_join(edges.toDF("other", "node"), neighbours.drop("degree"), ["node"], "other", LOOKUP_ROWS)
+        edges = checkpointed(upward.select(F.col("other").alias("node"), F.col("smallest").alias("other")))
 
         # Small star: every node and its smaller neighbours link to the smallest of them.
         smallest = edges.groupBy("node").agg(F.min("other").alias("smallest"))
-        downward = salted_lookup(edges, smallest, ["node"], salt_by="other")
+        downward = salted_join(edges, smallest, ["node"], "other", LOOKUP_ROWS)
         mover = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
         edges = downward.select(mover.alias("node"), F.col("smallest").alias("other"))

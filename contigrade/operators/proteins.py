@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from contigrade.functions.graph import connected_components
 from contigrade.functions.layout import to_path_name
-from contigrade.functions.skew import salted_lookup
+from contigrade.functions.skew import LOOKUP_ROWS, salted_join, salted_lookup
 from contigrade.functions.text import reverse_complement
 from contigrade.operators.completeness import annotated_scores, score_line
 from contigrade.operators.taxonomy import kingdoms_of
@@ -452,16 +452,16 @@ def protein_families(spark: SparkSession, data_dir: str, min_identity_pct: float
         .select(*protein, F.col("subject_id").alias("other"))
     )
     proteins = checkpointed(links.groupBy(*protein).agg(F.min("other").alias("node")))
-    subject_families = connected_components(links.join(proteins, protein).select("node", "other"))
+    subject_families = connected_components(links.join(proteins.hint("merge"), protein).select("node", "other"))
 
     members = checkpointed(
-        salted_lookup(proteins, subject_families, ["node"], salt_by=F.struct(*protein), how="left").select(
+        salted_join(proteins, subject_families, ["node"], F.struct(*protein), LOOKUP_ROWS, how="left").select(
             *protein, F.coalesce("component", "node").alias("family_id")
         )
     )
     families = members.groupBy("family_id").agg(
         F.count("*").alias("family_proteins"), F.count_distinct("acc").alias("family_assemblies")
     )
-    return salted_lookup(members, families, ["family_id"], salt_by=F.struct(*protein)).select(
+    return salted_join(members, families, ["family_id"], F.struct(*protein), LOOKUP_ROWS).select(
         *protein, "family_id", "family_proteins", "family_assemblies"
     )

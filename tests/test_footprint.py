@@ -3,7 +3,11 @@
 import time
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from contigrade.operators.proteins import protein_families
 from contigrade.sources import files
+from tests.awkward_tables import write_tables
 
 
 def test_written_lines_leave_no_shuffled_copy_behind(spark, tmp_path):
@@ -20,3 +24,12 @@ def test_written_lines_leave_no_shuffled_copy_behind(spark, tmp_path):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert (tmp_path / "3.txt").read_text().split() == [str(number) for number in range(3, 1000, 7)]
+
+
+def test_protein_families_broadcast_nothing_that_grows_with_the_hits(spark, tmp_path, monkeypatch):
+    hits = [("A", f"t{n}", "db", f"s{n + step}", 1, 90.0, 50, 1e-9, 99.0) for n in range(4) for step in (0, 1)]
+    broadcast = []
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcast.append(rows) or rows)
+    families = protein_families(spark, write_tables(tmp_path, protein_hits=hits)).collect()
+    assert sorted(map(tuple, families)) == [("A", f"t{n}", "s0", 4, 1) for n in range(4)]
+    assert not broadcast
