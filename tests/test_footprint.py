@@ -2,12 +2,15 @@
 
 import time
 from pathlib import Path
+from types import SimpleNamespace
 
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from contigrade.operators.proteins import protein_families
 from contigrade.sources import files
 from tests.awkward_tables import write_tables
+from tests.helpers import write_files
 
 
 def test_written_lines_leave_no_shuffled_copy_behind(spark, tmp_path):
@@ -33,3 +36,18 @@ def test_protein_families_broadcast_nothing_that_grows_with_the_hits(spark, tmp_
     families = protein_families(spark, write_tables(tmp_path, protein_hits=hits)).collect()
     assert sorted(map(tuple, families)) == [("A", f"t{n}", "s0", 4, 1) for n in range(4)]
     assert not broadcast
+
+
+def test_listing_holds_one_folder_at_a_time(spark, tmp_path, monkeypatch):
+    paths = {f"{top}/{inner}/{name}" for top in "abc" for inner in "xyz" for name in "12"}
+    root, answers = write_files(tmp_path, dict.fromkeys(paths, "")), []
+
+    def get_file_info(selector: fs.FileSelector) -> list[fs.FileInfo]:
+        answers.append(fs.LocalFileSystem().get_file_info(selector))
+        return answers[-1]
+
+    entries = files._folder_entries(SimpleNamespace(get_file_info=get_file_info), root, to_the_bottom=True)
+    assert next(entries).is_file and list(map(len, answers)) == [3, 3, 2]
+
+    monkeypatch.setattr(files, "BATCH_FILES", 4)
+    assert sorted(row.file_path for row in files.list_files(spark, root, [""], 0).collect()) == sorted(paths)
