@@ -96,8 +96,15 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _as_batches(rows: list[tuple], schema: str) -> list[pa.RecordBatch]:
-    return [pa.record_batch(list(zip(*rows)), [field.split()[0] for field in schema.split(", ")])] if rows else []
+def _map_rows(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Hand each partition's batches to ``work``, and pass on the rows that it yields as they come."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some_rows in itertools.batched(work(batches), BATCH_FILES):
+            yield pa.record_batch(list(zip(*some_rows)), names)
+
+    return rows.mapInArrow(on_the_meter(run), schema)
 
 
 def _in_tasks(rows: DataFrame, work: Callable[[Iterator[dict]], None]) -> None:
@@ -167,8 +174,7 @@ def _join_parts(parts: DataFrame, filesystem: fs.FileSystem, root: str, staging:
                 size = stream.tell()
             _move_into_place(filesystem, draft, index_path, size)
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        placed = []
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for file_path, group in itertools.groupby(rows_of(batches), key=itemgetter("file_path")):
             its_parts, target = list(group), f"{root}/{file_path}"
             *starts, size = itertools.accumulate((part["size"] for part in its_parts), initial=0)
@@ -189,16 +195,12 @@ def _join_parts(parts: DataFrame, filesystem: fs.FileSystem, root: str, staging:
                         stream.writelines(read_bytes(filesystem, part["draft"], part["draft_offset"], part["size"]))
                 _move_into_place(filesystem, whole, target, size)
             for part, start, lines in zip(its_parts, starts, lines_before):
-                placed.append((file_path, start, part["size"], lines, part["draft"], part["draft_offset"], unfilled))
-        yield from _as_batches(placed, PLACED_PARTS)
+                yield file_path, start, part["size"], lines, part["draft"], part["draft_offset"], unfilled
 
     measured, is_unfilled = Observation(), F.col("whole") != ""
-    placed = checkpointed(
-        parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_path")
-        .sortWithinPartitions("file_path", "part")
-        .mapInArrow(on_the_meter(join), PLACED_PARTS)
-        .observe(measured, F.count_if(is_unfilled).alias("unfilled"))
-    )
+    by_file = parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_path")
+    placed = _map_rows(by_file.sortWithinPartitions("file_path", "part"), join, PLACED_PARTS)
+    placed = checkpointed(placed.observe(measured, F.count_if(is_unfilled).alias("unfilled")))
     if measured.get["unfilled"]:
         _fill_side_by_side(placed.where(is_unfilled), filesystem, root)
     return placed.select("file_path", "start", "size", "lines_before")
@@ -228,8 +230,7 @@ def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
             counts.append(len(texts))
             yield pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
 
-    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        staged = []
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for file_path, of_file in itertools.groupby(stretches(batches), key=itemgetter(0)):
             draft = f"{staging}/{uuid.uuid4().hex}"
             with filesystem.open_output_stream(draft) as stream:
@@ -239,18 +240,16 @@ def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
                         blocks = write_blocks(joined_texts(of_part, counts), stream, GZIP_LEVEL)
                     else:
                         stream.writelines(joined_texts(of_part, counts))
-                    staged.append((file_path, part, draft, offset, stream.tell() - offset, sum(counts), blocks))
-        yield from _as_batches(staged, STAGED_PARTS)
+                    yield file_path, part, draft, offset, stream.tell() - offset, sum(counts), blocks
 
     with staging_folder(filesystem, root) as staging, freed_shuffles(lines.sparkSession):
-        parts = (
+        ordered = (
             lines.withColumn("part", F.floor(F.greatest("line_no", F.lit(0)) / PART_LINES))
             .repartition("file_path", "part")
             .sortWithinPartitions("file_path", "part", "line_no")
             .select("file_path", "part", F.concat("line_text", F.lit("\n")).alias("line_text"))
-            .mapInArrow(on_the_meter(write_parts), STAGED_PARTS)
         )
-        return _join_parts(parts, filesystem, root, staging)
+        return _join_parts(_map_rows(ordered, write_parts, STAGED_PARTS), filesystem, root, staging)
 
 
 def gzip_files(files: DataFrame, folder: str) -> None:
@@ -262,22 +261,17 @@ def gzip_files(files: DataFrame, folder: str) -> None:
     spark = files.sparkSession
     filesystem, root = task_filesystem(spark, folder)
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        staged = []
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for file_path, start, size in map(itemgetter("file_path", "start", "size"), rows_of(batches)):
             draft = f"{staging}/{uuid.uuid4().hex}"
             with filesystem.open_output_stream(draft) as stream:
                 blocks = write_blocks(read_bytes(filesystem, f"{root}/{file_path}", start, size), stream, GZIP_LEVEL)
-                staged.append((f"{file_path}.gz", start, draft, 0, stream.tell(), 0, blocks))
-        yield from _as_batches(staged, STAGED_PARTS)
+                yield f"{file_path}.gz", start, draft, 0, stream.tell(), 0, blocks
 
     with staging_folder(filesystem, root) as staging:
-        parts = (
-            byte_ranges(file_states(files, folder))
-            .repartition(spark.sparkContext.defaultParallelism, "file_path", "start")
-            .mapInArrow(on_the_meter(compress), STAGED_PARTS)
-        )
-        _join_parts(parts, filesystem, root, staging)
+        ranges = byte_ranges(file_states(files, folder))
+        ranges = ranges.repartition(spark.sparkContext.defaultParallelism, "file_path", "start")
+        _join_parts(_map_rows(ranges, compress, STAGED_PARTS), filesystem, root, staging)
 
 
 def write_small_files(files: DataFrame, folder: str, spread: bool = True) -> None:

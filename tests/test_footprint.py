@@ -1,5 +1,6 @@
 """What jobs cost besides their results: scratch disk, worker memory, shuffles and traffic through Spark's driver."""
 
+import itertools
 import time
 from pathlib import Path
 from types import SimpleNamespace
@@ -51,3 +52,11 @@ def test_listing_holds_one_folder_at_a_time(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(files, "BATCH_FILES", 4)
     assert sorted(row.file_path for row in files.list_files(spark, root, [""], 0).collect()) == sorted(paths)
+
+
+def test_descriptions_of_written_parts_are_handed_on_as_they_come():
+    made = itertools.count()
+    partition = SimpleNamespace(mapInArrow=lambda run, schema: run(iter(())))
+    batches = files._map_rows(partition, lambda _: ((number,) for number in made), "part long")
+    assert next(batches)["part"].to_pylist() == list(range(files.BATCH_FILES))
+    assert next(made) == files.BATCH_FILES
