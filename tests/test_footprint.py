@@ -5,11 +5,13 @@ import time
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import functions as F
 
 from contigrade.operators.proteins import protein_families
 from contigrade.sources import files
+from contigrade.sources.evidence import EvidenceReader
 from tests.awkward_tables import write_tables
 from tests.helpers import write_files
 
@@ -60,3 +62,14 @@ def test_descriptions_of_written_parts_are_handed_on_as_they_come():
     batches = files._map_rows(partition, lambda _: ((number,) for number in made), "part long")
     assert next(batches)["part"].to_pylist() == list(range(files.BATCH_FILES))
     assert next(made) == files.BATCH_FILES
+
+
+def test_short_evidence_files_are_split_together(tmp_path, monkeypatch):
+    texts = {f"A{n:02}.tsv": f"transcript_id\tcoding_score\r\n# note\n\nt{n}\t0.5\r\n" for n in range(50)}
+    options = {"path": write_files(tmp_path, texts), "table": "transcript_calls", "headers": "true"}
+    reader, splits, split = EvidenceReader(options, ["acc", "transcript_id"]), [], pc.split_pattern
+    monkeypatch.setattr(pc, "split_pattern", lambda texts, pattern: splits.append(pattern) or split(texts, pattern))
+    (partition,) = reader.partitions()
+    rows = [tuple(row.values()) for row in files.rows_of(reader.read(partition))]
+    assert rows == [(f"A{n:02}", transcript) for n in range(50) for transcript in (None, f"t{n}")]
+    assert splits.count("\n") == 1
