@@ -73,3 +73,11 @@ def test_short_evidence_files_are_split_together(tmp_path, monkeypatch):
     rows = [tuple(row.values()) for row in files.rows_of(reader.read(partition))]
     assert rows == [(f"A{n:02}", transcript) for n in range(50) for transcript in (None, f"t{n}")]
     assert splits.count("\n") == 1
+
+
+def test_tasks_keep_their_drafts_in_small_folders_of_their_own(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_FILES", 3)
+    tasks = [files._draft_paths(fs.LocalFileSystem(), str(tmp_path)) for _ in range(2)]
+    drafts = {Path(draft) for task in tasks for draft in itertools.islice(task, 6)}
+    assert len(drafts) == 12 and {draft.parent for draft in drafts} == set(tmp_path.iterdir())
+    assert len(list(tmp_path.iterdir())) == 4
