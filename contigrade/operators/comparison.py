@@ -5,12 +5,12 @@ built from sequence tiles and pre-aggregated, so no sequence is ever assembled o
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contigrade.functions.graph import connected_components
@@ -70,12 +70,15 @@ def contig_fingerprints(fasta_lines: DataFrame) -> DataFrame:
     )
 
 
-def word_sketches(fasta_lines: DataFrame, bins: int) -> DataFrame:
+def word_sketches(fasta_lines: DataFrame, bins: int, summarise: Callable[[Column], Column] | None = None) -> DataFrame:
     """Sketch each accession's words of 21 known bases, taking a word and its reverse complement as one.
 
     A word's hash picks one of the ``bins`` and a value below 1. ``minima`` keeps the least value of each bin,
     1 if it has none, and ``total_words`` counts all word positions. Sketches merge bin by bin, so the words
     never become rows: each task sketches its tiles in NumPy, and Spark merges the tasks' sketches.
+
+    A sketch can be larger than a small genome. If only some figure of the minima is needed, have ``summarise`` make
+    it: that ``summary`` is returned in their place, and the sketch of a small genome never leaves its task.
     """
     base_codes = np.full(256, 4, "uint8")
     base_codes[list(b"ACGT")] = range(4)
@@ -101,29 +104,33 @@ def word_sketches(fasta_lines: DataFrame, bins: int) -> DataFrame:
         return hashes ^ hashes >> 31
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (tile for batch in batches for tile in zip(batch["acc"].to_pylist(), batch["bases"].to_pylist()))
-        for acc, its_tiles in itertools.groupby(tiles, key=lambda tile: tile[0]):
+        tiles = (tile for batch in batches for tile in zip(*batch.to_pydict().values()))
+        for (acc, is_whole), its_tiles in itertools.groupby(tiles, key=lambda tile: tile[:2]):
             total_words, minima = 0, np.ones(bins, "float32")
-            for _, bases in its_tiles:
+            for *_, bases in its_tiles:
                 hashes = word_hashes(bases)
                 total_words += len(hashes)
                 np.minimum.at(minima, (hashes % bins).astype("int64"), (hashes / 2.0**64).astype("float32"))
-            yield pa.record_batch({"acc": [acc], "total_words": [total_words], "minima": [minima]})
+            yield pa.record_batch(dict(acc=[acc], is_whole=[is_whole], total_words=[total_words], minima=[minima]))
+
+    def finished() -> Column:
+        return summarise(F.col("minima")) if summarise else F.col("minima")
 
     sketches = (
-        sequence_tiles(fasta_lines, overlap_bp=WORD_BP - 1)
+        sequence_tiles(fasta_lines, overlap_bp=WORD_BP - 1, mark_whole=True)
         .where(F.col("contig_bp") - F.col("tile_no") * TILE_BP >= WORD_BP)
-        .select("acc", "bases")
+        .select("acc", "is_whole", "bases")
         .sortWithinPartitions("acc")
-        .mapInArrow(sketch, "acc string, total_words long, minima array<float>")
+        .mapInArrow(sketch, "acc string, is_whole boolean, total_words long, minima array<float>")
         .where(F.col("total_words") > 0)
+        .withColumn("finished", F.when(F.col("is_whole"), finished()))
+        .withColumn("minima", F.when(~F.col("is_whole"), F.col("minima")))
         .withColumn("branch", F.spark_partition_id())
     )
     # A huge genome has a sketch from every task. They are merged up a tree whose leaves are the partitions.
     partial = F.col("partial")
-    merged = F.reduce(
-        F.slice(partial, 2, F.size(partial)), partial[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y))
-    )
+    others = F.slice(partial, 2, F.size(partial))
+    merged = F.reduce(others, F.get(partial, 0), lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y)))
     branches = int(fasta_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while branches:
         branches = (branches - 1) // MERGE_FAN_IN
@@ -131,10 +138,15 @@ def word_sketches(fasta_lines: DataFrame, bins: int) -> DataFrame:
         sketches = (
             sketches.withColumn("branch", parent)
             .groupBy("acc", "branch")
-            .agg(F.sum("total_words").alias("total_words"), F.collect_list("minima").alias("partial"))
-            .select("acc", "branch", "total_words", merged.alias("minima"))
+            .agg(
+                F.sum("total_words").alias("total_words"),
+                F.first("finished", ignorenulls=True).alias("finished"),
+                F.collect_list("minima").alias("partial"),
+            )
+            .select("acc", "branch", "total_words", "finished", merged.alias("minima"))
         )
-    return sketches.drop("branch")
+    result = F.coalesce("finished", finished()).alias("summary" if summarise else "minima")
+    return sketches.select("acc", "total_words", result)
 
 
 def duplicate_contigs(spark: SparkSession, data_dir: str, min_contig_bp: int = MIN_CONTIG_BP) -> DataFrame:
@@ -240,12 +252,15 @@ def sequence_redundancy_estimate(spark: SparkSession, data_dir: str) -> DataFram
     The more distinct words fall into a bin, the lower its minimum. The number of filled bins over the mean
     minimum is the maximum-likelihood count.
     """
-    sketches = word_sketches(read_table(spark, data_dir, "fasta_lines"), COUNTING_BINS)
-    filled_bins = F.size(F.array_remove("minima", F.lit(1).cast("float")))
-    mean_minimum = F.reduce("minima", F.lit(0.0), lambda total, minimum: total + minimum) / COUNTING_BINS
-    estimate = F.round(filled_bins / mean_minimum).cast("long")
+
+    def estimate(minima: Column) -> Column:
+        filled_bins = F.size(F.array_remove(minima, F.lit(1).cast("float")))
+        mean_minimum = F.reduce(minima, F.lit(0.0), lambda total, minimum: total + minimum) / COUNTING_BINS
+        return F.round(filled_bins / mean_minimum).cast("long")
+
+    sketches = word_sketches(read_table(spark, data_dir, "fasta_lines"), COUNTING_BINS, estimate)
     return sketches.select(
-        "acc", "total_words", F.greatest(F.least(estimate, "total_words"), F.lit(1)).alias("distinct_words")
+        "acc", "total_words", F.greatest(F.least("summary", "total_words"), F.lit(1)).alias("distinct_words")
     ).withColumn("redundancy", 1 - F.col("distinct_words") / F.col("total_words"))
 
 

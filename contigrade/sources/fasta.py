@@ -247,12 +247,14 @@ def _sliced_runs(fasta_lines: DataFrame) -> DataFrame:
     )
 
 
-def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0) -> DataFrame:
+def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0, mark_whole: bool = False) -> DataFrame:
     """Cut every upper-cased contig into tiles that don't depend on how its file was wrapped.
 
     Columns: ``acc``, ``record_no``, ``tile_no``, ``contig_bp`` and ``bases``. A tile starts after
     ``tile_no * TILE_BP`` bases and runs ``overlap_bp`` bases into the next. Each task gets long stretches of
     few genomes, so aggregates per genome shrink well before their shuffle.
+
+    With ``mark_whole``, a genome no longer than one such stretch lies in a single task, and its tiles say ``is_whole``.
     """
     runs = _sliced_runs(fasta_lines)
     # A block's directory has one entry per part, so at most one per line of the block. The directories together
@@ -263,8 +265,13 @@ def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "record_no", "contig_bp", "shift"))).alias("parts"),
             F.min("place").alias("first_place"),
+            F.sum("length_bp").alias("block_bp"),
         )
     )
+    marks = ["is_whole"] * mark_whole
+    if mark_whole:
+        genome_bp = F.sum("block_bp").over(Window.partitionBy("acc"))
+        directories = directories.withColumn("is_whole", genome_bp <= NEIGHBOURS * TILE_BP)
 
     offset = F.col("offset")
     touched_tiles = F.sequence(
@@ -277,18 +284,19 @@ def sequence_tiles(fasta_lines: DataFrame, overlap_bp: int = 0) -> DataFrame:
     pieces = (
         runs.join(directories.hint("merge"), ["acc", "block"])
         .withColumn("part", F.get("parts", (F.col("place") - F.col("first_place")).cast("int")))
-        .select("acc", "block_bp_before", "part.*", F.posexplode_outer("slices").alias("slice_no", "bases"))
+        .select("acc", *marks, "block_bp_before", "part.*", F.posexplode_outer("slices").alias("slice_no", "bases"))
         .where(F.col("bases").isNotNull())
         .withColumn("offset", F.col("shift") + F.col("block_bp_before") + F.col("slice_no") * TILE_BP)
         .withColumn("tile_no", F.explode(touched_tiles))
-        .select("acc", "record_no", "tile_no", "contig_bp", F.struct("offset", piece.alias("bases")).alias("piece"))
+        .withColumn("piece", F.struct("offset", piece.alias("bases")))
+        .select("acc", *marks, "record_no", "tile_no", "contig_bp", "piece")
     )
 
     vicinity = F.xxhash64(F.floor(F.col("record_no") / NEIGHBOURS), F.floor(F.col("tile_no") / NEIGHBOURS))
     return (
-        pieces.withColumn("vicinity", vicinity)
+        pieces.withColumn("vicinity", F.when(~F.col("is_whole"), vicinity) if mark_whole else vicinity)
         .repartition("acc", "vicinity")
-        .groupBy("acc", "record_no", "tile_no", "vicinity")
+        .groupBy("acc", "record_no", "tile_no", "vicinity", *marks)
         .agg(
             F.max("contig_bp").alias("contig_bp"),
             F.array_join(F.sort_array(F.collect_list("piece"))["bases"], "").alias("bases"),

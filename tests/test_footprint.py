@@ -1,6 +1,7 @@
 """What jobs cost besides their results: scratch disk, worker memory, shuffles and traffic through Spark's driver."""
 
 import itertools
+import random
 import time
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,10 +10,12 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+from contigrade.metering import metered
+from contigrade.operators.comparison import sequence_redundancy_estimate
 from contigrade.operators.proteins import protein_families
 from contigrade.sources import files
 from contigrade.sources.evidence import EvidenceReader
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import numbered, random_bases, write_tables
 from tests.helpers import write_files
 
 
@@ -81,3 +84,13 @@ def test_tasks_keep_their_drafts_in_small_folders_of_their_own(tmp_path, monkeyp
     drafts = {Path(draft) for task in tasks for draft in itertools.islice(task, 6)}
     assert len(drafts) == 12 and {draft.parent for draft in drafts} == set(tmp_path.iterdir())
     assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_sketches_of_small_genomes_are_not_shuffled(spark, tmp_path):
+    genomes = {f"A{n}": random_bases(random.Random(n), 4000) for n in range(30)}
+    lines = [line for acc, bases in genomes.items() for line in numbered(acc, [">s", bases])]
+    with metered(spark) as spent:
+        estimates = sequence_redundancy_estimate(spark, write_tables(tmp_path, fasta_lines=lines)).collect()
+    assert [row.total_words for row in estimates] == [3980] * 30
+    assert all(row.distinct_words > 0.95 * 3980 for row in estimates)
+    assert spent.shuffled_bytes < 3 * 30 * 4000
