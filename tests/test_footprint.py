@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from contigrade.metering import metered
 from contigrade.operators.comparison import sequence_redundancy_estimate
+from contigrade.operators.completeness import single_copy_marker_export
 from contigrade.operators.proteins import protein_families
 from contigrade.sources import files
 from contigrade.sources.evidence import EvidenceReader
 from tests.awkward_tables import numbered, random_bases, write_tables
-from tests.helpers import write_files
+from tests.helpers import write_files, written_lines
 
 
 def test_written_lines_leave_no_shuffled_copy_behind(spark, tmp_path):
@@ -94,3 +95,21 @@ def test_sketches_of_small_genomes_are_not_shuffled(spark, tmp_path):
     assert [row.total_words for row in estimates] == [3980] * 30
     assert all(row.distinct_words > 0.95 * 3980 for row in estimates)
     assert spent.shuffled_bytes < 3 * 30 * 4000
+
+
+def test_marker_bases_are_shuffled_only_to_be_joined_up_and_written(spark, tmp_path):
+    genomes = {acc: random_bases(random.Random(acc), 200_000) for acc in "CAB"}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        manifest_lines=[(n, f"S\t{acc}") for n, acc in enumerate(genomes)],
+        fasta_lines=[line for acc, bases in genomes.items() for line in numbered(acc, [">s", bases])],
+        markers=[(1, "plants", 1.0, 1)],
+        marker_hits=[(acc, 1, "s", 1, 200_000, "+", 9.0, 9) for acc in genomes],
+    )
+    with metered(spark) as spent:
+        sequences = single_copy_marker_export(spark, data_dir, str(tmp_path / "out"), ["plants"])
+    with metered(spark) as once:
+        sequences.repartition(2, "acc").write.format("noop").mode("append").save()
+    records = [line for acc in "ABC" for line in (f">{acc}", genomes[acc])]
+    assert written_lines(tmp_path / "out/fasta/1.fasta") == records
+    assert spent.shuffled_bytes < 3 * once.shuffled_bytes
