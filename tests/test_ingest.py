@@ -211,9 +211,9 @@ def test_download_reads_each_file_once_and_fetches_damaged_packages_again(spark,
 
 def test_the_documented_commands_from_manifest_to_reports(spark, tmp_path, mirror_url, capsys, monkeypatch):
     listing = "# species\taccession\nAb_c\tGCA_1.1\t5\tAc\nAb_c\tGCA_2.1\n"
-    write_files(tmp_path, {"list.tsv": listing})
+    write_files(tmp_path, {"list.tsv": listing, "beds/GCA_1.1.bed": "s1\t0\t9\n"})
     monkeypatch.setattr("contigrade.__main__.PACKAGE_URL", mirror_url)
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    readme = (Path(__file__).parents[1] / "README.md").read_text().replace("/beds", f"{tmp_path}/beds")
     _, download, load, dry_run, run, _, _, _, *reporting, leftovers = [
         command.replace("/qc", f"{tmp_path}/qc").replace("list.tsv", f"{tmp_path}/list.tsv").split()
         for command in re.findall(r"(?m)^python -m contigrade (.*)", readme.replace("\\\n", " "))
