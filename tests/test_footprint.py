@@ -1,20 +1,27 @@
 """What jobs cost besides their results: scratch disk, worker memory, shuffles and traffic through Spark's driver."""
 
+import errno
 import itertools
+import os
 import random
 import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.compute as pc
+import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+from contigrade.functions import skew
 from contigrade.metering import metered
 from contigrade.operators.comparison import sequence_redundancy_estimate
 from contigrade.operators.completeness import single_copy_marker_export
+from contigrade.operators.genome_files import renamed_gff_lines
 from contigrade.operators.proteins import protein_families
-from contigrade.sources import files
+from contigrade.plans import workflow
+from contigrade.settings import RunSettings
+from contigrade.sources import files, gff
 from contigrade.sources.evidence import EvidenceReader
 from tests.awkward_tables import numbered, random_bases, write_tables
 from tests.helpers import write_files, written_lines
@@ -113,3 +120,53 @@ def test_marker_bases_are_shuffled_only_to_be_joined_up_and_written(spark, tmp_p
     records = [line for acc in "ABC" for line in (f">{acc}", genomes[acc])]
     assert written_lines(tmp_path / "out/fasta/1.fasta") == records
     assert spent.shuffled_bytes < 3 * once.shuffled_bytes
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_new_files_are_linked_into_place_where_the_disk_allows(tmp_path, monkeypatch, has_links):
+    link, linked, target = os.link, [], tmp_path / "a/b/é.tsv"
+
+    def noted_link(draft: bytes, name: bytes) -> None:
+        if not has_links:
+            raise OSError(errno.EPERM, "made-up disk without hard links")
+        link(draft, name)
+        linked.append(Path(name.decode()))
+
+    monkeypatch.setattr(os, "link", noted_link)
+    for text in ("new", "replaced"):
+        (tmp_path / "draft").write_text(text)
+        for _attempt in range(2):
+            files._move_into_place(fs.LocalFileSystem(), f"{tmp_path}/draft", str(target), len(text))
+        assert target.read_text() == text and target.stat().st_nlink == 1
+        assert not (tmp_path / "draft").exists()
+    assert linked == [target] * has_links
+
+
+def test_renaming_by_a_large_id_map_reads_the_annotation_twice(spark, tmp_path, monkeypatch):
+    lines = numbered("A", [f"s{n}\t.\tgene\t1\t9\t.\t+\t.\tID=g{n}" for n in range(200)])
+    gff_lines = spark.read.parquet(f"{write_tables(tmp_path, gff_lines=lines)}/gff_lines.parquet")
+    id_map = spark.sql("SELECT 'A' acc, 's0' old_id, 'A_C001' new_id")
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
+    with metered(spark) as spent:
+        renamed = renamed_gff_lines(gff_lines, id_map).collect()
+    assert sorted(row.line_text.split()[0] for row in renamed) == sorted(["A_C001", *(f"s{n}" for n in range(1, 200))])
+    assert spent.input_rows < 2.5 * len(lines)
+
+
+def test_a_run_parses_features_once_and_judges_each_sample_once(spark, tmp_path, monkeypatch):
+    features = [("gene", "ID=g"), ("mRNA", "ID=t;Parent=g"), ("CDS", "Parent=t"), ("five_prime_UTR", "Parent=t")]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        manifest_lines=[(1, "S\tA\t7")],
+        fasta_lines=numbered("A", [">s", "ATGAAATAA"]),
+        gff_lines=numbered("A", [f"s\t.\t{kind}\t1\t9\t.\t+\t0\t{attributes}" for kind, attributes in features]),
+        markers=[(1, "plants", 1.0, 1)],
+        marker_hits=[("A", 1, "s", 1, 9, "+", 9.0, 9)],
+    )
+    parse, parsed, judge, judged = gff.parse_gff_lines, [], workflow.judge_tasks, []
+    monkeypatch.setattr(gff, "parse_gff_lines", lambda lines: parsed.append(lines) or parse(lines))
+    monkeypatch.setattr(workflow, "judge_tasks", lambda rows, *rest: judged.append(rows.count()) or judge(rows, *rest))
+    settings = RunSettings(analyses=("gene_models", "utrs", "complete_models", "markers"), lineages=("plants",))
+    (sample,) = workflow.annotation_report_run(spark, data_dir, str(tmp_path / "out"), settings).collect()
+    assert tuple(sample) == ("S", "A", "7", 1, 1, 1, 0, 1, None, None)
+    assert len(parsed) == 1 and judged == [1]
